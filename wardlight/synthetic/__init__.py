@@ -1,0 +1 @@
+"""Synthetic tables of any size, for demonstrations and load tests."""

@@ -1,0 +1,123 @@
+"""A whole synthetic star, and synthetic stand-ins for the tables of a real one."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlight.functions.quoting import literals
+from wardlight.schema import DIM_DIAGNOSIS, DIM_PROCEDURE, DIM_VISIT_TYPE, NO_PROCEDURE
+from wardlight.session import materialize
+from wardlight.sources.tables import Source, Tables, open_tables
+from wardlight.synthetic.generators import generate_encounters, generate_patients, generate_providers
+from wardlight.synthetic.profiles import Profile, as_profile
+
+FIRST_DAY = "2023-01-01"
+LAST_DAY = "2025-12-31"
+
+# Invented towns with their state and region. Facilities take them in turn, so towns repeat.
+TOWNS = (
+    ("Alder Ferry", "OR", "Coast"),
+    ("Brightwater", "WA", "Coast"),
+    ("Copper Mesa", "NM", "Desert"),
+    ("Dry Fork", "AZ", "Desert"),
+    ("Elk Hollow", "MT", "Highlands"),
+    ("Fenmoor", "MN", "Lakes"),
+    ("Gull Harbor", "MI", "Lakes"),
+)
+VISIT_TYPES = (
+    ("OFFICE", "Office appointment", True),
+    ("TELEHEALTH", "Remote administrative call", False),
+    ("NURSE", "Seen by a nurse only", False),
+    ("IMMUNIZATION", "Vaccination only", False),
+)
+_RISK_FLAGS = {"mortality": "mortality_flag", "complication": "complication_flag", "readmission": "readmitted_30d"}
+
+
+def generate_star(
+    spark: SparkSession,
+    profile: str | Profile = "adult",
+    *,
+    encounters: int = 80_000,
+    patients: int = 12_000,
+    providers: int = 45,
+    facilities: int = 12,
+    start: str | date = FIRST_DAY,
+    end: str | date = LAST_DAY,
+    seed: int = 42,
+) -> Tables:
+    """All seven star tables for a population. Pass them as the ``source`` of any job, such as the setup."""
+    profile = as_profile(profile)
+    diagnoses = _listed(spark, profile.diagnoses, [*DIM_DIAGNOSIS.columns, *_RISK_FLAGS])
+    sites = _facilities(spark, profile, facilities)
+    staff = materialize(generate_providers(sites, profile, providers, seed))
+    dimensions = Tables.of(
+        spark,
+        dim_facility=sites,
+        dim_provider=staff,
+        dim_patient=materialize(generate_patients(staff, patients, seed)),
+        dim_diagnosis=diagnoses.selectExpr(*DIM_DIAGNOSIS.columns),
+        dim_procedure=_listed(spark, [*profile.procedures, (NO_PROCEDURE, "No procedure", "None")], DIM_PROCEDURE.columns),
+        dim_visit_type=_listed(spark, VISIT_TYPES, DIM_VISIT_TYPE.columns),
+    )
+    risks = diagnoses.selectExpr("icd10_code AS primary_icd10_code", *_RISK_FLAGS)
+    fact = generate_encounters(dimensions, risks, profile, encounters, start, end, seed)
+    return dimensions.replacing(fact_encounters=fact)
+
+
+def synthetic_providers(
+    spark: SparkSession, source: Source, *, profile: str | Profile = "adult", seed: int = 42
+) -> DataFrame:
+    """As many invented providers as ``source`` has real ones, at its facilities."""
+    tables = open_tables(spark, source)
+    return generate_providers(tables["dim_facility"], as_profile(profile), tables["dim_provider"].count(), seed)
+
+
+def synthetic_patients(spark: SparkSession, source: Source, *, seed: int = 42) -> DataFrame:
+    """As many invented patients as ``source`` has real ones, assigned to its PCPs."""
+    tables = open_tables(spark, source)
+    return generate_patients(tables["dim_provider"], tables["dim_patient"].count(), seed)
+
+
+def synthetic_encounters(
+    spark: SparkSession,
+    source: Source,
+    *,
+    profile: str | Profile = "adult",
+    start: str | date = FIRST_DAY,
+    end: str | date = LAST_DAY,
+    seed: int = 42,
+) -> DataFrame:
+    """An invented fact table of the real one's size, over the real dimensions.
+
+    The base chances of each diagnosis are its observed outcome rates, so reports look familiar, yet no row
+    is a real encounter.
+    """
+    tables = open_tables(spark, source)
+    rates = (F.expr(f"coalesce(avg({flag}), 0) AS {name}") for name, flag in _RISK_FLAGS.items())
+    known = tables["dim_diagnosis"].selectExpr("icd10_code AS primary_icd10_code")
+    risks = materialize(tables.fact.groupBy("primary_icd10_code").agg(*rates).join(known, "primary_icd10_code"))
+    return generate_encounters(tables, risks, as_profile(profile), tables.fact.count(), start, end, seed)
+
+
+def _listed(spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str]) -> DataFrame:
+    return spark.sql(f"VALUES {', '.join(f'({literals(row)})' for row in rows)}").toDF(*columns)
+
+
+def _facilities(spark: SparkSession, profile: Profile, size: int) -> DataFrame:
+    def in_turn(values: Sequence[str]) -> str:
+        return f"array({literals(values)})[int(id % {len(values)})]"
+
+    city, state, region = map(in_turn, zip(*TOWNS))
+    kind = in_turn(profile.facility_types)
+    return spark.range(size).selectExpr(
+        "format_string('FAC%03d', id + 1) AS facility_id",
+        f"concat_ws(' ', {city}, {kind}, id DIV {len(TOWNS)} + 1) AS facility_name",
+        f"{kind} AS facility_type",
+        f"{city} AS city",
+        f"{state} AS state",
+        f"{region} AS region",
+    )
