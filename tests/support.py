@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.schema import TABLES
+from wardlight.sources.store import Store
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -47,13 +51,18 @@ def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
-def expected_rows(folder: str, query: str) -> list[tuple]:
-    """Run DuckDB SQL over the tables in ``folder``."""
+def expected_table(folder: str, query: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(folder) / f"{name}.parquet"
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.execute(query).fetchall()
+        result = database.execute(query)
+        return [column[0] for column in result.description], result.fetchall()
+
+
+def expected_rows(folder: str, query: str) -> list[tuple]:
+    return expected_table(folder, query)[1]
 
 
 def differences(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> list:
@@ -87,6 +96,43 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands in for the death of the application."""
+
+
+def run_with_stops(job: Callable[[], DataFrame], writes_per_attempt: int = 1, stops: int = 100) -> tuple[DataFrame, int]:
+    """Rerun ``job`` until it finishes, stopping it after every few writes. Returns the result and the stops.
+
+    A stop comes at the worst moment: the folder is complete, but the catalog and the job do not know yet.
+    """
+    write = Store.write
+    for attempt in range(stops):
+        writes = count(1)
+
+        def write_then_stop(*arguments, writes=writes, **options) -> str:
+            number = next(writes)
+            if number <= writes_per_attempt:
+                folder = write(*arguments, **options)
+            if number >= writes_per_attempt:
+                raise Stopped
+            return folder
+
+        with patch.object(Store, "write", write_then_stop):
+            try:
+                return job(), attempt
+            except (Stopped, StreamingQueryException) as error:
+                if not isinstance(error, Stopped) and Stopped.__name__ not in str(error):
+                    raise
+    return job(), stops
+
+
+def forget_catalog(spark: SparkSession, schema: str) -> None:
+    """Drop a schema's catalog entries but not its files, as happens when a session without a metastore ends."""
+    for table in spark.catalog.listTables(schema):
+        if not table.isTemporary:
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {schema}.{table.name}")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in values}

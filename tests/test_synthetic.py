@@ -1,0 +1,77 @@
+"""Generated tables obey the star's rules and look like their population."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.support import NOTHING_IS_SMALL, assert_rows, settings
+from wardlight import Tables
+from wardlight.continuity.reports import continuity_definition_gap
+from wardlight.facilities.extract import facility_extract_round_trip
+from wardlight.quality.key_audits import audit_foreign_keys, audit_primary_keys
+from wardlight.quality.rule_audits import encounter_rule_audit, star_consistency_audit
+from wardlight.reports.outcomes import outcome_metrics
+from wardlight.schema import STAR, TABLES
+from wardlight.session import materialize
+from wardlight.synthetic.star import generate_star, synthetic_encounters, synthetic_patients, synthetic_providers
+
+STAND_INS = {"dim_provider": synthetic_providers, "dim_patient": synthetic_patients, "fact_encounters": synthetic_encounters}
+
+
+@pytest.mark.parametrize(
+    ("profile", "rates", "oldest"), [("adult", (14.5, 12.4, 4.0), 99), ("pediatric", (8.9, 4.7, 0.1), 18)]
+)
+def test_a_generated_star_is_clean_and_plausible(spark, profile, rates, oldest):
+    star = generate_star(spark, profile)
+    star = star.replacing(fact_encounters=materialize(star.fact))
+    for table in STAR:
+        star.verified(table)
+    assert audit_primary_keys(spark, star).isEmpty()
+    assert audit_foreign_keys(spark, star).where("null_rows + orphan_rows > 0").isEmpty()
+    assert encounter_rule_audit(spark, star).isEmpty()
+    assert star_consistency_audit(spark, star).where("broken_rows > 0").isEmpty()
+
+    size, *observed, stay = outcome_metrics(spark, star).first()
+    assert (size, observed, stay) == (80_000, pytest.approx(rates, abs=0.4), pytest.approx(2.4, abs=0.1))
+    continuity = continuity_definition_gap(spark, star).first()
+    assert continuity.standard_visits / size == pytest.approx(0.82, abs=0.01)
+    assert 65 < continuity.governed_pct < 85 and 8 < continuity.gap_pts < 15
+
+    *extremes, growth, winter = star.fact.selectExpr(
+        "max(patient_age)",
+        "string(min(admit_date))",
+        "string(max(discharge_date))",
+        "count_if(year(admit_date) = 2025) / count_if(year(admit_date) = 2024)",
+        "count_if(month(admit_date) = 1) / count_if(month(admit_date) = 7)",
+    ).first()
+    assert extremes == [oldest, "2023-01-01", "2025-12-31"]
+    assert growth == pytest.approx(1.1, abs=0.03) and winter > 1.05
+
+
+def test_generated_facilities_survive_the_round_trip(spark):
+    star = generate_star(spark, encounters=1, patients=1)
+    assert_rows(facility_extract_round_trip(spark, star, check_only=True).select("restored"), [(True,)] * 12)
+
+
+def test_generation_does_not_depend_on_the_plan(spark):
+    sizes = {"encounters": 3000, "patients": 200, "start": "2024-02-10", "end": "2024-04-02"}
+    first = generate_star(spark, **sizes).fact.collect()
+    with settings(spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "7"}):
+        assert_rows(generate_star(spark, **sizes).fact, first)
+    assert generate_star(spark, seed=1, **sizes).fact.collect() != first
+
+
+@pytest.mark.parametrize("name", STAND_INS)
+def test_a_stand_in_has_the_size_of_the_real_table_and_no_unknown_keys(spark, awkward, empty, name):
+    real = Tables.in_folder(spark, awkward)
+    swapped = real.replacing(**{name: materialize(STAND_INS[name](spark, real))})
+    assert swapped.verified(TABLES[name]).select(TABLES[name].key).distinct().count() == real[name].count()
+    findings = audit_foreign_keys(spark, swapped).where(f"child_table = '{name}' AND orphan_rows > 0")
+    # Only a facility can be unknown, by inheritance from a real provider or patient.
+    assert {row.parent_table for row in findings.collect()} <= {"dim_facility"}
+    assert STAND_INS[name](spark, empty).isEmpty()
+
+
+def test_an_unknown_profile_is_refused(spark):
+    with pytest.raises(ValueError, match="Unknown profile"):
+        generate_star(spark, "veterinary")

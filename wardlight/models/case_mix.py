@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.quoting import literal
+from wardlight.functions.quoting import literal, literals
 from wardlight.operators.joins import is_small, lookup
+from wardlight.operators.ordering import numbered
 from wardlight.plans.measures import total
 from wardlight.reports.definitions import OUTCOMES
 from wardlight.session import checkpoint, materialize
 from wardlight.sources.tables import Source, open_tables
 
+# Room for all of ICD-10, which has about 70,000 codes.
+MAX_RATE_VECTOR = 100_000
+
+_DIAGNOSIS = "primary_icd10_code"
+_RATE = "sum(observed) / sum(encounters * factor) AS rate"
+
 
 def case_mix_adjusted_readmits(
     spark: SparkSession, source: Source, *, iterations: int = 10, prior_readmits: float = 10.0
@@ -21,41 +28,60 @@ def case_mix_adjusted_readmits(
     """Each provider's observed and expected readmissions, and the factor between them.
 
     The chance of readmission is modelled as a rate per diagnosis times a factor per provider, and the two
-    are fitted in turn. ``prior_readmits`` is added to both sides of each factor, which holds providers with
-    few encounters near 1. A factor above 1 means more readmissions than the diagnoses explain.
-
-    The encounters are read once, into one row per provider with a cell for each diagnosis treated, so a row
-    is never larger than the list of diagnoses. An iteration then shuffles only sums per diagnosis.
+    are fitted in turn, starting from factors of 1. ``prior_readmits`` is added to both sides of each factor,
+    which holds providers with few encounters near 1. A factor above 1 means more readmissions than the
+    diagnoses explain.
     """
-    if iterations < 1:
-        raise ValueError("At least one iteration is needed")
+    if iterations < 1 or prior_readmits <= 0:
+        raise ValueError("iterations and prior_readmits must be positive")
     tables = open_tables(spark, source)
     cells = replace(OUTCOMES, known=("provider", "diagnosis")).query(
         tables,
-        ["provider_id", "primary_icd10_code"],
+        ["provider_id", _DIAGNOSIS],
         {"encounters": "encounters", "observed": total("readmitted_30d")},
         ["readmitted_30d IS NOT NULL"],
     )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = cells.repartition(tasks, "provider_id").sortWithinPartitions("provider_id").persist()
-    few_diagnoses, prior = is_small(tables["dim_diagnosis"]), literal(float(prior_readmits))
-    try:
-        weighted = cells.selectExpr("*", "1D AS factor")
-        for _ in range(iterations):
-            rates = weighted.groupBy("primary_icd10_code").agg(F.expr("sum(observed) / sum(encounters * factor) AS rate"))
-            if few_diagnoses:
-                rated = cells.join(F.broadcast(rates), "primary_icd10_code")
-            else:
-                rated = lookup(cells, materialize(rates), "primary_icd10_code", spread_by="provider_id")
-            own = "OVER (PARTITION BY provider_id)"
-            weighted = rated.selectExpr(
-                *cells.columns, f"(sum(observed) {own} + {prior}) / (sum(encounters * rate) {own} + {prior}) AS factor"
-            )
-        providers = rated.groupBy("provider_id").agg(
-            F.expr("sum(encounters) AS encounters"),
-            F.expr("sum(observed) AS observed"),
-            F.expr("sum(encounters * rate) AS expected"),
-        )
-        return checkpoint(providers.selectExpr("*", f"(observed + {prior}) / (expected + {prior}) AS factor"))
-    finally:
-        cells.unpersist()
+    prior = literal(float(prior_readmits))
+    factor = f"(observed + {prior}) / (expected + {prior}) AS factor"
+    diagnoses = tables["dim_diagnosis"].selectExpr(f"icd10_code AS {_DIAGNOSIS}")
+    if is_small(diagnoses) and (size := diagnoses.count()) <= MAX_RATE_VECTOR:
+        providers = _fit_with_rate_vector(cells, numbered(diagnoses, [_DIAGNOSIS]), size, factor, iterations)
+    else:
+        providers = _fit_with_joins(cells, factor, iterations)
+    return providers.selectExpr("provider_id", "encounters", "observed", "expected", factor)
+
+
+def _fit_with_rate_vector(cells: DataFrame, positions: DataFrame, size: int, factor: str, iterations: int) -> DataFrame:
+    """Keep one row per provider, with at most ``size`` cells, and send the rates to the rows as a constant.
+
+    An iteration is then one pass without a join, which shuffles only a sum per diagnosis.
+    """
+    providers = checkpoint(
+        lookup(cells, positions, _DIAGNOSIS)
+        .groupBy("provider_id")
+        .agg(*_sums("encounters", "observed"), F.expr("collect_list(struct(position, encounters, observed)) AS cells"))
+    )
+    fitted = providers.selectExpr("*", "double(observed) AS expected")
+    for _ in range(iterations):
+        weighted = fitted.selectExpr(factor, "cells").selectExpr("factor", "inline(cells)")
+        rates = dict(weighted.groupBy("position").agg(F.expr(_RATE)).collect())
+        vector = f"array({literals(rates.get(position, 0.0) for position in range(size or 1))})"
+        expected = f"aggregate(cells, 0D, (so_far, cell) -> so_far + cell.encounters * {vector}[cell.position])"
+        fitted = providers.selectExpr("*", f"{expected} AS expected")
+    return fitted
+
+
+def _fit_with_joins(cells: DataFrame, factor: str, iterations: int) -> DataFrame:
+    """The same fit for any number of diagnoses, joining factors and rates to the cells in turn."""
+    cells = materialize(cells)
+    weighted = cells.selectExpr("*", "1D AS factor")
+    for _ in range(iterations):
+        rated = lookup(cells, weighted.groupBy(_DIAGNOSIS).agg(F.expr(_RATE)), _DIAGNOSIS, spread_by="provider_id")
+        expecting = rated.selectExpr("*", "encounters * rate AS expected")
+        fitted = materialize(expecting.groupBy("provider_id").agg(*_sums("encounters", "observed", "expected")))
+        weighted = cells.join(fitted.selectExpr("provider_id", factor), "provider_id")
+    return fitted
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,21 +58,27 @@ def readmission_risk_model(spark: SparkSession, source: Source, *, score_from: s
     if readmits in (0, size):
         return scored.selectExpr("encounter_id", "readmitted_30d", f"{literal(overall)} AS risk")
 
-    histories = {group: _history(training, group) for group in _GROUPS}
-    examples = _with_features(training, histories, overall).select(
-        array_to_vector("features").alias("features"), F.expr("readmitted_30d AS label")
-    )
-    model = LogisticRegression(maxIter=25, tol=1e-5, regParam=1e-4).fit(examples)
-    # The fit adds up its tasks in no fixed order. Rounded weights hide that, so that scores repeat exactly.
-    terms = (f"{literal(round(float(weight), 5))} * features[{index}]" for index, weight in enumerate(model.coefficients))
-    log_odds = " + ".join([literal(round(model.intercept, 5)), *terms])
-    return _with_features(scored, histories, overall).selectExpr(
+    history = materialize(_history(training))
+    log_odds = _fit(_with_features(training, history, overall))
+    return _with_features(scored, history, overall).selectExpr(
         "encounter_id", "readmitted_30d", f"1 / (1 + exp(-({log_odds}))) AS risk"
     )
 
 
-def _history(training: DataFrame, group: str) -> DataFrame:
-    """Each group's encounters and readmissions, leaving out each fold in turn and, last, none.
+def _fit(examples: DataFrame) -> str:
+    """The fitted log-odds as an expression over ``features``. Reweighted least squares needs only a few passes."""
+    points = examples.select(array_to_vector("features").alias("features"), F.expr("readmitted_30d AS label")).persist()
+    try:
+        model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=0.02, maxIter=10).fit(points)
+    finally:
+        points.unpersist()
+    # The fit adds up its tasks in no fixed order. Shortened weights hide that, so that scores repeat exactly.
+    intercept, *weights = (literal(round(float(weight), 5)) for weight in (model.intercept, *model.coefficients))
+    return " + ".join([intercept, *(f"{weight} * features[{index}]" for index, weight in enumerate(weights))])
+
+
+def _history(training: DataFrame) -> DataFrame:
+    """The encounters and readmissions of each value of each grouping, without each fold in turn and, last, with all.
 
     A training row gets the rates of the other folds, so that its own flag cannot leak into its features.
     """
@@ -80,16 +86,17 @@ def _history(training: DataFrame, group: str) -> DataFrame:
     def without_each_fold(condition: str) -> str:
         return f"array({', '.join(f'count_if(fold != {fold} AND {condition})' for fold in range(FOLDS + 1))})"
 
-    return training.groupBy(group).agg(
-        F.expr(f"{without_each_fold('true')} AS {group}_size"),
-        F.expr(f"{without_each_fold('readmitted_30d = 1')} AS {group}_readmits"),
+    values = training.selectExpr("fold", "readmitted_30d", f"posexplode(array({', '.join(_GROUPS)})) AS (grp, value)")
+    return values.groupBy("grp", "value").agg(
+        F.expr(f"{without_each_fold('true')} AS size"), F.expr(f"{without_each_fold('readmitted_30d = 1')} AS readmits")
     )
 
 
-def _with_features(encounters: DataFrame, histories: dict[str, DataFrame], overall: float) -> DataFrame:
+def _with_features(encounters: DataFrame, history: DataFrame, overall: float) -> DataFrame:
     rows = encounters
-    for group, history in histories.items():
-        rows = lookup(rows, history, group, "left", keys_from=encounters)
+    for index, group in enumerate(_GROUPS):
+        own = history.where(f"grp = {index}").drop("grp").toDF(group, f"{group}_size", f"{group}_readmits")
+        rows = lookup(rows, own, group, "left", keys_from=encounters)
 
     def rate(group: str, parent_rate: str, prior: int) -> str:
         size, readmits = (f"coalesce({group}_{name}[coalesce(fold, {FOLDS})], 0)" for name in ("size", "readmits"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 100
@@ -17,10 +20,41 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, and so fit any one task."""
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether ``rows``, cut into ``parts``, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    That is the library's measure of what any one task can hold in memory.
+    """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= parts * settings.autoBroadcastJoinThreshold()
+
+
+@dataclass(frozen=True)
+class Salt:
+    """An extra join key that cuts each hot key into ``slices``, and is 0 for all other keys."""
+
+    is_hot: str
+    slices: int
+
+    @classmethod
+    def find(cls, keys: DataFrame) -> Salt | None:
+        """The salt for the commonest rows in a sample of ``keys``, or None if none is common.
+
+        The sample only steers the plan: a join gives the same rows whichever keys are salted.
+        """
+        key_hash = f"xxhash64({', '.join(keys.columns)})"
+        counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(F.expr(f"{key_hash} AS key_hash")).count()
+        hot = counts.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        hashes = ", ".join(f"{row.key_hash}L" for row in hot)
+        return cls(f"{key_hash} IN ({hashes})", 4 * shuffle_partitions(keys.sparkSession)) if hot else None
+
+    def one_slice(self, spread_by: str) -> str:
+        """For the side with many rows per key."""
+        return f"IF({self.is_hot}, pmod(hash({spread_by}), {self.slices}), 0)"
+
+    def every_slice(self) -> str:
+        """For the side with one row per key, which is copied to each slice."""
+        return f"explode(sequence(0, IF({self.is_hot}, {self.slices - 1}, 0)))"
 
 
 def lookup(
@@ -53,26 +87,16 @@ def lookup(
     if is_small(wanted):
         return rows.join(table.join(F.broadcast(wanted), keys, "left_semi"), keys, how)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _most_frequent(wanted, key_hash)
-    if not hot:
-        return rows.join(table, keys, how)
-
-    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    spread = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {slices}), 0) AS _slice")
-    copied = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {slices - 1}, 0))) AS _slice")
-    return spread.join(copied, [*keys, "_slice"], how).drop("_slice")
+    hashable = is_small(table, shuffle_partitions(rows.sparkSession))
+    if salt := Salt.find(wanted):
+        rows = rows.selectExpr("*", f"{salt.one_slice(spread_by)} AS _slice")
+        table = table.selectExpr("*", f"{salt.every_slice()} AS _slice")
+        keys.append("_slice")
+    # Where a task can hash its share of the table, neither side has to be sorted.
+    return rows.join(table.hint("shuffle_hash") if hashable else table, keys, how).drop("_slice")
 
 
 def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like :func:`lookup`, but null matches null, as it does in a ``GROUP BY``."""
     key = f"struct({', '.join(on)}) AS _key"
     return lookup(rows.selectExpr("*", key), table.selectExpr("*", key).drop(*on), "_key", how).drop("_key")
-
-
-def _most_frequent(rows: DataFrame, value: str) -> list[int]:
-    """The commonest values in a sample. The sample steers the plan and never the result."""
-    counts = rows.sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{value} AS value").groupBy("value").count()
-    frequent = counts.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("count"))
-    return [row.value for row in frequent.take(MAX_HOT_KEYS)]

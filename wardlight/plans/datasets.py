@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from wardlight.functions.quoting import identifier, literal
+from wardlight.operators.joins import Salt, is_small
 from wardlight.plans.roles import join_roles, resolve
 from wardlight.schema import FACT_ENCOUNTERS
 from wardlight.sources.tables import Tables
@@ -51,15 +52,29 @@ class Dataset:
 
     def relation(self, tables: Tables, owner: str) -> str:
         """The dataset as it goes after ``FROM`` in the view or function called ``owner``."""
-        if not tables.schema:
-            self.rows(tables).createOrReplaceTempView(f"_{owner}_rows")
-            return f"_{owner}_rows"
-        joins = "\n".join(
-            f"JOIN (SELECT {', '.join(role.select_list)} FROM {identifier(tables.schema, role.table.name)} "
-            f"WHERE {role.where or 'true'}) AS {identifier(name)} USING ({role.column})"
-            for name, role in resolve(self.roles).items()
-        )
-        return f"(SELECT {', '.join(self.columns)} FROM {identifier(tables.schema, FACT_ENCOUNTERS.name)}\n{joins})"
+        if tables.schema:
+            return f"({self._stored_query(tables)})"
+        self.rows(tables).createOrReplaceTempView(f"_{owner}_rows")
+        return f"_{owner}_rows"
+
+    def _stored_query(self, tables: Tables) -> str:
+        """The dataset as SQL over a catalog schema.
+
+        It has no join hints, as the tables will grow. Joins to large dimensions are salted for the keys that
+        are hot now; should others become hot, the rows stay right and adaptive execution splits the join.
+        """
+        slices, joins = ["*"], []
+        for name, role in resolve(self.roles).items():
+            table, keys = identifier(tables.schema, role.table.name), [role.column]
+            rows = f"SELECT {', '.join(role.select_list)} FROM {table} WHERE {role.where or 'true'}"
+            shuffled = role.via is None and not is_small(role.rows(tables))
+            if shuffled and (salt := Salt.find(tables.fact.select(role.column))):
+                keys.append(f"_{name}_slice")
+                slices.append(f"{salt.one_slice(FACT_ENCOUNTERS.key)} AS _{name}_slice")
+                rows = f"SELECT *, {salt.every_slice()} AS _{name}_slice FROM ({rows})"
+            joins.append(f"JOIN ({rows}) AS {identifier(name)} USING ({', '.join(keys)})")
+        encounters = f"SELECT {', '.join(slices)} FROM {identifier(tables.schema, FACT_ENCOUNTERS.name)}"
+        return "\n".join([f"SELECT {', '.join(self.columns)} FROM ({encounters})", *joins])
 
 
 ENCOUNTERS = Dataset("encounters", "Every encounter, as stored.", roles=(), columns=("*",))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from wardlight.operators.joins import is_small, lookup
+from wardlight.operators.joins import estimated_bytes, is_small, lookup
 from wardlight.schema import FACT_ENCOUNTERS, Table
 from wardlight.sources.tables import Tables
 
@@ -115,9 +115,14 @@ def with_unknown_keys(tables: Tables, rows: DataFrame, table: Table) -> DataFram
 
     They are listed in declared order. Null is not unknown.
     """
-    marked, findings = rows, []
-    for column, parent in table.foreign_keys.items():
-        known = tables[parent.name].selectExpr(f"{parent.key} AS {column}", f"true AS _known_{column}")
-        marked = lookup(marked, known, column, "left", keys_from=rows)
-        findings.append(f"IF({column} IS NOT NULL AND _known_{column} IS NULL, '{column}', NULL)")
-    return marked.selectExpr(*rows.columns, f"concat_ws({', '.join([repr(','), *findings])}) AS unknown_keys")
+    known = {
+        column: tables[parent.name].selectExpr(f"{parent.key} AS {column}", "true AS _known")
+        for column, parent in table.foreign_keys.items()
+    }
+    marked = rows
+    # Small dimensions go first, so that a shuffle carries their verdicts and need not carry their keys.
+    for column in sorted(known, key=lambda column: estimated_bytes(known[column])):
+        verdict = f"IF({column} IS NOT NULL AND _known IS NULL, '{column}', NULL) AS _unknown_{column}"
+        marked = lookup(marked, known[column], column, "left", keys_from=rows).selectExpr("* EXCEPT (_known)", verdict)
+    verdicts = "".join(f", _unknown_{column}" for column in known)
+    return marked.selectExpr(*rows.columns, f"concat_ws(','{verdicts}) AS unknown_keys")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.quoting import identifier, literal, literals
 from wardlight.operators.joins import lookup
-from wardlight.session import materialize
+from wardlight.session import materialize, shuffle_partitions
 from wardlight.sources import files
 
 LINES_PER_PIECE = 500_000
@@ -41,7 +41,7 @@ def piece_writer(lines: DataFrame, header: Sequence[str]) -> DataFrameWriter:
     """
     in_span = "OVER (PARTITION BY span ORDER BY line_id)"
     continues = f"lag(file_name) {in_span} = file_name AND lag(line_no) {in_span} = line_no - 1"
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(lines.sparkSession)
     spans = lines.selectExpr("*", f"line_id - pmod(line_id, {LINES_PER_PIECE}) AS span").repartition(tasks, "span")
     headed = f"concat({literal(','.join(header))}, '\\n', line_text)"
     pieces = spans.selectExpr("*", f"({continues}) IS NOT TRUE AS starts").selectExpr(
@@ -114,10 +114,9 @@ def read_numbered_records(spark: SparkSession, folder: str, header: Sequence[str
     if wrong := _split(blocks.where("block_start = 0"), header).where(f"NOT ({expected})").first():
         raise ValueError(f"{wrong.file_name} starts with {wrong.value!r}, not with the header {','.join(header)}")
 
-    numbered = lookup(lines, blocks.drop("value"), block).selectExpr(
-        "file_name", "line_offset + shift + serial AS line_no", "value"
-    )
-    return _split(numbered.where("line_no > 1 AND trim(value) != ''"), header).drop("value")
+    records = lookup(lines, blocks.drop("value"), block).where("shift + serial > 1 AND trim(value) != ''")
+    numbered = records.selectExpr("file_name", "line_offset + shift + serial AS line_no", "value")
+    return _split(numbered, header).drop("value")
 
 
 def _load(spark: SparkSession, reader, folder: str, schema: str, columns: Sequence[str]) -> DataFrame:

@@ -111,10 +111,10 @@ class Store:
         A ``version`` that is already stored is not written again, which makes a replayed step harmless.
         ``check`` sees the written rows, and raises to keep the old ones in place.
         """
-        versions = self.versions(table.name)
+        stored_layout, versions = self._stored_layout(table.name), self.versions(table.name)
         number = max(versions, default=-1) + 1 if version is None else version
         folder = versions.get(number) or self.write(table.name, number, rows, check=check)
-        return self._point(table, folder, rows)
+        return self._point(table, folder, rows, stored_layout)
 
     def reopen(self, table: Table) -> DataFrame | None:
         """Point the catalog at a table's newest version and return its rows. None if there is none."""
@@ -122,22 +122,27 @@ class Store:
         if not versions:
             return None
         folder = versions[max(versions)]
-        return self._point(table, folder, self.spark.read.parquet(folder))
+        return self._point(table, folder, self.spark.read.parquet(folder), self._stored_layout(table.name))
+
+    def _stored_layout(self, name: str) -> str | None:
+        """The digest of the catalog entry's columns, comments and keys, or None if there is no entry."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return None
+        if digest := self.properties(name).get(_LAYOUT):
+            return digest
+        raise ValueError(f"{self.qualified(name)} was not created by this library; drop it or use another schema")
 
-    def _point(self, table: Table, folder: str, rows: DataFrame) -> DataFrame:
+    def _point(self, table: Table, folder: str, rows: DataFrame, stored_layout: str | None) -> DataFrame:
         name, layout, keys = self.qualified(table.name), _layout(table, rows), _keys(table)
         digest = hashlib.sha256(repr((layout, keys)).encode()).hexdigest()
-        if self.spark.catalog.tableExists(name):
-            stored_digest = self.properties(table.name).get(_LAYOUT)
-            if stored_digest is None:
-                raise ValueError(f"{name} was not created by this library; drop it or choose another schema")
-            if stored_digest == digest:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
-                return self.table(table.name)
-            # The columns or comments changed. The table is external, so its files stay.
-            self.spark.sql(f"DROP TABLE {name}")
-        properties = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in {**keys, _LAYOUT: digest}.items())
-        self.spark.sql(f"CREATE TABLE {name} {layout} LOCATION {literal(folder)} TBLPROPERTIES ({properties})")
+        if digest == stored_layout:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+        else:
+            if stored_layout:
+                # The columns or comments changed. The table is external, so its files stay.
+                self.spark.sql(f"DROP TABLE {name}")
+            pairs = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in {**keys, _LAYOUT: digest}.items())
+            self.spark.sql(f"CREATE TABLE {name} {layout} LOCATION {literal(folder)} TBLPROPERTIES ({pairs})")
         return self.table(table.name)
 
 

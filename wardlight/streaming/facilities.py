@@ -12,7 +12,7 @@ from wardlight.sources.batches import UpsertTable
 from wardlight.sources.csv_landing import SOURCE_ORDER_TYPE, in_source_order, land_lines
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
-from wardlight.streaming.runner import MAX_FILES_PER_BATCH, REPLAY_BATCHES, drain
+from wardlight.streaming.runner import REPLAY_BATCHES, SOURCE_OPTIONS, drain
 
 _COLUMNS = f"{DIM_FACILITY.ddl}, source_order {SOURCE_ORDER_TYPE}, records_seen bigint"
 _LATEST_RECORD = f"""
@@ -46,7 +46,7 @@ def facility_landing_stream(
         silver.upsert(batch_id, clean(in_source_order(records).selectExpr(*CELLS, "source_order", "1L AS records_seen")))
 
     def catch_up(folder: str) -> None:
-        stream = read_bronze(spark, folder, stream=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        stream = read_bronze(spark, folder, stream=True, **SOURCE_OPTIONS)
         drain(store, silver.name, stream, apply_batch)
 
     if landing:

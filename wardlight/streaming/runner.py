@@ -15,6 +15,9 @@ from wardlight.sources.tables import Tables
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 
+# By default a file source skips files that are a week older than the newest it has seen.
+SOURCE_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
+
 
 def drain(store: Store, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object]) -> None:
     """Give ``apply_batch`` every batch that is available now. Progress is saved in the store under ``name``.
@@ -48,4 +51,5 @@ def feed_stream(store: Store, tables: Tables, landing: str | None, batches: int
             files.deliver(spark, writer, store.location, "feed_replay")
         landed = len(spark.read.schema(ENCOUNTER_FEED.ddl).parquet(landing).inputFiles())
         files_per_batch = min(files_per_batch, max(1, math.ceil(landed / batches)))
-    return spark.readStream.schema(ENCOUNTER_FEED.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    reader = spark.readStream.schema(ENCOUNTER_FEED.ddl).options(**SOURCE_OPTIONS)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.quoting import literal
@@ -52,7 +52,7 @@ class DailyLoad:
     """
 
     def __init__(self, store: Store, fact: DataFrame):
-        self.store = store
+        self.store, self.fact = store, fact
         self.table = PartitionedTable(
             store, TABLE, FACT_ENCOUNTERS.ddl, "The fact table and every change since.", "load_batch string"
         )
@@ -60,7 +60,6 @@ class DailyLoad:
             store, f"{TABLE}_quarantine", ENCOUNTER_FEED.ddl, "Changes without an encounter id."
         )
         self.log = AppendTable(store, f"{TABLE}_log", _LOG_COLUMNS, f"The days loaded into {TABLE}.")
-        self.table.attach({"initial": store.versions(TABLE).get(0) or store.write(TABLE, 0, fact)})
         self.loaded_days = self._attach_logged()
 
     def append_new_days(self, feed: DataFrame) -> None:
@@ -69,28 +68,37 @@ class DailyLoad:
         if self.loaded_days:
             pending = pending.where(~F.col("load_date").isin(self.loaded_days))
         if pending.isEmpty():
+            self._copy_fact()
             return
         run = self.log.next_batch_id
         # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
         accepted = keyed(pending).selectExpr(*FACT_ENCOUNTERS.columns, "load_date").hint("rebalance", "load_date")
-        appended_folder, rejected_folder, growth = run_together(
+        # Until a day is loaded the table equals the fact table, so the first load need not wait for the copy.
+        before = self.store.table(TABLE) if self.loaded_days else self.fact
+        _, appended_folder, rejected_folder, growth = run_together(
             self.store.spark,
             [
+                self._copy_fact,
                 partial(self.store.write, TABLE, run + 1, accepted, partition_by="load_date"),
                 partial(self.store.write, self.quarantine.name, run, keyless(pending).drop("load_date")),
-                lambda: checkpoint(daily_growth(self.store.table(TABLE), pending)),
+                lambda: checkpoint(daily_growth(before, pending)),
             ],
         )
         folders = (f"{literal(appended_folder)} AS appended_folder", f"{literal(rejected_folder)} AS rejected_folder")
         self.log.append(run, growth.selectExpr("*", *folders))
         self.loaded_days = self._attach_logged()
 
+    def _copy_fact(self) -> None:
+        self.table.attach({"initial": self.store.versions(TABLE).get(0) or self.store.write(TABLE, 0, self.fact)})
+
     def _attach_logged(self) -> list[date]:
         """Make every logged day visible, in date order, and return those days."""
-        days: list[Row] = sorted(self.store.table(self.log.name).collect())
-        self.table.attach(
-            {str(day.load_date): f"{day.appended_folder}/load_date={day.load_date}" for day in days if day.appended_rows}
-        )
+        if not self.log.batches:
+            return []
+        self._copy_fact()
+        days = sorted(self.store.table(self.log.name).collect())
+        filled = [day for day in days if day.appended_rows]
+        self.table.attach({str(day.load_date): f"{day.appended_folder}/load_date={day.load_date}" for day in filled})
         self.quarantine.attach({day.batch_id: day.rejected_folder for day in days})
         return [day.load_date for day in days]
 
