@@ -93,7 +93,7 @@ def _encounter(random: Random, encounter_id: str | None) -> dict:
         "length_of_stay_days": stay,
         "patient_age": random.choice([-1, 0, 1, 4, 5, 12, 13, 18, 19, 39, 40, 64, 65, 99, 999]),
         "patient_sex": random.choice("FMU"),
-        "total_charges": random.choice([0.0, 100.05, -20.5, random.randrange(10**7) / 100, random.randrange(999) / 100]),
+        "total_charges": random.choice([0, 10005, -2050, random.randrange(10**7), random.randrange(999)]) / 100,
         "total_paid": random.choice([0.0, 0.5, -1.5, random.randrange(10**6) / 100]),
         "readmitted_30d": int(random.random() < 0.2),
         "mortality_flag": int(random.random() < 0.05),

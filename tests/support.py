@@ -100,7 +100,9 @@ class Stopped(Exception):
     """Stands in for the death of the application."""
 
 
-def run_with_stops(job: Callable[[], DataFrame], writes_per_attempt: int = 1, stops: int = 100) -> tuple[DataFrame, int]:
+def run_with_stops(
+    job: Callable[[], DataFrame], writes_per_attempt: int = 1, stops: int = 100
+) -> tuple[DataFrame, int]:
     """Rerun ``job`` until it finishes, stopping it after every few writes. Returns the result and the stops.
 
     A stop comes at the worst moment: the folder is complete, but the catalog and the job do not know yet.

@@ -58,10 +58,13 @@ def test_a_call_with_constants_scans_once_and_pushes_its_filters(spark, clinic):
 
 
 def test_sql_functions_reproduce_a_table_of_calls(spark, awkward, either_route):
-    jobs = {"pcp_continuity_ratio": calls.continuity_ratio_calls, "standard_visit_count": calls.standard_visit_count_calls}
+    jobs = {
+        "pcp_continuity_ratio": calls.continuity_ratio_calls,
+        "standard_visit_count": calls.standard_visit_count_calls,
+    }
     for function, job in jobs.items():
         answers = job(spark, awkward)
-        asked = calls.yearly_review(Tables.in_folder(spark, awkward))
+        asked = calls.annual_calls(Tables.in_folder(spark, awkward))
         assert_rows(spark.sql(f"SELECT *, {function}(p_start, p_end, p_facility) FROM {{asked}}", asked=asked), answers)
 
 
@@ -72,7 +75,8 @@ def test_stored_assets_serve_other_sessions_and_can_be_deployed_again(spark, awk
     assert_rows(smoke_test, expected_rows(awkward, expected_sql.CONTINUITY_ASSETS_DEPLOY))
 
     colleague = spark.newSession()
-    by_provider = colleague.sql(f"SELECT * FROM {schema}.pcp_continuity_by_provider()")
+    colleague.sql(f"USE {schema}")
+    by_provider = colleague.sql("SELECT * FROM pcp_continuity_by_provider()")
     assert_rows(by_provider, expected_rows(awkward, expected_sql.CONTINUITY_BY_PROVIDER))
     assert colleague.catalog.getTable(f"{schema}.encounters_enriched").description
 
@@ -88,8 +92,8 @@ def test_the_variant_by_name_leaves_the_shared_function_alone(spark, clinic, emp
     assert spark.sql("SELECT * FROM pcp_continuity_by_provider()").count() == 2
 
     published = publish_star(Store.open(spark), Tables.in_folder(spark, clinic))
-    sql_assets.continuity_by_provider_name(spark, published, schema=schema)
-    assert_rows(spark.sql(f"SELECT * FROM {schema}.pcp_continuity_by_provider_name()"), [("Namesake", 3, 1, 1 / 3)])
+    assert_rows(sql_assets.continuity_by_provider_name(spark, published, schema=schema), [("Namesake", 3, 1, 1 / 3)])
+    assert spark.catalog.functionExists(f"{schema}.pcp_continuity_by_provider_name")
 
 
 def test_incremental_counts_equal_a_rebuild_despite_stops_and_repeats(spark, awkward, schema):

@@ -105,5 +105,6 @@ def test_missing_pcps_are_spread_evenly_and_repeatably(spark, folder_of):
     assigned = assign_missing_pcp(spark, folder)
     loads = Counter(row.new_pcp_id for row in assigned.collect())
     assert loads == pytest.approx(dict.fromkeys("abcd", 1000), rel=0.1)
-    assert_rows(assign_missing_pcp(spark, folder_of(dim_patient=patients[::-1], dim_provider=providers[::-1])), assigned)
+    backwards = folder_of(dim_patient=patients[::-1], dim_provider=providers[::-1])
+    assert_rows(assign_missing_pcp(spark, backwards), assigned)
     assert not assign_missing_pcp(spark, folder, seed=1).exceptAll(assigned).isEmpty()

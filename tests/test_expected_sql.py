@@ -25,7 +25,8 @@ EXACT_JOBS = [name for name in JOBS if expected_sql(name)]
 def comparisons(request, spark, awkward, empty):
     """The selected comparisons. Small jobs mostly wait for Spark's planner, so several run at a time."""
     scenarios = {
-        "sample": (sample_folder("sf0.01"), {}),
+        # With this limit the sample's dimensions are small and its encounters are not.
+        "sample": (sample_folder("sf0.01"), {"spark.sql.autoBroadcastJoinThreshold": "100k"}),
         "awkward": (awkward, {"spark.sql.session.timeZone": "Pacific/Auckland"}),
         "awkward_as_if_large": (awkward, NOTHING_IS_SMALL),
         "empty": (empty, {}),

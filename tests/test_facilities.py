@@ -63,8 +63,8 @@ def test_a_file_with_another_header_is_refused(spark, empty, tmp_path, job):
 
 
 def test_a_superseded_record_gives_its_region_only_under_the_first_rule(spark, folder_of):
-    records = [("F1", "Ash", "East"), ("F1", "Cove", None), ("F2", "Ash", " ")]
-    raw = [{"record_no": n, "facility_id": key, "city": city, "region": area} for n, (key, city, area) in enumerate(records)]
+    records = [(1, "F1", "Ash", "East"), (2, "F1", "Cove", None), (3, "F2", "Ash", " ")]
+    raw = [dict(zip(("record_no", "facility_id", "city", "region"), record)) for record in records]
     folder = folder_of(facilities_raw=raw)
     first = gold.reconcile_extract(Tables.in_folder(spark, folder))
     assert_rows(first.findings.select("facility_id", "region"), [("F1", None), ("F2", "East")])
@@ -135,7 +135,8 @@ def test_an_extract_is_released_only_if_it_passes_and_is_wanted(spark, awkward,
     clean, landing = folder_of(dim_facility=CLEAN_SITES), str(tmp_path)
     assert not extract.facility_extract_round_trip(spark, awkward, landing=landing).isEmpty()
     assert "FAIL" in caplog.text
-    assert all(row.restored for row in extract.facility_extract_round_trip(spark, clean, landing=landing, check_only=True).collect())
+    checked = extract.facility_extract_round_trip(spark, clean, landing=landing, check_only=True)
+    assert all(row.restored for row in checked.collect())
     assert not any(tmp_path.iterdir())
 
     extract.facility_extract_round_trip(spark, clean, landing=landing)

@@ -104,7 +104,8 @@ def test_backtest_beats_last_year_without_seeing_the_future(spark):
     tables = Tables.in_folder(spark, sample_folder("sf0.1"))
     result = volume_forecast_backtest(spark, tables)
     rows = result.collect()
-    assert sum(abs(row.forecast - row.actual) for row in rows) < sum(abs(row.last_year - row.actual) for row in rows) / 2
+    errors = {column: sum(abs(row[column] - row.actual) for row in rows) for column in ("forecast", "last_year")}
+    assert errors["forecast"] < errors["last_year"] / 2
     assert np.mean([row.lower <= row.actual <= row.upper for row in rows]) >= 0.85
 
     training = tables.replacing(fact_encounters=tables.fact.where("admit_date BETWEEN '2023-01-01' AND '2025-06-30'"))

@@ -62,7 +62,8 @@ def test_band_edges_are_exclusive_and_null_goes_last(frame):
 
 
 def test_tile_equals_ntile(frame):
-    rows = frame([(total, position) for total in range(1, 14) for position in range(total)], "total long, position long")
+    places = [(total, position) for total in range(1, 14) for position in range(total)]
+    rows = frame(places, "total bigint, position bigint")
     both = rows.selectExpr(tile("position", "total", 4), "ntile(4) OVER (PARTITION BY total ORDER BY position)")
     assert all(ours == theirs for ours, theirs in both.collect())
 

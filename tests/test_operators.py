@@ -82,7 +82,8 @@ def test_top_per_group_keeps_ties_and_trims_before_the_shuffle(frame):
 
 @pytest.mark.parametrize(("pick", "filled"), [("min_by(region, n)", "East"), ("max(region)", "West")])
 def test_fill_from_siblings(frame, either_route, pick, filled):
-    rows = frame([(1, "a", None), (2, "a", "East"), (3, "a", "West"), (4, "b", None)], "n int, city string, region string")
+    records = [(1, "a", None), (2, "a", "East"), (3, "a", "West"), (4, "b", None)]
+    rows = frame(records, "n int, city string, region string")
     result = fill_from_siblings(rows, "region", ["city"], rows, pick)
     assert_rows(result.drop("city"), [(1, filled), (2, "East"), (3, "West"), (4, None)])
 
@@ -103,9 +104,9 @@ def test_roster_picks_by_offset(frame, either_route):
 
 
 def test_selection_ors_within_and_ands_across_fields(frame):
-    first, last = date(2024, 1, 1), date(2024, 1, 31)
+    first, last, later = date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1)
     rows = frame(
-        [(1, "a", "x", first), (2, "b", "x", last), (3, "b", "y", first), (4, None, "x", date(2024, 2, 1)), (5, "a", "x", None)],
+        [(1, "a", "x", first), (2, "b", "x", last), (3, "b", "y", first), (4, None, "x", later), (5, "a", "x", None)],
         "id int, region string, payer string, admit_date date",
     )
 

@@ -131,9 +131,9 @@ def test_a_dashboard_refresh_replaces_all_its_tables(spark, awkward, empty, sche
     dashboard.overview_dashboard_refresh(spark, empty, schema=schema)
     points = dashboard.overview_dashboard_refresh(spark, awkward, schema=schema)
     assert_rows(points, expected_rows(awkward, expected_sql.OVERVIEW_DASHBOARD_REFRESH))
-    extras = {"provider_scorecard": expected_sql.PROVIDER_SCORECARD, "filter_values": expected_sql.DASHBOARD_FILTER_VALUES}
-    for name, query in extras.items():
-        assert_rows(spark.table(f"{schema}.overview_{name}"), expected_rows(awkward, query))
+    scorecard, filters = (spark.table(f"{schema}.overview_{name}") for name in ("provider_scorecard", "filter_values"))
+    assert_rows(scorecard, expected_rows(awkward, expected_sql.PROVIDER_SCORECARD))
+    assert_rows(filters, expected_rows(awkward, expected_sql.DASHBOARD_FILTER_VALUES))
 
 
 def test_a_stopped_report_refresh_is_simply_run_again(spark, awkward, schema):

@@ -17,31 +17,31 @@ from wardlight.plans.metric_view import MetricView
 from wardlight.sources.tables import Source, Tables, open_tables
 
 ARGUMENTS = ("p_start", "p_end", "p_facility")
-REVIEW_YEAR = 2025
+REPORT_YEAR = 2025
 
 
 def continuity_ratio_calls(spark: SparkSession, source: Source, *, calls: DataFrame | None = None) -> DataFrame:
-    """The continuity ratio for each call, by default those of the yearly review.
+    """The continuity ratio for each call, by default the :func:`annual_calls`.
 
     Also creates ``pcp_continuity_ratio``, with which SQL users can reproduce any row.
     """
     tables = open_tables(spark, source)
     create_ratio_function(tables)
-    return _answer(tables, yearly_review(tables) if calls is None else calls, VISIT_CONTINUITY, "continuity_ratio")
+    return _answer(tables, annual_calls(tables) if calls is None else calls, VISIT_CONTINUITY, "continuity_ratio")
 
 
 def standard_visit_count_calls(spark: SparkSession, source: Source, *, calls: DataFrame | None = None) -> DataFrame:
-    """The number of standard visits for each call, by default those of the yearly review.
+    """The number of standard visits for each call, by default the :func:`annual_calls`.
 
     Also creates ``standard_visit_count``, with which SQL users can reproduce any row.
     """
     tables = open_tables(spark, source)
     create_count_function(tables)
     any_patient = replace(VISIT_CONTINUITY, source=STANDARD_VISITS)
-    return _answer(tables, yearly_review(tables) if calls is None else calls, any_patient, "standard_visits")
+    return _answer(tables, annual_calls(tables) if calls is None else calls, any_patient, "standard_visits")
 
 
-def yearly_review(tables: Tables, year: int = REVIEW_YEAR) -> DataFrame:
+def annual_calls(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
     """Calls for one year at every facility and overall, for the default window, and for an empty control window."""
     start, end = f"'{year:d}-01-01'", f"'{year:d}-12-31'"
     facilities = tables["dim_facility"].selectExpr(start, end, "facility_id").toDF(*ARGUMENTS)

@@ -1,7 +1,7 @@
 """PCP continuity for SQL users: views and functions that they call by name.
 
 Over the tables of a catalog schema these assets are stored in that schema; over a folder they last for
-the session.
+the session. Spark 4.1 accepts no schema in a call to a table function, so stored ones need a ``USE`` first.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from wardlight.continuity.definitions import (
     PCP_CONTINUITY,
     STANDARD_VISITS,
 )
-from wardlight.functions.quoting import identifier, literal
+from wardlight.functions.quoting import identifier, literal, literals
 from wardlight.plans.datasets import Dataset, create
 from wardlight.plans.measures import finished_sql, partial_sql
 from wardlight.sources.store import Store
@@ -84,9 +84,10 @@ def continuity_assets_deploy(spark: SparkSession, source: Source) -> DataFrame:
         UNION ALL
         SELECT 'pcp_continuity_by_provider', coalesce(sum(standard_visits), 0),
                try_divide(sum(matched_visits), sum(standard_visits))
-        FROM {pcp_continuity_by_provider}()
+        FROM pcp_continuity_by_provider()
     """
-    return spark.sql(smoke_test.format(**deploy(open_tables(spark, source))))
+    tables = open_tables(spark, source)
+    return _query_in(spark, tables.schema, smoke_test.format(**deploy(tables)))
 
 
 def encounters_enriched(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,8 +99,9 @@ def continuity_by_provider(
     spark: SparkSession, source: Source, *, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
     """PCP continuity for each attending provider in a date window, through the shared table function."""
-    function = create_provider_function(open_tables(spark, source))
-    return spark.sql(f"SELECT * FROM {function}({literal(start)}, {literal(end)})")
+    tables = open_tables(spark, source)
+    create_provider_function(tables)
+    return _query_in(spark, tables.schema, f"SELECT * FROM pcp_continuity_by_provider({literals([start, end])})")
 
 
 def continuity_by_provider_name(
@@ -115,11 +117,24 @@ def continuity_by_provider_name(
     This variant is a function of its own, ``pcp_continuity_by_provider_name``, which can be stored in the
     user's ``schema``. It changes none of the shared assets.
     """
-    into = Store.open(spark, schema).schema if schema else None
+    tables = open_tables(spark, source)
+    into = Store.open(spark, schema).schema if schema else tables.schema
     comment = "PCP continuity of the standard visits attended under each provider name."
     name, fields = "pcp_continuity_by_provider_name", {"provider_name": "provider_name"}
-    function = _create_by_provider(open_tables(spark, source), name, comment, fields, into)
-    return spark.sql(f"SELECT * FROM {function}({literal(start)}, {literal(end)})")
+    _create_by_provider(tables, name, comment, fields, into)
+    return _query_in(spark, into, f"SELECT * FROM {name}({literals([start, end])})")
+
+
+def _query_in(spark: SparkSession, schema: str | None, query: str) -> DataFrame:
+    """Resolve ``query`` with ``schema``, if any, as the current one."""
+    if schema is None:
+        return spark.sql(query)
+    current = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(schema)
+    try:
+        return spark.sql(query)
+    finally:
+        spark.catalog.setCurrentDatabase(current)
 
 
 def _create_scalar(tables: Tables, name: str, comment: str, dataset: Dataset, measure: str, returns: str) -> str:

@@ -3,10 +3,11 @@
 Each series is modelled as level x growth x season:
 
 * growth is the ratio of the months to the same months a year earlier, in which the season cancels;
-* a season factor is a calendar month's total against what level and growth alone would give.
+* a season factor is a calendar month's total against what level and growth alone would give;
+* the forecast starts from the level of the last year, so that it follows a series that has shifted.
 
-Both are pulled towards those of all series together, so that a thin series borrows the common shape while a
-thick one keeps its own. The noise is taken to be quasi-Poisson: its variance is proportional to the mean.
+Growth and season are pulled towards those of all series together, so that a thin series borrows the common
+shape while a thick one keeps its own. The noise is quasi-Poisson: its variance is proportional to the mean.
 
 A series has one row per month, so the windows here are small and the series spread evenly over the cluster.
 """
@@ -73,8 +74,9 @@ def forecast(
     ``min_dispersion`` is the least variance per unit of the mean. Both defaults suit counts.
     """
     series = f"struct({', '.join(by) or '0'}) AS series"
+    period = Selection(start=start, end=end, date_field=f"date({time})")
     months = checkpoint(
-        history.where(f"{time} IS NOT NULL AND {Selection(start=start, end=end, date_field=f'date({time})').date_condition}")
+        history.where(f"{time} IS NOT NULL AND {period.date_condition}")
         .groupBy(F.expr(series), F.expr(f"trunc({time}, 'month') AS month"))
         .agg(F.expr(f"coalesce(double(sum({value})), 0) AS y"))
     )
@@ -129,6 +131,7 @@ def _fit(grid: DataFrame, calendar: _Calendar, growth: float, season: Sequence[f
     sums = grid.selectExpr(
         "*",
         f"{_past('y')} AS total",
+        f"{_past(f'IF(t > {-calendar.lag}, y, 0)')} AS recent",
         f"{_past('y', 'series, phase')} AS phase_total",
         f"{_past(f'IF(t <= {-calendar.lag}, y, 0)')} AS earlier",
         f"{_past(f'IF(t > {calendar.lag - calendar.length}, y, 0)')} AS later",
@@ -138,7 +141,9 @@ def _fit(grid: DataFrame, calendar: _Calendar, growth: float, season: Sequence[f
     shaped = sums.selectExpr("*", f"{trend} * array({literals(season)})[phase] AS shape")
     levelled = shaped.selectExpr("*", f"coalesce(shape * try_divide(total, {_past('shape')}), 0) AS expected")
     own_season = f"try_divide(phase_total + {weight}, {_past('expected', 'series, phase')} + {weight})"
-    return levelled.selectExpr("*", f"greatest(expected * {own_season}, 0) AS mean")
+    seasonal = levelled.selectExpr("*", f"expected * {own_season} AS seasonal")
+    drift = f"try_divide(recent + {weight}, {_past(f'IF(t > {-calendar.lag}, seasonal, 0)')} + {weight})"
+    return seasonal.selectExpr("*", f"greatest(seasonal * IF(t > 0, {drift}, 1), 0) AS mean")
 
 
 def _with_band(fitted: DataFrame, calendar: _Calendar, coverage: float, pooling: float, floor: float) -> DataFrame:
@@ -149,8 +154,10 @@ def _with_band(fitted: DataFrame, calendar: _Calendar, coverage: float, pooling:
     """
     freedom = max(calendar.length - calendar.period - 1, 1)
     dispersion = f"greatest({_past('try_divide(pow(y - mean, 2), mean)')} / {freedom}, {literal(floor)})"
-    lags_ahead = f"(t + {(calendar.length - 1) / 2}D) / {calendar.lag}"
-    errors = ("mean, total", f"mean, phase_total + {pooling}D", f"2 * mean * pow({lags_ahead}, 2), earlier + {pooling}D")
-    inflation = " + ".join(["1", *(f"coalesce(try_divide({error}), 0)" for error in errors)])
+    lags_ahead = f"(t + {(calendar.lag - 1) / 2}D) / {calendar.lag}"
+    level_error = "try_divide(mean, recent)"
+    season_error = f"try_divide(mean, phase_total + {literal(pooling)})"
+    growth_error = f"try_divide(2 * mean * pow({lags_ahead}, 2), earlier + {literal(pooling)})"
+    inflation = f"1 + coalesce({level_error}, 0) + coalesce({season_error} + {growth_error}, 0)"
     z = NormalDist().inv_cdf((1 + coverage) / 2)
     return fitted.selectExpr("*", f"{literal(z / 2)} * sqrt({dispersion} * ({inflation})) AS reach").where("t > 0")

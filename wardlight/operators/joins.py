@@ -16,8 +16,14 @@ MAX_HOT_KEYS = 100
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size, which comes from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """A cautious size that takes no job to find: Spark's estimate, but at least that of all files read.
+
+    Spark scales a file's size by the share of columns kept, which can be far too low for a column of ids.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    own, *read = (int(str(node.stats().sizeInBytes())) for node in (plan, *map(inputs.apply, range(inputs.size()))))
+    return max(own, sum(read))
 
 
 def is_small(rows: DataFrame, parts: int = 1) -> bool:
@@ -85,7 +91,7 @@ def lookup(
 
     wanted = (rows if keys_from is None else keys_from).selectExpr(*keys)
     if is_small(wanted):
-        return rows.join(table.join(F.broadcast(wanted), keys, "left_semi"), keys, how)
+        return rows.join(table.join(F.broadcast(wanted.distinct()), keys, "left_semi"), keys, how)
 
     hashable = is_small(table, shuffle_partitions(rows.sparkSession))
     if salt := Salt.find(wanted):

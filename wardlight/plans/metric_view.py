@@ -51,11 +51,7 @@ class MetricView:
     def totals(
         self, tables: Tables, fields: Sequence[str], measures: Measures, where: Sequence[str | Column] = ()
     ) -> Totals:
-        """Like :meth:`query`, but unfinished, so that it can be filtered or regrouped by ``fields``.
-
-        Small dimensions are joined where the rows are read. Before a large one the rows are added up, so
-        its join shuffles totals rather than encounters and a hot key shrinks to a few rows.
-        """
+        """Like :meth:`query`, but unfinished, so that it can be filtered or regrouped by ``fields``."""
         conditions = [self.filters.get(item, item) if isinstance(item, str) else item for item in where]
         rows = self.source.rows(tables, conditions)
         looked_up = [name for name in fields if name in ROLE_OF_ATTRIBUTE and name not in rows.columns]
@@ -63,21 +59,7 @@ class MetricView:
 
         own = [name for name in fields if name not in looked_up] + [key for key in pending if key in rows.columns]
         expressions = [f"{self.dimensions.get(name, name)} AS {name}" for name in dict.fromkeys(own)]
-        totals = Totals.of(rows, expressions, self.choose(measures))
-
-        large = [key for key, dimension in pending.items() if not is_small(dimension)]
-        for key in [key for key in pending if key not in large]:
-            totals = totals.with_rows(lookup(totals.rows, pending.pop(key), key))
-        for key in large:
-            totals = totals.condense([name for name in totals.rows.columns if name in fields or name in pending])
-            dimension = pending.pop(key)
-            if pending:
-                # The rows of a hot key are still spread over the keys of another large dimension.
-                origin = tables.fact if key in tables.fact.columns else None
-                totals = totals.with_rows(lookup(totals.rows, dimension, key, keys_from=origin))
-            else:
-                totals = totals.with_rows(totals.rows.join(dimension, key))
-        return totals
+        return _join_dimensions(Totals.of(rows, expressions, self.choose(measures)), pending, fields, tables.fact)
 
     def create_view(self, tables: Tables) -> str:
         """Offer the measures to SQL users at every grain of the named dimensions; returns the SQL name.
@@ -106,3 +88,32 @@ class MetricView:
         if unknown := [item for item in wanted.values() if isinstance(item, str) and item not in self.measures]:
             raise ValueError(f"{self.name} has no measures {unknown}; choose from {list(self.measures)}")
         return {name: self.measures[item] if isinstance(item, str) else item for name, item in wanted.items()}
+
+
+def _join_dimensions(totals: Totals, by_key: Mapping[str, DataFrame], fields: Sequence[str], fact: DataFrame) -> Totals:
+    """Join dimensions to totals, adding up first wherever that pays.
+
+    It pays before a large dimension, whose join then shuffles totals instead of encounters and meets a hot
+    key as a few rows. Over many encounters it also pays before a small one that would not make the grouping
+    coarser: the only dimension, or one that supplies names.
+    """
+    large = [key for key, dimension in by_key.items() if not is_small(dimension)]
+    names = {name for name in fields if name.endswith("_name")}
+    no_coarser = [key for key, dimension in by_key.items() if len(by_key) == 1 or names & set(dimension.columns)]
+    late = {*large, *(() if is_small(fact) else no_coarser)}
+
+    pending = dict(by_key)
+    for key in by_key:
+        if key not in late and key in totals.rows.columns:
+            totals = totals.with_rows(lookup(totals.rows, pending.pop(key), key))
+    for index, key in enumerate(list(pending)):
+        if index == 0 or key in large:
+            totals = totals.condense([name for name in totals.rows.columns if name in fields or name in pending])
+        dimension = pending.pop(key)
+        if large and key == large[-1]:
+            # No other large key multiplies the rows of a hot one any more, so there is nothing to salt.
+            totals = totals.with_rows(totals.rows.join(dimension, key))
+        else:
+            origin = fact if key in fact.columns else None
+            totals = totals.with_rows(lookup(totals.rows, dimension, key, keys_from=origin))
+    return totals

@@ -3,8 +3,8 @@
 
 def rounded(numerator: str, denominator: str, digits: int = 1) -> str:
     """DuckDB SQL for an exactly rounded quotient of whole numbers."""
-    top, bottom = f"CAST({numerator} AS HUGEINT)", f"nullif({denominator}, 0)"
-    return f"CAST(sign({top}) * ((2 * {10**digits} * abs({top}) + {bottom}) // (2 * {bottom})) AS DOUBLE) / {10**digits}"
+    top, bottom, scale = f"CAST({numerator} AS HUGEINT)", f"nullif({denominator}, 0)", 10**digits
+    return f"CAST(sign({top}) * (({2 * scale} * abs({top}) + {bottom}) // (2 * {bottom})) AS DOUBLE) / {scale}"
 
 
 def rate(flag: str) -> str:

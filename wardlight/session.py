@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     # Above 2,000 partitions Spark only notices a skewed shuffle block if this factor is set.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Every micro-batch and iteration repeats the plans of the last, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

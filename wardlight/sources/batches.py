@@ -80,7 +80,7 @@ class UpsertTable:
         if batch_id >= max(self._snapshots.next_batch_id, self._changes.next_batch_id):
             snapshot = self._snapshots.read(start=self._last_snapshot)
             pending = self._changes.read(start=self._last_snapshot + 1)
-            overdue = batch_id - self._last_snapshot > MAX_PENDING_BATCHES
+            overdue = not self._snapshots.batches or batch_id - self._last_snapshot > MAX_PENDING_BATCHES
             target = self._changes
             if overdue or 2 * estimated_bytes(pending) >= estimated_bytes(snapshot):
                 target, rows = self._snapshots, rows.unionByName(snapshot).unionByName(pending)

@@ -25,6 +25,7 @@ SOURCE_ORDER_TYPE = "struct<arrival: bigint, file_name: string, block_start: big
 
 # Standard CSV: a quote inside quotes is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"'}
+_PIECE_LAYOUT = ("arrival", "file_name", "line_offset")
 _PIECE_COLUMNS = "arrival bigint, file_name string, line_offset bigint"
 _PLAIN_ORIGIN = (
     "unix_micros(_metadata.file_modification_time) AS arrival",
@@ -51,8 +52,8 @@ def piece_writer(lines: DataFrame, header: Sequence[str]) -> DataFrameWriter:
         f"last(IF(starts, greatest(line_no - 2, 0), NULL), true) {in_span} AS line_offset",
         f"IF(starts AND line_no > 1, {headed}, line_text) AS value",
     )
-    layout = ["arrival", "file_name", "line_offset"]
-    return pieces.sortWithinPartitions(*layout, "line_id").drop("line_id").write.partitionBy(*layout).format("text")
+    in_order = pieces.sortWithinPartitions(*_PIECE_LAYOUT, "line_id").drop("line_id")
+    return in_order.write.partitionBy(*_PIECE_LAYOUT).format("text")
 
 
 def land_lines(lines: DataFrame, header: Sequence[str], folder: str, through: int | None = None) -> None:
@@ -121,11 +122,10 @@ def read_numbered_records(spark: SparkSession, folder: str, header: Sequence[str
 
 def _load(spark: SparkSession, reader, folder: str, schema: str, columns: Sequence[str]) -> DataFrame:
     """Read ``columns`` of a landing folder of either layout, beside the origin of each row."""
+    origin = _PLAIN_ORIGIN
     if files.matching(spark, folder, "{wave=*/,}arrival=*"):
-        rows, origin = reader.schema(f"{schema}, {_PIECE_COLUMNS}").load(folder), ("arrival", "file_name", "line_offset")
-    else:
-        rows, origin = reader.schema(schema).load(folder), _PLAIN_ORIGIN
-    return rows.selectExpr(*columns, *origin, "_metadata.file_block_start AS block_start")
+        schema, origin = f"{schema}, {_PIECE_COLUMNS}", _PIECE_LAYOUT
+    return reader.schema(schema).load(folder).selectExpr(*columns, *origin, "_metadata.file_block_start AS block_start")
 
 
 def _text_columns(header: Sequence[str]) -> str:

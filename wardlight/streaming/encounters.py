@@ -15,7 +15,9 @@ from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
 from wardlight.streaming.runner import REPLAY_BATCHES, drain, feed_stream
 
-_NEWEST_VERSION = "SELECT newest.* FROM (SELECT max_by(struct(*), change_id) AS newest FROM {rows} GROUP BY encounter_id)"
+_NEWEST_VERSION = """
+    SELECT newest.* FROM (SELECT max_by(struct(*), change_id) AS newest FROM {rows} GROUP BY encounter_id)
+"""
 
 
 def encounter_upsert_stream(

@@ -43,7 +43,8 @@ def facility_landing_stream(
     silver = UpsertTable(store, "facilities_silver", _COLUMNS, "Each facility's latest cleaned record.", _LATEST_RECORD)
 
     def apply_batch(records: DataFrame, batch_id: int) -> None:
-        silver.upsert(batch_id, clean(in_source_order(records).selectExpr(*CELLS, "source_order", "1L AS records_seen")))
+        bronze = in_source_order(records).selectExpr(*CELLS, "source_order", "1L AS records_seen")
+        silver.upsert(batch_id, clean(bronze))
 
     def catch_up(folder: str) -> None:
         stream = read_bronze(spark, folder, stream=True, **SOURCE_OPTIONS)
@@ -62,5 +63,5 @@ def facility_landing_stream(
 def _wave_ends(lines: DataFrame, waves: int) -> list[int]:
     """Line ids that cut the archive into waves of about equally many whole files."""
     file_ends = lines.groupBy("file_name").agg(F.max("line_id").alias("line_id"))
-    ends = sorted(row.line_id for row in file_ends.collect())
-    return sorted({ends[(len(ends) * wave - 1) // waves] for wave in range(1, waves + 1)} if ends else ())
+    fractions = [wave / waves for wave in range(1, waves + 1)]
+    return sorted(set(file_ends.agg(F.percentile_approx("line_id", fractions)).first()[0] or ()))

@@ -52,6 +52,7 @@ def generate_star(
     """All seven star tables for a population. Pass them as the ``source`` of any job, such as the setup."""
     profile = as_profile(profile)
     diagnoses = _listed(spark, profile.diagnoses, [*DIM_DIAGNOSIS.columns, *_RISK_FLAGS])
+    procedures = [*profile.procedures, (NO_PROCEDURE, "No procedure", "None")]
     sites = _facilities(spark, profile, facilities)
     staff = materialize(generate_providers(sites, profile, providers, seed))
     dimensions = Tables.of(
@@ -60,7 +61,7 @@ def generate_star(
         dim_provider=staff,
         dim_patient=materialize(generate_patients(staff, patients, seed)),
         dim_diagnosis=diagnoses.selectExpr(*DIM_DIAGNOSIS.columns),
-        dim_procedure=_listed(spark, [*profile.procedures, (NO_PROCEDURE, "No procedure", "None")], DIM_PROCEDURE.columns),
+        dim_procedure=_listed(spark, procedures, DIM_PROCEDURE.columns),
         dim_visit_type=_listed(spark, VISIT_TYPES, DIM_VISIT_TYPE.columns),
     )
     risks = diagnoses.selectExpr("icd10_code AS primary_icd10_code", *_RISK_FLAGS)

@@ -48,5 +48,6 @@ def encounter_merge_load(spark: SparkSession, source: Source, *, schema: str | N
         resent = rejected.select("change_id").distinct()
         rejected = rejected.unionByName(lookup(earlier, resent, "change_id", "left_anti"))
 
-    stored, _ = run_together(spark, [partial(store.publish, MERGED, merged), partial(store.publish, QUARANTINE, rejected)])
+    writes = [partial(store.publish, MERGED, merged), partial(store.publish, QUARANTINE, rejected)]
+    stored, _ = run_together(spark, writes)
     return stored.drop("change_id")
