@@ -84,6 +84,14 @@ def test_distinct_patients_are_within_three_percent(spark, awkward, empty):
         assert estimated == pytest.approx(expected, rel=0.03)
 
 
+def test_distinct_patients_do_not_change_with_repeats_order_or_partitions(spark):
+    tables = Tables.in_folder(spark, sample_folder("sf0.1"))
+    one_group = tables.fact.selectExpr("patient_id", "'FAC001' AS facility_id", "DATE '2024-01-01' AS admit_date")
+    layouts = [one_group.coalesce(1), one_group.orderBy("patient_id").coalesce(1), one_group.union(one_group)]
+    estimates = [distinct_patients_approx(spark, tables.replacing(fact_encounters=rows)) for rows in layouts]
+    assert len({row.patients for estimate in estimates for row in estimate.collect()}) == 1
+
+
 def test_missing_pcps_come_from_the_home_facility(spark, awkward, either_route):
     expected = """
         SELECT patient_id, list(provider_id) FILTER (provider_id NOT NULL)

@@ -9,7 +9,7 @@ from itertools import product
 
 import pytest
 
-from wardlight.functions.draws import Draws
+from wardlight.functions.draws import Draws, weighted
 from wardlight.functions.numbers import band, cents, rounded_ratio, tile
 from wardlight.functions.quoting import identifier, literal
 from wardlight.functions.states import STATE_CODES, state_code, state_name
@@ -90,7 +90,7 @@ def test_draws_follow_their_distributions(spark):
     drawn = spark.range(100_000).selectExpr(
         f"{draws.normal('a', 4.0, 3.0)} AS bell",
         f"{draws.uniform('b', 2.0, 6.0)} AS flat",
-        f"{draws.choice('c', ['x', 'y', 'z'], [1, 0, 3])} AS pick",
+        f"{weighted(draws.unit('c'), ['x', 'y', 'z'], [1, 0, 3])} AS pick",
     )
     figures = drawn.selectExpr("avg(bell)", "std(bell)", "min(flat)", "max(flat)", "corr(bell, flat)").first()
     assert figures == pytest.approx((4, 3, 2, 6, 0), abs=0.03)

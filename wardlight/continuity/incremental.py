@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlight.continuity.definitions import PATIENT_VISITS, PCP_CONTINUITY
 from wardlight.operators.joins import lookup, lookup_null_safe
-from wardlight.plans.measures import total
+from wardlight.plans.measures import Totals, total
 from wardlight.schema import FACT_ENCOUNTERS, Table
 from wardlight.sources.batches import AppendTable
 from wardlight.sources.feed import keyed
@@ -18,6 +18,7 @@ from wardlight.sources.tables import Source, Tables, open_tables
 
 # The columns of an encounter that decide if and where it counts.
 _VISIT_COLUMNS = ("patient_id", "provider_id", "facility_id", "visit_type_id", "admit_date")
+CHANGE_COLUMNS = ("encounter_id", "change_id", *_VISIT_COLUMNS)
 
 # The governed metric over rows that each stand for ``weight`` encounters.
 _WEIGHTED = replace(
@@ -58,7 +59,7 @@ class MonthlyContinuity:
         if self.last_step in self.store.versions(self.name):
             return self.store.reopen(self.table)
         if self.last_step == 0 and self.baseline is not None:
-            return self._store(0, self._counts(self.baseline.selectExpr("*", "1 AS weight")))
+            return self._store(0, self._visits(self.baseline.selectExpr("*", "1 AS weight")))
         return self._add_journal(self.last_step)
 
     def apply(self, step: int, changes: DataFrame) -> DataFrame:
@@ -68,15 +69,14 @@ class MonthlyContinuity:
         return self.current()
 
     def _add_journal(self, step: int) -> DataFrame:
-        counts = self._counts(self.journal.read(start=step, before=step + 1))
+        visits = self._visits(self.journal.read(start=step, before=step + 1))
         if (previous := self.store.latest(self.name, before=step)) is not None:
-            both = counts.unionByName(previous.drop("continuity_ratio"))
-            counts = both.groupBy(*self.grain).agg(*(F.expr(f"sum({name}) AS {name}") for name in _WEIGHTED.measures))
-        return self._store(step, counts)
+            counted = Totals.of(previous, self.grain, {name: total(name) for name in visits.measures})
+            visits = visits.with_rows(counted.rows.union(visits.rows.selectExpr(*counted.rows.columns)))
+        return self._store(step, visits)
 
     def _entries(self, changes: DataFrame, step: int) -> DataFrame:
-        columns = ["encounter_id", "change_id", *_VISIT_COLUMNS]
-        held = self.journal.read(before=step).where("weight > 0").selectExpr(*columns)
+        held = self.journal.read(before=step).where("weight > 0").selectExpr(*CHANGE_COLUMNS)
         if self.baseline is not None:
             held = held.union(self.baseline.selectExpr("encounter_id", "NULL", *_VISIT_COLUMNS))
         touched = lookup(held, changes.select("encounter_id").distinct(), "encounter_id", "left_semi")
@@ -84,8 +84,8 @@ class MonthlyContinuity:
         # A struct sorts a null change id, which marks the baseline, below every change.
         version = f"struct(change_id, {', '.join(_VISIT_COLUMNS)})"
         contests = (
-            changes.selectExpr(*columns, "true AS incoming")
-            .union(touched.selectExpr(*columns, "false"))
+            changes.selectExpr(*CHANGE_COLUMNS, "true AS incoming")
+            .union(touched.selectExpr(*CHANGE_COLUMNS, "false"))
             .groupBy("encounter_id")
             .agg(
                 F.expr(f"max(IF(incoming, {version}, NULL)) AS new"),
@@ -99,13 +99,14 @@ class MonthlyContinuity:
         )
         return entries.where("weight != 0").selectExpr("encounter_id", "version.*", "weight")
 
-    def _counts(self, weighted_encounters: DataFrame) -> DataFrame:
+    def _visits(self, weighted_encounters: DataFrame) -> Totals:
         tables = self.tables.replacing(fact_encounters=weighted_encounters)
-        return _WEIGHTED.query(tables, self.grain, list(_WEIGHTED.measures))
+        return _WEIGHTED.totals(tables, self.grain, list(_WEIGHTED.measures))
 
-    def _store(self, step: int, counts: DataFrame) -> DataFrame:
-        ratio = "matched_visits / standard_visits AS continuity_ratio"
-        return self.store.publish(self.table, counts.where("standard_visits > 0").selectExpr("*", ratio), version=step)
+    def _store(self, step: int, visits: Totals) -> DataFrame:
+        counts = visits.by(*self.grain).where("standard_visits > 0")
+        with_ratio = counts.selectExpr("*", "matched_visits / standard_visits AS continuity_ratio")
+        return self.store.publish(self.table, with_ratio, version=step)
 
 
 def continuity_incremental_refresh(spark: SparkSession, source: Source, *, schema: str | None = None) -> DataFrame:

@@ -171,6 +171,8 @@ def _create_by_provider(
     """A table function for the measures by columns of ``dim_provider``, which it joins after adding up."""
     if tables.schema:
         providers = identifier(tables.schema, "dim_provider")
+        # One deployed earlier for the session would hide the stored function.
+        tables.spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
     else:
         providers = f"_{name}_providers"
         tables["dim_provider"].createOrReplaceTempView(providers)

@@ -103,13 +103,12 @@ def write_extract(records: DataFrame, landing: str) -> str:
 
     This replaces an earlier extract in ``landing`` and touches nothing else there.
     """
+    size = records.count()
     body = records.selectExpr("record_no + 1 AS line_no", f"{csv_line(CELLS)} AS line_text")
-    frame = records.selectExpr("count(*) AS size").selectExpr(
-        f"stack(2, 1L, {literal(','.join(HEADER))}, size + 2, '') AS (line_no, line_text)"
-    )
+    frame = records.sparkSession.sql(f"VALUES (1, {literal(','.join(HEADER))}), ({size + 2}, '')")
     lines = body.union(frame).selectExpr("line_no AS line_id", f"'{EXTRACT_NAME}' AS file_name", "*")
     extract = f"{landing}/{EXTRACT_NAME}"
-    piece_writer(lines, HEADER).mode("overwrite").option("partitionOverwriteMode", "static").save(extract)
+    piece_writer(lines, HEADER, size).mode("overwrite").option("partitionOverwriteMode", "static").save(extract)
     return extract
 
 

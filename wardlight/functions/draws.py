@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from zlib import crc32
 
 from wardlight.functions.quoting import literal, literals
 
@@ -21,7 +22,7 @@ class Draws:
     key: str
 
     def _bits(self, tag: str) -> str:
-        return f"xxhash64({int(self.seed)}L, {literal(tag)}, {self.key})"
+        return f"xxhash64({crc32(f'{self.seed} {tag}'.encode())}L, {self.key})"
 
     def below(self, tag: str, bound: str | int) -> str:
         """A whole number from 0 up to, but not including, ``bound``."""
@@ -42,10 +43,16 @@ class Draws:
         radius, angle = self.unit(f"{tag} radius"), self.unit(f"{tag} angle")
         return f"({literal(mean)} + {literal(deviation)} * sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
 
-    def choice(self, tag: str, values: Sequence[str | int], weights: Sequence[float] | None = None) -> str:
-        """One of ``values``, all equally likely unless ``weights`` are given."""
-        if weights is None or len(values) == 1:
-            return f"get(array({literals(values)}), CAST({self.below(tag, len(values))} AS INT))"
-        *edges, total = accumulate(weights)
-        passed = " + ".join(f"int({self.unit(tag)} >= {literal(edge / total)})" for edge in edges)
-        return f"get(array({literals(values)}), {passed})"
+    def choice(self, tag: str, values: Sequence[str | int]) -> str:
+        """One of ``values``, all equally likely."""
+        return f"array({literals(values)})[int({self.below(tag, len(values))})]"
+
+
+def weighted(unit: str, values: Sequence[str | int], weights: Sequence[float]) -> str:
+    """The value in whose share of the ``weights`` a draw between 0 and 1 falls.
+
+    The draw is compared once per value, so ``unit`` should name a column rather than compute it.
+    """
+    *edges, total = accumulate(weights)
+    passed = " + ".join(f"int({unit} >= {literal(edge / total)})" for edge in edges)
+    return f"array({literals(values)})[{passed or 0}]"

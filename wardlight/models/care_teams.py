@@ -38,6 +38,9 @@ def _links(tables: Tables, min_cover_visits: int) -> DataFrame:
     """The linked pairs of known providers. Only pairs that share a visit are ever formed."""
     pair = ("least(provider_id, assigned_pcp_id) AS one", "greatest(provider_id, assigned_pcp_id) AS other")
     covers = PATIENT_VISITS.rows(tables).where("NOT is_pcp_match").selectExpr(*pair)
-    links = covers.groupBy("one", "other").count().where(f"count >= {min_cover_visits:d}").drop("count")
-    known = tables["dim_provider"].select("provider_id")
-    return links.join(known.toDF("one"), "one", "left_semi").join(known.toDF("other"), "other", "left_semi")
+    pairs = materialize(covers.groupBy("one", "other").count().where(f"count >= {min_cover_visits:d}").drop("count"))
+    links = pairs
+    for end in pairs.columns:
+        known = tables["dim_provider"].selectExpr(f"provider_id AS {end}")
+        links = lookup(links, known, end, "left_semi", keys_from=pairs)
+    return links

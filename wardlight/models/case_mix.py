@@ -79,7 +79,7 @@ def _fit_with_joins(cells: DataFrame, factor: str, iterations: int) -> DataFrame
         rated = lookup(cells, weighted.groupBy(_DIAGNOSIS).agg(F.expr(_RATE)), _DIAGNOSIS, spread_by="provider_id")
         expecting = rated.selectExpr("*", "encounters * rate AS expected")
         fitted = materialize(expecting.groupBy("provider_id").agg(*_sums("encounters", "observed", "expected")))
-        weighted = cells.join(fitted.selectExpr("provider_id", factor), "provider_id")
+        weighted = lookup(cells, fitted.selectExpr("provider_id", factor), "provider_id")
     return fitted
 
 

@@ -74,4 +74,6 @@ def distinct_patients_approx(spark: SparkSession, source: Source) -> DataFrame:
     measures = {"encounters": Measure("encounters", if_empty=0), "sketch": Measure("patients", combine="hll_union_agg")}
     grains = {"total": [], "region": ["region"], "region_month": ["region", "month"]}
     merged = Totals.of(sketches, ["region", "month"], measures).by_grain("grain", grains)
-    return merged.selectExpr("* EXCEPT (sketch)", "coalesce(hll_sketch_estimate(sketch), 0) AS patients")
+    # A sketch that was never merged remembers the order of its values. Merging it with itself makes it forget.
+    estimate = "coalesce(hll_sketch_estimate(hll_union(sketch, sketch)), 0) AS patients"
+    return merged.selectExpr("* EXCEPT (sketch)", estimate)

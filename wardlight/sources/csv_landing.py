@@ -20,7 +20,8 @@ from wardlight.operators.joins import lookup
 from wardlight.session import materialize, shuffle_partitions
 from wardlight.sources import files
 
-LINES_PER_PIECE = 500_000
+MIN_PIECE_LINES = 10_000
+MAX_PIECE_LINES = 1_000_000
 SOURCE_ORDER_TYPE = "struct<arrival: bigint, file_name: string, block_start: bigint, serial: bigint>"
 
 # Standard CSV: a quote inside quotes is doubled, and a backslash is an ordinary character.
@@ -34,16 +35,17 @@ _PLAIN_ORIGIN = (
 )
 
 
-def piece_writer(lines: DataFrame, header: Sequence[str]) -> DataFrameWriter:
-    """A writer that turns rows of ``line_id, file_name, line_no, line_text`` into pieces of files.
+def piece_writer(lines: DataFrame, header: Sequence[str], size: int) -> DataFrameWriter:
+    """A writer that turns about ``size`` rows of ``line_id, file_name, line_no, line_text`` into pieces of files.
 
-    A piece is a run of consecutive lines of one file within a fixed span of line ids. As line ids are
-    unique, no task holds more than ``LINES_PER_PIECE`` lines of a file.
+    A piece is a run of consecutive lines of one file within one span of line ids. Line ids are unique, so the
+    span's width bounds the window below, however large a file is.
     """
+    tasks = shuffle_partitions(lines.sparkSession)
+    width = min(max(size // (4 * tasks), MIN_PIECE_LINES), MAX_PIECE_LINES)
+    spans = lines.selectExpr("*", f"line_id - pmod(line_id, {width}) AS span").repartition(tasks, "span")
     in_span = "OVER (PARTITION BY span ORDER BY line_id)"
     continues = f"lag(file_name) {in_span} = file_name AND lag(line_no) {in_span} = line_no - 1"
-    tasks = shuffle_partitions(lines.sparkSession)
-    spans = lines.selectExpr("*", f"line_id - pmod(line_id, {LINES_PER_PIECE}) AS span").repartition(tasks, "span")
     headed = f"concat({literal(','.join(header))}, '\\n', line_text)"
     pieces = spans.selectExpr("*", f"({continues}) IS NOT TRUE AS starts").selectExpr(
         "line_id",
@@ -60,11 +62,14 @@ def land_lines(lines: DataFrame, header: Sequence[str], folder: str, through: in
     """Land, as one wave, the archived lines up to the line id ``through`` that are not yet in ``folder``."""
     spark = lines.sparkSession
     landed = [int(path.rsplit("=", 1)[1]) for path in files.matching(spark, folder, "wave=*")]
-    if through is None:
-        through = lines.selectExpr("coalesce(max(line_id), -1)").first()[0]
-    if not landed or through > max(landed):
-        new = lines.where(f"line_id <= {through}" + (f" AND line_id > {max(landed)}" if landed else ""))
-        files.deliver(spark, piece_writer(new, header), folder, f"wave={through}")
+    if landed:
+        lines = lines.where(f"line_id > {max(landed)}")
+    if through is not None:
+        lines = lines.where(f"line_id <= {through}")
+    size, last_line = lines.selectExpr("count(*)", "max(line_id)").first()
+    files.make_folder(spark, folder)
+    if size:
+        files.deliver(spark, piece_writer(lines, header, size), folder, f"wave={last_line}")
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,14 +101,14 @@ def in_source_order(records: DataFrame) -> DataFrame:
 def read_numbered_records(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
     """Like :func:`read_records`, with ``file_name``, the exact ``line_no`` and the ``cell_count``.
 
-    The CSV reader drops blank lines before they can be counted, so the files are read as text. A first
-    pass counts the lines of each block and checks the headers; the second numbers the lines where they are
-    read. Raises ``ValueError`` for a file with another header.
+    The CSV reader drops blank lines before they can be counted, so the files are read as text. Each line gets a
+    serial number where it is read, which the sizes of its file's earlier blocks turn into a line number.
+    Raises ``ValueError`` for a file with another header.
     """
     block = ["arrival", "file_name", "block_start"]
-    lines = _load(spark, spark.read.format("text"), folder, "value string", ["value"]).selectExpr(
-        "*", "monotonically_increasing_id() AS serial"
-    )
+    text = _load(spark, spark.read.format("text"), folder, "value string", ["value"])
+    # Stored, because how files are split, and so the serial numbers, changes as executors come and go.
+    lines = materialize(text.selectExpr("*", "monotonically_increasing_id() AS serial"))
     sizes = lines.groupBy(*block).agg(
         F.expr("count(*) AS size"), F.expr("min(serial) AS first_serial"), F.expr("min_by(value, serial) AS value")
     )

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     system, located = _locate(spark, path)
     system.create(located).close()

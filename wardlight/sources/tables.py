@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,24 +19,30 @@ class Tables:
     SQL functions over them be stored in the catalog.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        schema: str | None = None,
+        open_as_stored: Callable[[str], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.schema = schema
         self._open = cache(open_table)
+        self._open_as_stored = open_as_stored or self._open
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str | os.PathLike, *, as_stored: bool = False) -> Tables:
-        """The tables ``<folder>/<name>.parquet``.
+    def in_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Tables:
+        """The tables ``<folder>/<name>.parquet``, read with their declared columns."""
 
-        They are read with their declared columns, which saves a pass over the file footers, or with
-        whatever columns the files have if ``as_stored`` is set.
-        """
-
-        def read(name: str) -> DataFrame:
-            reader = spark.read if as_stored else spark.read.schema(TABLES[name].ddl)
-            return reader.parquet(f"{os.fspath(folder)}/{name}.parquet")
+        def path(name: str) -> str:
+            return f"{os.fspath(folder)}/{name}.parquet"
 
-        return cls(spark, read)
+        return cls(
+            spark,
+            lambda name: spark.read.schema(TABLES[name].ddl).parquet(path(name)),
+            open_as_stored=lambda name: spark.read.parquet(path(name)),
+        )
 
     @classmethod
     def in_schema(cls, spark: SparkSession, schema: str) -> Tables:
@@ -50,7 +56,11 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped, such as a shared dimension for one's own."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
+
+        def swapped(otherwise: Callable[[str], DataFrame]) -> Callable[[str], DataFrame]:
+            return lambda name: frames[name] if name in frames else otherwise(name)
+
+        return Tables(self.spark, swapped(self._open), open_as_stored=swapped(self._open_as_stored))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
@@ -60,20 +70,27 @@ class Tables:
         return self[FACT_ENCOUNTERS.name]
 
     def verified(self, table: Table) -> DataFrame:
-        """The table in declared column order. Raises ``ValueError`` if names or types differ."""
-        rows = self[table.name]
-        found, declared = set(rows.dtypes), {(field.name, field.type) for field in table.fields}
+        """The table in declared column order. Raises ``ValueError`` if its stored names or types differ.
+
+        Parquet writers disagree on how to flag a timestamp without a zone, so either kind is accepted.
+        """
+
+        def comparable(columns: Iterable[tuple[str, str]]) -> set[tuple[str, str]]:
+            return {(name, kind.removesuffix("_ntz")) for name, kind in columns}
+
+        found = comparable(self._open_as_stored(table.name).dtypes)
+        declared = comparable((field.name, field.type) for field in table.fields)
         if found != declared:
             raise ValueError(
                 f"{table.name} does not match its declaration: "
                 f"missing {sorted(declared - found)}, unexpected {sorted(found - declared)}"
             )
-        return rows.selectExpr(*table.columns)
+        return self[table.name].selectExpr(*table.columns)
 
 
 Source = str | os.PathLike | Tables
 
 
-def open_tables(spark: SparkSession, source: Source, *, as_stored: bool = False) -> Tables:
+def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of ``source``, which is a folder of Parquet tables or already a :class:`Tables`."""
-    return source if isinstance(source, Tables) else Tables.in_folder(spark, source, as_stored=as_stored)
+    return source if isinstance(source, Tables) else Tables.in_folder(spark, source)

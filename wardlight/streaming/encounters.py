@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.continuity.incremental import MonthlyContinuity
+from wardlight.continuity.incremental import CHANGE_COLUMNS, MonthlyContinuity
 from wardlight.schema import ENCOUNTER_FEED, FACT_ENCOUNTERS
 from wardlight.session import run_together
 from wardlight.sources.batches import AppendTable, UpsertTable
@@ -61,6 +61,6 @@ def continuity_stream(
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     counts = MonthlyContinuity(store, tables, "continuity_by_region_month", "region")
-    stream = feed_stream(store, tables, landing, batches)
+    stream = feed_stream(store, tables, landing, batches).selectExpr(*CHANGE_COLUMNS)
     drain(store, counts.name, stream, lambda changes, batch_id: counts.apply(batch_id + 1, changes))
     return counts.current()

@@ -42,7 +42,7 @@ def star_schema_publish(spark: SparkSession, source: Source, *, schema: str | No
     ``orphan_rows`` counts the rows with at least one foreign key that is neither null nor known.
     """
     store = Store.open(spark, schema)
-    published = publish_star(store, open_tables(spark, source, as_stored=True))
+    published = publish_star(store, open_tables(spark, source))
 
     findings = [audit_primary_keys(spark, published).selectExpr("table_name", "0 AS row", "1 AS repeat", "0 AS orphan")]
     for table in STAR:
@@ -79,7 +79,7 @@ def warehouse_setup(
     surgery whose mean stay the smoke test shows.
     """
     store, code = Store.open(spark, schema.strip() if schema else None), procedure_code.strip()
-    published = publish_star(store, open_tables(spark, source, as_stored=True))
+    published = publish_star(store, open_tables(spark, source))
     if published["dim_procedure"].where(f"procedure_code = {literal(code)}").isEmpty():
         log.warning("dim_procedure has no procedure %r, so reports on the headline surgery may be empty", code)
     assets = sql_assets.deploy(published)
