@@ -43,16 +43,12 @@ class Draws:
         radius, angle = self.unit(f"{tag} radius"), self.unit(f"{tag} angle")
         return f"({literal(mean)} + {literal(deviation)} * sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
 
-    def choice(self, tag: str, values: Sequence[str | int]) -> str:
-        """One of ``values``, all equally likely."""
-        return f"array({literals(values)})[int({self.below(tag, len(values))})]"
-
-
-def weighted(unit: str, values: Sequence[str | int], weights: Sequence[float]) -> str:
-    """The value in whose share of the ``weights`` a draw between 0 and 1 falls.
-
-    The draw is compared once per value, so ``unit`` should name a column rather than compute it.
-    """
-    *edges, total = accumulate(weights)
-    passed = " + ".join(f"int({unit} >= {literal(edge / total)})" for edge in edges)
-    return f"array({literals(values)})[{passed or 0}]"
+    def choice(self, tag: str, values: Sequence[str | int], weights: Sequence[float] | None = None) -> str:
+        """One of ``values``, all equally likely unless ``weights`` are given."""
+        if weights is None:
+            index = self.below(tag, len(values))
+        else:
+            unit, edges = self.unit(tag), [*accumulate(weights)]
+            shares = literals(edge / edges[-1] for edge in edges)
+            index = f"array_position(sort_array(array_append(array({shares}), {unit})), {unit}) - 1"
+        return f"array({literals(values)})[int({index})]"

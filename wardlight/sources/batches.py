@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from wardlight.functions.quoting import literal
 from wardlight.operators.joins import estimated_bytes
+from wardlight.sources import files
 from wardlight.sources.store import Store
 
 MAX_PENDING_BATCHES = 100
@@ -19,6 +20,7 @@ class PartitionedTable:
     def __init__(self, store: Store, name: str, columns: str, comment: str, partition: str = "batch_id bigint"):
         self.store, self.name = store, name
         self._partition_column = partition.split()[0]
+        files.make_folder(store.spark, store.folder(name))
         store.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {store.qualified(name)} ({columns}) USING parquet "
             f"PARTITIONED BY ({partition}) COMMENT {literal(comment)} LOCATION {literal(store.folder(name))}"

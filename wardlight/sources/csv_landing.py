@@ -41,7 +41,8 @@ def piece_writer(lines: DataFrame, header: Sequence[str], size: int) -> DataFram
     A piece is a run of consecutive lines of one file within one span of line ids. Line ids are unique, so the
     span's width bounds the window below, however large a file is.
     """
-    tasks = shuffle_partitions(lines.sparkSession)
+    spark = lines.sparkSession
+    tasks = min(shuffle_partitions(spark), max(size // MIN_PIECE_LINES, spark.sparkContext.defaultParallelism))
     width = min(max(size // (4 * tasks), MIN_PIECE_LINES), MAX_PIECE_LINES)
     spans = lines.selectExpr("*", f"line_id - pmod(line_id, {width}) AS span").repartition(tasks, "span")
     in_span = "OVER (PARTITION BY span ORDER BY line_id)"
