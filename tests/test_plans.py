@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import final_plan, sample_folder, settings
+from tests.awkward_tables import awkward_rows
+from tests.support import NOTHING_IS_SMALL, final_plan, sample_folder, settings
 from wardlight import Tables
 from wardlight.continuity.definitions import ENCOUNTERS_ENRICHED
 from wardlight.jobs import all_jobs
@@ -18,6 +21,7 @@ JOBS = all_jobs()
 
 # At this scale, the limit makes the patients a large dimension and leaves the others small.
 LARGE_PATIENTS = {"spark.sql.autoBroadcastJoinThreshold": "100k"}
+GENERATED_ROW_INDEX = "_tmp_metadata_row_index"
 
 
 def fact_scans(plan: str) -> list[str]:
@@ -51,7 +55,7 @@ def test_one_scan_without_nested_loops_or_python(spark, awkward, either_route, n
 
 @pytest.mark.parametrize("name", ["provider_performance", "rank_providers_by_continuity", "facility_vs_region"])
 def test_large_rankings_use_no_window_and_no_broadcast(spark, awkward, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_IS_SMALL):
         assert not re.search("Window|SinglePartition|Broadcast", final_plan(JOBS[name](spark, awkward)))
 
 
@@ -60,7 +64,7 @@ def test_a_salted_join_still_prunes_columns_and_pushes_filters(spark):
         plan = final_plan(JOBS["rank_providers_by_continuity"](spark, sample_folder("sf0.1")))
     (scan,) = fact_scans(plan)
     assert "_slice" in plan
-    assert columns_read(scan) == {"patient_id", "provider_id", "visit_type_id", "admit_date"}
+    assert columns_read(scan) == {"patient_id", "provider_id", "visit_type_id", "admit_date", GENERATED_ROW_INDEX}
     assert "GreaterThanOrEqual(admit_date,2023-01-01)" in scan
 
 
@@ -76,8 +80,19 @@ def test_a_filter_on_a_salted_view_reaches_the_scan(spark, stored):
     assert "EqualTo(admit_date,2024-03-01)" in fact_scans(plan)[0]
 
 
+def test_exact_copies_are_spread_over_the_tasks(spark, folder_of):
+    rows = awkward_rows()
+    known = {"patient_id": "PAT2", "provider_id": "PRV2", "facility_id": "FAC2", "visit_type_id": "V1"}
+    folder = folder_of(**{**rows, "fact_encounters": rows["fact_encounters"] + [{"encounter_id": "X", **known}] * 6000})
+    tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, {**NOTHING_IS_SMALL, **tasks}):
+        joined = replace(ENCOUNTERS_ENRICHED, roles=["patient"], columns=["*"]).rows(Tables.in_folder(spark, folder))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 6
+
+
 def test_encounters_are_added_up_before_a_large_dimension_is_joined(spark, awkward):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_IS_SMALL):
         plan = final_plan(OUTCOMES.query(Tables.in_folder(spark, awkward), ["specialty"], ["avg_los"]))
     below_the_join = plan[plan.index("Join") : plan.index(fact_scans(plan)[0])]
     assert "partial_sum" in below_the_join

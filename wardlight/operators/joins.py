@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 100
 
+ROW_INDEX = "_row_index"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """A cautious size that takes no job to find: Spark's estimate, but at least that of all files read.
@@ -63,6 +66,24 @@ class Salt:
         return f"explode(sequence(0, IF({self.is_hot}, {self.slices - 1}, 0)))"
 
 
+def has_row_index(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files that tell each row's position, as Parquet does."""
+    try:
+        metadata = rows.select(rows.metadataColumn("_metadata")).schema[0]
+    except AnalysisException:
+        return False
+    return "row_index" in metadata.dataType.names
+
+
+def with_row_index(rows: DataFrame) -> DataFrame:
+    """Add each row's position in its file, if it has one, for :func:`lookup` to spread hot keys by.
+
+    It is the ideal salt: it differs even between exact copies, costs nothing to read, and being deterministic
+    does not keep Spark from pushing later filters below the join.
+    """
+    return rows.selectExpr("*", f"_metadata.row_index AS {ROW_INDEX}") if has_row_index(rows) else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -70,7 +91,7 @@ def lookup(
     how: str = "inner",
     *,
     keys_from: DataFrame | None = None,
-    spread_by: str = "spark_partition_id()",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -82,8 +103,8 @@ def lookup(
     * otherwise both sides are shuffled, and the rows of hot keys are spread over all tasks.
 
     ``keys_from`` is a cheaper frame that holds every key of ``rows``, such as the table they were read
-    from. ``spread_by`` is an expression that varies among the rows of one key. The default separates even
-    exact copies; a column instead lets Spark push later filters below the join.
+    from. ``spread_by`` is an expression that varies among the rows of one key: by default the
+    column of :func:`with_row_index`, or else the partition, both of which a retried task sees again.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
@@ -95,6 +116,7 @@ def lookup(
 
     hashable = is_small(table, shuffle_partitions(rows.sparkSession))
     if salt := Salt.find(wanted):
+        spread_by = spread_by or (ROW_INDEX if ROW_INDEX in rows.columns else "spark_partition_id()")
         rows = rows.selectExpr("*", f"{salt.one_slice(spread_by)} AS _slice")
         table = table.selectExpr("*", f"{salt.every_slice()} AS _slice")
         keys.append("_slice")

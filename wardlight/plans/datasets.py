@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from wardlight.functions.quoting import identifier, literal
-from wardlight.operators.joins import Salt, is_small
+from wardlight.operators.joins import Salt, has_row_index, is_small
 from wardlight.plans.roles import join_roles, resolve
 from wardlight.schema import FACT_ENCOUNTERS
 from wardlight.sources.tables import Tables
@@ -41,9 +41,7 @@ class Dataset:
         encounters = tables.fact
         for condition in where:
             encounters = encounters.where(condition)
-        # Where the id is read anyway, salting by it lets a caller's filters still reach the scan.
-        options = {"spread_by": FACT_ENCOUNTERS.key} if FACT_ENCOUNTERS.key in self.columns else {}
-        return join_roles(tables, encounters, self.roles, **options).selectExpr(*self.columns)
+        return (join_roles(tables, encounters, self.roles) if self.roles else encounters).selectExpr(*self.columns)
 
     def create_view(self, tables: Tables) -> str:
         """Create or replace the commented view of this name, and return its SQL name."""
@@ -63,6 +61,7 @@ class Dataset:
         It has no join hints, as the tables will grow. Joins to large dimensions are salted for the keys that
         are hot now; should others become hot, the rows stay right and adaptive execution splits the join.
         """
+        spread_by = "_metadata.row_index" if has_row_index(tables.fact) else FACT_ENCOUNTERS.key
         slices, joins = ["*"], []
         for name, role in resolve(self.roles).items():
             table, keys = identifier(tables.schema, role.table.name), [role.column]
@@ -70,7 +69,7 @@ class Dataset:
             shuffled = role.via is None and not is_small(role.rows(tables))
             if shuffled and (salt := Salt.find(tables.fact.select(role.column))):
                 keys.append(f"_{name}_slice")
-                slices.append(f"{salt.one_slice(FACT_ENCOUNTERS.key)} AS _{name}_slice")
+                slices.append(f"{salt.one_slice(spread_by)} AS _{name}_slice")
                 rows = f"SELECT *, {salt.every_slice()} AS _{name}_slice FROM ({rows})"
             joins.append(f"JOIN ({rows}) AS {identifier(name)} USING ({', '.join(keys)})")
         encounters = f"SELECT {', '.join(slices)} FROM {identifier(tables.schema, FACT_ENCOUNTERS.name)}"

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from wardlight.operators.joins import estimated_bytes, is_small, lookup
+from wardlight.operators.joins import ROW_INDEX, estimated_bytes, is_small, lookup, with_row_index
 from wardlight.schema import FACT_ENCOUNTERS, Table
 from wardlight.sources.tables import Tables
 
@@ -98,31 +98,28 @@ def dimensions(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     return frames
 
 
-def join_roles(tables: Tables, encounters: DataFrame, names: Iterable[str], **options: str) -> DataFrame:
-    """Add the attributes of the named roles. An encounter with a null or unknown key is dropped.
-
-    ``options`` go to :func:`~wardlight.operators.joins.lookup`.
-    """
-    rows = encounters
+def join_roles(tables: Tables, encounters: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add the attributes of the named roles. An encounter with a null or unknown key is dropped."""
+    rows = with_row_index(encounters)
     for column, dimension in dimensions(tables, names).items():
-        origin = encounters if column in encounters.columns else None
-        rows = lookup(rows, dimension, column, keys_from=origin, **options)
-    return rows
+        rows = lookup(rows, dimension, column, keys_from=encounters if column in encounters.columns else None)
+    return rows.drop(ROW_INDEX)
 
 
-def with_unknown_keys(tables: Tables, rows: DataFrame, table: Table) -> DataFrame:
+def with_unknown_keys(tables: Tables, rows: DataFrame, table: Table, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``unknown_keys``: the foreign key columns of ``table`` whose value no dimension row has.
 
-    They are listed in declared order. Null is not unknown.
+    They are listed in declared order. Null is not unknown. ``keys_from`` is as for ``lookup``.
     """
     known = {
         column: tables[parent.name].selectExpr(f"{parent.key} AS {column}", "true AS _known")
         for column, parent in table.foreign_keys.items()
     }
-    marked = rows
+    marked, origin = with_row_index(rows), rows if keys_from is None else keys_from
     # Small dimensions go first, so that a shuffle carries their verdicts and need not carry their keys.
     for column in sorted(known, key=lambda column: estimated_bytes(known[column])):
         verdict = f"IF({column} IS NOT NULL AND _known IS NULL, '{column}', NULL) AS _unknown_{column}"
-        marked = lookup(marked, known[column], column, "left", keys_from=rows).selectExpr("* EXCEPT (_known)", verdict)
+        marked = lookup(marked, known[column], column, "left", keys_from=origin)
+        marked = marked.selectExpr("* EXCEPT (_known)", verdict)
     verdicts = "".join(f", _unknown_{column}" for column in known)
     return marked.selectExpr(*rows.columns, f"concat_ws(','{verdicts}) AS unknown_keys")

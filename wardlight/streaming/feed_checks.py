@@ -90,9 +90,10 @@ def feed_validation_stream(
     def apply_batch(deliveries: DataFrame, batch_id: int) -> None:
         routed = [table.read(before=batch_id).select("change_id") for table in (accepted, quarantine)]
         earlier = _in_range_of(deliveries, DataFrame.union(*routed))
+        new = lookup(deliveries.distinct(), earlier, "change_id", "left_anti", keys_from=deliveries)
+        checked = with_unknown_keys(tables, new, ENCOUNTER_FEED, keys_from=deliveries)
         failed = f"concat_ws(',', IF({HAS_KEY}, NULL, 'encounter_id'), nullif(unknown_keys, '')) AS failed_columns"
-        judged = with_unknown_keys(tables, deliveries, ENCOUNTER_FEED).selectExpr(*deliveries.columns, failed)
-        changes = checkpoint(lookup(judged.distinct(), earlier, "change_id", "left_anti", keys_from=deliveries))
+        changes = checkpoint(checked.selectExpr(*deliveries.columns, failed))
         good, bad = changes.where("failed_columns = ''").drop("failed_columns"), changes.where("failed_columns != ''")
         run_together(spark, [partial(accepted.append, batch_id, good), partial(quarantine.append, batch_id, bad)])
 
