@@ -61,7 +61,8 @@ def test_a_batch_is_appended_once_even_after_the_catalog_is_lost(spark, store):
 
 def test_small_upserts_do_not_rewrite_a_large_table(spark, store):
     def reopened() -> UpsertTable:
-        return UpsertTable(store, "sums", "id bigint, n bigint", "Sums.", "SELECT id, sum(n) AS n FROM {rows} GROUP BY id")
+        merge = "SELECT id, sum(n) AS n FROM {rows} GROUP BY id"
+        return UpsertTable(store, "sums", "id bigint, n bigint", "Sums.", merge)
 
     sizes = [50_000, 3, 3, 50_000, 3]
     for batch_id, size in enumerate(sizes):

@@ -31,8 +31,8 @@ def test_a_stop_after_every_write_loses_and_doubles_nothing(spark, awkward, sche
     if stream is encounter_upsert_stream:
         assert_rows(spark.table(f"{schema}.encounters_current_quarantine").drop("batch_id"), keyless(feed))
     if stream is feed_validation_stream:
-        accepted, failed = (spark.table(f"{schema}.feed_{name}").select(feed.columns) for name in ("accepted", "quarantine"))
-        assert_rows(accepted.union(failed), feed.distinct())
+        accepted, failed = spark.table(f"{schema}.feed_accepted"), spark.table(f"{schema}.feed_quarantine")
+        assert_rows(accepted.select(feed.columns).union(failed.select(feed.columns)), feed.distinct())
 
 
 @pytest.mark.parametrize("stream", FEED_STREAMS)

@@ -15,7 +15,11 @@ from wardlight.schema import STAR, TABLES
 from wardlight.session import materialize
 from wardlight.synthetic.star import generate_star, synthetic_encounters, synthetic_patients, synthetic_providers
 
-STAND_INS = {"dim_provider": synthetic_providers, "dim_patient": synthetic_patients, "fact_encounters": synthetic_encounters}
+STAND_INS = {
+    "dim_provider": synthetic_providers,
+    "dim_patient": synthetic_patients,
+    "fact_encounters": synthetic_encounters,
+}
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, expected_rows, forget_catalog, run_with_stops
+from tests.support import assert_rows, expected_rows, forget_catalog, run_with_stops, settings
 from wardlight import Tables
 from wardlight.reports.expected_sql import ENCOUNTERS_BASE
 from wardlight.schema import FACT_ENCOUNTERS, STAR
@@ -14,7 +14,7 @@ from wardlight.sources.store import Store
 from wardlight.warehouse import expected_sql
 from wardlight.warehouse.append_load import encounter_append_load
 from wardlight.warehouse.merge_load import encounter_merge_load
-from wardlight.warehouse.publish import star_schema_publish, warehouse_setup
+from wardlight.warehouse.publish import publish_star, star_schema_publish, warehouse_setup
 
 
 @pytest.fixture
@@ -78,11 +78,27 @@ def test_appending_neither_loses_nor_doubles_a_day(spark, awkward, tables, schem
     )
     assert first_days.count() == 2
     forget_catalog(spark, schema)
-    log, stops = run_with_stops(lambda: encounter_append_load(spark, awkward, schema=schema), 3)
-    assert stops == 1
-    assert_rows(log, expected_rows(awkward, expected_sql.ENCOUNTER_APPEND_LOAD))
+    ledger, stops = run_with_stops(lambda: encounter_append_load(spark, awkward, schema=schema, days_per_commit=4), 3)
+    assert stops == 2
+    assert_rows(ledger, expected_rows(awkward, expected_sql.ENCOUNTER_APPEND_LOAD))
 
     feed = tables["encounter_feed"]
     everything = tables.fact.union(keyed(feed).select(*FACT_ENCOUNTERS.columns))
     assert_rows(spark.table(f"{schema}.encounters_appended").drop("load_batch"), everything)
     assert_rows(spark.table(f"{schema}.encounters_appended_quarantine").drop("batch_id"), keyless(feed))
+
+
+def test_rows_for_a_day_that_is_already_loaded_are_reported(spark, tables, schema, caplog):
+    partial_day = tables.replacing(encounter_feed=tables["encounter_feed"].where("hour(received_at) < 12"))
+    first = encounter_append_load(spark, partial_day, schema=schema, through="2026-01-01")
+    assert_rows(encounter_append_load(spark, tables, schema=schema, through="2026-01-01"), first)
+    assert "already loaded" in caplog.text and "2026-01-01" in caplog.text
+
+
+def test_clustered_encounters_lie_in_files_of_separate_dates(spark, tables):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        fact = publish_star(Store.open(spark), tables, cluster_by=["admit_date"]).fact
+    assert_rows(fact, tables.fact)
+    files = fact.groupBy(F.input_file_name()).agg(F.min("admit_date"), F.max("admit_date"))
+    bounds = [day for extent in sorted(file[1:] for file in files.collect()) for day in extent]
+    assert len(bounds) > 2 and bounds == sorted(bounds)

@@ -11,6 +11,7 @@ expects one writer at a time.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from wardlight.schema import Table
 from wardlight.session import scratch_folder, unique_name
 from wardlight.sources import files
 
+log = logging.getLogger(__name__)
+
 PRIMARY_KEY = "primary_key"
 FOREIGN_KEY = "foreign_key."
 _LAYOUT = "wardlight.layout"
@@ -44,6 +47,7 @@ class Store:
             location = scratch_folder(spark, "run")
             schema = location.rsplit("/", 1)[1]
             spark.sql(f"CREATE SCHEMA {identifier(schema)} LOCATION {literal(location)}")
+            log.info("No schema was named, so this run stores its tables in %s", schema)
         else:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)}")
             location = spark.catalog.getDatabase(schema).locationUri

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.quoting import literal
-from wardlight.operators.filters import as_date
+from wardlight.functions.quoting import literal, literals
+from wardlight.operators.filters import Selection
 from wardlight.operators.joins import lookup
 from wardlight.schema import ENCOUNTER_FEED, FACT_ENCOUNTERS
 from wardlight.session import checkpoint, run_together
@@ -18,37 +21,48 @@ from wardlight.sources.feed import HAS_KEY, keyed, keyless
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
 
+log = logging.getLogger(__name__)
+
 TABLE = "encounters_appended"
-_LOG_COLUMNS = (
+_LEDGER_COLUMNS = (
     "load_date date, appended_rows bigint, rejected_rows bigint, existing_id_rows bigint, table_rows bigint, "
     "appended_folder string, rejected_folder string"
 )
 
 
 def encounter_append_load(
-    spark: SparkSession, source: Source, *, schema: str | None = None, through: str | date | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    schema: str | None = None,
+    through: str | date | None = None,
+    days_per_commit: int = 50,
 ) -> DataFrame:
-    """Append each day of the feed that is not loaded yet, and return the log of all loaded days.
+    """Append each day of the feed that is not loaded yet, and return how the table grew on every loaded day.
 
     Nothing is replaced; ``existing_id_rows`` tells how many rows repeat an id that the table had before
-    that day. A day is loaded once, so while the feed is still growing pass the last complete day as
-    ``through``.
+    that day. Finding those scans the table's ids, so a backlog is loaded ``days_per_commit`` at a time, in
+    date order. A day is loaded once: while the feed is still growing, pass the last complete day as ``through``.
     """
     tables = open_tables(spark, source)
-    feed = tables.verified(ENCOUNTER_FEED)
-    if through is not None:
-        feed = feed.where(f"date(received_at) <= DATE '{as_date(through)}'")
+    feed = tables.verified(ENCOUNTER_FEED).selectExpr("*", "date(received_at) AS load_date")
     load = DailyLoad(Store.open(spark, schema), tables.verified(FACT_ENCOUNTERS))
-    load.append_new_days(feed)
-    return load.log.read().drop("appended_folder", "rejected_folder")
+
+    sizes = dict(Selection(end=through, date_field="load_date").apply(feed).groupBy("load_date").count().collect())
+    if grown := [str(day) for day, size in load.loaded.items() if sizes.get(day, 0) > size]:
+        log.warning("The feed has gained rows on days that are already loaded, which stay as they are: %s", grown)
+    for days in batched(sorted(sizes.keys() - load.loaded.keys()), days_per_commit):
+        load.append(feed, days)
+    load.copy_fact()
+    return load.ledger.read().drop("appended_folder", "rejected_folder")
 
 
 class DailyLoad:
-    """The table ``encounters_appended``, with a partition per day, its quarantine and its log.
+    """The table ``encounters_appended``, with a partition per day, its quarantine and its ledger.
 
-    The log is the point of no return. Rows are first written where no reader looks, then the log records
-    their days and folders, and only logged folders become partitions. A stop before the log entry leaves no
-    trace in the tables; after it, the next run attaches what is missing.
+    The ledger is the point of no return. Rows are first written where no reader looks, then the ledger records
+    their days and folders, and only recorded folders become partitions. A stop before the entry leaves no trace
+    in the tables; after it, the next run attaches what is missing.
     """
 
     def __init__(self, store: Store, fact: DataFrame):
@@ -59,48 +73,46 @@ class DailyLoad:
         self.quarantine = PartitionedTable(
             store, f"{TABLE}_quarantine", ENCOUNTER_FEED.ddl, "Changes without an encounter id."
         )
-        self.log = AppendTable(store, f"{TABLE}_log", _LOG_COLUMNS, f"The days loaded into {TABLE}.")
-        self.loaded_days = self._attach_logged()
-
-    def append_new_days(self, feed: DataFrame) -> None:
-        """Load all pending days. However many there are, the table's ids are scanned only once."""
-        pending = feed.selectExpr("*", "date(received_at) AS load_date")
-        if self.loaded_days:
-            pending = pending.where(~F.col("load_date").isin(self.loaded_days))
-        if pending.isEmpty():
-            self._copy_fact()
-            return
-        run = self.log.next_batch_id
+        self.ledger = AppendTable(store, f"{TABLE}_ledger", _LEDGER_COLUMNS, f"The days loaded into {TABLE}.")
+        self.loaded = self._attach_recorded()
+
+    def copy_fact(self) -> None:
+        """Start the table as a copy of the fact table, unless that is done."""
+        self.table.attach({"initial": self.store.versions(TABLE).get(0) or self.store.write(TABLE, 0, self.fact)})
+
+    def append(self, feed: DataFrame, days: Sequence[date]) -> None:
+        """Load the changes whose ``load_date`` is among ``days``: all of those days or none."""
+        # The bounds say nothing new, but unlike the list of days they reach the scan.
+        bounds = f"received_at >= TIMESTAMP_NTZ '{min(days)}' AND received_at < date_add(DATE '{max(days)}', 1)"
+        pending = feed.where(f"{bounds} AND string(load_date) IN ({literals(map(str, days))})")
         # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
         accepted = keyed(pending).selectExpr(*FACT_ENCOUNTERS.columns, "load_date").hint("rebalance", "load_date")
         # Until a day is loaded the table equals the fact table, so the first load need not wait for the copy.
-        before = self.store.table(TABLE) if self.loaded_days else self.fact
+        before = self.store.table(TABLE) if self.loaded else self.fact
+        commit = self.ledger.next_batch_id
         _, appended_folder, rejected_folder, growth = run_together(
             self.store.spark,
             [
-                self._copy_fact,
-                partial(self.store.write, TABLE, run + 1, accepted, partition_by="load_date"),
-                partial(self.store.write, self.quarantine.name, run, keyless(pending).drop("load_date")),
+                self.copy_fact,
+                partial(self.store.write, TABLE, commit + 1, accepted, partition_by="load_date"),
+                partial(self.store.write, self.quarantine.name, commit, keyless(pending).drop("load_date")),
                 lambda: checkpoint(daily_growth(before, pending)),
             ],
         )
         folders = (f"{literal(appended_folder)} AS appended_folder", f"{literal(rejected_folder)} AS rejected_folder")
-        self.log.append(run, growth.selectExpr("*", *folders))
-        self.loaded_days = self._attach_logged()
-
-    def _copy_fact(self) -> None:
-        self.table.attach({"initial": self.store.versions(TABLE).get(0) or self.store.write(TABLE, 0, self.fact)})
-
-    def _attach_logged(self) -> list[date]:
-        """Make every logged day visible, in date order, and return those days."""
-        if not self.log.batches:
-            return []
-        self._copy_fact()
-        days = sorted(self.store.table(self.log.name).collect())
+        self.ledger.append(commit, growth.selectExpr("*", *folders))
+        self.loaded = self._attach_recorded()
+
+    def _attach_recorded(self) -> dict[date, int]:
+        """Make every recorded day visible, in date order, and return those days with their numbers of changes."""
+        if not self.ledger.batches:
+            return {}
+        self.copy_fact()
+        days = sorted(self.store.table(self.ledger.name).collect())
         filled = [day for day in days if day.appended_rows]
         self.table.attach({str(day.load_date): f"{day.appended_folder}/load_date={day.load_date}" for day in filled})
         self.quarantine.attach({day.batch_id: day.rejected_folder for day in days})
-        return [day.load_date for day in days]
+        return {day.load_date: day.appended_rows + day.rejected_rows for day in days}
 
 
 def daily_growth(table: DataFrame, pending: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from wardlight.continuity import sql_assets
 from wardlight.functions.numbers import rounded_ratio
 from wardlight.functions.quoting import literal
+from wardlight.operators.joins import ROW_INDEX, with_row_index
 from wardlight.plans.roles import with_unknown_keys
 from wardlight.quality.key_audits import audit_primary_keys
 from wardlight.reports.definitions import ENCOUNTERS_BASE
-from wardlight.schema import KNEE_REPLACEMENT, STAR
+from wardlight.schema import FACT_ENCOUNTERS, KNEE_REPLACEMENT, STAR
 from wardlight.session import run_together
 from wardlight.sources.store import FOREIGN_KEY, PRIMARY_KEY, Store
 from wardlight.sources.tables import Source, Tables, open_tables
@@ -22,27 +24,37 @@ from wardlight.sources.tables import Source, Tables, open_tables
 log = logging.getLogger(__name__)
 
 
-def publish_star(store: Store, tables: Tables) -> Tables:
+def publish_star(store: Store, tables: Tables, cluster_by: Sequence[str] = ()) -> Tables:
     """Replace the seven star tables in ``store``, with comments and declared keys; returns them.
 
     Nothing is written if a table has other columns than declared, or a null primary key. Repeated and
     unknown keys are published as they are.
+
+    Encounters keep their order unless ``cluster_by`` names columns, such as ``admit_date``. At the price of one
+    shuffle, filters on those then skip nearly all files.
     """
     verified = dict(zip(STAR, run_together(store.spark, (partial(tables.verified, table) for table in STAR))))
     keyless = (rows.where(f"{table.key} IS NULL").selectExpr(f"'{table.name}'") for table, rows in verified.items())
     if offenders := reduce(DataFrame.union, keyless).distinct().collect():
         raise ValueError(f"Null primary keys in {sorted(name for (name,) in offenders)}; nothing was published")
+    if cluster_by:
+        # The further columns let a very common value run over several files.
+        encounters = with_row_index(verified[FACT_ENCOUNTERS])
+        tie_break = [name for name in (FACT_ENCOUNTERS.key, ROW_INDEX) if name in encounters.columns]
+        verified[FACT_ENCOUNTERS] = encounters.orderBy(*cluster_by, *tie_break).drop(ROW_INDEX)
     run_together(store.spark, (partial(store.publish, table, rows) for table, rows in verified.items()))
     return Tables.in_schema(store.spark, store.schema)
 
 
-def star_schema_publish(spark: SparkSession, source: Source, *, schema: str | None = None) -> DataFrame:
+def star_schema_publish(
+    spark: SparkSession, source: Source, *, schema: str | None = None, cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Publish the star into ``schema``, and describe each table as it is now stored.
 
     ``orphan_rows`` counts the rows with at least one foreign key that is neither null nor known.
     """
     store = Store.open(spark, schema)
-    published = publish_star(store, open_tables(spark, source))
+    published = publish_star(store, open_tables(spark, source), cluster_by)
 
     findings = [audit_primary_keys(spark, published).selectExpr("table_name", "0 AS row", "1 AS repeat", "0 AS orphan")]
     for table in STAR:
