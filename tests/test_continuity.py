@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
@@ -10,8 +11,7 @@ from tests.support import assert_rows, expected_rows, final_plan, forget_catalog
 from wardlight import Tables
 from wardlight.continuity import calls, expected_sql, reports, sql_assets
 from wardlight.continuity.incremental import continuity_incremental_refresh
-from wardlight.sources.store import Store
-from wardlight.warehouse.publish import publish_star
+from wardlight.warehouse.publish import register_star
 
 
 @pytest.fixture
@@ -69,7 +69,7 @@ def test_sql_functions_reproduce_a_table_of_calls(spark, awkward, either_route):
 
 
 def test_stored_assets_serve_other_sessions_and_can_be_deployed_again(spark, awkward, schema, either_route):
-    published = publish_star(Store.open(spark, schema), Tables.in_folder(spark, awkward))
+    published = register_star(spark, awkward, schema)
     sql_assets.deploy(published)
     smoke_test = sql_assets.continuity_assets_deploy(spark, published)
     assert_rows(smoke_test, expected_rows(awkward, expected_sql.CONTINUITY_ASSETS_DEPLOY))
@@ -91,7 +91,7 @@ def test_the_variant_by_name_leaves_the_shared_function_alone(spark, clinic, emp
     sql_assets.continuity_by_provider_name(spark, empty)
     assert spark.sql("SELECT * FROM pcp_continuity_by_provider()").count() == 2
 
-    published = publish_star(Store.open(spark), Tables.in_folder(spark, clinic))
+    published = register_star(spark, os.path.relpath(clinic))
     assert_rows(sql_assets.continuity_by_provider_name(spark, published, schema=schema), [("Namesake", 3, 1, 1 / 3)])
     assert spark.catalog.functionExists(f"{schema}.pcp_continuity_by_provider_name")
 

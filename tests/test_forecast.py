@@ -61,6 +61,14 @@ def test_thin_and_short_series_get_finite_ordered_values(frame, seen):
     assert all(is_ordered(row.y_lower, row.y_forecast, row.y_upper) for row in ahead)
 
 
+@pytest.mark.parametrize(("placeholder", "months_ahead"), [(date.min, 6), (date.max, 0)])
+def test_a_placeholder_date_does_not_overflow_the_trend(frame, placeholder, months_ahead):
+    history = [("a", month(index), truth(index, 100)) for index in range(36)] + [("a", placeholder, 1.0)]
+    ahead = forecast(frame(history, COLUMNS), "ds", "y", month(41)).collect()
+    assert len(ahead) == months_ahead
+    assert all(is_ordered(row.y_lower, row.y_forecast, row.y_upper) for row in ahead)
+
+
 def test_nothing_to_forecast(spark, awkward, empty):
     assert volume_forecast(spark, awkward, horizon="2020-01-01").where("forecast IS NOT NULL").isEmpty()
     for job in (volume_forecast, facility_volume_forecast, volume_forecast_backtest):

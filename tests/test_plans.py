@@ -14,8 +14,7 @@ from wardlight import Tables
 from wardlight.continuity.definitions import ENCOUNTERS_ENRICHED
 from wardlight.jobs import all_jobs
 from wardlight.reports.definitions import OUTCOMES
-from wardlight.sources.store import Store
-from wardlight.warehouse.publish import publish_star
+from wardlight.warehouse.publish import register_star
 
 JOBS = all_jobs()
 
@@ -70,9 +69,7 @@ def test_a_salted_join_still_prunes_columns_and_pushes_filters(spark):
 
 @pytest.mark.parametrize("stored", [False, True])
 def test_a_filter_on_a_salted_view_reaches_the_scan(spark, stored):
-    tables = Tables.in_folder(spark, sample_folder("sf0.1"))
-    if stored:
-        tables = publish_star(Store.open(spark), tables)
+    tables = (register_star if stored else Tables.in_folder)(spark, sample_folder("sf0.1"))
     with settings(spark, LARGE_PATIENTS):
         view = ENCOUNTERS_ENRICHED.create_view(tables)
         plan = final_plan(spark.sql(f"SELECT count_if(is_pcp_match) FROM {view} WHERE admit_date = '2024-03-01'"))

@@ -13,7 +13,13 @@ from wardlight.quality.rule_audits import encounter_rule_audit, star_consistency
 from wardlight.reports.outcomes import outcome_metrics
 from wardlight.schema import STAR, TABLES
 from wardlight.session import materialize
-from wardlight.synthetic.star import generate_star, synthetic_encounters, synthetic_patients, synthetic_providers
+from wardlight.synthetic.star import (
+    generate_star,
+    synthetic_encounters,
+    synthetic_patients,
+    synthetic_providers,
+    synthetic_star_publish,
+)
 
 STAND_INS = {
     "dim_provider": synthetic_providers,
@@ -22,12 +28,7 @@ STAND_INS = {
 }
 
 
-@pytest.mark.parametrize(
-    ("profile", "rates", "oldest"), [("adult", (14.5, 12.4, 4.0), 99), ("pediatric", (8.9, 4.7, 0.1), 18)]
-)
-def test_a_generated_star_is_clean_and_plausible(spark, profile, rates, oldest):
-    star = generate_star(spark, profile)
-    star = star.replacing(fact_encounters=materialize(star.fact))
+def assert_clean(spark, star: Tables) -> None:
     for table in STAR:
         star.verified(table)
     assert audit_primary_keys(spark, star).isEmpty()
@@ -35,6 +36,15 @@ def test_a_generated_star_is_clean_and_plausible(spark, profile, rates, oldest):
     assert encounter_rule_audit(spark, star).isEmpty()
     assert star_consistency_audit(spark, star).where("broken_rows > 0").isEmpty()
 
+
+@pytest.mark.parametrize(
+    ("profile", "rates", "oldest"), [("adult", (14.5, 12.4, 4.0), 99), ("pediatric", (8.9, 4.7, 0.1), 18)]
+)
+def test_a_generated_star_is_clean_and_plausible(spark, profile, rates, oldest):
+    star = generate_star(spark, profile)
+    star = star.replacing(fact_encounters=materialize(star.fact))
+    assert_clean(spark, star)
+
     size, *observed, stay = outcome_metrics(spark, star).first()
     assert (size, observed, stay) == (80_000, pytest.approx(rates, abs=0.4), pytest.approx(2.4, abs=0.1))
     continuity = continuity_definition_gap(spark, star).first()
@@ -76,6 +86,16 @@ def test_a_stand_in_has_the_size_of_the_real_table_and_no_unknown_keys(spark, aw
     assert STAND_INS[name](spark, empty).isEmpty()
 
 
+def test_the_twin_of_a_dirty_star_is_clean_and_as_large(spark, awkward, empty, schema):
+    regions = synthetic_star_publish(spark, awkward, schema=schema).collect()
+    assert sum(row.encounters for row in regions) == Tables.in_folder(spark, awkward).fact.count()
+    assert all(50 <= row.pcp_continuity_pct <= 100 for row in regions)
+    assert_clean(spark, Tables.in_schema(spark, schema))
+    assert synthetic_star_publish(spark, empty).isEmpty()
+    with pytest.raises(ValueError, match="schema of its own"):
+        synthetic_star_publish(spark, Tables.in_schema(spark, schema), schema=schema)
+
+
 def test_an_unknown_profile_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown profile"):
         generate_star(spark, "veterinary")

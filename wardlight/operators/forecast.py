@@ -31,10 +31,14 @@ MAX_GROWTH = 4.0
 
 @dataclass(frozen=True)
 class _Calendar:
-    """A history of ``length`` months, numbered ``t`` up to 0 for the month ``last``."""
+    """The months of a history, numbered ``t`` up to 0 for the month ``last``."""
 
+    first: date
     last: date
-    length: int
+
+    @property
+    def length(self) -> int:
+        return 1 - self.index(self.first)
 
     @property
     def period(self) -> int:
@@ -46,6 +50,11 @@ class _Calendar:
         """The number of months over which growth is measured."""
         return 12 if self.length > 12 else max(self.length // 2, 1)
 
+    @property
+    def growth_limit(self) -> float:
+        """The most that a series may grow per lag. It is lower where a stray date makes the history very long."""
+        return MAX_GROWTH ** min(1, 100 * self.lag / self.length)
+
     def index(self, month: date) -> int:
         return 12 * (month.year - self.last.year) + month.month - self.last.month
 
@@ -82,8 +91,7 @@ def forecast(
     )
     overall = dict(months.groupBy("month").sum("y").collect())
     last = as_date(end or max(overall, default=horizon)).replace(day=1)
-    first = as_date(start or min(overall, default=last))
-    calendar = _Calendar(last, 1 - _Calendar(last, 1).index(first))
+    calendar = _Calendar(min(as_date(start or min(overall, default=last)), last), last)
 
     grid = _grid(months, calendar, steps=max(calendar.index(as_date(horizon)), 0))
     fitted = _fit(grid, calendar, *_common_shape(overall, calendar), float(pooling))
@@ -102,7 +110,7 @@ def _common_shape(overall: Mapping[date, float], calendar: _Calendar) -> tuple[f
     y = {calendar.index(month): overall[month] for month in sorted(overall)}
     earlier = sum(amount for t, amount in y.items() if t <= -calendar.lag)
     later = sum(amount for t, amount in y.items() if t > calendar.lag - calendar.length)
-    growth = min(max(later / earlier, 1 / MAX_GROWTH), MAX_GROWTH) if earlier > 0 else 1.0
+    growth = min(max(later / earlier, 1 / calendar.growth_limit), calendar.growth_limit) if earlier > 0 else 1.0
 
     def factor(phase: int) -> float:
         months = [t for t in range(1 - calendar.length, 1) if t % calendar.period == phase]
@@ -127,7 +135,7 @@ def _past(value: str, within: str = "series") -> str:
 
 def _fit(grid: DataFrame, calendar: _Calendar, growth: float, season: Sequence[float], pooling: float) -> DataFrame:
     """Add ``mean``, the model's value for each past and future month."""
-    weight = literal(pooling)
+    weight, limit = literal(pooling), literal(calendar.growth_limit)
     sums = grid.selectExpr(
         "*",
         f"{_past('y')} AS total",
@@ -137,7 +145,7 @@ def _fit(grid: DataFrame, calendar: _Calendar, growth: float, season: Sequence[f
         f"{_past(f'IF(t > {calendar.lag - calendar.length}, y, 0)')} AS later",
     )
     own_growth = f"coalesce(try_divide(later + {weight} * {literal(growth)}, earlier + {weight}), 1)"
-    trend = f"pow(least(greatest({own_growth}, {1 / MAX_GROWTH}D), {MAX_GROWTH}D), t / {calendar.lag})"
+    trend = f"pow(least(greatest({own_growth}, 1 / {limit}), {limit}), t / {calendar.lag})"
     shaped = sums.selectExpr("*", f"{trend} * array({literals(season)})[phase] AS shape")
     levelled = shaped.selectExpr("*", f"coalesce(shape * try_divide(total, {_past('shape')}), 0) AS expected")
     own_season = f"try_divide(phase_total + {weight}, {_past('expected', 'series, phase')} + {weight})"

@@ -123,9 +123,10 @@ class Store:
     def reopen(self, table: Table) -> DataFrame | None:
         """Point the catalog at a table's newest version and return its rows. None if there is none."""
         versions = self.versions(table.name)
-        if not versions:
-            return None
-        folder = versions[max(versions)]
+        return self.register(table, versions[max(versions)]) if versions else None
+
+    def register(self, table: Table, folder: str) -> DataFrame:
+        """Point the catalog at Parquet files that already exist, and return their rows."""
         return self._point(table, folder, self.spark.read.parquet(folder), self._stored_layout(table.name))
 
     def _stored_layout(self, name: str) -> str | None:

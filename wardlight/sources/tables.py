@@ -12,6 +12,10 @@ from wardlight.functions.quoting import identifier
 from wardlight.schema import FACT_ENCOUNTERS, TABLES, Table
 
 
+def table_path(folder: str | os.PathLike, name: str) -> str:
+    return f"{os.fspath(folder)}/{name}.parquet"
+
+
 class Tables:
     """Declared tables by name, each opened when it is first used.
 
@@ -34,14 +38,10 @@ class Tables:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Tables:
         """The tables ``<folder>/<name>.parquet``, read with their declared columns."""
-
-        def path(name: str) -> str:
-            return f"{os.fspath(folder)}/{name}.parquet"
-
         return cls(
             spark,
-            lambda name: spark.read.schema(TABLES[name].ddl).parquet(path(name)),
-            open_as_stored=lambda name: spark.read.parquet(path(name)),
+            lambda name: spark.read.schema(TABLES[name].ddl).parquet(table_path(folder, name)),
+            open_as_stored=lambda name: spark.read.parquet(table_path(folder, name)),
         )
 
     @classmethod

@@ -8,12 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.continuity.reports import continuity_by_region
 from wardlight.functions.quoting import literals
+from wardlight.reports.outcomes import outcomes_by_region
 from wardlight.schema import DIM_DIAGNOSIS, DIM_PROCEDURE, DIM_VISIT_TYPE, NO_PROCEDURE
 from wardlight.session import materialize
+from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, Tables, open_tables
 from wardlight.synthetic.generators import generate_encounters, generate_patients, generate_providers
 from wardlight.synthetic.profiles import Profile, as_profile
+from wardlight.warehouse.publish import publish_star
 
 FIRST_DAY = "2023-01-01"
 LAST_DAY = "2025-12-31"
@@ -104,6 +108,25 @@ def synthetic_encounters(
     return generate_encounters(tables, risks, as_profile(profile), tables.fact.count(), start, end, seed)
 
 
+def synthetic_star_publish(
+    spark: SparkSession, source: Source, *, schema: str | None = None, profile: str | Profile = "adult", seed: int = 42
+) -> DataFrame:
+    """Publish a twin of the star in which all providers, patients and encounters are invented.
+
+    It has the real one's size and lookup dimensions, so it suits training and load tests. Returns the twin's
+    outcome rates and PCP continuity by region, as a check that it looks plausible.
+    """
+    twin = open_tables(spark, source)
+    if schema and schema == twin.schema:
+        raise ValueError("The twin needs a schema of its own, so that the real tables stay untouched")
+    twin = twin.replacing(dim_provider=materialize(synthetic_providers(spark, twin, profile=profile, seed=seed)))
+    twin = twin.replacing(dim_patient=materialize(synthetic_patients(spark, twin, seed=seed)))
+    twin = twin.replacing(fact_encounters=synthetic_encounters(spark, twin, profile=profile, seed=seed))
+    published = publish_star(Store.open(spark, schema), twin)
+    outcomes, continuity = outcomes_by_region(spark, published), continuity_by_region(spark, published)
+    return outcomes.join(continuity.withColumnRenamed("region", "area"), F.expr("region <=> area"), "left").drop("area")
+
+
 def _listed(spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str]) -> DataFrame:
     return spark.sql(f"VALUES {', '.join(f'({literals(row)})' for row in rows)}").toDF(*columns)
 

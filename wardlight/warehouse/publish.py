@@ -18,8 +18,9 @@ from wardlight.quality.key_audits import audit_primary_keys
 from wardlight.reports.definitions import ENCOUNTERS_BASE
 from wardlight.schema import FACT_ENCOUNTERS, KNEE_REPLACEMENT, STAR
 from wardlight.session import run_together
+from wardlight.sources import files
 from wardlight.sources.store import FOREIGN_KEY, PRIMARY_KEY, Store
-from wardlight.sources.tables import Source, Tables, open_tables
+from wardlight.sources.tables import Source, Tables, open_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,18 @@ def publish_star(store: Store, tables: Tables, cluster_by: Sequence[str] = ()) -
     return Tables.in_schema(store.spark, store.schema)
 
 
+def register_star(spark: SparkSession, folder: str, schema: str | None = None) -> Tables:
+    """Enter the star tables of ``folder`` in the catalog, with comments and keys, without copying them.
+
+    This is the cheap way to store views and SQL functions over tables that are too large to publish.
+    """
+    store, tables = Store.open(spark, schema), Tables.in_folder(spark, folder)
+    run_together(spark, (partial(tables.verified, table) for table in STAR))
+    location = files.absolute(spark, folder)
+    run_together(spark, (partial(store.register, table, table_path(location, table.name)) for table in STAR))
+    return Tables.in_schema(spark, store.schema)
+
+
 def star_schema_publish(
     spark: SparkSession, source: Source, *, schema: str | None = None, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
