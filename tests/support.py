@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.facilities.bronze import HEADER
 from wardlight.schema import TABLES
 from wardlight.sources.store import Store
 
@@ -51,6 +52,13 @@ def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def drop_file(folder: Path, name: str, lines: list[str], minute: int = 0, header: str = ",".join(HEADER)) -> str:
+    """Put a CSV file with Windows line ends into a landing folder, as if at the given minute."""
+    (folder / name).write_bytes("".join(f"{line}\r\n" for line in [header, *lines]).encode())
+    os.utime(folder / name, (1_800_000_000 + 60 * minute,) * 2)
+    return str(folder)
+
+
 def expected_table(folder: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as database:

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import csv
 import io
-import os
 from itertools import product
-from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, expected_rows, forget_catalog, run_with_stops, settings
+from tests.support import assert_rows, drop_file, expected_rows, forget_catalog, run_with_stops, settings
 from wardlight import Tables
 from wardlight.facilities import expected_sql, extract, gold
 from wardlight.facilities.bronze import HEADER, facility_bronze_read, read_bronze
@@ -26,12 +24,6 @@ CLEAN_SITES = [
 ]
 
 
-def drop_file(folder: Path, name: str, lines: list[str], minute: int = 0, header: str = ",".join(HEADER)) -> str:
-    (folder / name).write_bytes("".join(f"{line}\r\n" for line in [header, *lines]).encode())
-    os.utime(folder / name, (1_800_000_000 + 60 * minute,) * 2)
-    return str(folder)
-
-
 def test_lines_keep_their_numbers_and_order_across_splits(spark, empty, tmp_path):
     lines = ["" if number % 7 == 0 else f"F{number % 5},{number},t,c,s,r{number}" for number in range(2, 400)]
     landing = drop_file(tmp_path, "a b+c.csv", lines)

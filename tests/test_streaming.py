@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_rows, expected_rows, forget_catalog, run_with_stops, write_table
-from tests.test_facilities import drop_file
+from tests.support import assert_rows, drop_file, expected_rows, forget_catalog, run_with_stops, write_table
 from wardlight import Tables
 from wardlight.sources.feed import keyless
 from wardlight.streaming import expected_sql
@@ -54,3 +56,23 @@ def test_a_file_that_turns_up_weeks_late_is_counted_but_does_not_win(spark, empt
     drop_file(tmp_path, "old.csv", [" F1 ,old,t,c,s,r"])
     silver = facility_landing_stream(spark, empty, schema=schema, landing=str(tmp_path))
     assert_rows(silver, [("F1", "new", "T", "c", "S", None, "new.csv", 2)])
+
+
+def test_a_watching_stream_takes_files_until_it_is_stopped(spark, empty, schema, tmp_path):
+    # Both records are made up.
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(facility_landing_stream, spark, empty, schema=schema, landing=str(tmp_path), every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for size in (1, 2):
+                drop_file(tmp_path, ".incoming", [f"F{size},n,t,c,s,r"], minute=size)
+                (tmp_path / ".incoming").rename(tmp_path / f"{size}.csv")
+                # The first wait can be ended by a look at the folder that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert spark.table(f"{schema}.facilities_silver").count() == size
+        finally:
+            query.stop()
+    assert job.result().count() == 2

@@ -51,8 +51,8 @@ class MonthlyContinuity:
     def last_step(self) -> int:
         return max(self.journal.batches, default=0)
 
-    def current(self) -> DataFrame:
-        """The counts after the last step, which is finished first if it was stopped halfway.
+    def settle(self) -> DataFrame:
+        """Finish the last step if it was stopped halfway, and return the counts after it.
 
         Before any step these are the counts of the baseline, which are then stored as step 0.
         """
@@ -62,11 +62,16 @@ class MonthlyContinuity:
             return self._store(0, self._visits(self.baseline.selectExpr("*", "1 AS weight")))
         return self._add_journal(self.last_step)
 
+    def initial(self) -> DataFrame:
+        """The counts of the baseline, which stay in the catalog as ``<name>_initial``."""
+        table = Table(f"{self.name}_initial", f"{self.name} before any change was applied.", ())
+        return self.store.register(table, self.store.versions(self.name)[0])
+
     def apply(self, step: int, changes: DataFrame) -> DataFrame:
         """Apply changes from the feed as ``step``, and return the counts after it."""
         if step > self.last_step:
             self.journal.append(step, self._entries(keyed(changes), step))
-        return self.current()
+        return self.settle()
 
     def _add_journal(self, step: int) -> DataFrame:
         visits = self._visits(self.journal.read(start=step, before=step + 1))
@@ -117,7 +122,7 @@ def continuity_incremental_refresh(spark: SparkSession, source: Source, *, schem
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     counts = MonthlyContinuity(store, tables, "continuity_by_facility_month", "facility_id", baseline=tables.fact)
-    counts.current()
+    counts.settle()
     refreshed = counts.apply(counts.last_step + 1, tables["encounter_feed"])
-    initial = store.latest(counts.name, before=1).selectExpr(*counts.grain, "standard_visits AS previous_visits")
+    initial = counts.initial().selectExpr(*counts.grain, "standard_visits AS previous_visits")
     return lookup_null_safe(refreshed, initial, counts.grain, "left").fillna({"previous_visits": 0})

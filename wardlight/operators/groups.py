@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import is_small, lookup, lookup_null_safe
-from wardlight.operators.ordering import numbered
+from wardlight.operators.ordering import ONE_WINDOW_SHARE, numbered
 from wardlight.session import materialize
 
 
@@ -40,7 +40,7 @@ def with_group_aggregate(
 
     ``bounded_by`` is a table with at least as many rows; only if it is small is a window used.
     """
-    if is_small(bounded_by):
+    if is_small(bounded_by, ONE_WINDOW_SHARE):
         return rows.selectExpr("*", f"{aggregate} OVER (PARTITION BY {', '.join(group)}) AS {name}")
     stored = materialize(rows)
     return lookup_null_safe(stored, stored.groupBy(*group).agg(F.expr(f"{aggregate} AS {name}")), group)

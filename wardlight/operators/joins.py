@@ -29,13 +29,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return max(own, sum(read))
 
 
-def is_small(rows: DataFrame, parts: int = 1) -> bool:
-    """Whether ``rows``, cut into ``parts``, are within ``spark.sql.autoBroadcastJoinThreshold``.
+def is_small(rows: DataFrame, times: float = 1) -> bool:
+    """Whether ``rows`` are within ``times`` the setting ``spark.sql.autoBroadcastJoinThreshold``.
 
     That is the library's measure of what any one task can hold in memory.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= parts * settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= times * settings.autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)

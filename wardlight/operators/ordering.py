@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from wardlight.operators.joins import is_small, lookup_null_safe
 from wardlight.session import checkpoint
 
+# One task sorts while all others wait, so it gets only this share of what may be broadcast.
+ONE_WINDOW_SHARE = 0.1
+
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, counting from 0 in the rising order of the expressions ``order``."""
-    if is_small(rows):
+    if is_small(rows, ONE_WINDOW_SHARE):
         return rows.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order)}) - 1L AS position")
     return _numbered_by_range(rows, order)[0]
 
@@ -31,7 +34,7 @@ def standings(
     grouped by. If it is small, one window does the work; otherwise the rows are sorted by range.
     """
     order = [score, *tie_break]
-    if is_small(rows if bounded_by is None else bounded_by):
+    if is_small(rows if bounded_by is None else bounded_by, ONE_WINDOW_SHARE):
         return rows.selectExpr(
             "*",
             f"row_number() OVER (ORDER BY {', '.join(order)}) - 1L AS position",

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wardlight.functions.quoting import identifier, literal, literals
 from wardlight.operators.joins import lookup
@@ -126,7 +127,9 @@ def read_numbered_records(spark: SparkSession, folder: str, header: Sequence[str
     return _split(numbered, header).drop("value")
 
 
-def _load(spark: SparkSession, reader, folder: str, schema: str, columns: Sequence[str]) -> DataFrame:
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, schema: str, columns: Sequence[str]
+) -> DataFrame:
     """Read ``columns`` of a landing folder of either layout, beside the origin of each row."""
     origin = _PLAIN_ORIGIN
     if files.matching(spark, folder, "{wave=*/,}arrival=*"):

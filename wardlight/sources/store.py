@@ -4,8 +4,8 @@ Plain Parquet has no transactions, so rows always go to a new, numbered folder a
 switched once that folder is complete. Readers see the old rows or the new ones, and a restarted job
 finds its progress in the folder numbers, even if the catalog was lost with the session.
 
-Nothing here deletes files: superseded folders are left to the storage's retention rules. Each table
-expects one writer at a time.
+Nothing here deletes files, so a long read of a superseded folder stays valid. Each table expects one writer
+at a time.
 """
 
 from __future__ import annotations

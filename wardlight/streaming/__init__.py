@@ -1,6 +1,11 @@
 """Structured Streaming jobs over the encounter feed and the facility landing folder.
 
-Each job drains what has arrived and stops. Run it again with the same ``schema`` and it resumes where it
-left off. No row may be dropped for lateness, so there is no watermark that could bound Spark's state
-store; what a job must remember is kept in stored tables that take each batch exactly once.
+They share these options:
+
+* ``schema`` holds the job's tables and progress. Run it again with the same one and it resumes.
+* ``landing`` is the folder in which files arrive. Without it, the matching table of ``source`` is replayed.
+* ``every``, such as ``"5 minutes"``, keeps the job watching. By default it takes what has arrived and returns.
+
+No row may be dropped for lateness, so there is no watermark that could bound Spark's state store. What a job
+must remember is kept instead in stored tables that take each batch exactly once.
 """

@@ -13,7 +13,7 @@ from wardlight.sources.batches import AppendTable, UpsertTable
 from wardlight.sources.feed import keyed, keyless
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
-from wardlight.streaming.runner import REPLAY_BATCHES, drain, feed_stream
+from wardlight.streaming.runner import REPLAY_BATCHES, feed_stream, run_stream
 
 _NEWEST_VERSION = """
     SELECT newest.* FROM (SELECT max_by(struct(*), change_id) AS newest FROM {rows} GROUP BY encounter_id)
@@ -27,6 +27,7 @@ def encounter_upsert_stream(
     schema: str | None = None,
     landing: str | None = None,
     batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the newest version of every fed encounter in ``encounters_current``; returns that table.
 
@@ -43,7 +44,7 @@ def encounter_upsert_stream(
             spark, [partial(current.upsert, batch_id, versions), partial(quarantine.append, batch_id, keyless(changes))]
         )
 
-    drain(store, name, feed_stream(store, open_tables(spark, source), landing, batches), apply_batch)
+    run_stream(store, name, feed_stream(store, open_tables(spark, source), landing, batches), apply_batch, every)
     return current.read()
 
 
@@ -54,6 +55,7 @@ def continuity_stream(
     schema: str | None = None,
     landing: str | None = None,
     batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep PCP continuity of the fed encounters current in ``continuity_by_region_month``; returns it.
 
@@ -62,5 +64,5 @@ def continuity_stream(
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     counts = MonthlyContinuity(store, tables, "continuity_by_region_month", "region")
     stream = feed_stream(store, tables, landing, batches).selectExpr(*CHANGE_COLUMNS)
-    drain(store, counts.name, stream, lambda changes, batch_id: counts.apply(batch_id + 1, changes))
-    return counts.current()
+    run_stream(store, counts.name, stream, lambda changes, batch_id: counts.apply(batch_id + 1, changes), every)
+    return counts.settle()

@@ -12,7 +12,7 @@ from wardlight.sources.batches import UpsertTable
 from wardlight.sources.csv_landing import SOURCE_ORDER_TYPE, in_source_order, land_lines
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
-from wardlight.streaming.runner import REPLAY_BATCHES, SOURCE_OPTIONS, drain
+from wardlight.streaming.runner import REPLAY_BATCHES, SOURCE_OPTIONS, run_stream
 
 _COLUMNS = f"{DIM_FACILITY.ddl}, source_order {SOURCE_ORDER_TYPE}, records_seen bigint"
 _LATEST_RECORD = f"""
@@ -33,6 +33,7 @@ def facility_landing_stream(
     schema: str | None = None,
     landing: str | None = None,
     waves: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each facility's latest cleaned record in ``facilities_silver``; returns that table.
 
@@ -46,17 +47,17 @@ def facility_landing_stream(
         bronze = in_source_order(records).selectExpr(*CELLS, "source_order", "1L AS records_seen")
         silver.upsert(batch_id, clean(bronze))
 
-    def catch_up(folder: str) -> None:
+    def watch(folder: str, every: str | None) -> None:
         stream = read_bronze(spark, folder, stream=True, **SOURCE_OPTIONS)
-        drain(store, silver.name, stream, apply_batch)
+        run_stream(store, silver.name, stream, apply_batch, every)
 
     if landing:
-        catch_up(landing)
+        watch(landing, every)
     else:
         lines, folder = open_tables(spark, source)["facility_csv_lines"], store.folder("landing")
         for last_line in _wave_ends(lines, waves):
             land_lines(lines, HEADER, folder, through=last_line)
-            catch_up(folder)
+            watch(folder, every=None)
     return silver.read().selectExpr(*CELLS, "source_order.file_name AS source_file", "records_seen")
 
 

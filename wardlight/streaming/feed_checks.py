@@ -15,7 +15,7 @@ from wardlight.sources.batches import AppendTable, UpsertTable
 from wardlight.sources.feed import HAS_KEY
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
-from wardlight.streaming.runner import REPLAY_BATCHES, drain, feed_stream
+from wardlight.streaming.runner import REPLAY_BATCHES, feed_stream, run_stream
 
 LATE_AFTER_HOURS = 24
 
@@ -38,6 +38,7 @@ def feed_arrival_stream(
     schema: str | None = None,
     landing: str | None = None,
     batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep changes, redeliveries and delays by day and facility in ``feed_arrivals``; returns that table.
 
@@ -65,7 +66,7 @@ def feed_arrival_stream(
     stream = feed_stream(store, open_tables(spark, source), landing, batches).selectExpr(
         "change_id", "date(changed_at) AS change_date", "facility_id", "received_at - changed_at AS delay"
     )
-    drain(store, name, stream, apply_batch)
+    run_stream(store, name, stream, apply_batch, every)
     return figures.read()
 
 
@@ -76,6 +77,7 @@ def feed_validation_stream(
     schema: str | None = None,
     landing: str | None = None,
     batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Route each change, once, to ``feed_accepted`` or ``feed_quarantine``; returns the verdict on each.
 
@@ -97,7 +99,7 @@ def feed_validation_stream(
         good, bad = changes.where("failed_columns = ''").drop("failed_columns"), changes.where("failed_columns != ''")
         run_together(spark, [partial(accepted.append, batch_id, good), partial(quarantine.append, batch_id, bad)])
 
-    drain(store, "feed_validation", feed_stream(store, tables, landing, batches), apply_batch)
+    run_stream(store, "feed_validation", feed_stream(store, tables, landing, batches), apply_batch, every)
     passed = accepted.read().selectExpr("change_id", "encounter_id", "true AS accepted", "'' AS failed_columns")
     return passed.union(quarantine.read().selectExpr("change_id", "encounter_id", "false", "failed_columns"))
 

@@ -1,4 +1,4 @@
-"""Running a stream to its current end, and turning the feed into one."""
+"""Running a stream with saved progress, and turning the feed into one."""
 
 from __future__ import annotations
 
@@ -19,15 +19,20 @@ MAX_FILES_PER_BATCH = 5_000
 SOURCE_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
 
 
-def drain(store: Store, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object]) -> None:
-    """Give ``apply_batch`` every batch that is available now. Progress is saved in the store under ``name``.
+def run_stream(
+    store: Store, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object], every: str | None
+) -> None:
+    """Give ``apply_batch`` the batches that are available now, or look for more ``every`` so often until stopped.
 
-    After a stop, Spark repeats the unfinished batch with the same id and the same rows.
+    Progress is saved in the store under ``name``. After a stop, Spark repeats the unfinished batch with the same
+    id and the same rows.
     """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
+        .queryName(f"{store.schema}.{name}")
         .option("checkpointLocation", store.folder(f"progress/{name}"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:
