@@ -116,13 +116,21 @@ def test_staging_replaces_the_extract_and_nothing_else(spark, awkward, folder_of
     staged = extract.facility_extract_staging(spark, folder, landing=str(tmp_path))
     assert_rows(staged, expected_rows(folder, expected_sql.FACILITY_EXTRACT_STAGING))
 
-    (piece,) = tmp_path.rglob("part-*")
-    with piece.open(newline="") as file:
+    assert {path.name for path in tmp_path.iterdir() if path.suffix != ".crc"} == {"facilities_raw.csv", "notes.txt"}
+    with (tmp_path / "facilities_raw.csv").open(newline="") as file:
         header, *records, last = csv.reader(file)
     assert (tuple(header), len(records), last) == (HEADER, 13, [])
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_long_extract_spans_files_and_leaves_no_records_behind(spark, awkward, folder_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "RECORDS_PER_FILE", 5)
+    for folder in (awkward, folder_of(dim_facility=CLEAN_SITES)):
+        staged = extract.facility_extract_staging(spark, folder, landing=str(tmp_path))
+        assert_rows(staged, expected_rows(folder, expected_sql.FACILITY_EXTRACT_STAGING))
+    assert len(list(tmp_path.glob("*.csv"))) == 5
+
+
 def test_an_extract_is_released_only_if_it_passes_and_is_wanted(spark, awkward, folder_of, tmp_path, caplog):
     clean, landing = folder_of(dim_facility=CLEAN_SITES), str(tmp_path)
     assert not extract.facility_extract_round_trip(spark, awkward, landing=landing).isEmpty()
@@ -132,5 +140,5 @@ def test_an_extract_is_released_only_if_it_passes_and_is_wanted(spark, awkward,
     assert not any(tmp_path.iterdir())
 
     extract.facility_extract_round_trip(spark, clean, landing=landing)
-    rebuilt = gold.facility_medallion_build(spark, clean, landing=f"{landing}/{extract.EXTRACT_NAME}")
+    rebuilt = gold.facility_medallion_build(spark, clean, landing=landing)
     assert_rows(rebuilt, [tuple(site.values()) for site in CLEAN_SITES])

@@ -15,12 +15,16 @@ from wardlight.functions.states import state_name
 from wardlight.functions.text import csv_line
 from wardlight.operators.ordering import numbered
 from wardlight.session import checkpoint, scratch_folder
-from wardlight.sources.csv_landing import in_source_order, piece_writer
+from wardlight.sources import files
+from wardlight.sources.csv_landing import in_source_order
 from wardlight.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
-EXTRACT_NAME = "facilities_raw.csv"
+# The extract is the file facilities_raw.csv. A very long one goes on in facilities_raw_00001.csv and so on.
+EXTRACT_FILES = "facilities_raw{,_[0-9][0-9][0-9][0-9][0-9]}.csv"
+RECORDS_PER_FILE = 500_000
+
 REPEATED_ROW = 2
 EMPTIED_REGIONS = 2
 
@@ -99,29 +103,33 @@ def messy_records(dimension: DataFrame) -> DataFrame:
 
 
 def write_extract(records: DataFrame, landing: str) -> str:
-    """Write the header, the records and a closing blank line, and return the extract's path.
+    """Write the header, the records and a closing blank line over any earlier extract; returns ``landing``.
 
-    This replaces an earlier extract in ``landing`` and touches nothing else there.
+    If the earlier extract had more files, the surplus ones are left with just the header.
     """
-    size = records.count()
-    body = records.selectExpr("record_no + 1 AS line_no", f"{csv_line(CELLS)} AS line_text")
-    frame = records.sparkSession.sql(f"VALUES (1, {literal(','.join(HEADER))}), ({size + 2}, '')")
-    lines = body.union(frame).selectExpr("line_no AS line_id", f"'{EXTRACT_NAME}' AS file_name", "*")
-    extract = f"{landing}/{EXTRACT_NAME}"
-    piece_writer(lines, HEADER, size).mode("overwrite").option("partitionOverwriteMode", "static").save(extract)
-    return extract
-
-
-def read_extract(spark: SparkSession, extract: str) -> DataFrame:
-    """The records of a written extract, numbered from 1. Its cells may hold line breaks."""
-    records = in_source_order(read_bronze(spark, extract, multiLine=True, lineSep="\n"))
-    in_piece = "row_number() OVER (PARTITION BY line_offset ORDER BY source_order)"
-    return records.selectExpr(f"line_offset + {in_piece} AS record_no", *CELLS)
-
-
-def verify_extract(extract: str, dimension: DataFrame) -> RoundTrip:
-    """Read a written extract, clean it, and compare the result with ``dimension``."""
-    cleaned = conform(clean(read_extract(dimension.sparkSession, extract)), "record_no")
+    spark, size = records.sparkSession, records.count()
+    last_piece = max(size - 1, 0) // RECORDS_PER_FILE
+    pieces = max(last_piece + 1, len(files.matching(spark, landing, EXTRACT_FILES)))
+    body = records.selectExpr(f"(record_no - 1) DIV {RECORDS_PER_FILE} AS piece", "record_no", csv_line(CELLS))
+    headers = spark.range(pieces, numPartitions=1).selectExpr("id", "0", literal(",".join(HEADER)))
+    lines = body.union(headers).union(spark.sql(f"VALUES ({last_piece}, {size + 1}, '')"))
+    in_order = lines.repartition(pieces, "piece").sortWithinPartitions("piece", "record_no").drop("record_no")
+    names = ["facilities_raw.csv", *(f"facilities_raw_{piece:05d}.csv" for piece in range(1, pieces))]
+    files.write_over(spark, in_order.toDF("piece", "line").write.partitionBy("piece").format("text"), landing, names)
+    return landing
+
+
+def read_extract(spark: SparkSession, landing: str) -> DataFrame:
+    """The records of the extract in ``landing``, numbered from 1. Its cells may hold line breaks."""
+    records = in_source_order(read_bronze(spark, landing, pathGlobFilter=EXTRACT_FILES, multiLine=True, lineSep="\n"))
+    piece = "bigint(coalesce(regexp_substr(file_name, '[0-9]+'), '0'))"
+    in_file = "row_number() OVER (PARTITION BY file_name ORDER BY source_order)"
+    return records.selectExpr(f"{piece} * {RECORDS_PER_FILE} + {in_file} AS record_no", *CELLS)
+
+
+def verify_extract(landing: str, dimension: DataFrame) -> RoundTrip:
+    """Read the extract in ``landing``, clean it, and compare the result with ``dimension``."""
+    cleaned = conform(clean(read_extract(dimension.sparkSession, landing)), "record_no")
     cells = ", ".join(f"coalesce({cell}, '')" for cell in CELLS)
     pairs = dimension.selectExpr("facility_id", f"array({cells}) AS original").join(
         cleaned.selectExpr("facility_id", f"array({cells}) AS result", "region"), "facility_id", "full"

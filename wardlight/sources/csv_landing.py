@@ -36,30 +36,6 @@ _PLAIN_ORIGIN = (
 )
 
 
-def piece_writer(lines: DataFrame, header: Sequence[str], size: int) -> DataFrameWriter:
-    """A writer that turns about ``size`` rows of ``line_id, file_name, line_no, line_text`` into pieces of files.
-
-    A piece is a run of consecutive lines of one file within one span of line ids. Line ids are unique, so the
-    span's width bounds the window below, however large a file is.
-    """
-    spark = lines.sparkSession
-    tasks = min(shuffle_partitions(spark), max(size // MIN_PIECE_LINES, spark.sparkContext.defaultParallelism))
-    width = min(max(size // (4 * tasks), MIN_PIECE_LINES), MAX_PIECE_LINES)
-    spans = lines.selectExpr("*", f"line_id - pmod(line_id, {width}) AS span").repartition(tasks, "span")
-    in_span = "OVER (PARTITION BY span ORDER BY line_id)"
-    continues = f"lag(file_name) {in_span} = file_name AND lag(line_no) {in_span} = line_no - 1"
-    headed = f"concat({literal(','.join(header))}, '\\n', line_text)"
-    pieces = spans.selectExpr("*", f"({continues}) IS NOT TRUE AS starts").selectExpr(
-        "line_id",
-        f"last(IF(starts, line_id, NULL), true) {in_span} AS arrival",
-        "file_name",
-        f"last(IF(starts, greatest(line_no - 2, 0), NULL), true) {in_span} AS line_offset",
-        f"IF(starts AND line_no > 1, {headed}, line_text) AS value",
-    )
-    in_order = pieces.sortWithinPartitions(*_PIECE_LAYOUT, "line_id").drop("line_id")
-    return in_order.write.partitionBy(*_PIECE_LAYOUT).format("text")
-
-
 def land_lines(lines: DataFrame, header: Sequence[str], folder: str, through: int | None = None) -> None:
     """Land, as one wave, the archived lines up to the line id ``through`` that are not yet in ``folder``."""
     spark = lines.sparkSession
@@ -71,7 +47,7 @@ def land_lines(lines: DataFrame, header: Sequence[str], folder: str, through: in
     size, last_line = lines.selectExpr("count(*)", "max(line_id)").first()
     files.make_folder(spark, folder)
     if size:
-        files.deliver(spark, piece_writer(lines, header, size), folder, f"wave={last_line}")
+        files.deliver(spark, _piece_writer(lines, header, size), folder, f"wave={last_line}")
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +103,30 @@ def read_numbered_records(spark: SparkSession, folder: str, header: Sequence[str
     return _split(numbered, header).drop("value")
 
 
+def _piece_writer(lines: DataFrame, header: Sequence[str], size: int) -> DataFrameWriter:
+    """A writer that turns about ``size`` rows of ``line_id, file_name, line_no, line_text`` into pieces of files.
+
+    A piece is a run of consecutive lines of one file within one span of line ids. Line ids are unique, so the
+    span's width bounds the window below, however large a file is.
+    """
+    spark = lines.sparkSession
+    tasks = min(shuffle_partitions(spark), max(size // MIN_PIECE_LINES, spark.sparkContext.defaultParallelism))
+    width = min(max(size // (4 * tasks), MIN_PIECE_LINES), MAX_PIECE_LINES)
+    spans = lines.selectExpr("*", f"line_id - pmod(line_id, {width}) AS span").repartition(tasks, "span")
+    in_span = "OVER (PARTITION BY span ORDER BY line_id)"
+    continues = f"lag(file_name) {in_span} = file_name AND lag(line_no) {in_span} = line_no - 1"
+    headed = f"concat({literal(','.join(header))}, '\\n', line_text)"
+    pieces = spans.selectExpr("*", f"({continues}) IS NOT TRUE AS starts").selectExpr(
+        "line_id",
+        f"last(IF(starts, line_id, NULL), true) {in_span} AS arrival",
+        "file_name",
+        f"last(IF(starts, greatest(line_no - 2, 0), NULL), true) {in_span} AS line_offset",
+        f"IF(starts AND line_no > 1, {headed}, line_text) AS value",
+    )
+    in_order = pieces.sortWithinPartitions(*_PIECE_LAYOUT, "line_id").drop("line_id")
+    return in_order.write.partitionBy(*_PIECE_LAYOUT).format("text")
+
+
 def _load(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, schema: str, columns: Sequence[str]
 ) -> DataFrame:

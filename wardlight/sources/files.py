@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -53,3 +55,23 @@ def deliver(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str
     writer.save(hidden.toString())
     if not system.rename(hidden, visible):
         raise OSError(f"Could not move a delivery into {folder}/{name}")
+
+
+def write_over(spark: SparkSession, writer: DataFrameWriter, folder: str, names: Sequence[str]) -> None:
+    """Give the files ``names`` in ``folder`` new content, from a writer that makes one file per ``piece=<index>``.
+
+    Each file changes at once, and all get the same modification time. Nothing else in the folder is touched.
+    """
+    system, staging = _locate(spark, f"{folder}/.{unique_name('incoming')}")
+    writer.save(staging.toString())
+
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    now = int(1000 * time.time())
+    for index, name in enumerate(names):
+        (piece,) = matching(spark, staging.toString(), f"piece={index}/part-*")
+        context.rename(hadoop.Path(piece), hadoop.Path(folder, name), overwrite)
+        system.setTimes(hadoop.Path(folder, name), now, -1)
+    system.delete(staging, True)
