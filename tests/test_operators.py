@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import NOTHING_IS_SMALL, assert_rows, final_plan, settings
+from wardlight.operators import key_filter
 from wardlight.operators.components import component_roots
 from wardlight.operators.filters import Selection, cross_filter
 from wardlight.operators.groups import Roster, ensure_one_per_group, fill_from_siblings, latest_per_key, top_per_group
@@ -50,6 +51,16 @@ def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark, frame, how):
     assert joined.count() == {"inner": 2, "left": 4, "left_anti": 2}[how]
 
 
+def test_the_key_bitmap_spares_most_rows_and_its_false_hits_are_harmless(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 256)
+    rows, batch = spark.range(50_000).selectExpr("nullif(id, 5) AS id"), spark.range(0, 6000, 3)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        candidates, spared = key_filter.split_by_keys(rows, batch, "id")
+        assert 2000 < candidates.count() < 10_000
+        assert_rows(candidates.union(spared), rows)
+        assert_rows(key_filter.touched_by(rows, batch, "id"), batch)
+
+
 def test_standings_equal_counting(frame, either_route):
     random = Random(1)
     rows = [(name, random.choice([None, 0.0, 0.0, 0.0, 0.5, random.random()])) for name in range(300)]

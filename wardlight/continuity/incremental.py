@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.continuity.definitions import PATIENT_VISITS, PCP_CONTINUITY
-from wardlight.operators.joins import lookup, lookup_null_safe
+from wardlight.operators.joins import lookup_null_safe
+from wardlight.operators.key_filter import touched_by
 from wardlight.plans.measures import Totals, total
 from wardlight.schema import FACT_ENCOUNTERS, Table
 from wardlight.sources.batches import AppendTable
@@ -84,7 +85,7 @@ class MonthlyContinuity:
         held = self.journal.read(before=step).where("weight > 0").selectExpr(*CHANGE_COLUMNS)
         if self.baseline is not None:
             held = held.union(self.baseline.selectExpr("encounter_id", "NULL", *_VISIT_COLUMNS))
-        touched = lookup(held, changes.select("encounter_id").distinct(), "encounter_id", "left_semi")
+        touched = touched_by(held, changes, "encounter_id")
 
         # A struct sorts a null change id, which marks the baseline, below every change.
         version = f"struct(change_id, {', '.join(_VISIT_COLUMNS)})"

@@ -1,0 +1,38 @@
+"""Finding the few rows of a huge table that a batch of changes touches.
+
+A small batch is simply broadcast. A nightly batch is often too large for that, yet tiny beside the table, and a
+plain join would shuffle the whole table for it. Its keys are therefore hashed into a bitmap of fixed size, a Bloom
+filter with one hash function, and only the rows whose bit is set go on to the exact join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlight.operators.joins import is_small, lookup
+
+# 64 bits each, so the bitmap lets about 1.5% of the other rows through for every million keys.
+BITMAP_WORDS = 2**20
+
+# A batch of more than this many times the broadcast limit would set too many bits to be worth the trouble.
+MAX_BATCH_SIZE = 50
+
+
+def split_by_keys(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` into those whose key the batch may have, and those whose key it certainly has not."""
+    if is_small(batch) or is_small(rows) or not is_small(batch, MAX_BATCH_SIZE):
+        return rows, rows.where("false")
+    word = f"pmod(shiftright(xxhash64({key}), 6), {BITMAP_WORDS}) AS _word"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    bitmap = batch.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    probed = rows.selectExpr("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = f"coalesce(_bits, 0) & {bit} != 0"
+    return probed.where(is_set).selectExpr(*rows.columns), probed.where(f"NOT ({is_set})").selectExpr(*rows.columns)
+
+
+def touched_by(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` whose key occurs in ``batch``."""
+    keys = batch.select(key)
+    candidates, _ = split_by_keys(rows, keys, key)
+    return lookup(candidates, keys.distinct(), key, "left_semi", keys_from=rows)

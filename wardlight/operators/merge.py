@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.groups import latest_per_key
 from wardlight.operators.joins import lookup
+from wardlight.operators.key_filter import split_by_keys
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
@@ -16,14 +17,15 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, version: str)
     change has touched. A change replaces all rows of its key and is marked ``updated``, or else is marked
     ``inserted``. Other rows stay as they are, repeats included.
 
-    The target only ever meets the changes' keys, so a small batch leaves it unshuffled.
+    The target only ever meets the changes' keys, so unless those are very many it stays mostly unshuffled.
     """
     offered = changes.groupBy(key).agg(F.max(version).alias("_offered"))
-    compared = lookup(target, offered, key, "left")
+    candidates, untouched = split_by_keys(target, changes, key)
+    compared = lookup(candidates, offered, key, "left", keys_from=target)
     kept = compared.where(f"_offered IS NULL OR {version} >= _offered").selectExpr(*target.columns)
 
-    matches = lookup(target.select(key, version), offered, key)
+    matches = lookup(candidates.select(key, version), offered, key, keys_from=target)
     held = matches.groupBy(key).agg(F.expr(f"count_if({version} >= _offered) > 0 AS _current"))
     applied = latest_per_key(changes, key, version).join(held, key, "left").where("_current IS NOT TRUE")
     action = "IF(_current IS NULL, 'inserted', 'updated') AS merge_action"
-    return kept.unionByName(applied.selectExpr(*changes.columns, action))
+    return untouched.union(kept).unionByName(applied.selectExpr(*changes.columns, action))

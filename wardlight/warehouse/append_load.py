@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.quoting import literal, literals
 from wardlight.operators.filters import Selection
-from wardlight.operators.joins import lookup
+from wardlight.operators.key_filter import touched_by
 from wardlight.schema import ENCOUNTER_FEED, FACT_ENCOUNTERS
 from wardlight.session import checkpoint, run_together
 from wardlight.sources.batches import AppendTable, PartitionedTable
@@ -122,7 +122,7 @@ def daily_growth(table: DataFrame, pending: DataFrame) -> DataFrame:
     under a null date, which sorts first, so that both cases are "not the id's first entry".
     """
     sent = pending.select("encounter_id", "load_date")
-    stored = lookup(table.select("encounter_id"), sent.select("encounter_id").distinct(), "encounter_id", "left_semi")
+    stored = touched_by(table.select("encounter_id"), sent, "encounter_id")
     entries = sent.unionByName(stored, allowMissingColumns=True).groupBy("encounter_id", "load_date").count()
     # Each id has at most one entry per day here, however often it was sent.
     existed = "row_number() OVER (PARTITION BY encounter_id ORDER BY load_date) > 1"
