@@ -60,7 +60,7 @@ def test_large_rankings_use_no_window_and_no_broadcast(spark, awkward, name):
 
 def test_a_salted_join_still_prunes_columns_and_pushes_filters(spark):
     with settings(spark, LARGE_PATIENTS):
-        plan = final_plan(JOBS["rank_providers_by_continuity"](spark, sample_folder("sf0.1")))
+        plan = final_plan(JOBS["continuity_by_provider"](spark, sample_folder("sf0.1")))
     (scan,) = fact_scans(plan)
     assert "_slice" in plan
     assert columns_read(scan) == {"patient_id", "provider_id", "visit_type_id", "admit_date", GENERATED_ROW_INDEX}
