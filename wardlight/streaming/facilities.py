@@ -38,7 +38,8 @@ def facility_landing_stream(
     """Keep each facility's latest cleaned record in ``facilities_silver``; returns that table.
 
     ``landing`` is a folder in which CSV files arrive. Without it, the archived files of ``source`` are landed
-    in ``waves``, and the stream resumes after each. Regions are not filled here; that is left to the gold step.
+    in ``waves``; the stream resumes after each and ends with the last, whatever ``every`` says. Regions are not
+    filled here; that is left to the gold step.
     """
     store = Store.open(spark, schema)
     silver = UpsertTable(store, "facilities_silver", _COLUMNS, "Each facility's latest cleaned record.", _LATEST_RECORD)
