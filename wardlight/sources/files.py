@@ -36,6 +36,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small new file, and return its absolute path."""
+    system, located = _locate(spark, path)
+    stream = system.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return system.makeQualified(located).toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob ``pattern``."""
     plain_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
