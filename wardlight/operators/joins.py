@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 from wardlight.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 100
+MIN_COUNTED_ROWS = 10
+# A key is hot if it alone would fill one of this many shares of an average task.
+SHARES_PER_TASK = 16
 
 ROW_INDEX = "_row_index"
 
@@ -40,30 +43,54 @@ def is_small(rows: DataFrame, times: float = 1) -> bool:
 
 @dataclass(frozen=True)
 class Salt:
-    """An extra join key that cuts each hot key into ``slices``, and is 0 for all other keys."""
+    """An extra join key that cuts each hot key into slices, and is 0 for all other keys.
 
-    is_hot: str
-    slices: int
+    ``slices`` maps the hash of each hot value of ``columns`` to their number. A salt without any is false.
+    What was counted only steers the plan: a join gives the same rows whichever keys are salted.
+    """
+
+    columns: tuple[str, ...]
+    slices: Mapping[int, int]
 
     @classmethod
-    def find(cls, keys: DataFrame) -> Salt | None:
-        """The salt for the commonest rows in a sample of ``keys``, or None if none is common.
+    def find(cls, rows: DataFrame, *keys: Sequence[str], weight: str | None = None) -> list[Salt]:
+        """The salt for each of several ``keys``, from one pass over a sample of ``rows``.
 
-        The sample only steers the plan: a join gives the same rows whichever keys are salted.
+        If the rows are already counts, ``weight`` names the count and all of them are read.
         """
-        key_hash = f"xxhash64({', '.join(keys.columns)})"
-        counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(F.expr(f"{key_hash} AS key_hash")).count()
-        hot = counts.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        hashes = ", ".join(f"{row.key_hash}L" for row in hot)
-        return cls(f"{key_hash} IN ({hashes})", 4 * shuffle_partitions(keys.sparkSession)) if hot else None
+        hashes = ", ".join(f"xxhash64({', '.join(columns)})" for columns in keys)
+        seen = rows if weight else rows.sample(SAMPLE_FRACTION, seed=0)
+        # The constant is a key that every row has, so it comes out first, with the total.
+        hashed = seen.selectExpr(f"{weight or 1} AS weight", f"posexplode(array({hashes}, 0L)) AS (key, hash)")
+        counts = hashed.groupBy("key", "hash").agg(F.expr("sum(weight) AS rows")).where(f"rows >= {MIN_COUNTED_ROWS}")
+        # No more than this many values of a key can each hold a hot share, so taking that many misses none.
+        shares = SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        commonest = counts.orderBy(F.desc("rows")).take(len(keys) * shares + 1)
+
+        slices = defaultdict(dict)
+        for key, key_hash, count in commonest:
+            if (held := count * shares / commonest[0].rows) >= 1:
+                slices[key][key_hash] = 4 ** (1 + math.ceil(math.log(held, 4)))
+        return [cls(tuple(columns), slices[index]) for index, columns in enumerate(keys)]
+
+    def __bool__(self) -> bool:
+        return bool(self.slices)
 
     def one_slice(self, spread_by: str) -> str:
         """For the side with many rows per key."""
-        return f"IF({self.is_hot}, pmod(hash({spread_by}), {self.slices}), 0)"
+        return f"pmod(hash({spread_by}), {self._slice_count()})"
 
     def every_slice(self) -> str:
         """For the side with one row per key, which is copied to each slice."""
-        return f"explode(sequence(0, IF({self.is_hot}, {self.slices - 1}, 0)))"
+        return f"explode(sequence(0, {self._slice_count()} - 1))"
+
+    def _slice_count(self) -> str:
+        by_count = defaultdict(list)
+        for key_hash, count in self.slices.items():
+            by_count[count].append(f"{key_hash}L")
+        key_hash = f"xxhash64({', '.join(self.columns)})"
+        cases = " ".join(f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {count}" for count, hashes in by_count.items())
+        return f"CASE {cases} ELSE 1 END"
 
 
 def has_row_index(rows: DataFrame) -> bool:
@@ -92,6 +119,7 @@ def lookup(
     *,
     keys_from: DataFrame | None = None,
     spread_by: str | None = None,
+    salt_from: Callable[[], Salt] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -105,6 +133,7 @@ def lookup(
     ``keys_from`` is a cheaper frame that holds every key of ``rows``, such as the table they were read
     from. ``spread_by`` is an expression that varies among the rows of one key: by default the
     column of :func:`with_row_index`, or else the partition, both of which a retried task sees again.
+    ``salt_from`` supplies the salt, if one is needed, where the hot keys are known without another sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
@@ -115,7 +144,7 @@ def lookup(
         return rows.join(table.join(F.broadcast(wanted.distinct()), keys, "left_semi"), keys, how)
 
     hashable = is_small(table, shuffle_partitions(rows.sparkSession))
-    if salt := Salt.find(wanted):
+    if salt := salt_from() if salt_from else Salt.find(wanted, keys)[0]:
         spread_by = spread_by or (ROW_INDEX if ROW_INDEX in rows.columns else "spark_partition_id()")
         rows = rows.selectExpr("*", f"{salt.one_slice(spread_by)} AS _slice")
         table = table.selectExpr("*", f"{salt.every_slice()} AS _slice")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from wardlight.functions.quoting import identifier, literal
-from wardlight.operators.joins import Salt, has_row_index, is_small
+from wardlight.operators.joins import has_row_index, is_small
 from wardlight.plans.roles import join_roles, resolve
 from wardlight.schema import FACT_ENCOUNTERS
 from wardlight.sources.tables import Tables
@@ -67,7 +67,7 @@ class Dataset:
             table, keys = identifier(tables.schema, role.table.name), [role.column]
             rows = f"SELECT {', '.join(role.select_list)} FROM {table} WHERE {role.where or 'true'}"
             shuffled = role.via is None and not is_small(role.rows(tables))
-            if shuffled and (salt := Salt.find(tables.fact.select(role.column))):
+            if shuffled and (salt := tables.fact_salt(role.column)):
                 keys.append(f"_{name}_slice")
                 slices.append(f"{salt.one_slice(spread_by)} AS _{name}_slice")
                 rows = f"SELECT *, {salt.every_slice()} AS _{name}_slice FROM ({rows})"

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.quoting import identifier
+from wardlight.operators.joins import Salt
 from wardlight.schema import FACT_ENCOUNTERS, TABLES, Table
 
 
@@ -34,6 +36,8 @@ class Tables:
         self.schema = schema
         self._open = cache(open_table)
         self._open_as_stored = open_as_stored or self._open
+        self._salts: dict[str, Salt] = {}
+        self._finding_salts = threading.Lock()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Tables:
@@ -69,6 +73,14 @@ class Tables:
     def fact(self) -> DataFrame:
         return self[FACT_ENCOUNTERS.name]
 
+    def fact_salt(self, column: str) -> Salt:
+        """The salt for a foreign key of the fact table. The first call finds them all, in one pass."""
+        with self._finding_salts:
+            if not self._salts:
+                columns = FACT_ENCOUNTERS.foreign_keys
+                self._salts.update(zip(columns, Salt.find(self.fact, *([column] for column in columns))))
+        return self._salts[column]
+
     def verified(self, table: Table) -> DataFrame:
         """The table in declared column order. Raises ``ValueError`` if its stored names or types differ.
 
