@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.bpe import decode_tokens, encode_texts, read_ranks
 from wardlight.llm.corpus import in_fold, read_table, tokenizer_path
+from wardlight.llm.embedding_dedup import embedding_duplicates
+from wardlight.llm.exact_dedup import exact_duplicates
 from wardlight.llm.html_text import extract_main_text
 from wardlight.llm.licenses import scan_licenses
+from wardlight.llm.ngram_model import score_texts
+from wardlight.llm.ngram_training import train_ngram_model
 from wardlight.llm.packing import pack_documents
 from wardlight.llm.quality import QualityModel, fit_quality_model, score_quality
+from wardlight.llm.simhash import simhash_duplicates
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -53,6 +58,33 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log probability under a model of nine tenths of the corpus, and under a unigram base."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(10, 0)
+    model = train_ngram_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.expr(f"{model.train_tokens}L AS train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many others of its label have a cosine of 0.93 or more with it, and its group."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def exact_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the group of its copies, the one of them that stays, and the digest of their text."""
+    return exact_duplicates(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether its label was held out, its quality score and the predicted label."""
     docs = read_table(spark, folder, "documents")
@@ -65,6 +97,13 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(docs, labels.where(~_label_held_out()))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the SimHash of its four-word shingles, and its group by links of at most four bits."""
+    return simhash_duplicates(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "format_string('%016x', fingerprint) AS fingerprint", "component_id", "kept"
+    )
+
+
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its main text and the number of code points in it."""
     return extract_main_text(read_table(spark, folder, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")
