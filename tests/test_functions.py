@@ -85,13 +85,8 @@ def test_snake_case_names():
     assert list(names.values()) == ["facility_id", "facility_type", "zip_code"]
 
 
-def test_draws_follow_their_distributions(spark):
+def test_draws_are_uniform_and_independent(spark):
     draws = Draws(1, "id")
-    drawn = spark.range(100_000).selectExpr(
-        f"{draws.normal('a', 4.0, 3.0)} AS bell",
-        f"{draws.uniform('b', 2.0, 6.0)} AS flat",
-        f"{draws.choice('c', ['x', 'y', 'z'], [1, 0, 3])} AS pick",
-    )
-    figures = drawn.selectExpr("avg(bell)", "std(bell)", "min(flat)", "max(flat)", "corr(bell, flat)").first()
-    assert figures == pytest.approx((4, 3, 2, 6, 0), abs=0.03)
-    assert dict(drawn.groupBy("pick").count().collect()) == pytest.approx({"x": 25_000, "z": 75_000}, rel=0.02)
+    cells = spark.range(60_000).selectExpr(f"{draws.below('a', 3)} AS a", f"{draws.below('b', 2)} AS b")
+    sizes = [size for *_, size in cells.groupBy("a", "b").count().collect()]
+    assert sizes == pytest.approx([10_000] * 6, rel=0.04)

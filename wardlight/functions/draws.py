@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from zlib import crc32
 
-from wardlight.functions.quoting import literal, literals
-
 
 @dataclass(frozen=True)
 class Draws:
@@ -27,28 +23,3 @@ class Draws:
     def below(self, tag: str, bound: str | int) -> str:
         """A whole number from 0 up to, but not including, ``bound``."""
         return f"pmod({self._bits(tag)}, {bound})"
-
-    def unit(self, tag: str) -> str:
-        """Uniform, strictly between 0 and 1."""
-        return f"((shiftrightunsigned({self._bits(tag)}, 12) + 0.5D) / {2**52}D)"
-
-    def chance(self, tag: str, probability: str) -> str:
-        return f"({self.unit(tag)} < {probability})"
-
-    def uniform(self, tag: str, low: float, high: float) -> str:
-        return f"({literal(low)} + {literal(high - low)} * {self.unit(tag)})"
-
-    def normal(self, tag: str, mean: float, deviation: float) -> str:
-        """Gaussian, by the Box-Muller transform."""
-        radius, angle = self.unit(f"{tag} radius"), self.unit(f"{tag} angle")
-        return f"({literal(mean)} + {literal(deviation)} * sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
-
-    def choice(self, tag: str, values: Sequence[str | int], weights: Sequence[float] | None = None) -> str:
-        """One of ``values``, all equally likely unless ``weights`` are given."""
-        if weights is None:
-            index = self.below(tag, len(values))
-        else:
-            unit, edges = self.unit(tag), [*accumulate(weights)]
-            shares = literals(edge / edges[-1] for edge in edges)
-            index = f"array_position(sort_array(array_append(array({shares}), {unit})), {unit}) - 1"
-        return f"array({literals(values)})[int({index})]"

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-JOB_PACKAGES = ("warehouse", "facilities", "quality", "reports", "continuity", "streaming", "models", "synthetic")
+JOB_PACKAGES = ("warehouse", "facilities", "quality", "reports", "continuity", "streaming", "models")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
