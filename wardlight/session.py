@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,20 +17,25 @@ T = TypeVar("T")
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Stored SQL views cannot salt their joins, so they depend on adaptive skew splitting.
+    # Stored SQL views are salted for the keys that were hot when they were made. Later ones need adaptive splitting.
     # Above 2,000 partitions Spark only notices a skewed shuffle block if this factor is set.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Every micro-batch and iteration repeats the plans of the last, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Otherwise a session goes on reading the files that a table had before another session loaded it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
 }
 
 MAX_CONCURRENT_JOBS = 10
 
+# The folders that materialize() has made in this process and that are still there.
+_intermediate_folders: list[str] = []
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. The jobs also run on any other session."""
+    """Start a session with the recommended settings. The jobs run on any session but one of Spark Connect."""
     builder = SparkSession.builder.appName("wardlight").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -38,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the application runs in a single process, so that any local folder is shared."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -46,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wardlight-")
     if not context.getCheckpointDir():
@@ -70,13 +81,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that later steps know the size and can prune columns."""
+    """Like :func:`checkpoint`, but as Parquet, so that later steps know the size and can prune columns.
+
+    The folder goes when the application ends, or earlier with :func:`releasing_intermediates`.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
+    system, located = locate(spark, folder)
+    system.deleteOnExit(located)
+    _intermediate_folders.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving what any thread has materialized meanwhile. Results must be stored within the block."""
+    earlier = len(_intermediate_folders)
+    try:
+        yield
+    finally:
+        while len(_intermediate_folders) > earlier:
+            system, located = locate(spark, _intermediate_folders.pop())
+            system.delete(located, True)
+            system.cancelDeleteOnExit(located)
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as that takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones do not leave the cluster idle.
 

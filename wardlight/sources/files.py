@@ -8,37 +8,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from wardlight.session import unique_name
-
-
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+from wardlight.session import locate, unique_name
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.mkdirs(located)
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.create(located).close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a small new file, and return its absolute path."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.create(located, False)
     try:
         stream.write(content)
@@ -50,7 +45,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob ``pattern``."""
     plain_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, located = _locate(spark, f"{plain_folder}/{pattern}")
+    system, located = locate(spark, f"{plain_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(located) or ())
 
 
@@ -59,8 +54,8 @@ def deliver(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str
 
     The files are written under a name that Spark's readers skip, which is then renamed.
     """
-    system, hidden = _locate(spark, f"{folder}/.{unique_name('incoming')}")
-    _, visible = _locate(spark, f"{folder}/{name}")
+    system, hidden = locate(spark, f"{folder}/.{unique_name('incoming')}")
+    _, visible = locate(spark, f"{folder}/{name}")
     if system.exists(visible):
         raise FileExistsError(f"{folder}/{name} has already been delivered")
     writer.save(hidden.toString())
@@ -73,7 +68,7 @@ def write_over(spark: SparkSession, writer: DataFrameWriter, folder: str, names:
 
     Each file changes at once, and all get the same modification time. Nothing else in the folder is touched.
     """
-    system, staging = _locate(spark, f"{folder}/.{unique_name('incoming')}")
+    system, staging = locate(spark, f"{folder}/.{unique_name('incoming')}")
     writer.save(staging.toString())
 
     hadoop = spark._jvm.org.apache.hadoop.fs
