@@ -68,6 +68,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             {"record_no": 3 * number, **_raw_record(random, [*PADDING, "\n", "\r\n"])} for number in range(300)
         ],
         "facility_csv_lines": _csv_lines(random),
+        "pcp_reassignments": _reassignments(random),
     }
 
 
@@ -126,6 +127,21 @@ def _feed(random: Random) -> list[dict]:
     return deliveries
 
 
+def _reassignments(random: Random) -> list[dict]:
+    days = [date(2023, 1, 1) + timedelta(17 * step) for step in range(60)] + [date(1970, 1, 1), date(2099, 1, 1), None]
+    entries = [
+        {
+            "reassignment_id": number,
+            "received_at": datetime(2026, 1, 1) + timedelta(hours=index),
+            "patient_id": _key(random, "PAT", 140),
+            "new_pcp_id": _key(random, "PRV", 13),
+            "effective_date": random.choice(days),
+        }
+        for index, number in enumerate(random.sample(range(10**6), 400))
+    ]
+    return entries + random.sample(entries, 30)
+
+
 def _raw_record(random: Random, padding: list[str]) -> dict:
     record = _facility(random, _key(random, "FAC", 60))
     if random.random() < 0.1:

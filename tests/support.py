@@ -13,6 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,8 @@ NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -104,6 +107,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Gives a list that, once the block ends, holds the plan of every query that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList(max(history.executionsCount() - 300, 0), 300)
+        return {one.executionId(): one for one in map(listed.apply, range(listed.size()))}
+
+    last_before = max(executions(), default=-1)
+    yield plans
+    plans += [one.physicalPlanDescription() for number, one in executions().items() if number > last_before]
+
+
 class Stopped(Exception):
     """Stands in for the death of the application."""
 

@@ -26,7 +26,7 @@ def comparisons(request, spark, awkward, empty):
     """The selected comparisons. Small jobs mostly wait for Spark's planner, so several run at a time."""
     scenarios = {
         # With this limit the sample's dimensions are small and its encounters are not.
-        "sample": (sample_folder("sf0.01"), {"spark.sql.autoBroadcastJoinThreshold": "100k"}),
+        "sample": (None, {"spark.sql.autoBroadcastJoinThreshold": "100k"}),
         "awkward": (awkward, {"spark.sql.session.timeZone": "Pacific/Auckland"}),
         "awkward_as_if_large": (awkward, NOTHING_IS_SMALL),
         "empty": (empty, {}),
@@ -34,6 +34,7 @@ def comparisons(request, spark, awkward, empty):
 
     def compare(name: str, scenario: str) -> None:
         (folder, options), session = scenarios[scenario], spark.newSession()
+        folder = folder or sample_folder("sf0.01")
         with settings(session, options):
             result = JOBS[name](session, folder)
             rows = result.collect()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, forget_catalog
-from wardlight.schema import Table
-from wardlight.session import shared_folder
+from wardlight.schema import Field, Table
+from wardlight.session import materialize, releasing_intermediates, shared_folder
+from wardlight.sources import files
 from wardlight.sources.batches import AppendTable, UpsertTable
 from wardlight.sources.store import Store
 
@@ -41,13 +43,18 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
     assert (first.count(), second.count(), third.columns) == (3, 6, ["text"])
 
 
-def test_someone_elses_table_is_left_alone(spark, store):
-    spark.range(2).write.saveAsTable(store.qualified("theirs"))
-    with pytest.raises(ValueError, match="not created by this library"):
-        store.replace("theirs", spark.range(5), "Mine now.")
-    spark.catalog.refreshTable(store.qualified("theirs"))
-    assert store.table("theirs").count() == 2
-    assert store.versions("theirs") == {}
+@pytest.mark.parametrize("kind", ["TABLE {} USING parquet", "VIEW {}"])
+def test_someone_elses_table_is_replaced_but_kept(spark, store, kind):
+    spark.sql(f"CREATE {kind.format(store.qualified('theirs'))} AS SELECT * FROM range(2)")
+    store.replace("theirs", store.table("theirs").union(spark.range(3)), "Mine now.")
+    (kept,) = spark.catalog.listTables(store.schema, "theirs_replaced_*")
+    assert (store.table("theirs").count(), store.table(kept.name).count()) == (5, 2)
+
+
+def test_undeclared_columns_are_stored_but_not_shown(spark, store):
+    table = Table("numbers", "Numbers.", (Field("id", "bigint", "The number."),))
+    assert store.publish(table, spark.range(3).selectExpr("id", "-id AS note")).columns == ["id"]
+    assert store.latest("numbers").columns == ["id", "note"]
 
 
 def test_a_batch_is_appended_once_even_after_the_catalog_is_lost(spark, store):
@@ -79,3 +86,22 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     cluster.conf.get.return_value = "hdfs:///shared/"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_cluster_cannot_keep_a_schema_in_the_default_warehouse():
+    default = f"file:{os.path.abspath('spark-warehouse')}"
+    cluster = Mock(**{"conf.get.return_value": default, "catalog.databaseExists.return_value": False})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        Store.open(cluster, "nightly")
+    cluster.conf.get.return_value = "hdfs:///warehouse"
+    assert Store.open(cluster, "nightly").schema == "nightly"
+
+
+def test_only_the_intermediates_of_a_block_are_released(spark):
+    earlier = materialize(spark.range(3))
+    with releasing_intermediates(spark):
+        file, *_ = materialize(spark.range(3)).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+    assert earlier.count() == 3

@@ -17,6 +17,8 @@ SAMPLE_FRACTION = 0.01
 MIN_COUNTED_ROWS = 10
 # A key is hot if it alone would fill one of this many shares of an average task.
 SHARES_PER_TASK = 16
+# A stored view may be run with more tasks than the session that made it has.
+MIN_TASKS = 16
 
 ROW_INDEX = "_row_index"
 
@@ -64,7 +66,7 @@ class Salt:
         hashed = seen.selectExpr(f"{weight or 1} AS weight", f"posexplode(array({hashes}, 0L)) AS (key, hash)")
         counts = hashed.groupBy("key", "hash").agg(F.expr("sum(weight) AS rows")).where(f"rows >= {MIN_COUNTED_ROWS}")
         # No more than this many values of a key can each hold a hot share, so taking that many misses none.
-        shares = SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        shares = SHARES_PER_TASK * max(shuffle_partitions(rows.sparkSession), MIN_TASKS)
         commonest = counts.orderBy(F.desc("rows")).take(len(keys) * shares + 1)
 
         slices = defaultdict(dict)

@@ -64,7 +64,7 @@ class Dataset:
         spread_by = "_metadata.row_index" if has_row_index(tables.fact) else FACT_ENCOUNTERS.key
         slices, joins = ["*"], []
         for name, role in resolve(self.roles).items():
-            table, keys = identifier(tables.schema, role.table.name), [role.column]
+            table, keys = tables.sql_name(role.table.name), [role.column]
             rows = f"SELECT {', '.join(role.select_list)} FROM {table} WHERE {role.where or 'true'}"
             shuffled = role.via is None and not is_small(role.rows(tables))
             if shuffled and (salt := tables.fact_salt(role.column)):
@@ -72,7 +72,7 @@ class Dataset:
                 slices.append(f"{salt.one_slice(spread_by)} AS _{name}_slice")
                 rows = f"SELECT *, {salt.every_slice()} AS _{name}_slice FROM ({rows})"
             joins.append(f"JOIN ({rows}) AS {identifier(name)} USING ({', '.join(keys)})")
-        encounters = f"SELECT {', '.join(slices)} FROM {identifier(tables.schema, FACT_ENCOUNTERS.name)}"
+        encounters = f"SELECT {', '.join(slices)} FROM {tables.sql_name(FACT_ENCOUNTERS.name)}"
         return "\n".join([f"SELECT {', '.join(self.columns)} FROM ({encounters})", *joins])
 
 

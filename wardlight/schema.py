@@ -16,22 +16,24 @@ KNEE_REPLACEMENT = "27447"
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``parent`` names the table whose key it holds."""
+    """A column. ``parent`` names the table whose key it holds. One that ``labels_row`` is nearly a key itself."""
 
     name: str
     type: str
     comment: str
     parent: str | None = None
     required: bool = False
+    labels_row: bool = False
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first column is its key."""
+    """A table whose first column is its key. If it has ``buckets``, its files are divided by a hash of that."""
 
     name: str
     comment: str
     fields: tuple[Field, ...]
+    buckets: int = 0
 
     @property
     def key(self) -> str:
@@ -98,7 +100,7 @@ DIM_PROVIDER = Table(
     (
         Field("provider_id", "string", "Identifies the provider."),
         Field("npi", "string", "National Provider Identifier: ten digits, kept as text."),
-        Field("provider_name", "string", "Name shown in reports; different providers may share one."),
+        Field("provider_name", "string", "Name shown in reports; different providers may share one.", labels_row=True),
         Field("specialty", "string", "Field of practice."),
         Field("primary_facility_id", "string", "Where the provider mainly practises.", parent="dim_facility"),
         Field("is_pcp", "boolean", "Whether patients may be assigned to this provider for primary care."),
@@ -110,7 +112,7 @@ DIM_FACILITY = Table(
     "The sites of the care network and where they lie.",
     (
         Field("facility_id", "string", "Identifies the facility."),
-        Field("facility_name", "string", "Name shown in reports; different facilities may share one."),
+        Field("facility_name", "string", "Name shown in reports; different facilities may share one.", labels_row=True),
         Field("facility_type", "string", "Kind of site, in title case."),
         Field("city", "string", "City of the site."),
         Field("state", "string", "US postal code of the state."),
@@ -180,5 +182,17 @@ FACILITY_CSV_LINES = Table(
     ),
 )
 
+PCP_REASSIGNMENTS = Table(
+    "pcp_reassignments",
+    "Changes of patients' PCPs. They may be back-dated, corrected, late or delivered repeatedly.",
+    (
+        Field("reassignment_id", "bigint", "Identifies the entry; of two entries the higher was made later."),
+        Field("received_at", "timestamp_ntz", "When the entry first arrived."),
+        Field("patient_id", "string", "Whose PCP changes.", parent="dim_patient"),
+        Field("new_pcp_id", "string", "The new PCP; null leaves the patient without one.", parent="dim_provider"),
+        Field("effective_date", "date", "The first day with the new PCP."),
+    ),
+)
+
 STAR = (FACT_ENCOUNTERS, DIM_PATIENT, DIM_PROVIDER, DIM_FACILITY, DIM_DIAGNOSIS, DIM_PROCEDURE, DIM_VISIT_TYPE)
-TABLES = {table.name: table for table in (*STAR, ENCOUNTER_FEED, FACILITIES_RAW, FACILITY_CSV_LINES)}
+TABLES = {table.name: table for table in (*STAR, ENCOUNTER_FEED, FACILITIES_RAW, FACILITY_CSV_LINES, PCP_REASSIGNMENTS)}

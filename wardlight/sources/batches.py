@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from wardlight.sources import files
 from wardlight.sources.store import Store
 
 MAX_PENDING_BATCHES = 100
+PARTITIONS_PER_STATEMENT = 500
 
 
 class PartitionedTable:
@@ -28,12 +30,15 @@ class PartitionedTable:
 
     def attach(self, folders: Mapping[int, str] | Mapping[str, str]) -> None:
         """Add folders by partition value. A partition that the table already has is left alone."""
-        partitions = " ".join(
-            f"PARTITION ({self._partition_column} = {literal(value)}) LOCATION {literal(folder)}"
-            for value, folder in folders.items()
-        )
-        if partitions:
-            self.store.spark.sql(f"ALTER TABLE {self.store.qualified(self.name)} ADD IF NOT EXISTS {partitions}")
+        name, column = self.store.qualified(self.name), self._partition_column
+        for lot in batched(folders.items(), PARTITIONS_PER_STATEMENT):
+            partitions = (f"PARTITION ({column} = {literal(value)}) LOCATION {literal(at)}" for value, at in lot)
+            self.store.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+    def last_attached(self) -> int:
+        """The greatest value of a numeric partition column, or -1. The catalog knows it without a scan."""
+        partitions = self.store.spark.sql(f"SHOW PARTITIONS {self.store.qualified(self.name)}").collect()
+        return max((int(partition.split("=")[1]) for (partition,) in partitions), default=-1)
 
 
 class AppendTable(PartitionedTable):
@@ -42,7 +47,10 @@ class AppendTable(PartitionedTable):
     def __init__(self, store: Store, name: str, columns: str, comment: str):
         super().__init__(store, name, columns, comment)
         self.batches = store.versions(name)
-        self.attach(self.batches)
+        if self.batches:
+            # Batches are attached in order, so a stop or a lost catalog leaves out only the later ones.
+            attached = self.last_attached()
+            self.attach({number: self.batches[number] for number in sorted(self.batches) if number > attached})
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless an earlier attempt already did."""
@@ -92,6 +100,10 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self.store.table(self.name)
 
+    def unmerged(self) -> DataFrame:
+        """The last snapshot and the batches since, for a reader that filters by key before it merges."""
+        return self._snapshots.read(start=self._last_snapshot).union(self._changes.read(start=self._last_snapshot + 1))
+
     @property
     def _last_snapshot(self) -> int:
         return self._snapshots.next_batch_id - 1

@@ -5,13 +5,15 @@ switched once that folder is complete. Readers see the old rows or the new ones,
 finds its progress in the folder numbers, even if the catalog was lost with the session.
 
 Nothing here deletes files, so a long read of a superseded folder stays valid. Each table expects one writer
-at a time.
+at a time. Columns that a table does not declare are stored but not shown, so that a load can keep its own
+bookkeeping in step with the rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.quoting import identifier, literal
 from wardlight.schema import Table
-from wardlight.session import scratch_folder, unique_name
+from wardlight.session import is_local, scratch_folder, unique_name
 from wardlight.sources import files
 
 log = logging.getLogger(__name__)
@@ -49,6 +51,9 @@ class Store:
             spark.sql(f"CREATE SCHEMA {identifier(schema)} LOCATION {literal(location)}")
             log.info("No schema was named, so this run stores its tables in %s", schema)
         else:
+            if not (is_local(spark) or spark.catalog.databaseExists(identifier(schema))):
+                if spark.conf.get("spark.sql.warehouse.dir").rstrip("/") == f"file:{os.path.abspath('spark-warehouse')}":
+                    raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors share.")
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)}")
             location = spark.catalog.getDatabase(schema).locationUri
         return cls(spark, schema, location)
@@ -57,7 +62,16 @@ class Store:
         return identifier(self.schema, name)
 
     def folder(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        """No table's name has a dot, so this is never the folder of a table that Spark manages."""
+        return f"{self.location}/wardlight.data/{name}"
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def served_folder(self, name: str) -> str:
+        """The folder that the catalog points at."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return files.absolute(self.spark, [row.data_type for row in details if row.col_name == "Location"][-1])
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -84,15 +98,23 @@ class Store:
         rows: DataFrame,
         *,
         partition_by: str | None = None,
+        buckets: int = 0,
         check: Callable[[DataFrame], None] | None = None,
     ) -> str:
         """Write a numbered folder, and mark it complete once ``check`` has accepted its rows.
 
-        Every attempt gets a folder of its own, so a failed one is never in the way.
+        Every attempt gets a folder of its own, so a failed one is never in the way. ``buckets`` divides the
+        files by the first column.
         """
         folder = f"{self.folder(name)}/{unique_name(f'{number:08d}')}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(folder, partitionBy=partition_by)
+        if buckets:
+            # Spark writes buckets only for a table. An external one leaves its files behind.
+            passing = self.qualified(unique_name("bucketing"))
+            writer.bucketBy(buckets, rows.columns[0]).saveAsTable(passing, format="parquet", path=folder)
+            self.spark.sql(f"DROP TABLE {passing}")
+        else:
+            writer.parquet(folder, partitionBy=partition_by)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder))
         files.touch(self.spark, f"{folder}/_SUCCESS")
@@ -115,46 +137,65 @@ class Store:
         A ``version`` that is already stored is not written again, which makes a replayed step harmless.
         ``check`` sees the written rows, and raises to keep the old ones in place.
         """
-        stored_layout, versions = self._stored_layout(table.name), self.versions(table.name)
+        return self.register(table, self.stage(table, rows, version=version, check=check), rows)
+
+    def stage(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        version: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> str:
+        """The first half of :meth:`publish`: write the rows, and return the folder to :meth:`register`."""
+        versions = self.versions(table.name)
         number = max(versions, default=-1) + 1 if version is None else version
-        folder = versions.get(number) or self.write(table.name, number, rows, check=check)
-        return self._point(table, folder, rows, stored_layout)
+        return versions.get(number) or self.write(table.name, number, rows, buckets=table.buckets, check=check)
 
     def reopen(self, table: Table) -> DataFrame | None:
         """Point the catalog at a table's newest version and return its rows. None if there is none."""
         versions = self.versions(table.name)
         return self.register(table, versions[max(versions)]) if versions else None
 
-    def register(self, table: Table, folder: str) -> DataFrame:
-        """Point the catalog at Parquet files that already exist, and return their rows."""
-        return self._point(table, folder, self.spark.read.parquet(folder), self._stored_layout(table.name))
+    def register(self, table: Table, folder: str, like: DataFrame | None = None) -> DataFrame:
+        """Point the catalog at Parquet files that already exist, and return their rows.
 
-    def _stored_layout(self, name: str) -> str | None:
-        """The digest of the catalog entry's columns, comments and keys, or None if there is no entry."""
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            return None
-        if digest := self.properties(name).get(_LAYOUT):
-            return digest
-        raise ValueError(f"{self.qualified(name)} was not created by this library; drop it or use another schema")
-
-    def _point(self, table: Table, folder: str, rows: DataFrame, stored_layout: str | None) -> DataFrame:
+        ``like`` has the files' columns, which saves reading them. A table or view of that name that someone else
+        made is kept, with all its rows, as ``<name>_replaced_<suffix>``.
+        """
+        rows = self.spark.read.parquet(folder) if like is None else like
         name, layout, keys = self.qualified(table.name), _layout(table, rows), _keys(table)
         digest = hashlib.sha256(repr((layout, keys)).encode()).hexdigest()
-        if digest == stored_layout:
+        pairs = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in {**keys, _LAYOUT: digest}.items())
+        definition = f"{layout} LOCATION {literal(folder)} TBLPROPERTIES ({pairs})"
+        if not self.has(table.name):
+            self.spark.sql(f"CREATE TABLE {name} {definition}")
+        elif (stored_layout := self.properties(table.name).get(_LAYOUT)) == digest:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
         else:
-            if stored_layout:
-                # The columns or comments changed. The table is external, so its files stay.
-                self.spark.sql(f"DROP TABLE {name}")
-            pairs = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in {**keys, _LAYOUT: digest}.items())
-            self.spark.sql(f"CREATE TABLE {name} {layout} LOCATION {literal(folder)} TBLPROPERTIES ({pairs})")
+            self._swap(table.name, definition, keep_old=stored_layout is None)
         return self.table(table.name)
 
+    def _swap(self, name: str, definition: str, keep_old: bool) -> None:
+        """Give a name another definition. Both entries exist throughout, so a stop loses neither."""
+        new, old = (self.qualified(unique_name(f"{name}_{state}")) for state in ("incoming", "replaced"))
+        kind = "VIEW" if self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW" else "TABLE"
+        self.spark.sql(f"CREATE TABLE {new} {definition}")
+        self.spark.sql(f"ALTER {kind} {self.qualified(name)} RENAME TO {old}")
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.qualified(name)}")
+        if keep_old:
+            log.warning("%s was not made by this library, and is kept as %s", self.qualified(name), old)
+        else:
+            # The library's own tables are external, so the files stay.
+            self.spark.sql(f"DROP TABLE {old}")
+
 
 def _layout(table: Table, rows: DataFrame) -> str:
     notes = {field.name: f" COMMENT {literal(field.comment)}" for field in table.fields}
-    columns = ", ".join(f"{identifier(name)} {kind}{notes.get(name, '')}" for name, kind in rows.dtypes)
-    return f"({columns}) USING parquet COMMENT {literal(table.comment)}"
+    shown = [(name, kind) for name, kind in rows.dtypes if name in notes or not notes]
+    columns = ", ".join(f"{identifier(name)} {kind}{notes.get(name, '')}" for name, kind in shown)
+    buckets = f"CLUSTERED BY ({table.key}) INTO {table.buckets} BUCKETS " if table.buckets else ""
+    return f"({columns}) USING parquet {buckets}COMMENT {literal(table.comment)}"
 
 
 def _keys(table: Table) -> dict[str, str]:

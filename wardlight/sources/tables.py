@@ -21,8 +21,8 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
 class Tables:
     """Declared tables by name, each opened when it is first used.
 
-    ``schema`` is set when all of them are the tables of one catalog schema. Only then can views and
-    SQL functions over them be stored in the catalog.
+    ``schema`` is set when all of them are in the catalog. Only then can views and SQL functions over them be
+    stored, and they are stored there. ``schema_of`` tells where a table lies if that may be another schema.
     """
 
     def __init__(
@@ -31,9 +31,11 @@ class Tables:
         open_table: Callable[[str], DataFrame],
         schema: str | None = None,
         open_as_stored: Callable[[str], DataFrame] | None = None,
+        schema_of: Callable[[str], str] | None = None,
     ):
         self.spark = spark
         self.schema = schema
+        self._schema_of = schema_of or (lambda name: schema)
         self._open = cache(open_table)
         self._open_as_stored = open_as_stored or self._open
         self._salts: dict[str, Salt] = {}
@@ -66,6 +68,26 @@ class Tables:
 
         return Tables(self.spark, swapped(self._open), open_as_stored=swapped(self._open_as_stored))
 
+    def with_own(self, schema: str, *names: str) -> Tables:
+        """A mixed star: the tables ``names`` of one's own ``schema``, and the rest of these catalog tables.
+
+        Views and SQL functions over it are stored in ``schema``, and refer to the other tables by name.
+        """
+        if not self.schema:
+            raise ValueError("Only tables in the catalog can be mixed with those of another schema")
+
+        def schema_of(name: str) -> str:
+            return schema if name in names else self._schema_of(name)
+
+        def open_table(name: str) -> DataFrame:
+            return self.spark.table(identifier(schema_of(name), name))
+
+        return Tables(self.spark, open_table, schema, schema_of=schema_of)
+
+    def sql_name(self, name: str) -> str:
+        """What stored SQL calls a table of the catalog."""
+        return identifier(self._schema_of(name), name)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
@@ -77,7 +99,7 @@ class Tables:
         """The salt for a foreign key of the fact table. The first call finds them all, in one pass."""
         with self._finding_salts:
             if not self._salts:
-                columns = FACT_ENCOUNTERS.foreign_keys
+                columns = [column for column in FACT_ENCOUNTERS.foreign_keys if column in self.fact.columns]
                 self._salts.update(zip(columns, Salt.find(self.fact, *([column] for column in columns))))
         return self._salts[column]
 

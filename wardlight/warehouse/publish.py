@@ -25,16 +25,16 @@ from wardlight.sources.tables import Source, Tables, open_tables, table_path
 log = logging.getLogger(__name__)
 
 
-def publish_star(store: Store, tables: Tables, cluster_by: Sequence[str] = ()) -> Tables:
-    """Replace the seven star tables in ``store``, with comments and declared keys; returns them.
+def publish_star(store: Store, tables: Tables, cluster_by: Sequence[str] = (), only: Sequence[Table] = STAR) -> Tables:
+    """Replace the seven star tables in ``store``, or ``only`` some, with comments and declared keys; returns them.
 
-    Nothing is written if a table has other columns than declared, or a null primary key. Repeated and
-    unknown keys are published as they are.
+    Nothing is written if a table has other columns than declared, or a null primary key, and readers see none of
+    the new tables until all are written. Repeated and unknown keys are published as they are.
 
     Encounters keep their order unless ``cluster_by`` names columns, such as ``admit_date``. At the price of one
     shuffle, filters on those then skip nearly all files.
     """
-    verified = dict(zip(STAR, run_together(store.spark, (partial(tables.verified, table) for table in STAR))))
+    verified = dict(zip(only, run_together(store.spark, (partial(tables.verified, table) for table in only))))
     keyless = (rows.where(f"{table.key} IS NULL").selectExpr(f"'{table.name}'") for table, rows in verified.items())
     if offenders := reduce(DataFrame.union, keyless).distinct().collect():
         raise ValueError(f"Null primary keys in {sorted(name for (name,) in offenders)}; nothing was published")
@@ -43,7 +43,9 @@ def publish_star(store: Store, tables: Tables, cluster_by: Sequence[str] = ()) -
         encounters = with_row_index(verified[FACT_ENCOUNTERS])
         tie_break = [name for name in (FACT_ENCOUNTERS.key, ROW_INDEX) if name in encounters.columns]
         verified[FACT_ENCOUNTERS] = encounters.orderBy(*cluster_by, *tie_break).drop(ROW_INDEX)
-    run_together(store.spark, (partial(store.publish, table, rows) for table, rows in verified.items()))
+    folders = run_together(store.spark, (partial(store.stage, table, rows) for table, rows in verified.items()))
+    switches = (partial(store.register, table, folder, verified[table]) for table, folder in zip(only, folders))
+    run_together(store.spark, switches)
     return Tables.in_schema(store.spark, store.schema)
 
 
