@@ -49,6 +49,14 @@ def test_a_stream_is_current_after_each_delivery(spark, awkward, folder_of, sche
         forget_catalog(spark, schema)
 
 
+@pytest.mark.parametrize("stream", FEED_STREAMS)
+def test_a_replay_takes_up_late_changes_and_redeliveries(spark, awkward, schema, stream):
+    tables = Tables.in_folder(spark, awkward)
+    later_changes_once = tables["encounter_feed"].where("change_id > 4e11").distinct()
+    stream(spark, tables.replacing(encounter_feed=later_changes_once), schema=schema, batches=1)
+    assert_rows(stream(spark, awkward, schema=schema, batches=1), batch_answer(awkward, stream))
+
+
 def test_a_file_that_turns_up_weeks_late_is_counted_but_does_not_win(spark, empty, schema, tmp_path):
     # Both records are made up.
     drop_file(tmp_path, "new.csv", ["F1,new,t,c,s,"], minute=60 * 24 * 30)

@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlight.operators.joins import lookup
+from wardlight.session import materialize
 
 HAS_KEY = "coalesce(trim(encounter_id) != '', false)"
 
+# Reduces versions of encounters, the table ``{rows}``, to the newest of each.
+NEWEST_VERSION = "SELECT newest.* FROM (SELECT max_by(struct(*), change_id) AS newest FROM {rows} GROUP BY encounter_id)"
+
 
 def keyed(changes: DataFrame) -> DataFrame:
     """The changes that name an encounter."""
@@ -15,3 +22,15 @@ def keyed(changes: DataFrame) -> DataFrame:
 def keyless(changes: DataFrame) -> DataFrame:
     """The changes whose encounter id is null, empty or only spaces, which no load can apply."""
     return changes.where(f"NOT {HAS_KEY}")
+
+
+def not_yet_taken(feed: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows that a growing feed has gained since the rows ``taken`` were read from it.
+
+    A late change has a low id and an old date, and a redelivery is an exact copy, so no mark can tell what is new.
+    The copies of each ``change_id`` are counted on both sides instead, which shuffles only the ids.
+    """
+    balance = feed.selectExpr("change_id", "1 AS _gained").union(taken.selectExpr("change_id", "-1"))
+    gained = materialize(balance.groupBy("change_id").agg(F.expr("sum(_gained) AS _gained")).where("_gained > 0"))
+    changes = lookup(feed, gained, "change_id").distinct()
+    return changes.selectExpr("*", "explode(sequence(1, _gained))").select(feed.columns)

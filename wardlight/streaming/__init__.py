@@ -3,7 +3,8 @@
 They share these options:
 
 * ``schema`` holds the job's tables and progress. Run it again with the same one and it resumes.
-* ``landing`` is the folder in which files arrive. Without it, the matching table of ``source`` is replayed.
+* ``landing`` is the folder in which files arrive. Without it, the matching table of ``source`` is replayed,
+  and a later run takes up whatever that table has gained.
 * ``every``, such as ``"5 minutes"``, keeps the job watching. By default it takes what has arrived and returns.
 
 No row may be dropped for lateness, so there is no watermark that could bound Spark's state store. What a job

@@ -10,15 +10,11 @@ from wardlight.continuity.incremental import CHANGE_COLUMNS, MonthlyContinuity
 from wardlight.schema import ENCOUNTER_FEED, FACT_ENCOUNTERS
 from wardlight.session import run_together
 from wardlight.sources.batches import AppendTable, UpsertTable
-from wardlight.sources.feed import keyed, keyless
+from wardlight.sources.feed import NEWEST_VERSION, keyed, keyless
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
 from wardlight.streaming.runner import REPLAY_BATCHES, feed_stream, run_stream
 
-_NEWEST_VERSION = """
-    SELECT newest.* FROM (SELECT max_by(struct(*), change_id) AS newest FROM {rows} GROUP BY encounter_id)
-"""
-
 
 def encounter_upsert_stream(
     spark: SparkSession,
@@ -35,7 +31,7 @@ def encounter_upsert_stream(
     """
     store, name = Store.open(spark, schema), "encounters_current"
     columns, comment = f"change_id bigint, {FACT_ENCOUNTERS.ddl}", "The newest version of every fed encounter."
-    current = UpsertTable(store, name, columns, comment, _NEWEST_VERSION)
+    current = UpsertTable(store, name, columns, comment, NEWEST_VERSION)
     quarantine = AppendTable(store, f"{name}_quarantine", ENCOUNTER_FEED.ddl, "Changes without an encounter id.")
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardlight.schema import ENCOUNTER_FEED
 from wardlight.sources import files
+from wardlight.sources.feed import not_yet_taken
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Tables
 
@@ -44,17 +45,26 @@ def run_stream(
 def feed_stream(store: Store, tables: Tables, landing: str | None, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The Parquet files that arrive in ``landing``, as a stream with the feed's declared schema.
 
-    Without a folder, the table ``encounter_feed`` is copied into the store, once, and replayed in at
-    least ``batches`` batches.
+    Without a folder, what the table ``encounter_feed`` has gained since the last run is copied into the store as
+    one more wave, and replayed in about ``batches`` batches.
     """
-    spark, files_per_batch = store.spark, MAX_FILES_PER_BATCH
-    if landing is None:
-        landing = store.folder("feed_replay")
-        if not files.exists(spark, landing):
-            feed = tables[ENCOUNTER_FEED.name]
-            writer = feed.write.format("parquet").option("maxRecordsPerFile", math.ceil(feed.count() / batches))
-            files.deliver(spark, writer, store.location, "feed_replay")
-        landed = len(spark.read.schema(ENCOUNTER_FEED.ddl).parquet(landing).inputFiles())
-        files_per_batch = min(files_per_batch, max(1, math.ceil(landed / batches)))
-    reader = spark.readStream.schema(ENCOUNTER_FEED.ddl).options(**SOURCE_OPTIONS)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    reader = store.spark.readStream.schema(ENCOUNTER_FEED.ddl).options(**SOURCE_OPTIONS)
+    if landing:
+        return reader.parquet(landing)
+    landing = store.folder("feed_replay")
+    files_per_batch = math.ceil(_land_wave(tables[ENCOUNTER_FEED.name], landing, batches) / batches)
+    reader = reader.option("maxFilesPerTrigger", min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
+    return reader.parquet(landing, recursiveFileLookup=True)
+
+
+def _land_wave(feed: DataFrame, landing: str, batches: int) -> int:
+    """Deliver the rows of ``feed`` that ``landing`` lacks, and return the number of files in its last wave."""
+    spark = feed.sparkSession
+    files.make_folder(spark, landing)
+    if waves := len(files.matching(spark, landing, "wave-*")):
+        feed = not_yet_taken(feed, spark.read.schema(ENCOUNTER_FEED.ddl).parquet(landing, recursiveFileLookup=True))
+    if size := feed.count():
+        waves += 1
+        writer = feed.write.format("parquet").option("maxRecordsPerFile", math.ceil(size / batches))
+        files.deliver(spark, writer, landing, f"wave-{waves}")
+    return len(files.matching(spark, landing, f"wave-{waves}/*.parquet"))
