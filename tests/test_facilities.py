@@ -16,6 +16,7 @@ from wardlight.facilities.cleaning import CELLS
 from wardlight.facilities.nightly import facility_nightly_merge
 from wardlight.schema import DIM_FACILITY
 from wardlight.sources.store import Store
+from wardlight.warehouse.publish import publish_star
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
 CLEAN_SITES = [
@@ -108,6 +109,31 @@ def test_nightly_merge_takes_plain_files_in_order_of_arrival(spark, folder_of, s
     assert_rows(merged.select("facility_id", "region", "source_file"), expected)
 
 
+def test_nightly_merge_takes_a_file_that_was_written_over(spark, folder_of, schema, tmp_path):
+    folder = folder_of(dim_facility=CLEAN_SITES[:1])
+    for minute, lines in enumerate([["F1,first,t,c,s,r"], ["F1,second,t,c,s,r", "F9,new,t,c,s,r"]]):
+        landing = drop_file(tmp_path, "facilities_raw.csv", lines, minute)
+        merged = facility_nightly_merge(spark, folder, schema=schema, landing=landing)
+    assert_rows(merged.select("facility_id", "facility_name"), [("F1", "second"), ("F9", "new")])
+
+
+def test_nightly_merge_takes_the_rest_of_an_archive_that_was_cut_in_a_file(spark, awkward, schema):
+    tables = Tables.in_folder(spark, awkward)
+    first_lines = tables["facility_csv_lines"].where("line_id < 499980")
+    facility_nightly_merge(spark, tables.replacing(facility_csv_lines=first_lines), schema=schema)
+    merged = facility_nightly_merge(spark, tables, schema=schema)
+    assert_rows(merged, expected_rows(awkward, expected_sql.FACILITY_NIGHTLY_MERGE))
+
+
+def test_nightly_merge_shares_a_schema_with_the_published_star(spark, awkward, schema):
+    store, tables = Store.open(spark, schema), Tables.in_folder(spark, awkward)
+    for _ in range(2):
+        publish_star(store, tables, only=[DIM_FACILITY])
+        merged = facility_nightly_merge(spark, awkward, schema=schema)
+        assert_rows(merged, expected_rows(awkward, expected_sql.FACILITY_NIGHTLY_MERGE))
+        assert_rows(Tables.in_schema(spark, schema).verified(DIM_FACILITY), merged.drop("source_file"))
+
+
 def test_staging_replaces_the_extract_and_nothing_else(spark, awkward, folder_of, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     extract.facility_extract_staging(spark, awkward, landing=str(tmp_path))

@@ -54,7 +54,7 @@ CSV_RECORDS = """
         FROM facility_csv_lines WHERE line_no > 1 AND regexp_matches(line_text, '[^ ]')
     )
 """
-_GOLD = f"SELECT {CELLS} FROM ({_conformed('FROM facilities_raw', 'record_no')})"
+CONFORMED_EXTRACT = f"SELECT {CELLS} FROM ({_conformed('FROM facilities_raw', 'record_no')})"
 
 FACILITY_BRONZE_READ = f"SELECT * EXCLUDE (line_id) FROM ({CSV_RECORDS})"
 
@@ -75,7 +75,7 @@ SELECT *, NULL FROM dim_facility ANTI JOIN updates USING (facility_id)
 """
 
 FACILITY_RECONCILE = f"""
-WITH gold AS ({_GOLD})
+WITH gold AS ({CONFORMED_EXTRACT})
 SELECT 'extra' AS finding, * FROM (FROM gold EXCEPT FROM dim_facility)
 UNION ALL
 SELECT 'missing', * FROM (FROM dim_facility EXCEPT FROM gold)
@@ -83,7 +83,7 @@ SELECT 'missing', * FROM (FROM dim_facility EXCEPT FROM gold)
 
 GOLD_FACILITY_READMIT_REPORT = f"""
 SELECT region, facility_name, count(*) AS encounters, {rate("readmitted_30d")} AS readmit_rate_pct
-FROM fact_encounters JOIN ({_GOLD}) USING (facility_id) GROUP BY 1, 2 HAVING count(*) >= 200
+FROM fact_encounters JOIN ({CONFORMED_EXTRACT}) USING (facility_id) GROUP BY 1, 2 HAVING count(*) >= 200
 """
 
 FACILITY_EXTRACT_DEFECTS = rf"""

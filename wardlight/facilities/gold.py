@@ -49,7 +49,7 @@ def gold_facility_readmit_report(
     tables = open_tables(spark, source)
     if schema and schema == tables.schema:
         raise ValueError("The gold dimension needs a schema of its own, so that the shared tables stay untouched")
-    gold = publish_gold(Store.open(spark, schema), _conformed_extract(tables))
+    gold = publish_gold(Store.open(spark, schema), conformed_extract(tables))
     measures = {"encounters": "encounters", "readmit_rate_pct": READMISSION_RATE.rounded(1)}
     facilities = OUTCOMES.query(tables.replacing(dim_facility=gold), ["region", "facility_name"], measures)
     return facilities.where(f"encounters >= {min_encounters:d}")
@@ -57,7 +57,7 @@ def gold_facility_readmit_report(
 
 def reconcile_extract(tables: Tables) -> Reconciliation:
     """Compare the cleaned full extract with the published dimension."""
-    return reconcile(_conformed_extract(tables), tables["dim_facility"].selectExpr(*CELLS))
+    return reconcile(conformed_extract(tables), tables["dim_facility"].selectExpr(*CELLS))
 
 
 def facility_reconcile(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,5 +86,6 @@ def _check_gold(facilities: DataFrame) -> None:
         log.warning("%d facilities are left without a region, as no record of their city has one", null_regions)
 
 
-def _conformed_extract(tables: Tables) -> DataFrame:
+def conformed_extract(tables: Tables) -> DataFrame:
+    """The full extract as a clean dimension."""
     return conform(clean(tables["facilities_raw"]), "record_no").selectExpr(*CELLS)

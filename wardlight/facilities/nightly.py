@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.facilities.bronze import land_archive, read_bronze
 from wardlight.facilities.cleaning import CELLS, clean, conform
-from wardlight.functions.quoting import literals
+from wardlight.functions.quoting import literal, literals
 from wardlight.operators.groups import latest_per_key
 from wardlight.schema import DIM_FACILITY, Field, Table
 from wardlight.sources.batches import AppendTable
@@ -16,15 +14,17 @@ from wardlight.sources.csv_landing import in_source_order, landed_files
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
 
-MERGED_FACILITIES = Table(
-    DIM_FACILITY.name,
-    DIM_FACILITY.comment,
+# A second catalog entry over the files of the dimension, so that the two can never be out of step.
+ORIGINS = Table(
+    "dim_facility_origins",
+    "Where each row of dim_facility came from.",
     (
-        *DIM_FACILITY.fields,
+        DIM_FACILITY.fields[0],
         Field("source_file", "string", "The file that last changed the row; null if none has."),
         Field("arrival", "bigint", "Where that record stands in the order of landing."),
     ),
 )
+_NO_ORIGIN = ("string(NULL) AS source_file", "bigint(NULL) AS arrival")
 
 
 def facility_nightly_merge(
@@ -35,35 +35,57 @@ def facility_nightly_merge(
     landing: str | None = None,
     files_per_commit: int = 50,
 ) -> DataFrame:
-    """Merge the landed files that are not yet merged into ``dim_facility`` in ``schema``.
+    """Merge the landed files that are not yet merged into ``dim_facility`` in ``schema``; returns it with origins.
 
     The table starts as a copy of the dimension of ``source``. Known ids are updated, new ones inserted,
     and none deleted. A missing region is filled from the record's own file only, so the outcome does not
     depend on how files are grouped, and a backlog is merged ``files_per_commit`` at a time, in landing order.
 
-    Files are recorded as finished after the table has them. After a stop between those two steps they are
-    merged again, which changes nothing.
+    A file is known by its name and arrival, so one that is written over is merged again. Files are recorded as
+    finished after the table has them; after a stop between those two steps they are merged again, which changes
+    nothing. If another job has replaced the table, all files are merged into the new one.
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     landing = landing or land_archive(tables, store.folder("landing"))
-    finished = AppendTable(store, "facility_files_merged", "file_name string", "Files merged into dim_facility.")
-
-    dimension = store.reopen(MERGED_FACILITIES)
-    if dimension is None:
-        copy = tables["dim_facility"].selectExpr(*CELLS, "string(NULL) AS source_file", "bigint(NULL) AS arrival")
-        dimension = store.publish(MERGED_FACILITIES, copy)
-
-    pending = landed_files(spark, landing).join(finished.read(), "file_name", "left_anti")
-    in_landing_order = [name for _, name in sorted(pending.select("arrival", "file_name").collect())]
-    for names in batched(in_landing_order, files_per_commit):
-        records = read_bronze(spark, landing).where(f"file_name IN ({literals(names)})")
-        dimension = store.publish(MERGED_FACILITIES, _merged(dimension, records))
-        finished.append(finished.next_batch_id, spark.sql(f"SELECT explode(array({literals(names)})) AS file_name"))
+    finished = AppendTable(
+        store, "facility_files_merged", "arrival bigint, file_name string", "Files merged, by version of dim_facility."
+    )
+    if not store.versions(DIM_FACILITY.name):
+        store.stage(DIM_FACILITY, tables["dim_facility"].selectExpr(*CELLS))
+    versions = store.versions(DIM_FACILITY.name)
+    version, base = max(versions), _base_version(spark, versions, finished)
+    dimension = _serve(store, versions[version])
+
+    def pending() -> list:
+        new = landed_files(spark, landing).join(finished.read(start=base), ["arrival", "file_name"], "left_anti")
+        return new.orderBy("arrival", "file_name").take(files_per_commit)
+
+    while arrived := pending():
+        records = read_bronze(spark, landing).where(f"file_name IN ({literals(name for _, name in arrived)})")
+        version += 1
+        dimension = _serve(store, store.stage(DIM_FACILITY, _merged(dimension, records), version=version))
+        entries = ", ".join(f"({arrival}L, {literal(name)})" for arrival, name in arrived)
+        finished.append(version, spark.sql(f"SELECT * FROM VALUES {entries} AS files (arrival, file_name)"))
     return dimension.drop("arrival")
 
 
+def _base_version(spark: SparkSession, versions: dict[int, str], finished: AppendTable) -> int:
+    """The newest version of the dimension that is not the outcome of a merge."""
+    unrecorded = sorted(versions.keys() - finished.batches.keys(), reverse=True)
+    return next((number for number in unrecorded if "arrival" not in spark.read.parquet(versions[number]).columns), 0)
+
+
+def _serve(store: Store, folder: str) -> DataFrame:
+    """Point the catalog at a version of the dimension, and return its rows with their origins."""
+    rows = store.spark.read.parquet(folder)
+    rows = rows if "arrival" in rows.columns else rows.selectExpr(*CELLS, *_NO_ORIGIN)
+    store.register(DIM_FACILITY, folder, rows)
+    store.register(ORIGINS, folder, rows)
+    return rows
+
+
 def _merged(dimension: DataFrame, records: DataFrame) -> DataFrame:
     silver = clean(in_source_order(records).selectExpr("source_order", "file_name AS source_file", "arrival", *CELLS))
-    updates = conform(silver, "source_order", siblings=["source_file", "city"]).drop("source_order")
-    both = dimension.unionByName(updates, allowMissingColumns=True)
-    return latest_per_key(both, "facility_id", "struct(arrival, source_file)")
+    updates = conform(silver, "source_order", siblings=["source_file", "city"]).selectExpr(*dimension.columns, "true")
+    both = dimension.selectExpr("*", "false AS is_new").union(updates)
+    return latest_per_key(both, "facility_id", "struct(arrival, source_file, is_new)").drop("is_new")
