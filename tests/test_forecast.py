@@ -69,6 +69,28 @@ def test_a_placeholder_date_does_not_overflow_the_trend(frame, placeholder, mont
     assert all(is_ordered(row.y_lower, row.y_forecast, row.y_upper) for row in ahead)
 
 
+@pytest.mark.parametrize(
+    "counts",
+    [
+        [600] * 12 + [1200] * 24,
+        [600] * 24 + [1200] * 12,
+        [1] + [0] * 11 + [1000] * 12 + [1100] * 12,
+        [0] * 12 + [500] * 12 + [3000] * 12,
+        [9000] * 24 + [500] * 12,
+        [700] * 26 + [2800] + [700] * 9,
+    ],
+)
+def test_uneven_growth_is_continued_from_the_last_two_years(frame, counts):
+    history = [("uneven", month(index), float(y)) for index, y in enumerate(counts) if y]
+    history += [("steady", month(index), 50_000.0) for index in range(36)]
+    yardstick = [y * sum(counts[24:]) / sum(counts[12:24]) for y in counts[24:30]]
+    for sites in ("site = 'uneven'", "true"):
+        ahead = forecast(frame(history, COLUMNS).where(sites), "ds", "y", month(41), ["site"], start=month(0))
+        rows = sorted(ahead.where("site = 'uneven'").collect())
+        assert [row.y_forecast for row in rows] == pytest.approx(yardstick, rel=0.2)
+        assert all(is_ordered(row.y_lower, row.y_forecast, row.y_upper) and row.y_history == sum(counts) for row in rows)
+
+
 def test_nothing_to_forecast(spark, awkward, empty):
     assert volume_forecast(spark, awkward, horizon="2020-01-01").where("forecast IS NOT NULL").isEmpty()
     for job in (volume_forecast, facility_volume_forecast, volume_forecast_backtest):

@@ -2,13 +2,16 @@
 
 Each series is modelled as level x growth x season:
 
-* growth is the ratio of the months to the same months a year earlier, in which the season cancels;
+* growth is the ratio of the last twelve months to the same months a year earlier, in which the season cancels;
 * a season factor is a calendar month's total against what level and growth alone would give;
 * the forecast starts from the level of the last year, so that it follows a series that has shifted.
 
 Growth and season are pulled towards those of all series together, so that a thin series borrows the common
 shape while a thick one keeps its own. The noise is quasi-Poisson: its variance is proportional to the mean.
 
+A history of twelve months or fewer cannot tell season from growth. It gets no season, and its growth is the ratio
+of its second half to its first.
+
 A series has one row per month, so the windows here are small and the series spread evenly over the cluster.
 """
 
@@ -17,7 +20,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from statistics import NormalDist
+from itertools import accumulate
+from statistics import NormalDist, fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +30,12 @@ from wardlight.functions.quoting import literal, literals
 from wardlight.operators.filters import Selection, as_date
 from wardlight.session import checkpoint
 
-MAX_GROWTH = 4.0
+# Months before these say nothing about today's season, and are usually placeholder dates.
+MEMORY_MONTHS = 120
+# Leading months that together hold less than this share of a usual month are stray rows, and not history.
+STRAY_SHARE = 0.05
+# Stands in for the growth of a series that has died out, as zero has no negative powers.
+VANISHING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -51,9 +60,14 @@ class _Calendar:
         return 12 if self.length > 12 else max(self.length // 2, 1)
 
     @property
-    def growth_limit(self) -> float:
-        """The most that a series may grow per lag. It is lower where a stray date makes the history very long."""
-        return MAX_GROWTH ** min(1, 100 * self.lag / self.length)
+    def earlier(self) -> range:
+        """The months that growth is measured from: the last lag but one, as far as the history has it."""
+        return range(max(1 - self.length, 1 - 2 * self.lag), 1 - self.lag)
+
+    @property
+    def later(self) -> range:
+        """The same months one lag on."""
+        return range(self.earlier.start + self.lag, 1)
 
     def index(self, month: date) -> int:
         return 12 * (month.year - self.last.year) + month.month - self.last.month
@@ -71,16 +85,21 @@ def forecast(
     coverage: float = 0.95,
     pooling: float = 300.0,
     min_dispersion: float = 1.0,
+    solid_month: float = 100.0,
+    max_departure: float = 0.18,
 ) -> DataFrame:
     """Forecast the monthly sums of the non-negative column ``value``, for each group of ``by``.
 
     The history runs from ``start`` through ``end``, by default the first and last month of the data, and an
-    empty month in it counts as 0. The result has a row for each later month through ``horizon``, with
+    empty month in it counts as 0. Near-empty leading months, and those more than ten years back, count towards the
+    total but are not learned from. The result has a row for each later month through ``horizon``, with
     ``<value>_history`` (the series' total), ``<value>_forecast``, and the band ``<value>_lower`` to
     ``<value>_upper`` that aims to hold the share ``coverage`` of outcomes.
 
     ``pooling`` is how much of ``value`` the common shape weighs against a series' own evidence.
-    ``min_dispersion`` is the least variance per unit of the mean. Both defaults suit counts.
+    ``min_dispersion`` is the least variance per unit of the mean. A series with at least ``solid_month`` in each
+    of its last 24 months is evidence enough for its own recent past, so its forecast stays within the share
+    ``max_departure`` of last year's month times its own growth. The defaults suit counts.
     """
     series = f"struct({', '.join(by) or '0'}) AS series"
     period = Selection(start=start, end=end, date_field=f"date({time})")
@@ -91,26 +110,34 @@ def forecast(
     )
     overall = dict(months.groupBy("month").sum("y").collect())
     last = as_date(end or max(overall, default=horizon)).replace(day=1)
-    calendar = _Calendar(min(as_date(start or min(overall, default=last)), last), last)
+    calendar = _Calendar(_first_month(overall, last, solid_month), last)
 
     grid = _grid(months, calendar, steps=max(calendar.index(as_date(horizon)), 0))
     fitted = _fit(grid, calendar, *_common_shape(overall, calendar), float(pooling))
-    return _with_band(fitted, calendar, coverage, float(pooling), float(min_dispersion)).selectExpr(
+    anchored = _near_last_year(fitted, float(solid_month), max_departure) if calendar.length >= 24 else fitted
+    return _with_band(anchored, calendar, coverage, float(pooling), float(min_dispersion)).selectExpr(
         *(f"series.{column}" for column in by),
         f"add_months(DATE '{last}', t) AS {time}",
-        f"total AS {value}_history",
+        f"whole AS {value}_history",
         f"mean AS {value}_forecast",
         f"least(mean, pow(greatest(sqrt(mean) - reach, 0), 2)) AS {value}_lower",
         f"greatest(mean, pow(sqrt(mean) + reach, 2)) AS {value}_upper",
     )
 
 
+def _first_month(overall: Mapping[date, float], last: date, solid_month: float) -> date:
+    """Where the history that is learned from begins."""
+    months = [month for month in sorted(overall) if _Calendar(month, last).length <= MEMORY_MONTHS]
+    stray = STRAY_SHARE * fmean([overall[month] for month in months] or [0])
+    so_far = accumulate(overall[month] for month in months)
+    return next((month for month, amount in zip(months, so_far) if amount >= min(stray, solid_month)), last)
+
+
 def _common_shape(overall: Mapping[date, float], calendar: _Calendar) -> tuple[float, list[float]]:
     """The growth per lag and the season factors of all series together."""
-    y = {calendar.index(month): overall[month] for month in sorted(overall)}
-    earlier = sum(amount for t, amount in y.items() if t <= -calendar.lag)
-    later = sum(amount for t, amount in y.items() if t > calendar.lag - calendar.length)
-    growth = min(max(later / earlier, 1 / calendar.growth_limit), calendar.growth_limit) if earlier > 0 else 1.0
+    y = {calendar.index(month): amount for month, amount in overall.items()}
+    earlier, later = (sum(y.get(t, 0.0) for t in months) for months in (calendar.earlier, calendar.later))
+    growth = max(later / earlier, VANISHING) if earlier > 0 else 1.0
 
     def factor(phase: int) -> float:
         months = [t for t in range(1 - calendar.length, 1) if t % calendar.period == phase]
@@ -122,9 +149,10 @@ def _common_shape(overall: Mapping[date, float], calendar: _Calendar) -> tuple[f
 def _grid(months: DataFrame, calendar: _Calendar, steps: int) -> DataFrame:
     """Every series with every month ``t``; ``y`` is null in the future."""
     t = f"int(months_between(month, DATE '{calendar.last}'))"
-    series = months.groupBy("series").agg(F.expr(f"map_from_entries(collect_list(struct({t}, y))) AS seen"))
+    seen = F.expr(f"map_from_entries(collect_list(struct({t}, y))) AS seen")
+    series = months.groupBy("series").agg(seen, F.expr("sum(y) AS whole"))
     return series.selectExpr("*", f"explode(sequence({1 - calendar.length}, {steps})) AS t").selectExpr(
-        "series", "t", f"pmod(t, {calendar.period}) AS phase", "IF(t <= 0, coalesce(seen[t], 0), NULL) AS y"
+        "series", "whole", "t", f"pmod(t, {calendar.period}) AS phase", "IF(t <= 0, coalesce(seen[t], 0), NULL) AS y"
     )
 
 
@@ -135,17 +163,17 @@ def _past(value: str, within: str = "series") -> str:
 
 def _fit(grid: DataFrame, calendar: _Calendar, growth: float, season: Sequence[float], pooling: float) -> DataFrame:
     """Add ``mean``, the model's value for each past and future month."""
-    weight, limit = literal(pooling), literal(calendar.growth_limit)
+    weight = literal(pooling)
     sums = grid.selectExpr(
         "*",
         f"{_past('y')} AS total",
         f"{_past(f'IF(t > {-calendar.lag}, y, 0)')} AS recent",
         f"{_past('y', 'series, phase')} AS phase_total",
-        f"{_past(f'IF(t <= {-calendar.lag}, y, 0)')} AS earlier",
-        f"{_past(f'IF(t > {calendar.lag - calendar.length}, y, 0)')} AS later",
+        f"{_past(f'IF(t >= {calendar.earlier.start} AND t < {calendar.earlier.stop}, y, 0)')} AS earlier",
+        f"{_past(f'IF(t >= {calendar.later.start}, y, 0)')} AS later",
     )
     own_growth = f"coalesce(try_divide(later + {weight} * {literal(growth)}, earlier + {weight}), 1)"
-    trend = f"pow(least(greatest({own_growth}, 1 / {limit}), {limit}), t / {calendar.lag})"
+    trend = f"pow(greatest({own_growth}, {literal(VANISHING)}), t / {calendar.lag})"
     shaped = sums.selectExpr("*", f"{trend} * array({literals(season)})[phase] AS shape")
     levelled = shaped.selectExpr("*", f"coalesce(shape * try_divide(total, {_past('shape')}), 0) AS expected")
     own_season = f"try_divide(phase_total + {weight}, {_past('expected', 'series, phase')} + {weight})"
@@ -154,6 +182,15 @@ def _fit(grid: DataFrame, calendar: _Calendar, growth: float, season: Sequence[f
     return seasonal.selectExpr("*", f"greatest(seasonal * IF(t > 0, {drift}, 1), 0) AS mean")
 
 
+def _near_last_year(fitted: DataFrame, solid_month: float, max_departure: float) -> DataFrame:
+    """Keep the future of a solid series close to its last year times its own growth, whatever older years say."""
+    is_solid = f"min(IF(t > -24, y, NULL)) OVER (PARTITION BY series) >= {literal(solid_month)}"
+    naive = f"{_past('IF(t > -12, y, 0)', 'series, phase')} * pow(try_divide(later, earlier), ceil(t / 12))"
+    low, high = (f"{literal(1.0 + sign * max_departure)} * naive" for sign in (-1, 1))
+    compared = fitted.selectExpr("*", f"IF(t > 0 AND {is_solid}, {naive}, NULL) AS naive")
+    return compared.withColumn("mean", F.expr(f"least(greatest(mean, {low}), {high})"))
+
+
 def _with_band(fitted: DataFrame, calendar: _Calendar, coverage: float, pooling: float, floor: float) -> DataFrame:
     """The future months with ``reach``, half the width of the band on the square-root scale.
 
