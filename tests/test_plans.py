@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_rows
-from tests.support import NOTHING_IS_SMALL, final_plan, sample_folder, settings
+from tests.support import NOTHING_IS_SMALL, executed_plans, final_plan, sample_folder, settings
 from wardlight import Tables
 from wardlight.continuity.definitions import ENCOUNTERS_ENRICHED
 from wardlight.jobs import all_jobs
 from wardlight.reports.definitions import OUTCOMES
+from wardlight.session import materialize
 from wardlight.warehouse.publish import register_star
 
 JOBS = all_jobs()
@@ -27,6 +28,18 @@ def fact_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "fact_encounters" in line]
 
 
+def passes_over_the_facts(spark, job: str) -> tuple[list[str], list[str]]:
+    """The plans in which a job samples the encounters, and those in which it reads them all."""
+    with settings(spark, LARGE_PATIENTS), executed_plans(spark) as plans:
+        tables = Tables.in_folder(spark, sample_folder("sf0.1"))
+        # Providers whom nobody sees make that dimension large as well.
+        idle = spark.range(50_000).selectExpr("string(id) AS provider_id")
+        providers = materialize(tables["dim_provider"].unionByName(idle, allowMissingColumns=True))
+        JOBS[job](spark, tables.replacing(dim_provider=providers))
+    passes = [plan for plan in plans for _ in re.findall("Location:.*fact_encounters", plan)]
+    return [plan for plan in passes if "Sample" in plan], [plan for plan in passes if "Sample" not in plan]
+
+
 def columns_read(scan: str) -> set[str]:
     return set(re.findall(r"(\w+):", scan.split("ReadSchema:")[1]))
 
@@ -93,3 +106,20 @@ def test_encounters_are_added_up_before_a_large_dimension_is_joined(spark, awkwa
         plan = final_plan(OUTCOMES.query(Tables.in_folder(spark, awkward), ["specialty"], ["avg_los"]))
     below_the_join = plan[plan.index("Join") : plan.index(fact_scans(plan)[0])]
     assert "partial_sum" in below_the_join
+
+
+@pytest.mark.parametrize("name", ["warehouse_setup", "continuity_assets_deploy"])
+def test_hot_keys_are_found_once_for_all_assets(spark, name):
+    samples, _ = passes_over_the_facts(spark, name)
+    assert len(samples) == 1
+
+
+def test_the_dashboard_shuffles_the_encounters_once_with_salt(spark):
+    _, (plan,) = passes_over_the_facts(spark, "overview_dashboard_refresh")
+    shuffles = set(re.findall(r"hashpartitioning\((.*)\)", re.sub(r"#\d+L?", "", plan)))
+    assert {keys for keys in shuffles if "spark_grouping_id" not in keys} == {"provider_id, _slice, 3"}
+
+
+def test_the_analysis_report_scans_the_encounters_twice(spark):
+    samples, scans = passes_over_the_facts(spark, "analysis_report_refresh")
+    assert (len(samples), len(scans)) == (0, 2)

@@ -18,7 +18,7 @@ from wardlight.continuity.definitions import (
     PCP_CONTINUITY,
     STANDARD_VISITS,
 )
-from wardlight.functions.quoting import identifier, literal, literals
+from wardlight.functions.quoting import literal, literals
 from wardlight.plans.datasets import Dataset, create
 from wardlight.plans.measures import finished_sql, partial_sql
 from wardlight.sources.store import Store
@@ -75,7 +75,7 @@ def continuity_assets_deploy(spark: SparkSession, source: Source) -> DataFrame:
                try_divide(count_if(is_pcp_match), count(*)) AS continuity_ratio
         FROM {encounters_enriched} WHERE is_standard
         UNION ALL
-        SELECT 'pcp_continuity_metrics', coalesce(max(standard_visits), 0), max(continuity_ratio)
+        SELECT 'pcp_continuity_metrics', standard_visits, continuity_ratio
         FROM {pcp_continuity_metrics} WHERE grain = 'total'
         UNION ALL
         SELECT 'pcp_continuity_ratio', NULL, {pcp_continuity_ratio}()
@@ -170,7 +170,7 @@ def _create_by_provider(
 ) -> str:
     """A table function for the measures by columns of ``dim_provider``, which it joins after adding up."""
     if tables.schema:
-        providers = identifier(tables.schema, "dim_provider")
+        providers = tables.sql_name("dim_provider")
         # One deployed earlier for the session would hide the stored function.
         tables.spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
     else:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.operators.filters import Selection, as_date
 from wardlight.operators.forecast import forecast
 from wardlight.operators.joins import lookup_null_safe
-from wardlight.plans.measures import count, total
+from wardlight.plans.measures import Totals, count, total
+from wardlight.plans.metric_view import Report
 from wardlight.reports.definitions import OUTCOMES
 from wardlight.session import checkpoint
 from wardlight.sources.tables import Source, Tables, open_tables
@@ -29,13 +30,20 @@ def volume_forecast(
 
     Months before ``learn_from`` are shown but not learned from, unless there are no others.
     """
-    actuals = checkpoint(_monthly_volume(open_tables(spark, source)))
-    first = actuals.where(f"ds >= DATE '{as_date(learn_from)}'").selectExpr("min(ds)").first()[0]
-    ahead = forecast(actuals, "ds", "y", horizon, start=first)
-    return actuals.selectExpr("ds", "double(y) AS encounters").unionByName(
-        ahead.selectExpr("ds", "y_forecast AS forecast", "y_lower AS lower", "y_upper AS upper"),
-        allowMissingColumns=True,
-    )
+    return OUTCOMES.report(open_tables(spark, source), forecast_report(horizon, learn_from))
+
+
+def forecast_report(horizon: str | date = HORIZON, learn_from: str | date = HISTORY_START) -> Report:
+    def with_forecast(months: Totals, tables: Tables) -> DataFrame:
+        actuals = checkpoint(months.by("month").where("month IS NOT NULL").toDF("ds", "y"))
+        first = actuals.where(f"ds >= DATE '{as_date(learn_from)}'").selectExpr("min(ds)").first()[0]
+        ahead = forecast(actuals, "ds", "y", horizon, start=first)
+        return actuals.selectExpr("ds", "double(y) AS encounters").unionByName(
+            ahead.selectExpr("ds", "y_forecast AS forecast", "y_lower AS lower", "y_upper AS upper"),
+            allowMissingColumns=True,
+        )
+
+    return Report(["month"], ["encounters"], with_forecast)
 
 
 def facility_volume_forecast(

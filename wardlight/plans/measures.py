@@ -123,6 +123,27 @@ class Totals:
         parts = [f"{part.value} AS {part.column}" for part in _parts(measures)]
         return cls(rows.selectExpr(*fields, *parts), measures)
 
+    @classmethod
+    def of_several(
+        cls,
+        rows: DataFrame,
+        fields: Sequence[str],
+        groupings: Sequence[tuple[str, ...]],
+        measures: Sequence[Mapping[str, Measure]],
+    ) -> list[Totals]:
+        """Totals for each grouping with its own measures, in one pass. Parts that they share are added up once."""
+        distinct = dict.fromkeys((part.value, part.combine) for own in measures for part in _parts(own))
+        shared = {f"part{index}": Measure(value, combine=combine) for index, (value, combine) in enumerate(distinct)}
+        column_of = {(part.value, part.combine): part.column for part in _parts(shared)}
+        sets = list(dict.fromkeys(tuple(sorted(grouping)) for grouping in groupings))
+        split = dict(zip(sets, cls.of(rows, fields, shared).split(sets)))
+
+        def renamed(grouping: tuple[str, ...], own: Mapping[str, Measure]) -> Totals:
+            parts = (f"{column_of[part.value, part.combine]} AS {part.column}" for part in _parts(own))
+            return cls(split[tuple(sorted(grouping))].rows.selectExpr(*grouping, *parts), own)
+
+        return list(map(renamed, groupings, measures))
+
     def with_rows(self, rows: DataFrame) -> Totals:
         """The same measures over filtered or joined rows."""
         return replace(self, rows=rows)

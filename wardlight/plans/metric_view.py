@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
@@ -11,12 +12,24 @@ from wardlight.functions.quoting import literal
 from wardlight.operators.joins import is_small, lookup
 from wardlight.plans.datasets import Dataset, create
 from wardlight.plans.measures import Measure, Totals, finished_sql, partial_sql
-from wardlight.plans.roles import ROLE_OF_ATTRIBUTE, dimensions
+from wardlight.plans.roles import LABELS, ROLE_OF_ATTRIBUTE, ROLES, dimensions
 from wardlight.sources.tables import Tables
 
 Measures = Sequence[str] | Mapping[str, str | Measure]
 
 
+@dataclass(frozen=True)
+class Report:
+    """Measures by fields, and optionally a ``finish`` that makes more of their totals than a row for each group."""
+
+    fields: Sequence[str]
+    measures: Measures
+    finish: Callable[[Totals, Tables], DataFrame] | None = None
+
+    def rows(self, totals: Totals, tables: Tables) -> DataFrame:
+        return self.finish(totals, tables) if self.finish else totals.by(*self.fields)
+
+
 @dataclass(frozen=True)
 class MetricView:
     """One governed definition of some measures.
@@ -59,7 +72,30 @@ class MetricView:
 
         own = [name for name in fields if name not in looked_up] + [key for key in pending if key in rows.columns]
         expressions = [f"{self.dimensions.get(name, name)} AS {name}" for name in dict.fromkeys(own)]
-        return _join_dimensions(Totals.of(rows, expressions, self.choose(measures)), pending, fields, tables.fact)
+        return _join_dimensions(Totals.of(rows, expressions, self.choose(measures)), pending, fields, tables)
+
+    def report(self, tables: Tables, report: Report) -> DataFrame:
+        return report.rows(self.totals(tables, report.fields, report.measures), tables)
+
+    def totals_together(self, tables: Tables, reports: Sequence[Report]) -> list[Totals]:
+        """The totals of several reports from one scan, by grouping sets. Their fields must be of direct roles.
+
+        Dimensions are joined without dropping rows, since each report needs only its own to be known.
+        """
+        roles = [{ROLE_OF_ATTRIBUTE[name] for name in one.fields if name in ROLE_OF_ATTRIBUTE} for one in reports]
+        flags = [[f"_knows_{role}" for role in sorted(needed)] for needed in roles]
+        rows = replace(self.source, roles=[*self.source.roles, *self.known]).rows(tables)
+        for name in sorted(set().union(*roles)):
+            role = ROLES[name]
+            dimension = role.rows(tables).drop(*set(rows.columns) - {role.column})
+            flagged, salt_from = dimension.selectExpr("*", f"true _knows_{name}"), partial(tables.fact_salt, role.column)
+            rows = lookup(rows, flagged, role.column, "left", salt_from=salt_from)
+
+        groupings = [(*one.fields, *known) for one, known in zip(reports, flags)]
+        fields = dict.fromkeys(name for grouping in groupings for name in grouping)
+        expressions = [f"{self.dimensions.get(name, name)} AS {name}" for name in fields]
+        together = Totals.of_several(rows, expressions, groupings, [self.choose(one.measures) for one in reports])
+        return [one.with_rows(one.rows.where(" AND ".join(known) or "true")) for one, known in zip(together, flags)]
 
     def create_view(self, tables: Tables) -> str:
         """Offer the measures to SQL users at every grain of the named dimensions; returns the SQL name.
@@ -74,11 +110,17 @@ class MetricView:
         names = ", ".join(self.dimensions)
         fields = ", ".join(f"{expression} AS {name}" for name, expression in self.dimensions.items())
         grouped = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in self.dimensions)
+        # One empty row of padding gives the total its row even if there are no others.
+        padding = ", NULL" * (len(self.dimensions) + sum(len(one.parts("")) for one in self.measures.values()))
         query = f"""
             SELECT coalesce(nullif(concat_ws(',', {grouped}), ''), 'total') AS grain,
                    {names}, {finished_sql(self.measures)}
-            FROM (SELECT {fields}, {partial_sql(self.measures)} FROM {rows} GROUP BY ALL)
+            FROM (
+                SELECT true AS _real, {fields}, {partial_sql(self.measures)} FROM {rows} GROUP BY ALL
+                UNION ALL SELECT false{padding}
+            )
             GROUP BY CUBE ({names})
+            HAVING max(_real) OR grain = 'total'
         """
         return create(tables, "VIEW", self.name, f"COMMENT {literal(self.comment)} AS {query}")
 
@@ -90,30 +132,33 @@ class MetricView:
         return {name: self.measures[item] if isinstance(item, str) else item for name, item in wanted.items()}
 
 
-def _join_dimensions(totals: Totals, by_key: Mapping[str, DataFrame], fields: Sequence[str], fact: DataFrame) -> Totals:
+def _join_dimensions(totals: Totals, by_key: Mapping[str, DataFrame], fields: Sequence[str], tables: Tables) -> Totals:
     """Join dimensions to totals, adding up first wherever that pays.
 
-    It pays before a large dimension, whose join then shuffles totals instead of encounters and meets a hot
-    key as a few rows. Over many encounters it also pays before a small one that would not make the grouping
-    coarser: the only dimension, or one that supplies names.
+    It pays before a large dimension, whose join then shuffles totals instead of encounters. Over many encounters
+    it also pays before a small one that would not make the grouping coarser: the only dimension, or one that
+    supplies labels.
     """
     large = [key for key, dimension in by_key.items() if not is_small(dimension)]
-    names = {name for name in fields if name.endswith("_name")}
-    no_coarser = [key for key, dimension in by_key.items() if len(by_key) == 1 or names & set(dimension.columns)]
-    late = {*large, *(() if is_small(fact) else no_coarser)}
+    labels = LABELS.intersection(fields)
+    no_coarser = [key for key, dimension in by_key.items() if len(by_key) == 1 or labels & set(dimension.columns)]
+    late = {*large, *(() if is_small(tables.fact) else no_coarser)}
 
     pending = dict(by_key)
     for key in by_key:
         if key not in late and key in totals.rows.columns:
             totals = totals.with_rows(lookup(totals.rows, pending.pop(key), key))
     for index, key in enumerate(list(pending)):
+        grouping = [name for name in totals.rows.columns if name in fields or name in pending]
         if index == 0 or key in large:
-            totals = totals.condense([name for name in totals.rows.columns if name in fields or name in pending])
+            totals = totals.condense(grouping)
         dimension = pending.pop(key)
-        if large and key == large[-1]:
-            # No other large key multiplies the rows of a hot one any more, so there is nothing to salt.
-            totals = totals.with_rows(totals.rows.join(dimension, key))
+        if key in large and grouping == [key]:
+            # Even a hot key is a single row now, so there is nothing to salt.
+            joined = totals.rows.join(dimension, key)
+        elif key in tables.fact.columns:
+            joined = lookup(totals.rows, dimension, key, keys_from=tables.fact, salt_from=partial(tables.fact_salt, key))
         else:
-            origin = fact if key in fact.columns else None
-            totals = totals.with_rows(lookup(totals.rows, dimension, key, keys_from=origin))
+            joined = lookup(totals.rows, dimension, key)
+        totals = totals.with_rows(joined)
     return totals

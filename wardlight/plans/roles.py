@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -71,6 +72,13 @@ ROLES = {
 ROLE_OF_ATTRIBUTE = {
     attribute: name for name, role in ROLES.items() if role.where is None for attribute in role.attributes
 }
+# Grouping by one of these is hardly coarser than grouping by its dimension's key.
+LABELS = {
+    attribute
+    for role in ROLES.values()
+    for attribute, column in role.attributes.items()
+    if any(one.name == column and one.labels_row for one in role.table.fields)
+}
 
 
 def resolve(names: Iterable[str]) -> dict[str, Role]:
@@ -99,10 +107,13 @@ def dimensions(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
 
 
 def join_roles(tables: Tables, encounters: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add the attributes of the named roles. An encounter with a null or unknown key is dropped."""
+    """Add the attributes of the named roles to rows of the fact table. One with a null or unknown key is dropped."""
     rows = with_row_index(encounters)
     for column, dimension in dimensions(tables, names).items():
-        rows = lookup(rows, dimension, column, keys_from=encounters if column in encounters.columns else None)
+        if column in encounters.columns:
+            rows = lookup(rows, dimension, column, keys_from=encounters, salt_from=partial(tables.fact_salt, column))
+        else:
+            rows = lookup(rows, dimension, column)
     return rows.drop(ROW_INDEX)
 
 
@@ -119,7 +130,8 @@ def with_unknown_keys(tables: Tables, rows: DataFrame, table: Table, keys_from:
     # Small dimensions go first, so that a shuffle carries their verdicts and need not carry their keys.
     for column in sorted(known, key=lambda column: estimated_bytes(known[column])):
         verdict = f"IF({column} IS NOT NULL AND _known IS NULL, '{column}', NULL) AS _unknown_{column}"
-        marked = lookup(marked, known[column], column, "left", keys_from=origin)
+        salt_from = partial(tables.fact_salt, column) if table is FACT_ENCOUNTERS else None
+        marked = lookup(marked, known[column], column, "left", keys_from=origin, salt_from=salt_from)
         marked = marked.selectExpr("* EXCEPT (_known)", verdict)
     verdicts = "".join(f", _unknown_{column}" for column in known)
     return marked.selectExpr(*rows.columns, f"concat_ws(','{verdicts}) AS unknown_keys")

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.models.volume_forecasts import HORIZON, volume_forecast
-from wardlight.reports.costs import cost_by_age_band
-from wardlight.reports.definitions import MIN_ENCOUNTERS
-from wardlight.reports.outcomes import category_region_heatmap, facility_vs_region, outcome_trend, outcomes_by_state
+from wardlight.models.volume_forecasts import HORIZON, forecast_report
+from wardlight.reports.costs import age_band_report
+from wardlight.reports.definitions import MIN_ENCOUNTERS, OUTCOMES
+from wardlight.reports.outcomes import BY_STATE, HEATMAP, TREND, VERSUS_REGION
 from wardlight.reports.rankings import provider_performance
-from wardlight.reports.volume import category_type_pivot
+from wardlight.reports.volume import TYPE_PIVOT
 from wardlight.session import run_together
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
@@ -26,21 +27,26 @@ def analysis_report_refresh(
     min_encounters: int = MIN_ENCOUNTERS,
     horizon: str | date = HORIZON,
 ) -> DataFrame:
-    """Replace the report's eight tables, and list each with the number of rows now stored."""
+    """Replace the report's eight tables, and list each with the number of rows now stored.
+
+    The encounters are scanned twice: once for the providers, who grow with them, and once for all the rest.
+    """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
-    datasets = {
-        "provider_performance": partial(provider_performance, min_encounters=min_encounters),
-        "outcome_trend": outcome_trend,
-        "cost_by_age_band": cost_by_age_band,
-        "facility_vs_region": facility_vs_region,
-        "category_region_heatmap": category_region_heatmap,
-        "outcomes_by_state": outcomes_by_state,
-        "category_type_pivot": category_type_pivot,
-        "volume_forecast": partial(volume_forecast, horizon=horizon),
+    small_reports = {
+        "outcome_trend": TREND,
+        "cost_by_age_band": age_band_report(),
+        "facility_vs_region": VERSUS_REGION,
+        "category_region_heatmap": HEATMAP,
+        "outcomes_by_state": BY_STATE,
+        "category_type_pivot": TYPE_PIVOT,
+        "volume_forecast": forecast_report(horizon),
     }
 
-    def refresh(name: str) -> DataFrame:
-        stored = store.replace(name, datasets[name](spark, tables), f"Analysis report: {name.replace('_', ' ')}.")
+    def refresh(name: str, dataset: Callable[[], DataFrame]) -> DataFrame:
+        stored = store.replace(name, dataset(), f"Analysis report: {name.replace('_', ' ')}.")
         return stored.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count")
 
-    return reduce(DataFrame.union, run_together(spark, (partial(refresh, name) for name in datasets)))
+    datasets = {"provider_performance": partial(provider_performance, spark, tables, min_encounters=min_encounters)}
+    for (name, report), totals in zip(small_reports.items(), OUTCOMES.totals_together(tables, [*small_reports.values()])):
+        datasets[name] = partial(report.rows, totals, tables)
+    return reduce(DataFrame.union, run_together(spark, (partial(refresh, *item) for item in datasets.items())))

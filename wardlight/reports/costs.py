@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from wardlight.functions.numbers import band
 from wardlight.functions.quoting import literal, literals
 from wardlight.operators.percentiles import exact_percentiles
-from wardlight.plans.measures import per_row
+from wardlight.plans.measures import Totals, per_row
+from wardlight.plans.metric_view import Report
 from wardlight.plans.roles import join_roles
 from wardlight.reports.definitions import MEAN_PAID, OUTCOMES
-from wardlight.sources.tables import Source, open_tables
+from wardlight.sources.tables import Source, Tables, open_tables
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,19 @@ def cost_by_age_band(
     spark: SparkSession, source: Source, *, profiles: Mapping[str, AgeBands] = AGE_PROFILES
 ) -> DataFrame:
     """Mean charges, payments and unpaid gap by age band. An encounter counts in every profile it fits."""
-    measures = ["encounters", "avg_charges", "avg_paid", "avg_unpaid_gap"]
-    ages = OUTCOMES.totals(open_tables(spark, source), ["patient_age"], measures).condense(["patient_age"])
-    labels = ", ".join(
-        f"{literal(name)}, IF({bands.applies}, {band('patient_age', bands.edges, bands.labels)}, NULL)"
-        for name, bands in profiles.items()
-    )
-    banded = ages.rows.selectExpr("*", f"explode(map({labels})) AS (profile, age_band)")
-    return ages.with_rows(banded.where("age_band IS NOT NULL")).by("profile", "age_band")
+    return OUTCOMES.report(open_tables(spark, source), age_band_report(profiles))
+
+
+def age_band_report(profiles: Mapping[str, AgeBands] = AGE_PROFILES) -> Report:
+    def by_band(totals: Totals, tables: Tables) -> DataFrame:
+        labels = ", ".join(
+            f"{literal(name)}, IF({bands.applies}, {band('patient_age', bands.edges, bands.labels)}, NULL)"
+            for name, bands in profiles.items()
+        )
+        banded = totals.condense(["patient_age"]).rows.selectExpr("*", f"explode(map({labels})) AS (profile, age_band)")
+        return totals.with_rows(banded.where("age_band IS NOT NULL")).by("profile", "age_band")
+
+    return Report(["patient_age"], ["encounters", "avg_charges", "avg_paid", "avg_unpaid_gap"], by_band)
 
 
 def cost_vs_outcome(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlight.operators.filters import Selection, cross_filter
 from wardlight.operators.groups import top_per_group
 from wardlight.plans.measures import Totals, greatest, total_dollars
-from wardlight.plans.metric_view import Measures
+from wardlight.plans.metric_view import Measures, MetricView
 from wardlight.reports.definitions import DASHBOARD, ENCOUNTERS_BASE, MIN_ENCOUNTERS, SCORECARD_MEASURES
 from wardlight.session import run_together
 from wardlight.sources.store import Store
@@ -59,6 +59,8 @@ WIDGETS = {
 FILTER_FIELDS = ("region", "clinical_category", "encounter_type", "payer_type")
 SCORECARD_FIELDS = ("provider_name", "specialty", "facility_name")
 
+ENCOUNTERS_WITH_ROLES = replace(ENCOUNTERS_BASE, columns=("*",))
+
 EVERYTHING = Selection()
 SAVED_SELECTIONS = {
     "all": EVERYTHING,
@@ -152,7 +154,9 @@ def overview_dashboard_refresh(
     store = Store.open(spark, schema)
     groupings = [FILTER_FIELDS, ("region", "month"), SCORECARD_FIELDS]
     fields = [*FILTER_FIELDS, "month", *SCORECARD_FIELDS]
-    totals = _selected_totals(open_tables(spark, source), fields, SCORECARD_MEASURES, selection)
+    # Together the fields tell nearly all encounters apart, so adding up before the joins would only cost a shuffle.
+    joined_first = replace(DASHBOARD, source=ENCOUNTERS_WITH_ROLES, known=())
+    totals = _selected_totals(open_tables(spark, source), fields, SCORECARD_MEASURES, selection, joined_first)
     grouped = dict(zip(groupings, totals.split(groupings)))
 
     def covering(wanted: Sequence[str]) -> Totals:
@@ -166,9 +170,11 @@ def overview_dashboard_refresh(
     return reduce(DataFrame.union, (widget.points(name, stored[name]) for name, widget in WIDGETS.items()))
 
 
-def _selected_totals(tables: Tables, fields: Sequence[str], measures: Measures, selection: Selection) -> Totals:
+def _selected_totals(
+    tables: Tables, fields: Sequence[str], measures: Measures, selection: Selection, view: MetricView = DASHBOARD
+) -> Totals:
     needed = list(dict.fromkeys([*fields, *selection.chosen_fields]))
-    totals = DASHBOARD.totals(tables, needed, measures, [selection.date_condition])
+    totals = view.totals(tables, needed, measures, [selection.date_condition])
     return totals.with_rows(totals.rows.where(selection.choice_condition()))
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import rounded_ratio
 from wardlight.operators.groups import with_group_aggregate
-from wardlight.plans.measures import per_row
+from wardlight.plans.measures import Totals, per_row
+from wardlight.plans.metric_view import Report
 from wardlight.reports.definitions import COMPLICATION_RATE, MORTALITY_RATE, OUTCOMES, READMISSION_RATE
-from wardlight.sources.tables import Source, open_tables
+from wardlight.sources.tables import Source, Tables, open_tables
 
 
 def outcome_metrics(
@@ -49,8 +50,7 @@ def outcomes_by_region(spark: SparkSession, source: Source) -> DataFrame:
 
 def outcomes_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Map data: volume and readmission rate by the facility's state."""
-    measures = {"enc": "encounters", "readmit_rate_pct": READMISSION_RATE.rounded(1)}
-    return OUTCOMES.query(open_tables(spark, source), ["state"], measures)
+    return OUTCOMES.report(open_tables(spark, source), BY_STATE)
 
 
 def mortality_by_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,8 +61,7 @@ def mortality_by_category(spark: SparkSession, source: Source) -> DataFrame:
 
 def category_region_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """Heatmap data: complication rate and volume for each clinical category in each region."""
-    measures = {"comp_rate_pct": COMPLICATION_RATE.rounded(1), "enc": "encounters"}
-    return OUTCOMES.query(open_tables(spark, source), ["clinical_category", "region"], measures)
+    return OUTCOMES.report(open_tables(spark, source), HEATMAP)
 
 
 def outcome_trend(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,10 +70,21 @@ def outcome_trend(spark: SparkSession, source: Source) -> DataFrame:
     Empty months have no row, so "previous" means the previous month with encounters. The windows run over
     one row per calendar month.
     """
-    measures = {"encounters": "encounters", "readmit_rate_pct": READMISSION_RATE.rounded(1)}
-    months = OUTCOMES.query(open_tables(spark, source), ["month"], measures, ["dated"])
+    return OUTCOMES.report(open_tables(spark, source), TREND)
+
+
+def facility_vs_region(spark: SparkSession, source: Source) -> DataFrame:
+    """Each facility's readmission rate, and its gap in points from the average facility of its region.
+
+    The benchmark is deliberately a mean of rates: every facility weighs the same, whatever its volume.
+    """
+    return OUTCOMES.report(open_tables(spark, source), VERSUS_REGION)
+
+
+def _with_changes(months: Totals, tables: Tables) -> DataFrame:
     trailing = "OVER (ORDER BY month ROWS 2 PRECEDING)"
-    return months.selectExpr(
+    dated = months.by("month").where("month IS NOT NULL")
+    return dated.selectExpr(
         "month",
         "encounters",
         "encounters - lag(encounters) OVER (ORDER BY month) AS mom_change",
@@ -83,15 +93,17 @@ def outcome_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def facility_vs_region(spark: SparkSession, source: Source) -> DataFrame:
-    """Each facility's readmission rate, and its gap in points from the average facility of its region.
-
-    The benchmark is deliberately a mean of rates: every facility weighs the same, whatever its volume.
-    """
-    tables = open_tables(spark, source)
-    measures = {"rate": READMISSION_RATE, "rate_pct": READMISSION_RATE.rounded(1)}
-    facilities = OUTCOMES.query(tables, ["region", "facility_name"], measures)
+def _with_gaps(totals: Totals, tables: Tables) -> DataFrame:
+    facilities = totals.by("region", "facility_name")
     compared = with_group_aggregate(facilities, ["region"], "avg(rate)", "peer_rate", bounded_by=tables["dim_facility"])
     # Rounding to ten decimals first removes the floating-point error that could tip an exact half.
     gap = "round(round(rate - peer_rate, 10), 1) AS vs_region_avg_pts"
     return compared.selectExpr("region", "facility_name", "rate_pct", gap)
+
+
+BY_STATE = Report(["state"], {"enc": "encounters", "readmit_rate_pct": READMISSION_RATE.rounded(1)})
+HEATMAP = Report(["clinical_category", "region"], {"comp_rate_pct": COMPLICATION_RATE.rounded(1), "enc": "encounters"})
+TREND = Report(["month"], {"encounters": "encounters", "readmit_rate_pct": READMISSION_RATE.rounded(1)}, _with_changes)
+VERSUS_REGION = Report(
+    ["region", "facility_name"], {"rate": READMISSION_RATE, "rate_pct": READMISSION_RATE.rounded(1)}, _with_gaps
+)

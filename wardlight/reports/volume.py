@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.quoting import literal, literals
 from wardlight.operators.filters import Selection, as_date
 from wardlight.plans.measures import Measure, Totals, total
+from wardlight.plans.metric_view import Report
 from wardlight.plans.roles import join_roles
 from wardlight.reports.definitions import OUTCOMES
 from wardlight.schema import ENCOUNTER_TYPES
@@ -18,6 +19,14 @@ from wardlight.sources.tables import Source, open_tables
 # 2**14 registers per HyperLogLog sketch give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+TYPE_PIVOT = Report(
+    ["clinical_category"],
+    {
+        **{kind.lower(): total(f"IF(encounter_type = {literal(kind)}, 1, NULL)") for kind in ENCOUNTER_TYPES},
+        "other_types": total(f"IF(encounter_type IN ({literals(ENCOUNTER_TYPES)}), NULL, 1)"),
+    },
+)
+
 
 def yearly_volume_by_region(spark: SparkSession, source: Source, *, year: int = 2024) -> DataFrame:
     """The encounters admitted in one calendar year, by region."""
@@ -52,9 +61,7 @@ def category_type_pivot(spark: SparkSession, source: Source) -> DataFrame:
 
     An empty cell is null. Missing and misspelt types go to ``other_types``, so that rows add up.
     """
-    cells = {kind.lower(): total(f"IF(encounter_type = {literal(kind)}, 1, NULL)") for kind in ENCOUNTER_TYPES}
-    cells["other_types"] = total(f"IF(encounter_type IN ({literals(ENCOUNTER_TYPES)}), NULL, 1)")
-    return OUTCOMES.query(open_tables(spark, source), ["clinical_category"], cells)
+    return OUTCOMES.report(open_tables(spark, source), TYPE_PIVOT)
 
 
 def distinct_patients_approx(spark: SparkSession, source: Source) -> DataFrame:
