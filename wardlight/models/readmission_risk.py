@@ -69,7 +69,7 @@ def _fit(examples: DataFrame) -> str:
     """The fitted log-odds as an expression over ``features``. Reweighted least squares needs only a few passes."""
     points = examples.select(array_to_vector("features").alias("features"), F.expr("readmitted_30d AS label")).persist()
     try:
-        model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=0.02, maxIter=10).fit(points)
+        model = GeneralizedLinearRegression(family="binomial", regParam=1e-4).fit(points)
     finally:
         points.unpersist()
     # The fit adds up its tasks in no fixed order. Shortened weights hide that, so that scores repeat exactly.
