@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
+from tests.awkward_tables import awkward_rows
 from tests.support import assert_rows, expected_rows, final_plan, forget_catalog, run_with_stops
 from wardlight import Tables
 from wardlight.continuity import calls, expected_sql, reports, sql_assets
 from wardlight.continuity.incremental import continuity_incremental_refresh
+from wardlight.continuity.reassignments import continuity_after_reassignment, patient_pcp_history
+from wardlight.sources.store import Store
 from wardlight.warehouse.publish import register_star
 
 
@@ -104,3 +108,41 @@ def test_incremental_counts_equal_a_rebuild_despite_stops_and_repeats(spark, awk
     for _ in range(2):
         refreshed = continuity_incremental_refresh(spark, awkward, schema=schema)
         assert_rows(refreshed, expected_rows(awkward, expected_sql.CONTINUITY_INCREMENTAL_REFRESH))
+
+
+@pytest.mark.parametrize("job", [continuity_incremental_refresh, continuity_after_reassignment])
+def test_stored_counts_notice_changed_pcps_and_otherwise_write_nothing(spark, awkward, folder_of, schema, job):
+    first = job(spark, awkward, schema=schema)
+    with patch.object(Store, "write", side_effect=AssertionError):
+        assert_rows(job(spark, awkward, schema=schema), first)
+
+    rows = awkward_rows()
+    for patient in rows["dim_patient"][::5]:
+        patient["assigned_pcp_id"] = None
+    changed = folder_of(**rows)
+    assert_rows(job(spark, changed, schema=schema), expected_rows(changed, getattr(expected_sql, job.__name__.upper())))
+
+
+@pytest.mark.parametrize("job", [patient_pcp_history, continuity_after_reassignment])
+def test_late_reassignments_give_the_result_of_one_run_despite_stops(spark, awkward, schema, job):
+    tables = Tables.in_folder(spark, awkward)
+    newer = tables.replacing(pcp_reassignments=tables["pcp_reassignments"].where("reassignment_id > 4e5"))
+    run_with_stops(lambda: job(spark, newer, schema=schema), 3, stops=1)
+    forget_catalog(spark, schema)
+    result, _ = run_with_stops(lambda: job(spark, awkward, schema=schema), stops=1)
+    assert_rows(result, expected_rows(awkward, getattr(expected_sql, job.__name__.upper())))
+    assert_rows(spark.table(f"{schema}.{job.__name__}"), result)
+
+
+def test_a_history_has_a_period_for_each_real_change(spark, folder_of, schema):
+    one, two, three, four = (date(2024, month, 1) for month in range(1, 5))
+    entries = [("p", "a", one), ("p", "wrong", two), ("p", None, two), ("p", None, three), ("p", "a", four)]
+    entries += [("p", "undated", None), ("stranger", "a", one)]
+    names = ("reassignment_id", "patient_id", "new_pcp_id", "effective_date")
+    folder = folder_of(
+        dim_patient=[{"patient_id": "p", "assigned_pcp_id": "a"}],
+        pcp_reassignments=[dict(zip(names, (number, *entry))) for number, entry in enumerate(entries)],
+    )
+    periods = [("p", "a", None, two), ("p", None, two, four), ("p", "a", four, None)]
+    assert_rows(patient_pcp_history(spark, folder, schema=schema), periods)
+    assert_rows(spark.table(f"{schema}.patient_pcp_history_quarantine").select("reassignment_id"), [(5,), (6,)])

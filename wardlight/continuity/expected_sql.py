@@ -125,3 +125,32 @@ SELECT rebuilt.*, coalesce(previous.visits, 0) AS previous_visits
 FROM rebuilt
 LEFT JOIN previous ON rebuilt.facility_id = previous.facility_id AND rebuilt.month IS NOT DISTINCT FROM previous.month
 """
+
+_DECISIONS = """
+    SELECT * FROM pcp_reassignments SEMI JOIN dim_patient USING (patient_id) WHERE effective_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY patient_id, effective_date ORDER BY reassignment_id DESC) = 1
+"""
+
+PATIENT_PCP_HISTORY = f"""
+WITH steps AS (
+    SELECT patient_id, assigned_pcp_id AS pcp_id, NULL::DATE AS valid_from FROM dim_patient
+    UNION ALL SELECT patient_id, new_pcp_id, effective_date FROM ({_DECISIONS})
+), changes AS (
+    SELECT * FROM steps
+    QUALIFY valid_from IS NULL
+        OR pcp_id IS DISTINCT FROM lag(pcp_id) OVER (PARTITION BY patient_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY patient_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM changes
+"""
+
+CONTINUITY_AFTER_REASSIGNMENT = f"""
+WITH judged AS (
+    SELECT visit.*, IF(effective_date <= admit_date, new_pcp_id, assigned_pcp_id) AS pcp_id
+    FROM (SELECT patient_id, provider_id, facility_id, admit_date, assigned_pcp_id FROM fact_encounters {GOVERNED}) visit
+    ASOF LEFT JOIN ({_DECISIONS}) decision ON visit.patient_id = decision.patient_id AND admit_date >= effective_date
+)
+SELECT facility_id, date_trunc('month', admit_date)::DATE AS month, count(*) AS standard_visits,
+       count(*) FILTER (provider_id = pcp_id) AS matched_visits, matched_visits / count(*) AS continuity_ratio,
+       {MATCHED} AS previous_matched
+FROM judged GROUP BY 1, 2
+"""

@@ -3,24 +3,40 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.continuity.definitions import PATIENT_VISITS, PCP_CONTINUITY
-from wardlight.operators.joins import lookup_null_safe
-from wardlight.operators.key_filter import touched_by
+from wardlight.functions.quoting import literal
+from wardlight.operators.groups import latest_per_key
+from wardlight.operators.joins import estimated_bytes, is_small, lookup, lookup_null_safe
 from wardlight.plans.measures import Totals, total
-from wardlight.schema import FACT_ENCOUNTERS, Table
-from wardlight.sources.batches import AppendTable
-from wardlight.sources.feed import keyed
+from wardlight.schema import FACT_ENCOUNTERS, Field, Table
+from wardlight.session import materialize
+from wardlight.sources.batches import AppendTable, UpsertTable
+from wardlight.sources.feed import NEWEST_VERSION, keyed
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, Tables, open_tables
 
-# The columns of an encounter that decide if and where it counts.
+# The columns of an encounter, and those of the dimensions, that decide if and where it counts.
 _VISIT_COLUMNS = ("patient_id", "provider_id", "facility_id", "visit_type_id", "admit_date")
+_DIMENSION_COLUMNS = {
+    "dim_patient": "patient_id, assigned_pcp_id",
+    "dim_provider": "provider_id",
+    "dim_facility": "facility_id, region",
+    "dim_visit_type": "visit_type_id, is_standard",
+}
 CHANGE_COLUMNS = ("encounter_id", "change_id", *_VISIT_COLUMNS)
 
+COUNT_FIELDS = (
+    Field("month", "date", "First day of the month of admission."),
+    Field("standard_visits", "bigint", "Standard visits with a known patient, facility and provider."),
+    Field("matched_visits", "bigint", "Those that the patient's PCP attended."),
+    Field("continuity_ratio", "double", "Matched divided by standard visits."),
+)
+
 # The governed metric over rows that each stand for ``weight`` encounters.
 _WEIGHTED = replace(
     PCP_CONTINUITY,
@@ -29,101 +45,131 @@ _WEIGHTED = replace(
 ).with_dimensions(month=PCP_CONTINUITY.dimensions["encounter_month"])
 
 
+def basis_of(tables: Tables, encounters: DataFrame | None) -> str:
+    """A fingerprint of what stored counts rest on: the dimension columns used, and the size of the encounters."""
+    hashed = (tables[name].selectExpr(f"xxhash64('{name}', {used})") for name, used in _DIMENSION_COLUMNS.items())
+    (digest,) = reduce(DataFrame.union, hashed).toDF("hash").selectExpr("sum(CAST(hash AS decimal(20)))").first()
+    return f"{digest}:{0 if encounters is None else estimated_bytes(encounters)}"
+
+
+def rests_on(counts: DataFrame | None, basis: str) -> bool:
+    """Whether stored counts carry this fingerprint, and so can be updated instead of rebuilt."""
+    return counts is not None and not counts.where(f"basis = {literal(basis)}").isEmpty()
+
+
 class MonthlyContinuity:
     """The stored table ``name``: governed continuity by the dimension ``place`` and month.
 
     Changes are applied in numbered steps from 1. A step first writes a journal, in which the new version of
-    an encounter has weight 1 and the version it replaces a negative weight. Then it adds the journal's
-    visits to the previous counts. Both writes depend only on earlier steps, so a step can be replayed.
+    an encounter has weight 1 and the version it replaces a negative weight. From that it updates a compacted table
+    of the newest versions, and adds the journal's visits to the previous counts. Each write depends only on earlier
+    ones, so a step can be replayed, and no journal is read again once its step is done.
 
-    The counts start from the encounters in ``baseline``, if any. Withdrawn visits are looked up in the
-    current dimensions, so the table has to be rebuilt when those change.
+    The counts start from the encounters in ``baseline``, if any. They carry a fingerprint of the dimensions, and
+    a step that finds those changed counts everything afresh.
     """
 
     def __init__(self, store: Store, tables: Tables, name: str, place: str, baseline: DataFrame | None = None):
         self.store, self.tables, self.name, self.baseline = store, tables, name, baseline
-        self.grain = [place, "month"]
-        self.table = Table(name, f"PCP continuity by {place} and month.", ())
+        self.grain, self.basis = [place, "month"], basis_of(tables, baseline)
+        where = Field(place, "string", "Where the visits took place.")
+        self.table = Table(name, f"PCP continuity by {place} and month.", (where, *COUNT_FIELDS))
         visit = ", ".join(f"{one.name} {one.type}" for one in FACT_ENCOUNTERS.fields if one.name in _VISIT_COLUMNS)
-        columns = f"encounter_id string, change_id bigint, {visit}, weight bigint"
-        self.journal = AppendTable(store, f"{name}_journal", columns, f"Visits added to and withdrawn from {name}.")
+        columns = f"encounter_id string, change_id bigint, {visit}"
+        self.newest = UpsertTable(store, f"{name}_versions", columns, f"The versions in {name}.", NEWEST_VERSION)
+        self.journal = AppendTable(
+            store, f"{name}_journal", f"{columns}, weight bigint", f"Visits added to and withdrawn from {name}."
+        )
 
     @property
     def last_step(self) -> int:
         return max(self.journal.batches, default=0)
 
-    def settle(self) -> DataFrame:
-        """Finish the last step if it was stopped halfway, and return the counts after it.
-
-        Before any step these are the counts of the baseline, which are then stored as step 0.
-        """
-        if self.last_step in self.store.versions(self.name):
-            return self.store.reopen(self.table)
-        if self.last_step == 0 and self.baseline is not None:
-            return self._store(0, self._visits(self.baseline.selectExpr("*", "1 AS weight")))
-        return self._add_journal(self.last_step)
-
     def initial(self) -> DataFrame:
-        """The counts of the baseline, which stay in the catalog as ``<name>_initial``."""
-        table = Table(f"{self.name}_initial", f"{self.name} before any change was applied.", ())
-        return self.store.register(table, self.store.versions(self.name)[0])
+        """The counts of the baseline under the current dimensions, which are stored as ``<name>_initial``."""
+        table = replace(self.table, name=f"{self.name}_initial", comment=f"{self.name} without any change.")
+        if rests_on(self.store.latest(table.name), self.basis):
+            return self.store.reopen(table)
+        return self._store(table, self._visits(self.baseline.selectExpr("*", "1 AS weight")))
 
     def apply(self, step: int, changes: DataFrame) -> DataFrame:
-        """Apply changes from the feed as ``step``, and return the counts after it."""
+        """Apply changes from the feed as ``step``, and return the counts after it.
+
+        If none of them is news and the dimensions are as they were, nothing is written and no encounter is read.
+        """
         if step > self.last_step:
-            self.journal.append(step, self._entries(keyed(changes), step))
+            news = materialize(self._news(keyed(changes)))
+            if not news.isEmpty() or not rests_on(self.store.latest(self.name), self.basis):
+                self.journal.append(step, self._entries(news))
         return self.settle()
 
-    def _add_journal(self, step: int) -> DataFrame:
-        visits = self._visits(self.journal.read(start=step, before=step + 1))
-        if (previous := self.store.latest(self.name, before=step)) is not None:
+    def settle(self) -> DataFrame:
+        """Finish the last step if it was stopped halfway, and return the counts after it."""
+        step = self.last_step
+        if step in self.store.versions(self.name):
+            return self.store.reopen(self.table)
+        entries = self.journal.read(start=step)
+        if step:
+            self.newest.upsert(step, entries.where("weight > 0").drop("weight"))
+
+        previous = self.store.latest(self.name, before=step)
+        if not rests_on(previous, self.basis):
+            previous = None if self.baseline is None else self.initial()
+            if len(self.journal.batches) > 1:
+                entries = self._with_withdrawals(self.newest.read().selectExpr("*", "1L AS weight"), self.newest.read())
+        visits = self._visits(entries)
+        if previous is not None:
             counted = Totals.of(previous, self.grain, {name: total(name) for name in visits.measures})
             visits = visits.with_rows(counted.rows.union(visits.rows.selectExpr(*counted.rows.columns)))
-        return self._store(step, visits)
-
-    def _entries(self, changes: DataFrame, step: int) -> DataFrame:
-        held = self.journal.read(before=step).where("weight > 0").selectExpr(*CHANGE_COLUMNS)
-        if self.baseline is not None:
-            held = held.union(self.baseline.selectExpr("encounter_id", "NULL", *_VISIT_COLUMNS))
-        touched = touched_by(held, changes, "encounter_id")
+        return self._store(self.table, visits, step)
 
-        # A struct sorts a null change id, which marks the baseline, below every change.
+    def _news(self, changes: DataFrame) -> DataFrame:
+        """For each encounter that a change makes newer: the ``new`` version, and the ``old`` one if it was fed."""
+        held = self.newest.unmerged()
+        if is_small(changes):
+            held = held.join(F.broadcast(changes.select("encounter_id")), "encounter_id", "left_semi")
         version = f"struct(change_id, {', '.join(_VISIT_COLUMNS)})"
-        contests = (
-            changes.selectExpr(*CHANGE_COLUMNS, "true AS incoming")
-            .union(touched.selectExpr(*CHANGE_COLUMNS, "false"))
-            .groupBy("encounter_id")
-            .agg(
-                F.expr(f"max(IF(incoming, {version}, NULL)) AS new"),
-                F.expr(f"max(IF(incoming, NULL, {version})) AS old"),
-                F.expr("count_if(change_id IS NULL) AS baseline_copies"),
+        new, old = (
+            latest_per_key(rows.select(*CHANGE_COLUMNS), "encounter_id", "change_id").selectExpr(
+                "encounter_id", f"{version} AS {name}"
             )
+            for name, rows in (("new", changes), ("old", held))
         )
-        withdrawn = "IF(old.change_id IS NULL, -baseline_copies, -1L)"
-        entries = contests.where("(new.change_id <= old.change_id) IS NOT TRUE").selectExpr(
-            "encounter_id", f"stack(2, new, 1L, old, {withdrawn}) AS (version, weight)"
-        )
-        return entries.where("weight != 0").selectExpr("encounter_id", "version.*", "weight")
+        return new.join(old, "encounter_id", "left").where("(new.change_id <= old.change_id) IS NOT TRUE")
+
+    def _entries(self, news: DataFrame) -> DataFrame:
+        versions = news.selectExpr("encounter_id", "stack(2, new, 1L, old, -1L) AS (version, weight)")
+        entries = versions.where("version IS NOT NULL").selectExpr("encounter_id", "version.*", "weight")
+        return self._with_withdrawals(entries, news.where("old IS NULL"))
+
+    def _with_withdrawals(self, entries: DataFrame, first_fed: DataFrame) -> DataFrame:
+        """Add a negative entry for each row of the baseline whose encounter is among the ``first_fed``."""
+        if self.baseline is None:
+            return entries
+        rows = self.baseline.selectExpr("encounter_id", "NULL AS change_id", *_VISIT_COLUMNS, "-1L AS weight")
+        return entries.union(lookup(rows, first_fed.select("encounter_id"), "encounter_id", "left_semi"))
 
     def _visits(self, weighted_encounters: DataFrame) -> Totals:
         tables = self.tables.replacing(fact_encounters=weighted_encounters)
         return _WEIGHTED.totals(tables, self.grain, list(_WEIGHTED.measures))
 
-    def _store(self, step: int, visits: Totals) -> DataFrame:
+    def _store(self, table: Table, visits: Totals, version: int | None = None) -> DataFrame:
         counts = visits.by(*self.grain).where("standard_visits > 0")
-        with_ratio = counts.selectExpr("*", "matched_visits / standard_visits AS continuity_ratio")
-        return self.store.publish(self.table, with_ratio, version=step)
+        further = "matched_visits / standard_visits AS continuity_ratio", f"{literal(self.basis)} AS basis"
+        return self.store.publish(table, counts.selectExpr("*", *further), version=version)
 
 
 def continuity_incremental_refresh(spark: SparkSession, source: Source, *, schema: str | None = None) -> DataFrame:
     """Apply the feed to the stored counts by facility and month. The result equals a full rebuild.
 
     The first run stores the counts of the fact table, which are shown as ``previous_visits``. After that
-    only the changed encounters are joined and counted. Changes that were applied before have no effect.
+    only the changed encounters are joined and counted, unless the dimensions have changed too. Changes that were
+    applied before have no effect.
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     counts = MonthlyContinuity(store, tables, "continuity_by_facility_month", "facility_id", baseline=tables.fact)
-    counts.settle()
-    refreshed = counts.apply(counts.last_step + 1, tables["encounter_feed"])
     initial = counts.initial().selectExpr(*counts.grain, "standard_visits AS previous_visits")
+    if counts.last_step:
+        counts.settle()
+    refreshed = counts.apply(counts.last_step + 1, tables["encounter_feed"])
     return lookup_null_safe(refreshed, initial, counts.grain, "left").fillna({"previous_visits": 0})
