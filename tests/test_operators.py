@@ -11,12 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import NOTHING_IS_SMALL, assert_rows, final_plan, settings
-from wardlight.operators import key_filter
+from wardlight.operators import percentiles
 from wardlight.operators.components import component_roots
 from wardlight.operators.filters import Selection, cross_filter
 from wardlight.operators.groups import Roster, ensure_one_per_group, fill_from_siblings, latest_per_key, top_per_group
-from wardlight.operators.joins import lookup
-from wardlight.operators.merge import merge_changes
+from wardlight.operators.joins import Salt, lookup
+from wardlight.operators.merge import apply_changes, winning_changes
 from wardlight.operators.ordering import numbered, standings
 from wardlight.operators.percentiles import exact_percentiles
 from wardlight.operators.reconcile import reconcile
@@ -51,14 +51,15 @@ def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark, frame, how):
     assert joined.count() == {"inner": 2, "left": 4, "left_anti": 2}[how]
 
 
-def test_the_key_bitmap_spares_most_rows_and_its_false_hits_are_harmless(spark, monkeypatch):
-    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 256)
-    rows, batch = spark.range(50_000).selectExpr("nullif(id, 5) AS id"), spark.range(0, 6000, 3)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        candidates, spared = key_filter.split_by_keys(rows, batch, "id")
-        assert 2000 < candidates.count() < 10_000
-        assert_rows(candidates.union(spared), rows)
-        assert_rows(key_filter.touched_by(rows, batch, "id"), batch)
+def test_any_number_of_hot_keys_is_spread(spark):
+    rows = spark.range(450_000, numPartitions=4).selectExpr("id % 150 AS key", "id")
+    tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, {**NOTHING_IS_SMALL, **tasks}):
+        hot, even = Salt.find(rows, ["key"], ["id"])
+        joined = lookup(rows, spark.range(150).toDF("key"), "key", spread_by="id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(hot.slices), bool(even)) == (150, False)
+    assert len(sizes) == 64 and max(sizes) < 1.3 * 450_000 / 64
 
 
 def test_standings_equal_counting(frame, either_route):
@@ -147,16 +148,16 @@ def test_reconcile_counts_copies(frame):
 
 def test_merge_never_lets_an_older_change_win(frame, either_route):
     target = [("a", None, "kept"), ("a", None, "kept"), ("b", None, "kept"), ("b", None, "kept"), ("c", 9, "inserted")]
-    merged = merge_changes(
-        frame(target, "id string, version int, merge_action string"),
-        frame([("a", 2), ("a", 1), ("c", 8), ("d", 3), ("d", 3)], "id string, version int"),
-        "id",
-        "version",
-    )
+    stored = frame(target, "id string, version int, merge_action string")
+    changes = frame([("a", 2), ("a", 1), ("c", 8), ("d", 3), ("d", 3)], "id string, version int")
+    merged = apply_changes(stored, winning_changes(stored, changes, "id", "version"), "id")
+    assert winning_changes(merged, changes, "id", "version").isEmpty()
     assert_rows(merged, [("a", 2, "updated"), *target[2:], ("d", 3, "inserted")])
 
 
-def test_exact_percentiles_equal_numpy(frame, either_route):
+@pytest.mark.parametrize("broadcast_ranks", [percentiles.MAX_BROADCAST_RANKS, 0])
+def test_exact_percentiles_equal_numpy(frame, either_route, monkeypatch, broadcast_ranks):
+    monkeypatch.setattr(percentiles, "MAX_BROADCAST_RANKS", broadcast_ranks)
     random = np.random.default_rng(3)
     groups = {
         "money": np.round(random.lognormal(9, 1, 3000), 2),

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, expected_rows, forget_catalog, run_with_stops, settings
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_rows,
+    executed_plans,
+    expected_rows,
+    forget_catalog,
+    run_with_stops,
+    settings,
+)
 from wardlight import Tables
+from wardlight.facilities.gold import publish_gold
 from wardlight.reports.expected_sql import ENCOUNTERS_BASE
 from wardlight.schema import FACT_ENCOUNTERS, STAR
 from wardlight.sources.feed import keyed, keyless
@@ -14,6 +28,7 @@ from wardlight.sources.store import Store
 from wardlight.warehouse import expected_sql
 from wardlight.warehouse.append_load import encounter_append_load
 from wardlight.warehouse.merge_load import encounter_merge_load
+from wardlight.warehouse.mixed_star import mixed_star_assets_deploy
 from wardlight.warehouse.publish import publish_star, star_schema_publish, warehouse_setup
 
 
@@ -88,11 +103,68 @@ def test_appending_neither_loses_nor_doubles_a_day(spark, awkward, tables, schem
     assert_rows(spark.table(f"{schema}.encounters_appended_quarantine").drop("batch_id"), keyless(feed))
 
 
-def test_rows_for_a_day_that_is_already_loaded_are_reported(spark, tables, schema, caplog):
-    partial_day = tables.replacing(encounter_feed=tables["encounter_feed"].where("hour(received_at) < 12"))
-    first = encounter_append_load(spark, partial_day, schema=schema, through="2026-01-01")
-    assert_rows(encounter_append_load(spark, tables, schema=schema, through="2026-01-01"), first)
-    assert "already loaded" in caplog.text and "2026-01-01" in caplog.text
+@pytest.mark.parametrize("first_part", ["received_at < '2026-01-03 12:00:00'", "change_id > 4e11"])
+def test_rows_that_a_loaded_day_gains_are_appended(spark, awkward, tables, schema, first_part):
+    feed = tables["encounter_feed"]
+    encounter_append_load(spark, tables.replacing(encounter_feed=feed.where(first_part).distinct()), schema=schema)
+    ledger = encounter_append_load(spark, tables, schema=schema)
+    assert_rows(ledger, expected_rows(awkward, expected_sql.ENCOUNTER_APPEND_LOAD))
+    everything = tables.fact.union(keyed(feed).select(*FACT_ENCOUNTERS.columns))
+    assert_rows(spark.table(f"{schema}.encounters_appended").drop("load_batch"), everything)
+
+
+def test_a_later_merge_does_not_shuffle_the_table_and_a_repeat_writes_nothing(spark, awkward, tables, schema):
+    older = tables.replacing(encounter_feed=tables["encounter_feed"].where("change_id < 5e11"))
+    with settings(spark, NOTHING_IS_SMALL):
+        encounter_merge_load(spark, older, schema=schema)
+        forget_catalog(spark, schema)
+        with executed_plans(spark) as plans:
+            merged = encounter_merge_load(spark, tables, schema=schema)
+        with patch.object(Store, "write", side_effect=AssertionError):
+            assert_rows(encounter_merge_load(spark, tables, schema=schema), merged)
+    assert_rows(merged, expected_rows(awkward, expected_sql.ENCOUNTER_MERGE_LOAD))
+    # A plan lists a scan as first planned and again as run.
+    scans = [scan for plan in plans for scan in set(re.findall(r"encounters_merged\n(Output.*\n.*\n.*)", plan))]
+    assert all("Bucketed: true" in scan for scan in scans)
+    assert ["total_paid" in scan for scan in scans] == [False, True]
+
+
+def test_a_colleague_sees_a_merge_through_the_stored_assets(spark, awkward, schema):
+    inputs = {path: path.read_bytes() for path in Path(awkward).iterdir()}
+    warehouse_setup(spark, awkward, schema=schema)
+    colleague, seen = spark.newSession(), []
+    for _ in range(2):
+        seen += colleague.sql(f"SELECT {schema}.pcp_continuity_ratio()").collect()
+        encounter_merge_load(spark, awkward, schema=schema)
+    stages = expected_rows(awkward, expected_sql.WAREHOUSE_FEED_LOAD)
+    assert_rows(spark.createDataFrame(seen), [row[-1:] for row in stages if row[0] != "first_load"])
+    columns = colleague.catalog.listColumns(f"{schema}.fact_encounters")
+    assert [(one.name, one.description) for one in columns] == [(f.name, f.comment) for f in FACT_ENCOUNTERS.fields]
+    assert inputs == {path: path.read_bytes() for path in Path(awkward).iterdir()}
+
+
+def test_publishing_replaces_a_plain_table_and_never_leaves_a_mix(spark, tables, schema):
+    store = Store.open(spark, schema)
+    tables["dim_facility"].limit(2).write.saveAsTable(store.qualified("dim_facility"))
+    failing = tables["dim_provider"].withColumn("npi", F.expr("IF(is_pcp, raise_error('lost'), npi)"))
+    with pytest.raises(PySparkException):
+        publish_star(store, tables.replacing(dim_provider=failing))
+    assert not store.has("fact_encounters") and store.table("dim_facility").count() == 2
+    assert_rows(publish_star(store, tables)["dim_facility"], tables["dim_facility"])
+
+
+def test_assets_over_a_mixed_star_follow_replaced_tables(spark, tables, schema):
+    shared = f"{schema}_shared"
+    deployed = mixed_star_assets_deploy(spark, tables, shared_schema=shared, schema=schema)
+    visits = dict(deployed.groupBy("star").sum("standard_visits").collect())
+    stored = {table.name for table in spark.catalog.listTables(schema) if table.tableType == "EXTERNAL"}
+    assert stored == {"dim_facility"}
+
+    own = Store.open(spark, schema)
+    publish_gold(own, own.table("dim_facility").withColumn("region", F.lit("Everywhere")))
+    Store.open(spark, shared).publish(FACT_ENCOUNTERS, tables.fact.union(tables.fact))
+    by_region = spark.newSession().table(f"{schema}.pcp_continuity_metrics").where("grain = 'region'")
+    assert_rows(by_region.select("region", "standard_visits"), [("Everywhere", 2 * visits["own"])])
 
 
 def test_clustered_encounters_lie_in_files_of_separate_dates(spark, tables):

@@ -1,4 +1,4 @@
-"""``MERGE`` for tables that have no such command."""
+"""``MERGE`` for tables that have no such command, in two steps so that a merge without effect writes nothing."""
 
 from __future__ import annotations
 
@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.groups import latest_per_key
-from wardlight.operators.joins import lookup
-from wardlight.operators.key_filter import split_by_keys
+from wardlight.operators.joins import is_small
 
 
-def merge_changes(target: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
-    """Upsert the newest change of each key, unless the target already has that ``version`` or a later one.
+def winning_changes(target: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
+    """The newest change of each key, unless the target already has that ``version`` or a later one.
 
-    ``target`` has the columns of ``changes`` and ``merge_action``; its version is null in rows that no
-    change has touched. A change replaces all rows of its key and is marked ``updated``, or else is marked
-    ``inserted``. Other rows stay as they are, repeats included.
+    ``target`` has the columns of ``changes`` and ``merge_action``, of which only that, the key and the version are
+    read; the version is null in rows that no change has touched. A winner is ``updated`` if the table had its key
+    before any merge, and else ``inserted``, so it does not matter how the changes are batched.
+    """
+    held = target.select(key, version, "merge_action")
+    if is_small(changes):
+        held = held.join(F.broadcast(changes.select(key)), key, "left_semi")
+    newest = held.groupBy(key).agg(F.expr(f"max({version}) AS _held"), F.expr("any(merge_action != 'inserted') AS _old"))
+    winners = latest_per_key(changes, key, version).join(newest, key, "left").where(f"({version} <= _held) IS NOT TRUE")
+    return winners.selectExpr(*changes.columns, "IF(_old, 'updated', 'inserted') AS merge_action")
+
+
+def apply_changes(target: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    """The target with each of the ``winners`` in place of all rows of its key. Other rows stay, repeats included.
 
-    The target only ever meets the changes' keys, so unless those are very many it stays mostly unshuffled.
+    This is a plain join, so a target that is bucketed by ``key`` is not shuffled however many the winners are.
     """
-    offered = changes.groupBy(key).agg(F.max(version).alias("_offered"))
-    candidates, untouched = split_by_keys(target, changes, key)
-    compared = lookup(candidates, offered, key, "left", keys_from=target)
-    kept = compared.where(f"_offered IS NULL OR {version} >= _offered").selectExpr(*target.columns)
-
-    matches = lookup(candidates.select(key, version), offered, key, keys_from=target)
-    held = matches.groupBy(key).agg(F.expr(f"count_if({version} >= _offered) > 0 AS _current"))
-    applied = latest_per_key(changes, key, version).join(held, key, "left").where("_current IS NOT TRUE")
-    action = "IF(_current IS NULL, 'inserted', 'updated') AS merge_action"
-    return untouched.union(kept).unionByName(applied.selectExpr(*changes.columns, action))
+    return target.join(winners.select(key), key, "left_anti").unionByName(winners)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -11,23 +10,19 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.quoting import literal, literals
+from wardlight.functions.quoting import literal
 from wardlight.operators.filters import Selection
-from wardlight.operators.key_filter import touched_by
+from wardlight.operators.joins import lookup
 from wardlight.schema import ENCOUNTER_FEED, FACT_ENCOUNTERS
-from wardlight.session import checkpoint, run_together
+from wardlight.session import checkpoint, materialize, run_together
 from wardlight.sources.batches import AppendTable, PartitionedTable
-from wardlight.sources.feed import HAS_KEY, keyed, keyless
+from wardlight.sources.feed import HAS_KEY, keyed, keyless, not_yet_taken
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, open_tables
 
-log = logging.getLogger(__name__)
-
 TABLE = "encounters_appended"
-_LEDGER_COLUMNS = (
-    "load_date date, appended_rows bigint, rejected_rows bigint, existing_id_rows bigint, table_rows bigint, "
-    "appended_folder string, rejected_folder string"
-)
+_GROWTH = ("appended_rows", "rejected_rows", "existing_id_rows")
+_LEDGER_COLUMNS = f"load_date date, {' bigint, '.join(_GROWTH)} bigint, appended_folder string, rejected_folder string"
 
 
 def encounter_append_load(
@@ -38,27 +33,26 @@ def encounter_append_load(
     through: str | date | None = None,
     days_per_commit: int = 50,
 ) -> DataFrame:
-    """Append each day of the feed that is not loaded yet, and return how the table grew on every loaded day.
+    """Append the rows of the feed that are not loaded yet, and return how the table grew on every loaded day.
 
     Nothing is replaced; ``existing_id_rows`` tells how many rows repeat an id that the table had before
     that day. Finding those scans the table's ids, so a backlog is loaded ``days_per_commit`` at a time, in
-    date order. A day is loaded once: while the feed is still growing, pass the last complete day as ``through``.
+    date order and up to the day ``through``. Rows that a loaded day gains later are appended too, and the figures
+    are then those of a single run over the whole feed.
     """
     tables = open_tables(spark, source)
     feed = tables.verified(ENCOUNTER_FEED).selectExpr("*", "date(received_at) AS load_date")
     load = DailyLoad(Store.open(spark, schema), tables.verified(FACT_ENCOUNTERS))
 
-    sizes = dict(Selection(end=through, date_field="load_date").apply(feed).groupBy("load_date").count().collect())
-    if grown := [str(day) for day, size in load.loaded.items() if sizes.get(day, 0) > size]:
-        log.warning("The feed has gained rows on days that are already loaded, which stay as they are: %s", grown)
-    for days in batched(sorted(sizes.keys() - load.loaded.keys()), days_per_commit):
-        load.append(feed, days)
+    pending = load.not_loaded(Selection(end=through, date_field="load_date").apply(feed))
+    for days in batched(sorted(day for (day,) in pending.select("load_date").distinct().collect()), days_per_commit):
+        load.append(pending, days)
     load.copy_fact()
-    return load.ledger.read().drop("appended_folder", "rejected_folder")
+    return load.growth()
 
 
 class DailyLoad:
-    """The table ``encounters_appended``, with a partition per day, its quarantine and its ledger.
+    """The table ``encounters_appended``, with a partition per day and commit, its quarantine and its ledger.
 
     The ledger is the point of no return. Rows are first written where no reader looks, then the ledger records
     their days and folders, and only recorded folders become partitions. A stop before the entry leaves no trace
@@ -70,26 +64,39 @@ class DailyLoad:
         self.table = PartitionedTable(
             store, TABLE, FACT_ENCOUNTERS.ddl, "The fact table and every change since.", "load_batch string"
         )
+        # The same files again, for the one column that the table does not show.
+        self.change_ids = PartitionedTable(
+            store, f"{TABLE}_changes", "change_id bigint", f"The changes appended to {TABLE}.", "load_batch string"
+        )
         self.quarantine = PartitionedTable(
             store, f"{TABLE}_quarantine", ENCOUNTER_FEED.ddl, "Changes without an encounter id."
         )
-        self.ledger = AppendTable(store, f"{TABLE}_ledger", _LEDGER_COLUMNS, f"The days loaded into {TABLE}.")
-        self.loaded = self._attach_recorded()
+        self.ledger = AppendTable(store, f"{TABLE}_ledger", _LEDGER_COLUMNS, f"What each commit added to {TABLE}.")
+        self._attach_recorded()
 
     def copy_fact(self) -> None:
         """Start the table as a copy of the fact table, unless that is done."""
         self.table.attach({"initial": self.store.versions(TABLE).get(0) or self.store.write(TABLE, 0, self.fact)})
 
-    def append(self, feed: DataFrame, days: Sequence[date]) -> None:
-        """Load the changes whose ``load_date`` is among ``days``: all of those days or none."""
-        # The bounds say nothing new, but unlike the list of days they reach the scan.
-        bounds = f"received_at >= TIMESTAMP_NTZ '{min(days)}' AND received_at < date_add(DATE '{max(days)}', 1)"
-        pending = feed.where(f"{bounds} AND string(load_date) IN ({literals(map(str, days))})")
+    def not_loaded(self, feed: DataFrame) -> DataFrame:
+        """The rows of ``feed`` that are neither appended nor rejected yet."""
+        if not self.ledger.batches:
+            return feed
+        taken = (self.store.table(table.name).select("change_id") for table in (self.change_ids, self.quarantine))
+        return materialize(not_yet_taken(feed, DataFrame.union(*taken)))
+
+    def append(self, changes: DataFrame, days: Sequence[date]) -> None:
+        """Load the changes from the first to the last of ``days``: all of them or none."""
+        # Unlike a condition on load_date, these bounds reach the scan.
+        pending = changes.where(
+            f"received_at >= TIMESTAMP_NTZ '{min(days)}' AND received_at < date_add(DATE '{max(days)}', 1)"
+        )
         # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
-        accepted = keyed(pending).selectExpr(*FACT_ENCOUNTERS.columns, "load_date").hint("rebalance", "load_date")
-        # Until a day is loaded the table equals the fact table, so the first load need not wait for the copy.
-        before = self.store.table(TABLE) if self.loaded else self.fact
+        accepted = keyed(pending).select(*FACT_ENCOUNTERS.columns, "change_id", "load_date").hint("rebalance", "load_date")
         commit = self.ledger.next_batch_id
+        # Until a day is loaded the table equals the fact table, so the first load need not wait for the copy.
+        stored = self.store.table(TABLE) if commit else self.fact.selectExpr("*", "'initial' AS load_batch")
+        before = stored.selectExpr("encounter_id", "try_cast(left(load_batch, 10) AS date) AS load_date")
         _, appended_folder, rejected_folder, growth = run_together(
             self.store.spark,
             [
@@ -101,39 +108,49 @@ class DailyLoad:
         )
         folders = (f"{literal(appended_folder)} AS appended_folder", f"{literal(rejected_folder)} AS rejected_folder")
         self.ledger.append(commit, growth.selectExpr("*", *folders))
-        self.loaded = self._attach_recorded()
-
-    def _attach_recorded(self) -> dict[date, int]:
-        """Make every recorded day visible, in date order, and return those days with their numbers of changes."""
-        if not self.ledger.batches:
-            return {}
-        self.copy_fact()
-        days = sorted(self.store.table(self.ledger.name).collect())
-        filled = [day for day in days if day.appended_rows]
-        self.table.attach({str(day.load_date): f"{day.appended_folder}/load_date={day.load_date}" for day in filled})
-        self.quarantine.attach({day.batch_id: day.rejected_folder for day in days})
-        return {day.load_date: day.appended_rows + day.rejected_rows for day in days}
+        self._attach_recorded()
+
+    def growth(self) -> DataFrame:
+        """The ledger added up by day. The window runs over one row per day."""
+        initial = self.store.table(TABLE).where("load_batch = 'initial'").count()
+        days = self.ledger.read().groupBy("load_date").agg(*(F.sum(name).alias(name) for name in _GROWTH))
+        return days.selectExpr("*", f"{initial} + sum(appended_rows) OVER (ORDER BY load_date) AS table_rows")
+
+    def _attach_recorded(self) -> None:
+        """Make the recorded commits visible that are not yet. The quarantine comes last, and so marks the finished."""
+        for commit in range(self.quarantine.last_attached() + 1, self.ledger.next_batch_id):
+            self.copy_fact()
+            days = self.ledger.read(start=commit, before=commit + 1).collect()
+            folders = {
+                f"{day.load_date}.{commit}": f"{day.appended_folder}/load_date={day.load_date}"
+                for day in sorted(days)
+                if day.appended_rows
+            }
+            self.table.attach(folders)
+            self.change_ids.attach(folders)
+            self.quarantine.attach({commit: days[0].rejected_folder})
 
 
 def daily_growth(table: DataFrame, pending: DataFrame) -> DataFrame:
-    """How ``table`` grows as the changes of each ``load_date`` in ``pending`` are appended in date order.
+    """What appending ``pending`` adds to the figures of each ``load_date``.
 
-    An id exists before a day if the table has it or an earlier day sent it. The table's ids are entered
-    under a null date, which sorts first, so that both cases are "not the id's first entry".
+    An id exists before a day if it has a row of an earlier one; the rows that ``table`` started with have a null
+    date, which sorts first. A late row can therefore also raise the figure of a later day that is already loaded.
     """
-    sent = pending.select("encounter_id", "load_date")
-    stored = touched_by(table.select("encounter_id"), sent, "encounter_id")
-    entries = sent.unionByName(stored, allowMissingColumns=True).groupBy("encounter_id", "load_date").count()
+    sent = pending.selectExpr("encounter_id", "load_date", "true AS is_new")
+    stored = lookup(table, sent.select("encounter_id").distinct(), "encounter_id", "left_semi")
+    entries = sent.union(stored.selectExpr("encounter_id", "load_date", "false")).groupBy("encounter_id", "load_date")
+    counted = entries.agg(F.expr("count_if(is_new) AS new"), F.expr("count_if(NOT is_new) AS old"))
     # Each id has at most one entry per day here, however often it was sent.
-    existed = "row_number() OVER (PARTITION BY encounter_id ORDER BY load_date) > 1"
-    days = (
-        entries.selectExpr("load_date", "count", f"{HAS_KEY} AS has_key", f"{existed} AS existed")
+    earlier = "OVER (PARTITION BY encounter_id ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    existing = f"CASE WHEN sum(old) {earlier} > 0 THEN new WHEN sum(new) {earlier} > 0 THEN new + old ELSE 0 END"
+    return (
+        counted.selectExpr("load_date", "new", f"{HAS_KEY} AS has_key", f"{existing} AS existing")
         .where("load_date IS NOT NULL")
         .groupBy("load_date")
         .agg(
-            F.expr("sum(IF(has_key, count, 0)) AS appended_rows"),
-            F.expr("sum(IF(has_key, 0, count)) AS rejected_rows"),
-            F.expr("sum(IF(has_key AND existed, count, 0)) AS existing_id_rows"),
+            F.expr("sum(IF(has_key, new, 0)) AS appended_rows"),
+            F.expr("sum(IF(has_key, 0, new)) AS rejected_rows"),
+            F.expr("sum(IF(has_key, existing, 0)) AS existing_id_rows"),
         )
     )
-    return days.selectExpr("*", f"{table.count()} + sum(appended_rows) OVER (ORDER BY load_date) AS table_rows")

@@ -1,6 +1,7 @@
 """What the warehouse jobs return by default, in plain DuckDB SQL. The tests compare each with its namesake."""
 
-from wardlight.continuity.expected_sql import GOVERNED, MATCHED, NEWEST_CHANGES
+from wardlight.continuity.expected_sql import GOVERNED, MATCHED, MEASURES, NEWEST_CHANGES, PATIENT, STANDARD
+from wardlight.facilities.expected_sql import CONFORMED_EXTRACT
 from wardlight.reports.expected_sql import rounded
 from wardlight.schema import STAR, Table
 
@@ -52,3 +53,36 @@ SELECT *, CAST((SELECT count(*) FROM fact_encounters) + sum(appended_rows) OVER
               AS table_rows
 FROM days
 """
+
+
+def _figures_after(stage: str, loaded: str) -> str:
+    return f"""(
+    WITH newest AS (
+        SELECT * EXCLUDE (change_id, changed_at, received_at) FROM encounter_feed
+        WHERE regexp_matches(encounter_id, '[^ ]') AND {loaded}
+        QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY change_id DESC) = 1
+    ), merged AS (
+        SELECT * FROM fact_encounters ANTI JOIN newest USING (encounter_id) UNION ALL SELECT * FROM newest
+    )
+    SELECT '{stage}' AS stage, (SELECT count(*) FROM merged) AS encounters, count(*) AS base_encounters,
+           100 * avg(readmitted_30d) AS readmit_rate_pct, (SELECT count(*) FROM merged {GOVERNED}) AS standard_visits,
+           (SELECT {MATCHED} / nullif(count(*), 0) FROM merged {STANDARD} {PATIENT}
+            WHERE admit_date BETWEEN DATE '2023-01-01' AND DATE '2025-12-31') AS continuity_ratio
+    FROM merged JOIN dim_provider USING (provider_id) JOIN dim_facility USING (facility_id)
+    JOIN dim_diagnosis ON icd10_code = primary_icd10_code
+    )"""
+
+
+WAREHOUSE_FEED_LOAD = f"""
+{_figures_after("published", "false")}
+UNION ALL {_figures_after("first_load", "received_at < TIMESTAMP '2026-01-15 12:00:00'")}
+UNION ALL {_figures_after("second_load", "true")}
+"""
+
+MIXED_STAR_ASSETS_DEPLOY = f"""
+SELECT 'shared' AS star, region, {MEASURES} FROM fact_encounters {GOVERNED} GROUP BY region
+UNION ALL
+SELECT 'own', region, {MEASURES}
+FROM fact_encounters {STANDARD} {PATIENT} JOIN dim_provider USING (provider_id)
+JOIN ({CONFORMED_EXTRACT}) USING (facility_id) GROUP BY region
+"""

@@ -1,23 +1,27 @@
-"""Upserting the feed into a stored table of current encounters."""
+"""Upserting the feed into the fact table that reports read."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.operators.joins import lookup
-from wardlight.operators.merge import merge_changes
+from wardlight.operators.joins import estimated_bytes, is_small, lookup
+from wardlight.operators.merge import apply_changes, winning_changes
 from wardlight.schema import ENCOUNTER_FEED, FACT_ENCOUNTERS, Field, Table
-from wardlight.session import run_together
+from wardlight.session import materialize, run_together, shuffle_partitions
 from wardlight.sources.feed import keyed, keyless
 from wardlight.sources.store import Store
-from wardlight.sources.tables import Source, open_tables
+from wardlight.sources.tables import Source, Tables, open_tables
 
+BUCKET_BYTES = 256 << 20
+
+# A second catalog entry over the files of the fact table, which shows the merge's bookkeeping as well.
 MERGED = Table(
     "encounters_merged",
-    "The fact table with the newest change of every fed encounter applied.",
+    "The fact table, and how each row got its values.",
     (
         *FACT_ENCOUNTERS.fields,
         Field("change_id", "bigint", "The change that gave the row its values; null if none has."),
@@ -28,26 +32,66 @@ QUARANTINE = replace(ENCOUNTER_FEED, name="encounters_merged_quarantine", commen
 
 
 def encounter_merge_load(spark: SparkSession, source: Source, *, schema: str | None = None) -> DataFrame:
-    """Merge the feed into ``encounters_merged``, which starts as the fact table; returns the stored rows.
+    """Merge the feed into ``fact_encounters`` in ``schema``, and return its rows with their ``merge_action``.
 
-    The change with the highest id wins whole, in this feed or an earlier one, so merging a feed again
-    changes no row. Changes without a key go to quarantine. Raises ``ValueError``, before anything is
+    The table is the one published there, so stored views and functions show the load; without one it starts as
+    that of ``source``. The change with the highest id wins whole, in this feed or an earlier one, and a feed
+    without news writes nothing. Changes without a key go to quarantine. Raises ``ValueError``, before anything is
     written, if the feed's columns or types are not the table's.
+
+    The first merge into a large table buckets it by encounter, so that later ones shuffle only the feed.
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     feed = tables.verified(ENCOUNTER_FEED)
+    merged, _ = run_together(spark, [partial(_merge, store, tables, keyed(feed)), partial(_reject, store, keyless(feed))])
+    return merged.drop("change_id")
+
+
+def _merge(store: Store, tables: Tables, changes: DataFrame) -> DataFrame:
+    key, (target, buckets) = FACT_ENCOUNTERS.key, _open_target(store, tables)
+    offered = changes.select(*FACT_ENCOUNTERS.columns, "change_id")
+    winners = materialize(winning_changes(target, offered, key, "change_id"))
+    if buckets is None:
+        buckets = 0 if is_small(target) else _bucket_count(target)
+        target = target.repartition(buckets, key) if buckets else target
+    elif winners.isEmpty():
+        return target
+    rows = apply_changes(target, winners.repartition(buckets, key) if buckets else winners, key)
+    # The files themselves say how they are bucketed, as the catalog may not outlive the session.
+    described = rows.withMetadata(key, {"buckets": buckets})
+    return _serve(store, store.stage(replace(FACT_ENCOUNTERS, buckets=buckets), described), described)
+
+
+def _open_target(store: Store, tables: Tables) -> tuple[DataFrame, int | None]:
+    """The current encounters with the merge's columns, and their buckets, or None if nothing was merged yet."""
+    name, versions = FACT_ENCOUNTERS.name, store.versions(FACT_ENCOUNTERS.name)
+    if versions and not store.has(name):
+        store.reopen(FACT_ENCOUNTERS)
+    if versions and (folder := store.served_folder(name)) in versions.values():
+        stored = store.spark.read.parquet(folder)
+        if "merge_action" in stored.columns:
+            return _serve(store, folder, stored), stored.schema[0].metadata["buckets"]
+    fact = (Tables.in_schema(store.spark, store.schema) if store.has(name) else tables).verified(FACT_ENCOUNTERS)
+    return fact.selectExpr("*", "bigint(NULL) AS change_id", "'kept' AS merge_action"), None
 
-    target = store.latest(MERGED.name)
-    if target is None:
-        target = tables.verified(FACT_ENCOUNTERS).selectExpr("*", "bigint(NULL) AS change_id", "'kept' AS merge_action")
-    changes = keyed(feed).selectExpr(*FACT_ENCOUNTERS.columns, "change_id")
-    merged = merge_changes(target, changes, "encounter_id", "change_id")
 
-    rejected = keyless(feed)
-    if (earlier := store.latest(QUARANTINE.name)) is not None:
+def _bucket_count(target: DataFrame) -> int:
+    """Enough buckets for all tasks, and for files of a good size where the size is known from files."""
+    spark = target.sparkSession
+    limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    by_size = math.ceil(estimated_bytes(target) / BUCKET_BYTES) if target.inputFiles() else 0
+    return min(max(shuffle_partitions(spark), by_size), limit)
+
+
+def _serve(store: Store, folder: str, rows: DataFrame) -> DataFrame:
+    store.register(FACT_ENCOUNTERS, folder, rows)
+    return store.register(replace(MERGED, buckets=rows.schema[0].metadata["buckets"]), folder, rows)
+
+
+def _reject(store: Store, rejected: DataFrame) -> None:
+    if (earlier := store.reopen(QUARANTINE)) is not None:
+        if rejected.exceptAll(earlier).isEmpty():
+            return
         resent = rejected.select("change_id").distinct()
         rejected = rejected.unionByName(lookup(earlier, resent, "change_id", "left_anti"))
-
-    writes = [partial(store.publish, MERGED, merged), partial(store.publish, QUARANTINE, rejected)]
-    stored, _ = run_together(spark, writes)
-    return stored.drop("change_id")
+    store.publish(QUARANTINE, rejected)
