@@ -31,7 +31,7 @@ FURNITURE_NAMES = frozenset(
     "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 HEADER_NAMES = frozenset("head header".split())
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
+CONTENT_NAMES = frozenset("article content entry main post story".split())
 # Words that make a name describe a layout, a state or a topic instead, as in "has-sidebar" and "tag-cookies".
 QUALIFIERS = frozenset("has with without no layout category tag".split())
 
@@ -47,21 +47,24 @@ OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
+    """``depth`` is 2 in an article element, 1 in the main or content area around it, and 0 elsewhere."""
+
     text: str
     words: int
     link_density: float
-    in_article: bool
+    depth: int
     in_furniture: bool
     is_heading: bool
+    is_title: bool
 
 
 class _Place(NamedTuple):
     """What the open elements say about the text in them. A ``frame`` is a header or form, which may wrap an article."""
 
-    article: bool = False
+    depth: int = 0
     furniture: bool = False
     frame: bool = False
-    heading: bool = False
+    heading: str = ""
     link: bool = False
     silent: bool = False
 
@@ -124,9 +127,9 @@ class _Flattener:
         if words := "".join([text for text, _ in runs]).split():
             linked = sum(len(text.split()) for text, place in runs if place.link)
             place = runs[0][1]
-            furniture = place.furniture or place.frame and not (place.article and place.heading)
-            density = min(1.0, linked / len(words))
-            self.blocks.append(Block(" ".join(words), len(words), density, place.article, furniture, place.heading))
+            furniture = place.furniture or place.frame and not (place.depth and place.heading)
+            measures = len(words), min(1.0, linked / len(words)), place.depth
+            self.blocks.append(Block(" ".join(words), *measures, furniture, bool(place.heading), place.heading == "h1"))
 
     def _pop(self, tag: str) -> None:
         """End the innermost open ``tag``, if there is one, and all that was left open in it."""
@@ -136,35 +139,33 @@ class _Flattener:
 
 
 def _traits(tag: str, attributes: str) -> frozenset[str]:
-    """What an element's attributes make of it: any of link, hidden, furniture, header and article."""
-    if not attributes:
+    """What an element's attributes make of it: any of link, hidden, furniture, header and content."""
+    if not attributes or tag in ("html", "body"):
         return frozenset()
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     traits = {"link"} if tag == "a" and "href" in values else set()
-    if tag in ("html", "body"):
-        return frozenset()
     if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         traits.add("hidden")
     if tag in BLOCK_TAGS:
-        # The id of a heading or section usually repeats its title, which may be about anything.
+        # The id of a heading usually repeats its title, which may be about anything.
         naming = ("class", "role") if tag in HEADING_TAGS else ("class", "role", "id")
         for name in " ".join(values.get(key, "") for key in naming).split():
             words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
-            kinds = (("furniture", FURNITURE_NAMES), ("header", HEADER_NAMES), ("article", ARTICLE_NAMES))
+            kinds = (("furniture", FURNITURE_NAMES), ("header", HEADER_NAMES), ("content", CONTENT_NAMES))
             traits.update(trait for trait, names in kinds if words & names and not words & QUALIFIERS)
     return frozenset(traits)
 
 
 @lru_cache(maxsize=4096)
 def _enter(outer: _Place, tag: str, traits: frozenset[str]) -> _Place:
-    is_furniture = tag in FURNITURE_TAGS or "furniture" in traits or tag == "form" and outer.article
+    is_furniture = tag in FURNITURE_TAGS or "furniture" in traits or tag == "form" and outer.depth > 0
     is_frame = tag in ("header", "form") or "header" in traits and tag not in HEADING_TAGS
     is_landmark = tag in ("article", "main")
     return _Place(
-        article=outer.article or is_landmark or "article" in traits and not is_frame,
+        depth=max(outer.depth, 2 * (tag == "article"), int(tag == "main" or "content" in traits and not is_frame)),
         furniture=tag != "main" and (outer.furniture or is_furniture),
         frame=not is_landmark and (outer.frame or is_frame),
-        heading=outer.heading or tag in HEADING_TAGS,
+        heading=tag if tag in HEADING_TAGS else outer.heading,
         link=outer.link or "link" in traits,
         silent=outer.silent or tag in SILENT_TAGS or "hidden" in traits,
     )

@@ -1,8 +1,9 @@
 """The labelled table that the default block classifier learns from.
 
 The pages are made up by hand, one for each common layout. A block is written as its number of words, then the
-percentage of them that are links if there are any, then flags: ``a`` in an article, ``f`` in furniture such as a
-menu or footer, ``h`` a heading. A leading ``+`` labels it as main text and a leading ``-`` as boilerplate.
+percentage of them that are links if there are any, then flags: ``a`` in an article or ``m`` in the main area,
+``f`` in furniture such as a menu or footer, ``h`` a heading or ``t`` the title. A leading ``+`` labels it as main text
+and a leading ``-`` as boilerplate.
 """
 
 from __future__ import annotations
@@ -24,11 +25,17 @@ LABELLED_PAGES = {
     "article with an advert and a table": "+11ah +39a -17af +52a +1a +1a +2a +1a +1:100a +26:15a -1af +9:33a",
     "article amid unnamed boxes": """
         -38 -1:100 -1:100 -1:100 -11 +7ah +64a +15a +90:3a -3h -55 -42 -8:100 -6:100 -73 -16:12""",
-    "article after an unnamed teaser": "-4h -61 -29 +6ah +18a +5:100a +44a +8:62a +2a -21 -9",
+    "article after an unnamed teaser": "-4h -61 -29 +6at +18a +5:100a +44a +8:62a +2a -21 -9",
     "article with unnamed link lists": """
         -1:100a -1:100a -2:100a +9ah +57a +3:100a +81a +14:57a +36a -6:100a -8:100a -5:100a -7:100a -10f""",
     "manual page with a linked title": "-1:100f -5f +4:100ah +28a +2ah +13:23a +6a +47a +2:100a -7f",
     "article between a menu and linked footer": "-2:100f +6:100ah +35a +22a +4:100a -1:100f -1:100f",
+    "article in a main area with extras": "-1:100f -33m +5at +21a +2a +9a -2mh -58m -47m -3:100m -12f",
+    "main area with teasers as articles": "-1:100 -7 +6mt +84m +3m +52m +110m -7:100ah -9:100ah -6:100ah -10",
+    "story between unnamed menus": """
+        -1:100 -2:100 -1:100 +4t +48 +1 +2h +63:3 -1:100 -1:100 -2:100 -4""",
+    "short story above a line of links": "-1:100 -1:100 -3:100 +5t +37 +6 +44:4 -5:80",
+    "long story above its tags": "+7t +92 +40 +2 +57 -1:100 -1:100 -1:100 -6:67 -5",
     "story in plain boxes": """
         -2:100 -1:100 -1:100 -1:100 -2:100 +9h +54 +38:5 +4 +77 +3h +61 +23 -1:100 -2:100 -1:100 -11:18""",
     "story in a layout table": """
@@ -46,7 +53,8 @@ LABELLED_PAGES = {
     "login page": "-1:100f -2fh -1f -1f -3:100f -26f -4f",
 }
 
-BLOCK = re.compile(r"([+-])(\d+)(?::(\d+))?(a?)(f?)(h?)")
+BLOCK = re.compile(r"([+-])(\d+)(?::(\d+))?([am]?)(f?)([ht]?)")
+DEPTHS = {"": 0, "m": 1, "a": 2}
 
 
 def labelled_pages() -> list[tuple[list[Block], list[bool]]]:
@@ -54,6 +62,9 @@ def labelled_pages() -> list[tuple[list[Block], list[bool]]]:
     pages = []
     for page in LABELLED_PAGES.values():
         rows = [BLOCK.fullmatch(block).groups() for block in page.split()]
-        blocks = [Block("", int(words), int(links or 0) / 100, *map(bool, flags)) for _, words, links, *flags in rows]
+        blocks = [
+            Block("", int(words), int(links or 0) / 100, DEPTHS[area], bool(furniture), bool(heading), heading == "t")
+            for _, words, links, area, furniture, heading in rows
+        ]
         pages.append((blocks, [label == "+" for label, *_ in rows]))
     return pages

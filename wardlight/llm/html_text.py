@@ -20,13 +20,13 @@ from wardlight.llm.decision_tree import Tree, grow_tree, tree_sql
 from wardlight.llm.html_blocks import Block, page_blocks
 from wardlight.llm.html_examples import labelled_pages
 
-BLOCKS = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), *[pa.bool_()] * 3])))
+BLOCKS = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), pa.int32(), *[pa.bool_()] * 3])))
 
 # What the tree knows about the block at index ``at`` of ``blocks``. Furniture is no one's neighbor.
 FEATURES = (
     "int(block.in_furniture)",
-    "int(block.in_article)",
-    "int(has_article AND NOT block.in_article)",
+    "int(block.depth < article_depth)",
+    "int(article_depth > 0)",
     "block.link_density",
     "block.words",
     *(
@@ -36,7 +36,17 @@ FEATURES = (
     ),
     "int(block.is_heading)",
 )
-HAS_ARTICLE = "exists(blocks, block -> block.in_article AND NOT block.in_furniture AND block.link_density < 1)"
+
+
+def _holds_article(depth: int) -> str:
+    """SQL for whether the markup at this depth holds the page's title or a quarter of its prose, and not just teasers."""
+    inside = f"NOT block.in_furniture AND block.depth >= {depth}"
+    prose = "IF(block.in_furniture, 0, block.words * (1 - block.link_density))"
+    balance = f"aggregate(blocks, 0D, (balance, block) -> balance + {prose} * IF({inside}, 3, -1))"
+    return f"exists(blocks, block -> block.is_title AND {inside}) OR {balance} > 0"
+
+
+ARTICLE_DEPTH = f"CASE WHEN {_holds_article(2)} THEN 2 WHEN {_holds_article(1)} THEN 1 ELSE 0 END"
 
 
 def flatten_pages(
@@ -64,7 +74,7 @@ def fit_block_tree(labelled: DataFrame, *, max_blocks: int = 100_000, max_depth:
     """
     described = f"transform(blocks, (block, at) -> CAST(array({', '.join(FEATURES)}) AS array<double>))"
     blocks = (
-        labelled.selectExpr("blocks", "is_main_text", f"{HAS_ARTICLE} AS has_article")
+        labelled.selectExpr("blocks", "is_main_text", f"{ARTICLE_DEPTH} AS article_depth")
         .selectExpr("xxhash64(blocks) AS page", "is_main_text", f"posexplode({described}) AS (at, features)")
         .selectExpr("xxhash64(page, at) AS draw", "features", "get(is_main_text, at) AS label")
     )
@@ -88,5 +98,5 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None, **columns: str
     tree = fit_block_tree(example_pages(pages.sparkSession)) if tree is None else tree
     accepted = f"filter(blocks, (block, at) -> {tree_sql(tree, FEATURES)})"
     # Passing the page's one fact through a lambda has it worked out once, and not once for each block.
-    text = f"transform(array({HAS_ARTICLE}), has_article -> array_join({accepted}.text, '\\n'))[0]"
+    text = f"transform(array({ARTICLE_DEPTH}), article_depth -> array_join({accepted}.text, '\\n'))[0]"
     return flatten_pages(pages, **columns).selectExpr("page_id", "url", f"{text} AS text")
