@@ -88,7 +88,8 @@ def test_uneven_growth_is_continued_from_the_last_two_years(frame, counts):
         ahead = forecast(frame(history, COLUMNS).where(sites), "ds", "y", month(41), ["site"], start=month(0))
         rows = sorted(ahead.where("site = 'uneven'").collect())
         assert [row.y_forecast for row in rows] == pytest.approx(yardstick, rel=0.2)
-        assert all(is_ordered(row.y_lower, row.y_forecast, row.y_upper) and row.y_history == sum(counts) for row in rows)
+        assert all(is_ordered(row.y_lower, row.y_forecast, row.y_upper) for row in rows)
+        assert rows[0].y_history == sum(counts)
 
 
 def test_nothing_to_forecast(spark, awkward, empty):

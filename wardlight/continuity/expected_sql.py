@@ -146,7 +146,9 @@ SELECT *, lead(valid_from) OVER (PARTITION BY patient_id ORDER BY valid_from NUL
 CONTINUITY_AFTER_REASSIGNMENT = f"""
 WITH judged AS (
     SELECT visit.*, IF(effective_date <= admit_date, new_pcp_id, assigned_pcp_id) AS pcp_id
-    FROM (SELECT patient_id, provider_id, facility_id, admit_date, assigned_pcp_id FROM fact_encounters {GOVERNED}) visit
+    FROM (
+        SELECT patient_id, provider_id, facility_id, admit_date, assigned_pcp_id FROM fact_encounters {GOVERNED}
+    ) visit
     ASOF LEFT JOIN ({_DECISIONS}) decision ON visit.patient_id = decision.patient_id AND admit_date >= effective_date
 )
 SELECT facility_id, date_trunc('month', admit_date)::DATE AS month, count(*) AS standard_visits,

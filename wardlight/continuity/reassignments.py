@@ -58,7 +58,8 @@ def patient_pcp_history(spark: SparkSession, source: Source, *, schema: str | No
     checked = lookup(entries, patients.selectExpr("patient_id", "true AS known"), "patient_id", "left")
     rejected = checked.where("effective_date IS NULL OR known IS NULL").select(entries.columns).distinct()
     history = pcp_periods(patients, final_decisions(entries))
-    return run_together(spark, [partial(store.publish, HISTORY, history), partial(store.publish, QUARANTINE, rejected)])[0]
+    writes = [partial(store.publish, HISTORY, history), partial(store.publish, QUARANTINE, rejected)]
+    return run_together(spark, writes)[0]
 
 
 def continuity_after_reassignment(spark: SparkSession, source: Source, *, schema: str | None = None) -> DataFrame:
@@ -85,7 +86,8 @@ def continuity_after_reassignment(spark: SparkSession, source: Source, *, schema
     applied = store.latest(APPLIED.name, before=max(store.versions(COUNTS.name)) + 1)
 
     decisions = materialize(final_decisions(applied.union(entries)))
-    changed = materialize(decisions.join(applied, list(_DECISION_COLUMNS[:3]), "left_anti").select("patient_id").distinct())
+    news = decisions.join(applied, ["patient_id", "effective_date", "reassignment_id"], "left_anti")
+    changed = materialize(news.select("patient_id").distinct())
     if changed.isEmpty():
         return counts
     patients, old, new = (
@@ -129,9 +131,10 @@ def _matches_gained(tables: Tables, old: DataFrame, new: DataFrame) -> DataFrame
     periods = materialize(by_pair.agg(F.expr("collect_list(struct(valid_from, valid_to, sign)) AS periods")))
 
     # A visit without a date belongs to the first period.
-    covers = "(period.valid_from IS NULL OR period.valid_from <= admit_date) AND (period.valid_to <= admit_date) IS NOT TRUE"
-    gain = f"aggregate(periods, 0L, (gain, period) -> gain + IF({covers}, period.sign, 0)) AS gain"
+    begun, ended = "period.valid_from IS NULL OR period.valid_from <= admit_date", "period.valid_to <= admit_date"
+    sign = f"IF(({begun}) AND ({ended}) IS NOT TRUE, period.sign, 0)"
+    gain = f"aggregate(periods, 0L, (gain, period) -> gain + {sign}) AS gain"
     visits = lookup(with_row_index(tables.fact), periods, ["patient_id", "provider_id"], keys_from=tables.fact)
-    affected = visits.selectExpr(*STANDARD_VISITS.columns, "visit_type_id", gain).where("gain != 0")
+    affected = materialize(visits.selectExpr(*STANDARD_VISITS.columns, "visit_type_id", gain).where("gain != 0"))
     view = replace(_MONTHLY, source=replace(STANDARD_VISITS, columns=(*STANDARD_VISITS.columns, "gain")))
-    return view.query(tables.replacing(fact_encounters=materialize(affected)), _GRAIN, {"matched_visits": total("gain")})
+    return view.query(tables.replacing(fact_encounters=affected), _GRAIN, {"matched_visits": total("gain")})

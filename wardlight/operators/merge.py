@@ -19,7 +19,7 @@ def winning_changes(target: DataFrame, changes: DataFrame, key: str, version: st
     held = target.select(key, version, "merge_action")
     if is_small(changes):
         held = held.join(F.broadcast(changes.select(key)), key, "left_semi")
-    newest = held.groupBy(key).agg(F.expr(f"max({version}) AS _held"), F.expr("any(merge_action != 'inserted') AS _old"))
+    newest = held.groupBy(key).agg(F.max(version).alias("_held"), F.expr("any(merge_action != 'inserted') AS _old"))
     winners = latest_per_key(changes, key, version).join(newest, key, "left").where(f"({version} <= _held) IS NOT TRUE")
     return winners.selectExpr(*changes.columns, "IF(_old, 'updated', 'inserted') AS merge_action")
 

@@ -88,8 +88,8 @@ class MetricView:
         for name in sorted(set().union(*roles)):
             role = ROLES[name]
             dimension = role.rows(tables).drop(*set(rows.columns) - {role.column})
-            flagged, salt_from = dimension.selectExpr("*", f"true _knows_{name}"), partial(tables.fact_salt, role.column)
-            rows = lookup(rows, flagged, role.column, "left", salt_from=salt_from)
+            flagged = dimension.selectExpr("*", f"true AS _knows_{name}")
+            rows = lookup(rows, flagged, role.column, "left", salt_from=partial(tables.fact_salt, role.column))
 
         groupings = [(*one.fields, *known) for one, known in zip(reports, flags)]
         fields = dict.fromkeys(name for grouping in groupings for name in grouping)
@@ -157,7 +157,8 @@ def _join_dimensions(totals: Totals, by_key: Mapping[str, DataFrame], fields: Se
             # Even a hot key is a single row now, so there is nothing to salt.
             joined = totals.rows.join(dimension, key)
         elif key in tables.fact.columns:
-            joined = lookup(totals.rows, dimension, key, keys_from=tables.fact, salt_from=partial(tables.fact_salt, key))
+            salt_from = partial(tables.fact_salt, key)
+            joined = lookup(totals.rows, dimension, key, keys_from=tables.fact, salt_from=salt_from)
         else:
             joined = lookup(totals.rows, dimension, key)
         totals = totals.with_rows(joined)

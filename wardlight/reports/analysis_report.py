@@ -47,6 +47,6 @@ def analysis_report_refresh(
         return stored.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count")
 
     datasets = {"provider_performance": partial(provider_performance, spark, tables, min_encounters=min_encounters)}
-    for (name, report), totals in zip(small_reports.items(), OUTCOMES.totals_together(tables, [*small_reports.values()])):
-        datasets[name] = partial(report.rows, totals, tables)
+    for name, totals in zip(small_reports, OUTCOMES.totals_together(tables, list(small_reports.values()))):
+        datasets[name] = partial(small_reports[name].rows, totals, tables)
     return reduce(DataFrame.union, run_together(spark, (partial(refresh, *item) for item in datasets.items())))

@@ -51,7 +51,7 @@ def land_lines(lines: DataFrame, header: Sequence[str], folder: str, through: in
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file_name`` with the ``arrival`` of its last piece, from the listing alone; files without records included."""
+    """Each ``file_name`` with the ``arrival`` of its last piece, from the listing; empty files included."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     listed = _load(spark, spark.read.format("binaryFile"), folder, schema, [])
     return listed.groupBy("file_name").agg(F.max("arrival").alias("arrival"))

@@ -11,7 +11,9 @@ from wardlight.session import materialize
 HAS_KEY = "coalesce(trim(encounter_id) != '', false)"
 
 # Reduces versions of encounters, the table ``{rows}``, to the newest of each.
-NEWEST_VERSION = "SELECT newest.* FROM (SELECT max_by(struct(*), change_id) AS newest FROM {rows} GROUP BY encounter_id)"
+NEWEST_VERSION = """
+    SELECT newest.* FROM (SELECT max_by(struct(*), change_id) AS newest FROM {rows} GROUP BY encounter_id)
+"""
 
 
 def keyed(changes: DataFrame) -> DataFrame:

@@ -51,9 +51,9 @@ class Store:
             spark.sql(f"CREATE SCHEMA {identifier(schema)} LOCATION {literal(location)}")
             log.info("No schema was named, so this run stores its tables in %s", schema)
         else:
-            if not (is_local(spark) or spark.catalog.databaseExists(identifier(schema))):
-                if spark.conf.get("spark.sql.warehouse.dir").rstrip("/") == f"file:{os.path.abspath('spark-warehouse')}":
-                    raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors share.")
+            is_default = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") == f"file:{os.getcwd()}/spark-warehouse"
+            if is_default and not is_local(spark) and not spark.catalog.databaseExists(identifier(schema)):
+                raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors share.")
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)}")
             location = spark.catalog.getDatabase(schema).locationUri
         return cls(spark, schema, location)

@@ -92,7 +92,7 @@ class DailyLoad:
             f"received_at >= TIMESTAMP_NTZ '{min(days)}' AND received_at < date_add(DATE '{max(days)}', 1)"
         )
         # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
-        accepted = keyed(pending).select(*FACT_ENCOUNTERS.columns, "change_id", "load_date").hint("rebalance", "load_date")
+        accepted = keyed(pending).drop("changed_at", "received_at").hint("rebalance", "load_date")
         commit = self.ledger.next_batch_id
         # Until a day is loaded the table equals the fact table, so the first load need not wait for the copy.
         stored = self.store.table(TABLE) if commit else self.fact.selectExpr("*", "'initial' AS load_batch")

@@ -43,8 +43,8 @@ def encounter_merge_load(spark: SparkSession, source: Source, *, schema: str | N
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     feed = tables.verified(ENCOUNTER_FEED)
-    merged, _ = run_together(spark, [partial(_merge, store, tables, keyed(feed)), partial(_reject, store, keyless(feed))])
-    return merged.drop("change_id")
+    steps = [partial(_merge, store, tables, keyed(feed)), partial(_reject, store, keyless(feed))]
+    return run_together(spark, steps)[0].drop("change_id")
 
 
 def _merge(store: Store, tables: Tables, changes: DataFrame) -> DataFrame:

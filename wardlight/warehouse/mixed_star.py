@@ -28,7 +28,8 @@ def mixed_star_assets_deploy(
     """
     if schema and shared_schema and schema.lower() == shared_schema.lower():
         raise ValueError("One's own dimension needs a schema of its own, so that the shared tables stay untouched")
-    tables, shared_store, own_store = open_tables(spark, source), Store.open(spark, shared_schema), Store.open(spark, schema)
+    tables = open_tables(spark, source)
+    shared_store, own_store = Store.open(spark, shared_schema), Store.open(spark, schema)
     shared, _ = run_together(
         spark,
         [
