@@ -39,7 +39,7 @@ FEATURES = (
 
 
 def _holds_article(depth: int) -> str:
-    """SQL for whether the markup at this depth holds the page's title or a quarter of its prose, and not just teasers."""
+    """SQL for whether the markup at this depth holds the page's title or a quarter of its prose."""
     inside = f"NOT block.in_furniture AND block.depth >= {depth}"
     prose = "IF(block.in_furniture, 0, block.words * (1 - block.link_density))"
     balance = f"aggregate(blocks, 0D, (balance, block) -> balance + {prose} * IF({inside}, 3, -1))"

@@ -14,7 +14,7 @@ import string
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,7 +150,7 @@ def _similarity_join(blocks: DataFrame, templates: Sequence[_Template]) -> DataF
         members = literals(sorted(map(rank.get, template.tokens)))
         return f"{literals([number, template.label, template.text, template.needed])}, array({members})"
 
-    wanted = _constants(spark, "number, label, template, needed, members", (described(*t) for t in enumerate(templates)))
+    wanted = _constants(spark, "number, label, template, needed, members", map(described, count(), templates))
     # Two sets that share n tokens share one that is in neither's last n - 1.
     wanted_prefixes = wanted.selectExpr(
         "number",
