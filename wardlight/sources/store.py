@@ -16,6 +16,7 @@ import logging
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,10 +69,11 @@ class Store:
     def has(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def served_folder(self, name: str) -> str:
-        """The folder that the catalog points at."""
+    def served_version(self, name: str) -> str | None:
+        """The folder of the version that the catalog points at, or None if it points elsewhere."""
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        return files.absolute(self.spark, [row.data_type for row in details if row.col_name == "Location"][-1])
+        served = [row.data_type for row in details if row.col_name == "Location"]
+        return {basename(folder): folder for folder in self.versions(name).values()}.get(basename("".join(served)))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

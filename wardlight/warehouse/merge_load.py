@@ -67,7 +67,7 @@ def _open_target(store: Store, tables: Tables) -> tuple[DataFrame, int | None]:
     name, versions = FACT_ENCOUNTERS.name, store.versions(FACT_ENCOUNTERS.name)
     if versions and not store.has(name):
         store.reopen(FACT_ENCOUNTERS)
-    if versions and (folder := store.served_folder(name)) in versions.values():
+    if versions and (folder := store.served_version(name)):
         stored = store.spark.read.parquet(folder)
         if "merge_action" in stored.columns:
             return _serve(store, folder, stored), stored.schema[0].metadata["buckets"]
