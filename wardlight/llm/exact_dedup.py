@@ -29,6 +29,8 @@ UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
 
 SLOTS = "shard int, buckets long, slot long, fingerprint int, digest binary, copies long"
 SHARD_DIGESTS = 200_000
+# Up to so many hits are broadcast, at eight bytes each, and only their texts are shuffled. Beyond that all texts are.
+MAX_BROADCAST_HITS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,11 @@ def exact_duplicates(
     salt = cache(lambda: Salt.find(index.slots, ["digest"], weight="copies")[0])
 
     rows = _digested(spread(ids_and_texts(docs, id_column, text_column)).selectExpr(f"{ROW_KEY} AS row_key", "text"))
-    flagged = lookup(rows, materialize(hits), "digest", "left", spread_by="row_key", salt_from=salt)
+    if hits.count() <= MAX_BROADCAST_HITS:
+        buckets = hits.selectExpr("xxhash64(digest) AS bucket", "is_hit").distinct()
+        flagged = rows.withColumn("bucket", F.xxhash64("digest")).join(F.broadcast(buckets), "bucket", "left")
+    else:
+        flagged = lookup(rows, hits, "digest", "left", spread_by="row_key", salt_from=salt)
     stored = materialize(flagged.selectExpr("row_key", "digest", "IF(is_hit, content, NULL) AS content"))
 
     suspects = stored.where("content IS NOT NULL")
