@@ -25,13 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.quoting import identifier
-from wardlight.llm.batches import map_batches, map_slices, raw_bytes
+from wardlight.llm.batches import SLICE_BYTES, bounded_runs, map_batches, map_slices, offsets_of, raw_bytes
 from wardlight.llm.corpus import ids_and_texts, spread
 from wardlight.llm.words import ChunkedEncoder
 
-# The usual split of byte-level vocabularies. No token spans two matches.
+# The usual split of byte-level vocabularies. No token spans two matches. What counts as a letter or digit follows
+# the Unicode version of the regex package.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+ENCODED = "doc_id long, token_ids array<int>"
+DECODED = f"{ENCODED}, decoded binary"
+
 LEAF_BYTES = 4
 LEAF_TOKENS = 4096
 CACHED_NODES = 1 << 17
@@ -48,21 +52,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_texts(
-    docs: DataFrame, ranks: Mapping[bytes, int], *, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    *,
+    with_decoded: bool = False,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """One row of ``doc_id, token_ids`` for every row of ``docs``, without a shuffle.
 
+    ``with_decoded`` adds what :func:`decode_tokens` would, in the same task, which spares the ids a second trip
+    to Python.
+
     A null or empty text has no ids, a long one is encoded whole, and a null or repeated id is passed on as it
     is. There are no special tokens. Of equal merges the leftmost comes first.
     """
     shared = _broadcast(docs, ranks)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = _text_encoder(shared)(batch["text"])
-        return pa.record_batch({"doc_id": batch["doc_id"], "token_ids": pa.ListArray.from_arrays(offsets, ids)})
+        ids, offsets = _worker_encoder(shared)(batch["text"])
+        encoded = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": pa.ListArray.from_arrays(offsets, ids)})
+        return _with_decoded(encoded, shared) if with_decoded else encoded
 
-    texts = spread(ids_and_texts(docs, id_column, text_column))
-    return map_slices(texts, encode, "doc_id long, token_ids array<int>")
+    return map_slices(spread(ids_and_texts(docs, id_column, text_column)), encode, DECODED if with_decoded else ENCODED)
 
 
 def decode_tokens(
@@ -76,20 +88,23 @@ def decode_tokens(
     shared = _broadcast(encoded, ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array([*_tokens_by_id(shared.value), None], pa.large_binary())
-        unknown = len(tokens) - 1
         for batch in batches:
-            lists = batch["token_ids"]
-            ids = lists.values.fill_null(unknown).to_numpy()
-            ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-            texts = [_concatenate(tokens, ids[start:stop]) for start, stop in pairwise(lists.offsets.to_pylist())]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            for run in bounded_runs(pc.list_value_length(batch["token_ids"]).to_numpy(), SLICE_BYTES // 4):
+                yield _with_decoded(batch[run], shared)
 
     lists = encoded.select(
         F.col(identifier(id_column)).cast("long").alias("doc_id"),
         F.coalesce(F.col(identifier(ids_column)), F.array()).cast("array<int>").alias("token_ids"),
     )
-    return map_batches(lists, decode, "doc_id long, token_ids array<int>, decoded binary")
+    return map_batches(lists, decode, DECODED)
+
+
+def text_encoder(ranks: Mapping[bytes, int]) -> ChunkedEncoder:
+    """An encoder for arrays of texts, which runs the tree reduction once for each distinct word."""
+    encode = TreeEncoder(ranks).encode
+    return ChunkedEncoder(
+        lambda chunks: pa.array([array("i", encode(chunk)).tobytes() for chunk in chunks], pa.large_binary())
+    )
 
 
 class TreeEncoder:
@@ -153,6 +168,15 @@ class TreeEncoder:
         return tokens
 
 
+def _with_decoded(encoded: pa.RecordBatch, ranks: Broadcast) -> pa.RecordBatch:
+    tokens, lists = _worker_tokens(ranks), encoded["token_ids"]
+    unknown = len(tokens) - 1
+    ids = np.minimum(pc.list_flatten(lists).fill_null(unknown).to_numpy().view(np.uint32), unknown)
+    bounds = offsets_of(pc.list_value_length(lists).to_numpy())
+    texts = [_concatenate(tokens, ids[start:stop]) for start, stop in pairwise(bounds)]
+    return encoded.append_column("decoded", pa.array(texts, pa.binary()))
+
+
 def _concatenate(tokens: pa.Array, ids: np.ndarray) -> bytes | None:
     """Decode both halves of ``ids`` and put them end to end."""
     if len(ids) <= LEAF_TOKENS:
@@ -176,9 +200,12 @@ def _broadcast(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
 
 
 @lru_cache(maxsize=1)
-def _text_encoder(ranks: Broadcast) -> ChunkedEncoder:
-    """A worker's encoder, whose caches stay warm from task to task."""
-    encode = TreeEncoder(ranks.value).encode
-    return ChunkedEncoder(
-        lambda chunks: pa.array([array("i", encode(chunk)).tobytes() for chunk in chunks], pa.large_binary())
-    )
+def _worker_encoder(ranks: Broadcast) -> ChunkedEncoder:
+    """A worker keeps its encoder, so that the caches stay warm from task to task."""
+    return text_encoder(ranks.value)
+
+
+@lru_cache(maxsize=1)
+def _worker_tokens(ranks: Broadcast) -> pa.Array:
+    """The bytes of each id, and a null after the last for all unknown ones."""
+    return pa.array([*_tokens_by_id(ranks.value), None], pa.large_binary())

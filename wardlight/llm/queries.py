@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.bpe import decode_tokens, encode_texts, read_ranks
+from wardlight.llm.bpe import encode_texts, read_ranks
 from wardlight.llm.corpus import in_fold, read_table, tokenizer_path
 from wardlight.llm.embedding_dedup import embedding_duplicates
 from wardlight.llm.exact_dedup import exact_duplicates
@@ -39,7 +39,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: the number of its tokens, and digests of their ids and of what they decode to."""
     ranks = read_ranks(tokenizer_path(BYTE_VOCABULARY, tokenizer_dir))
-    return decode_tokens(encode_texts(read_table(spark, folder, "documents"), ranks), ranks).selectExpr(
+    return encode_texts(read_table(spark, folder, "documents"), ranks, with_decoded=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
