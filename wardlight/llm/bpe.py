@@ -13,6 +13,7 @@ import base64
 from array import array
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
@@ -37,6 +38,7 @@ ENCODED = "doc_id long, token_ids array<int>"
 DECODED = f"{ENCODED}, decoded binary"
 
 LEAF_BYTES = 4
+SHORT_BYTES = 64
 LEAF_TOKENS = 4096
 CACHED_NODES = 1 << 17
 CACHED_NODE_BYTES = 9
@@ -122,13 +124,21 @@ class TreeEncoder:
             ids += (self._ranks[piece],) if piece in self._ranks else self.reduce(piece)
         return ids
 
-    def reduce(self, data: bytes) -> Tokens:
-        """Encode both halves of ``data`` and join them."""
+    def reduce(self, data: bytes, twins: dict[bytes, Tokens] | None = None) -> Tokens:
+        """Encode both halves of ``data`` and join them.
+
+        In a long repetition every join runs through a whole half, but the nodes repeat too, and ``twins`` has
+        those of this tree that are done.
+        """
         if len(data) <= LEAF_BYTES:
-            return self.merge(data)
-        left, right = data[: len(data) // 2], data[len(data) // 2 :]
-        known = self._nodes.get
-        return self._remember(data, self.join(known(left) or self.reduce(left), known(right) or self.reduce(right)))
+            return self._nodes.get(data) or self.merge(data)
+        twins = {} if twins is None else twins
+        if not (tokens := self._nodes.get(data) or twins.get(data)):
+            left, right = data[: len(data) // 2], data[len(data) // 2 :]
+            tokens = self._remember(data, self.join(self.reduce(left, twins), self.reduce(right, twins)))
+            if len(data) > SHORT_BYTES:
+                twins[data] = tokens
+        return tokens
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The monoid's operation: widen the window on each side until its outermost token there survives."""
@@ -147,6 +157,8 @@ class TreeEncoder:
 
     def merge(self, data: bytes) -> Tokens:
         """Encode a leaf or a window by the definition: merge the pair of lowest rank until none is a token."""
+        if len(data) > SHORT_BYTES:
+            return self._merge_long(data)
         rank = self._ranks.get
         parts = [data[at : at + 1] for at in range(len(data))]
         pairs = [rank(data[at : at + 2], MAX_VOCABULARY) for at in range(len(data) - 1)]
@@ -160,6 +172,27 @@ class TreeEncoder:
                 pairs[at] = rank(merged + parts[at + 1], MAX_VOCABULARY)
         return self._remember(data, tuple(map(rank, parts)))
 
+    def _merge_long(self, data: bytes) -> Tokens:
+        """The same with a heap of candidate merges, for the rare window that has grown long."""
+        stop_of = dict(pairwise(range(len(data) + 1)))
+        start_of = {stop: start for start, stop in stop_of.items()}
+        candidates = []
+
+        def offer(start: int | None, stop: int | None) -> None:
+            if start is not None and stop is not None and (rank := self._ranks.get(data[start:stop])) is not None:
+                heappush(candidates, (rank, start, stop))
+
+        for start in range(len(data) - 1):
+            offer(start, start + 2)
+        while candidates:
+            _, start, stop = heappop(candidates)
+            if stop_of.get(seam := stop_of.get(start)) == stop:
+                del stop_of[seam], start_of[seam]
+                stop_of[start], start_of[stop] = stop, start
+                offer(start_of.get(start), stop)
+                offer(start, stop_of.get(stop))
+        return tuple(self._ranks[data[start:stop]] for start, stop in stop_of.items())
+
     def _remember(self, data: bytes, tokens: Tokens) -> Tokens:
         if len(data) <= CACHED_NODE_BYTES:
             if len(self._nodes) >= CACHED_NODES:
