@@ -13,8 +13,8 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import Counter, defaultdict, deque
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -24,17 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlight.llm.batches import binary_array, expand, map_slices, offsets_of, raw_bytes
+from wardlight.llm.batches import binary_array, expand, map_slices, offsets_of
 from wardlight.llm.corpus import ids_and_texts, spread
-from wardlight.llm.words import ChunkedEncoder
+from wardlight.llm.tokenizing import TextEncoder, text_encoder
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SEQUENCES_PER_POOL = 1 << 32
 MAX_TOKENIZER_BYTES = 64 << 20
-TEXTS_PER_CALL = 128
-
-# Has every kind of place at which texts are cut into chunks, to see whether a tokenizer minds.
-CHUNKING_PROBE = "It's one, two.  Three...\n\nFour: 56 é\n x.y,z\t(of the) 。 end. "
 
 
 def pack_documents(
@@ -65,7 +61,7 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = _text_encoder(definition)(batch["text"])
+        ids, offsets = _worker_encoder(definition)(batch["text"])
         doc_tokens = np.diff(offsets) + 1
         rows, numbers = expand(-(-doc_tokens // window))
         lengths = np.minimum(doc_tokens[rows] - numbers * window, window)
@@ -170,27 +166,7 @@ def _rounds(batches: Iterator[pa.RecordBatch], window: int, size: int) -> Iterat
     yield from held
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
-    """The ids of each text. Passing many as the words of one input saves most of the cost of a call."""
-    ids, counts = [], []
-    for start in range(0, len(texts), TEXTS_PER_CALL):
-        words = texts[start : start + TEXTS_PER_CALL]
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)).tolist()
-    return binary_array(np.array(ids, "<i4"), offsets_of(np.array(counts, np.int64)))
-
-
 @lru_cache(maxsize=1)
-def _text_encoder(definition: Broadcast) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A worker's encoder: by cached chunks if the tokenizer splits at words, or else by whole texts."""
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = raw_bytes(_encode_each(tokenizer, texts.to_pylist()))
-        return data.view("<i4"), offsets // 4
-
-    chunked, probe = ChunkedEncoder(partial(_encode_each, tokenizer)), pa.array([CHUNKING_PROBE])
-    return chunked if np.array_equal(chunked(probe)[0], whole(probe)[0]) else whole
+def _worker_encoder(definition: Broadcast) -> TextEncoder:
+    """A worker keeps its encoder, so that the cache stays warm from task to task."""
+    return text_encoder(Tokenizer.from_str(definition.value))
