@@ -52,7 +52,9 @@ class ChatTemplate:
 
     @property
     def _any_control(self) -> str:
-        return "|".join(map(re.escape, self.controls))
+        """A pattern that starts with one character class, so that ordinary text is passed over quickly."""
+        rests = (f"(?<={re.escape(control[0])}){re.escape(control[1:])}" for control in self.controls)
+        return f"[{re.escape(''.join(self._leads))}](?:{'|'.join(rests)})"
 
     def escape_controls(self, text: str) -> str:
         """Escape the first character of each control string, and of whatever already looks like an escape."""
