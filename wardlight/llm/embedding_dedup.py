@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from wardlight.functions.quoting import identifier
 from wardlight.llm.batches import map_batches
 from wardlight.llm.clusters import LINK, thinned, with_leader
-from wardlight.llm.neighbor_graph import NeighborGraph, unit_vectors
+from wardlight.llm.crowds import Crowds
+from wardlight.llm.neighbor_graph import NeighborGraph
+from wardlight.llm.vectors import closest_cosines, unit_vectors
 from wardlight.operators.joins import lookup
 
 AUDIT_ROWS_AT_ONCE = 512
@@ -34,8 +36,8 @@ def embedding_duplicates(
     double precision. Of all that links lead to, the smallest id is the ``component_id`` and is ``kept``. ``search``
     holds options of :func:`find_links`.
 
-    Identical vectors are one node however many there are, and all link with one another. Distinct near copies
-    cost an edge for each of their links, since those are counted.
+    Identical vectors, and crowds of nearly identical ones, are searched as one node however many they are. Their
+    links are still counted exactly.
 
     A row links with nothing if its label is null or its vector is null, empty, zero, or has a null or non-finite
     component. Repeated rows count as copies. A null id leads a component only if it has no other id.
@@ -52,23 +54,20 @@ def embedding_duplicates(
     usable = f"(space IS NOT NULL AND {finite} AND exists(vector, value -> value != 0)) IS TRUE"
 
     distinct = rows.where(usable).groupBy("space", "vector")
-    graph, recall = find_links(
-        distinct.agg(F.expr("min(vec_id) AS first_id"), F.expr("count(*) AS copies")), threshold, **search
-    )
-    weighed = graph.links.join(graph.nodes.select("node", "copies"), "node")
-    degrees = weighed.groupBy(F.expr("neighbor AS node")).agg(F.expr("sum(copies) AS linked"))
-    forest = map_batches(graph.links.where("node < neighbor").select("node", "neighbor"), _thin, LINK)
-    verdicts = with_leader(graph.nodes, forest, "first_id").join(degrees, "node", "left")
-
-    linked = lookup(rows.where(usable), verdicts, ["space", "vector"], spread_by="vec_id").selectExpr(
-        "vec_id", "copies - 1 + coalesce(linked, 0) AS n_links", "leader AS component_id"
-    )
+    crowds = Crowds.of(distinct.agg(F.expr("min(vec_id) AS first_id"), F.expr("count(*) AS copies")), threshold)
+    graph, recall = find_links(crowds.nodes, threshold, **search)
+    pairs, vectors = crowds.confirmed(graph.links)
+    leaders = with_leader(crowds.nodes.select("node", "first_id"), map_batches(pairs, _thin, LINK), "first_id")
+    verdicts = lookup(vectors, leaders, "node", keys_from=crowds.vectors, spread_by="member")
+
+    judged = lookup(rows.where(usable), verdicts, ["space", "vector"], spread_by="vec_id")
+    linked = judged.selectExpr("vec_id", "n_links", "leader AS component_id")
     alone = rows.where(f"NOT ({usable})").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.union(alone).selectExpr("*", "vec_id <=> component_id AS kept", f"{recall!r}D AS audited_recall")
 
 
 def find_links(
-    vectors: DataFrame,
+    nodes: DataFrame,
     threshold: float,
     *,
     list_size: int = 8,
@@ -77,16 +76,16 @@ def find_links(
     audited_vectors: int = 2000,
     max_attempts: int = 5,
 ) -> tuple[NeighborGraph, float]:
-    """A graph over the distinct rows ``space, vector``, and the recall of its links.
+    """A graph over the stored ``nodes``, and the recall of its links.
 
     The graph is seeded from ``trees`` random projection trees and refined until a round finds no new link. If the
     audit then finds less than ``min_recall``, twice as many trees are added and the descent goes on. Raises
     ``RuntimeError`` rather than return a graph that fails its last audit.
     """
-    graph = NeighborGraph.of(vectors, threshold, list_size)
+    graph = NeighborGraph(nodes, threshold, list_size)
     truth = _true_link_counts(graph, audited_vectors)
     for attempt in range(max_attempts):
-        graph = graph.seeded(trees << attempt, seed=1 + attempt).refined()
+        graph = graph.seeded(trees << attempt, seed=1000 + attempt).refined()
         while graph.links.where("fresh").count():
             graph = graph.refined()
         if (recall := _recall(graph, truth)) >= min_recall:
@@ -99,11 +98,11 @@ def _true_link_counts(graph: NeighborGraph, size: int) -> dict[int, int]:
     sample = graph.nodes.orderBy(F.xxhash64("space", "vector")).limit(size).toArrow()
     if not len(sample):
         return {}
-    columns = (sample[name].combine_chunks() for name in ("node", "space", "vector"))
+    columns = (sample[name].combine_chunks() for name in ("node", "space", "vector", "radius"))
     shared, threshold = graph.nodes.sparkSession.sparkContext.broadcast(tuple(columns)), graph.threshold
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, spaces, vectors = shared.value
+        nodes, spaces, vectors, radii = shared.value
         queries, spaces, links = unit_vectors(vectors), spaces.dictionary_encode(), np.zeros(len(nodes), np.int64)
         for batch in batches:
             for start in range(0, len(batch), AUDIT_ROWS_AT_ONCE):
@@ -111,10 +110,12 @@ def _true_link_counts(graph: NeighborGraph, size: int) -> dict[int, int]:
                 units = unit_vectors(block["vector"])[:, : queries.shape[1]]
                 space = pc.index_in(block["space"], spaces.dictionary).fill_null(-1).to_numpy()[:, None]
                 comparable = (space == spaces.indices.to_numpy()) & (block["node"].to_numpy()[:, None] != nodes)
-                links += (comparable & (units @ queries[:, : units.shape[1]].T >= threshold)).sum(axis=0)
+                reach = block["radius"].to_numpy()[:, None] + radii
+                cosines = closest_cosines(units @ queries[:, : units.shape[1]].T, reach)
+                links += (comparable & (cosines >= threshold)).sum(axis=0)
         yield pa.record_batch({"node": nodes, "links": links}).filter(links > 0)
 
-    counts = map_batches(graph.nodes.select("node", "space", "vector"), count, "node long, links long")
+    counts = map_batches(graph.nodes.select("node", "space", "vector", "radius"), count, "node long, links long")
     return dict(counts.groupBy("node").sum("links").collect())
 
 

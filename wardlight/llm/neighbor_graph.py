@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import equal_runs, expand, map_batches, tiles
+from wardlight.llm.batches import equal_runs, map_batches, tiles
+from wardlight.llm.vectors import closest_cosines, unit_vectors, with_codes
 from wardlight.session import materialize
 
 OFFER = "node long, neighbor long, cosine double"
-CODE_BITS = 62
 LEAF_NODES = 128
 BLOCK_NODES = 2048
 HELD_PAIRS = 1 << 20
@@ -32,9 +32,12 @@ PAIRS_AT_ONCE = 1 << 12
 
 @dataclass(frozen=True)
 class NeighborGraph:
-    """Stored ``nodes`` (``node, space, vector``) and ``edges`` (``node, neighbor, cosine, fresh, active``).
+    """Stored ``nodes`` (``node, space, vector, radius``) and ``edges`` (``node, neighbor, cosine, fresh, active``).
 
-    Only nodes of one ``space`` are compared. A ``fresh`` edge is new since the last round. A node is introduced to
+    Only nodes of one ``space`` are compared. A node with a ``radius`` is a ball of vectors, and its cosines are the
+    highest that any of them could have.
+
+    A ``fresh`` edge is new since the last round. A node is introduced to
     the neighbors of those that its ``active`` edges lead to. Those are all edges of a list that is not enlarged,
     and otherwise as many of its links as a list would hold, which keeps a clique's work quadratic and not cubic.
     """
@@ -44,13 +47,6 @@ class NeighborGraph:
     list_size: int
     edges: DataFrame | None = None
 
-    @classmethod
-    def of(cls, vectors: DataFrame, threshold: float, list_size: int) -> NeighborGraph:
-        """A graph without edges. Close vectors get close numbers, so that they tend to meet in one block."""
-        in_order = _with_codes(vectors, trees=1, seed=0).orderBy("space", "codes", F.xxhash64("vector"))
-        nodes = in_order.drop("codes").withColumn("node", F.monotonically_increasing_id())
-        return cls(materialize(nodes), threshold, list_size)
-
     @property
     def is_link(self) -> str:
         return f"(cosine >= {self.threshold!r}D)"
@@ -66,20 +62,21 @@ class NeighborGraph:
         Sorting by the signs of random projections lists a tree's nodes leaf by leaf. The order is cut into equal
         leaves wherever that falls, so none grows with a dense region or a large space.
         """
-        threshold, list_size = self.threshold, self.list_size
+        threshold, list_size, leaf_size = self.threshold, self.list_size, LEAF_NODES
 
         def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for leaf in tiles(batches, "forest", LEAF_NODES):
+            for leaf in tiles(batches, "forest", leaf_size):
                 units, nodes = unit_vectors(leaf["vector"]), leaf["node"].to_numpy()
-                cosines = np.triu(units @ units.T, 1)
+                radii = leaf["radius"].to_numpy()
+                cosines = np.triu(closest_cosines(units @ units.T, radii[:, None] + radii), 1)
                 cosines += cosines.T - 2 * np.eye(len(units))
                 others = np.sort(np.where(cosines < threshold, cosines, -2), axis=1)
                 rows, columns = np.nonzero(cosines >= np.maximum(others[:, -list_size:][:, :1], -1))
                 yield pa.record_batch(_offers(nodes[rows], nodes[columns], cosines[rows, columns]))
 
-        coded = _with_codes(self.nodes.select("node", "space", "vector"), trees, seed)
+        coded = with_codes(self.nodes.select("node", "space", "vector", "radius"), trees, seed)
         placed = coded.selectExpr("*", "posexplode(codes) AS (tree, code)")
-        forests = placed.selectExpr("concat(tree, ':', space) AS forest", "code", "node", "vector")
+        forests = placed.selectExpr("concat(tree, ':', space) AS forest", "code", "node", "vector", "radius")
         return self._accept(map_batches(forests.orderBy("forest", "code", "node"), compare_leaves, OFFER))
 
     def refined(self) -> NeighborGraph:
@@ -96,7 +93,7 @@ class NeighborGraph:
         visitors = (
             by_block.agg(F.expr("collect_list(struct(pivot, fresh, active)) AS visits"))
             .join(floors, "node")
-            .join(self.nodes.select("node", "vector"), "node")
+            .join(self.nodes.select("node", "vector", "radius"), "node")
         )
 
         def introduce(block: pa.Table) -> pa.Table:
@@ -125,38 +122,13 @@ class NeighborGraph:
         return replace(self, edges=materialize(kept.selectExpr("node", "neighbor", "cosine", "fresh", active)))
 
 
-def unit_vectors(vectors: pa.Array) -> np.ndarray:
-    """Finite, non-zero vectors as rows of length 1 in double precision, padded with zeros to the longest."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    rows = np.zeros((len(vectors), lengths.max(initial=1)))
-    rows[expand(lengths)] = pc.list_flatten(vectors).to_numpy()
-    # Scaling by a power of two is exact, and keeps the squares from overflowing.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _with_codes(vectors: DataFrame, trees: int, seed: int) -> DataFrame:
-    """Add ``codes``: for each tree, on which side of each of its random planes the vector lies."""
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units, codes = unit_vectors(batch["vector"]), []
-            for tree in range(trees):
-                planes = np.random.default_rng([seed, tree]).standard_normal((units.shape[1], CODE_BITS))
-                codes.append((units @ planes > 0) @ (1 << np.arange(CODE_BITS)))
-            offsets = trees * np.arange(len(batch) + 1)
-            yield batch.append_column("codes", pa.ListArray.from_arrays(offsets, np.stack(codes, axis=1).ravel()))
-
-    return map_batches(vectors, project, f"{vectors.schema.toDDL()}, codes array<long>")
-
-
 def _offers(nodes: np.ndarray, neighbors: np.ndarray, cosines: np.ndarray) -> dict[str, np.ndarray]:
     return {"node": nodes, "neighbor": neighbors, "cosine": cosines}
 
 
 def _local_join(visitors: pa.RecordBatch, threshold: float) -> pa.Table:
     """Compare the visitors of each pivot of a block, and offer the pairs that would improve either list."""
-    nodes, units = visitors["node"].to_numpy(), unit_vectors(visitors["vector"])
+    nodes, radii, units = visitors["node"].to_numpy(), visitors["radius"].to_numpy(), unit_vectors(visitors["vector"])
     floors = np.minimum(visitors["floor"].to_numpy(), threshold) - 1e-12
     pivots, fresh, active = (field.to_numpy(zero_copy_only=False) for field in visitors["visits"].flatten().flatten())
     order = np.argsort(pivots, kind="stable")
@@ -171,7 +143,8 @@ def _local_join(visitors: pa.RecordBatch, threshold: float) -> pa.Table:
         if fresh[run].any():
             everyone, asking = members[run], members[run][active[run]]
             is_new = fresh[run][active[run], None] | fresh[run]
-            is_better = units[asking] @ units[everyone].T >= np.minimum(floors[asking, None], floors[everyone])
+            cosines = closest_cosines(units[asking] @ units[everyone].T, radii[asking, None] + radii[everyone])
+            is_better = cosines >= np.minimum(floors[asking, None], floors[everyone])
             rows, columns = np.nonzero(is_new & is_better & (asking[:, None] != everyone))
             found.append(pair(asking[rows], everyone[columns]))
             if (held := held + len(rows)) > HELD_PAIRS:
@@ -184,6 +157,7 @@ def _local_join(visitors: pa.RecordBatch, threshold: float) -> pa.Table:
     for start in range(0, len(one), PAIRS_AT_ONCE):
         part = slice(start, start + PAIRS_AT_ONCE)
         cosines[part] = np.vecdot(units[one[part]], units[other[part]])
+    cosines = closest_cosines(cosines, radii[one] + radii[other])
     return pa.table(_offers(nodes[np.append(one, other)], nodes[np.append(other, one)], np.tile(cosines, 2)))
 
 
