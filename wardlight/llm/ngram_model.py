@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.batches import bounded_runs, equal_runs, expand, map_batches, map_slices, offsets_of
 from wardlight.llm.corpus import ids_and_texts, spread
 from wardlight.llm.elias_fano import EliasFano
-from wardlight.llm.ngram_trie import RARE, Trie, map_arrays, write_arrays
+from wardlight.llm.ngram_trie import RARE, VALUE_GRID, Trie, map_arrays, write_arrays
 from wardlight.llm.words import hash_words, split_words
 from wardlight.sources.files import absolute
 
@@ -43,11 +43,15 @@ class NgramModel:
     """What every task knows of a model whose shards lie in ``folder``.
 
     ``frequent`` has the rows hash, rank and count of the most frequent words, sorted by hash. ``hot[k - 1]`` has
-    the rows key and number of shards for the contexts of order ``k`` that are split, sorted by key.
+    the rows key, number of shards and backoff for the contexts of order ``k`` that are split, sorted by key. The
+    backoff, in steps of ``VALUE_GRID``, is kept here because a shard may have got none of such a context's words.
+    The hot contexts of one order are the common n-grams of the order below, so a finished model has a table more
+    than it has orders.
     """
 
     folder: str
     discount: float
+    order: int
     shards: int
     train_tokens: int
     vocabulary_size: int
@@ -59,18 +63,14 @@ class NgramModel:
         """The model that was trained into ``folder``."""
         folder = absolute(spark, folder)
         discount, sizes, frequent, *hot = map_arrays(f"{folder}/model.arrow")
-        tables = frequent.reshape(3, -1), tuple(contexts.reshape(2, -1) for contexts in hot)
+        tables = frequent.reshape(3, -1), tuple(contexts.reshape(3, -1) for contexts in hot)
         return cls(folder, discount.item(), *sizes.tolist(), *tables)
 
     def save(self) -> None:
-        sizes = np.array([self.shards, self.train_tokens, self.vocabulary_size])
+        sizes = np.array([self.order, self.shards, self.train_tokens, self.vocabulary_size])
         tables = [table.ravel() for table in (self.frequent, *self.hot)]
         write_arrays(f"{self.folder}/model.arrow", [np.array([self.discount]), sizes, *tables])
 
-    @property
-    def order(self) -> int:
-        return len(self.hot)
-
     def path(self, order: int, shard: int, content: str) -> str:
         return f"{self.folder}/order-{order}/{shard}-{content}.arrow"
 
@@ -86,7 +86,7 @@ class NgramModel:
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
         """By context, and for a hot context by word as well."""
         keys = context_keys(grams[:-1])
-        return (keys + context_keys(grams[-1:]) % look_up(*self.hot[len(grams) - 1], keys, 1)) % self.shards
+        return (keys + context_keys(grams[-1:]) % look_up(*self.hot[len(grams) - 1][:2], keys, 1)) % self.shards
 
     def unigram_totals(self, counts: np.ndarray) -> np.ndarray:
         """The rows of ``TOTALS`` for tokens with these training counts, as far as the first order goes."""
@@ -102,11 +102,16 @@ class NgramModel:
         return by_rank[ranks]
 
     def questions(self, owners: np.ndarray, grams: np.ndarray) -> Iterator[dict]:
-        """Parcels that ask about every suffix of ``grams`` but the frequent words, which need no shard."""
+        """Parcels that ask about every suffix of ``grams`` but the frequent words, which need no shard.
+
+        Questions about a common n-gram take several lanes, by owner. Like the shard, the lane follows from the
+        question alone, so a retried task sends each one the same way whatever the order of its rows.
+        """
         records = np.vstack([grams, owners])
         for order in range(1, len(grams) + 1):
             asked = records[-2:, grams[-1] >= RARE] if order == 1 else records[-order - 1 :]
-            yield from parcels(asked, self.shard_of(asked[:-1]), max(2 * asked.shape[1] // self.shards, 1024))
+            lanes = asked[-1] % look_up(*self.hot[order][:2], context_keys(asked[:-1]), 1)
+            yield from parcels(order, asked, self.shard_of(asked[:-1]), lanes)
 
     def answer(self, shard: int, grams: np.ndarray) -> np.ndarray:
         """The rows of ``TOTALS`` that one order contributes for ``grams``."""
@@ -119,6 +124,8 @@ class NgramModel:
         totals = np.zeros((len(TOTALS), len(leaves)))
         totals[-1, is_seen] = gains[gain_codes[leaves[is_seen]]]
         totals[-1, only_context] = backoffs[backoff_codes[contexts[only_context]]]
+        (hot_keys, _, hot_backoffs), is_absent = self.hot[len(grams) - 1], contexts < 0
+        totals[-1, is_absent] = VALUE_GRID * look_up(hot_keys, hot_backoffs, context_keys(grams[:-1, is_absent]), 0)
         return totals
 
 
@@ -145,7 +152,7 @@ def score_texts(
             found += model.questions(ids[rows], codes[grams])
             # What the frequent words contribute is known here, and travels as a parcel of order 0.
             totals = np.stack([np.bincount(rows, measure[grams[-1]], len(ids)) for measure in known])
-            found.append(_parcel(np.vstack([totals.view(np.int64), ids]), order=0, shard=0, lane=int(ids[0])))
+            found += parcels(0, np.vstack([totals.view(np.int64), ids]), context_keys(ids[None]) % model.shards)
         return pa.RecordBatch.from_pylist(found, PARCEL)
 
     no_id = f"{np.iinfo(np.int64).min}L"
@@ -214,15 +221,18 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise:
     return np.where(keys[places] == wanted, values[places], otherwise)
 
 
-def parcels(records: np.ndarray, shards: np.ndarray, max_size: int = TOKENS_AT_ONCE) -> Iterator[dict]:
-    """Wrap records, each an n-gram and one more number, by shard. What exceeds ``max_size`` takes other lanes."""
-    in_order = np.sort(shards << 32 | np.arange(len(shards)))
-    records = records.take(in_order & 0xFFFFFFFF, axis=1)
-    for run in equal_runs(in_order >> 32):
-        for start in range(run.start, run.stop, max_size):
-            lane = 0 if start == run.start else int(records[-1, start]) ^ start
-            part = records[:, start : min(start + max_size, run.stop)]
-            yield _parcel(part, order=len(records) - 1, shard=int(in_order[start] >> 32), lane=lane)
+def parcels(order: int, records: np.ndarray, shards: np.ndarray, lanes: np.ndarray | int = 0) -> Iterator[dict]:
+    """Wrap the columns of ``records`` by shard and lane.
+
+    Most of their high bytes are zero, so they compress well once like bytes stand together.
+    """
+    addresses = pa.array(shards << 32 | lanes).dictionary_encode()
+    numbers = addresses.indices.to_numpy().astype(np.min_scalar_type(len(addresses.dictionary)))
+    in_order = records.take(np.argsort(numbers, kind="stable"), axis=1).astype("<i8", copy=False)
+    planes, bounds = in_order[..., None].view(np.uint8).transpose(0, 2, 1), offsets_of(np.bincount(numbers)).tolist()
+    for address, start, stop in zip(addresses.dictionary.to_pylist(), bounds, bounds[1:]):
+        content = pa.compress(planes[..., start:stop].copy(), "zstd", asbytes=True)
+        yield dict(zip(PARCEL.names, (order, *divmod(address, 1 << 32), stop - start, content)))
 
 
 def unpack(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
@@ -234,9 +244,3 @@ def unpack(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
             planes = pa.decompress(content.as_buffer(), 8 * width * (stop - start), "zstd")
             records[:, start:stop] = np.frombuffer(planes, np.uint8).reshape(width, 8, -1).transpose(0, 2, 1)
     return records.view("<i8")[..., 0]
-
-
-def _parcel(records: np.ndarray, **address: int) -> dict:
-    """Records compress well once like bytes stand together, as most of their high bytes are zero."""
-    planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
-    return {**address, "size": records.shape[1], "records": pa.compress(planes.copy(), "zstd", asbytes=True)}

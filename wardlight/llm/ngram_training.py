@@ -27,7 +27,7 @@ from wardlight.llm.ngram_model import (
     unpack,
     word_hashes,
 )
-from wardlight.llm.ngram_trie import RARE, Trie, quantize, write_arrays
+from wardlight.llm.ngram_trie import RARE, VALUE_GRID, Trie, quantize, write_arrays
 from wardlight.session import materialize, scratch_folder
 from wardlight.sources.files import absolute, exists
 
@@ -75,18 +75,21 @@ def train_ngram_model(
 
     # The one context of the first order, the empty one, is spread over all shards.
     where = absolute(spark, folder or scratch_folder(spark, "ngrams"))
-    model = NgramModel(where, discount, shards, tokens, words, frequent, hot=(np.array([[0], [shards]]),))
+    model = NgramModel(where, discount, 1, shards, tokens, words, frequent, hot=(np.array([[0], [shards], [0]]),))
     while True:
         shared = spark.sparkContext.broadcast(model)
         counts = _word_parcels(vocabulary, shared) if model.order == 1 else _gram_parcels(texts, shared)
         reports = materialize(_build_tries(counts, shared, hot_tokens))
         if model.order > 1:
-            _store_values(reports, shared)
+            split_totals = _added_up(reports, "split")
+            _store_values(reports, shared, spark.sparkContext.broadcast(split_totals))
+            model = _with_hot_backoffs(model, *split_totals)
         shared.unpersist()
+        model = replace(model, hot=(*model.hot, _next_hot_contexts(model, reports, hot_tokens)))
         if model.order == order:
             model.save()
             return model
-        model = replace(model, hot=(*model.hot, _next_hot_contexts(model, reports, hot_tokens)))
+        model = replace(model, order=model.order + 1)
 
 
 def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -111,7 +114,7 @@ def _word_parcels(vocabulary: DataFrame, shared: Broadcast) -> DataFrame:
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = np.stack([shared.value.word_codes(batch["word"].to_numpy()), batch["count"].to_numpy()])
-            yield pa.RecordBatch.from_pylist(list(parcels(records, shared.value.shard_of(records[:1]))), PARCEL)
+            yield pa.RecordBatch.from_pylist(list(parcels(1, records, shared.value.shard_of(records[:1]))), PARCEL)
 
     return map_batches(vocabulary, wrap, PARCEL_COLUMNS)
 
@@ -131,7 +134,7 @@ def _gram_parcels(texts: DataFrame, shared: Broadcast) -> DataFrame:
             examples = np.empty(len(counts), np.int64)
             examples[numbers] = np.arange(len(numbers))
             distinct = codes[grams.take(examples, axis=1)]
-            found += parcels(np.vstack([distinct, counts]), model.shard_of(distinct))
+            found += parcels(model.order, np.vstack([distinct, counts]), model.shard_of(distinct))
         return pa.RecordBatch.from_pylist(found, PARCEL)
 
     return map_slices(texts, count, PARCEL_COLUMNS)
@@ -146,7 +149,8 @@ def _build_tries(counts: DataFrame, shared: Broadcast, hot_tokens: int) -> DataF
         trie, leaves = Trie.build(records[:-1], model.frequent.shape[1])
         counts = np.bincount(leaves, records[-1]).astype(np.int64)
         del records, leaves
-        write_arrays(model.path(model.order, shard, "trie"), [EliasFano.encode(offsets_of(counts)).words, *trie.arrays()])
+        running_counts = EliasFano.encode(offsets_of(counts))
+        write_arrays(model.path(model.order, shard, "trie"), [running_counts.words, *trie.arrays()])
 
         grams, contexts = trie.leaves()
         by_context = _context_totals(grams, contexts, counts)
@@ -158,12 +162,12 @@ def _build_tries(counts: DataFrame, shared: Broadcast, hot_tokens: int) -> DataF
         return pa.Table.from_pylist([report, *questions], REPORT)
 
     every_shard = counts.sparkSession.range(shared.value.shards).selectExpr("id AS shard", "0L AS size")
-    return counts.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(build, REPORT_COLUMNS)
+    by_shard = counts.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+    return by_shard.applyInArrow(build, REPORT_COLUMNS)
 
 
-def _store_values(reports: DataFrame, shared: Broadcast) -> None:
+def _store_values(reports: DataFrame, shared: Broadcast, split_totals: Broadcast) -> None:
     """Smooth each shard's counts with the probabilities that the lower orders answer, and store them quantized."""
-    split_totals = reports.sparkSession.sparkContext.broadcast(_added_up(reports, "split"))
 
     def smooth(key: tuple[pa.Scalar, ...], answered: pa.Table) -> pa.Table:
         model, shard, (split_keys, *split_sums) = shared.value, key[0].as_py(), split_totals.value
@@ -187,6 +191,12 @@ def _store_values(reports: DataFrame, shared: Broadcast) -> None:
     by_shard.groupBy("shard").applyInArrow(smooth, "shard long").count()
 
 
+def _with_hot_backoffs(model: NgramModel, keys: np.ndarray, tokens: np.ndarray, words: np.ndarray) -> NgramModel:
+    hot_keys, spreads, _ = model.hot[-1]
+    backoffs = np.rint(np.log10(model.discount * words / tokens) / VALUE_GRID).astype(np.int64)
+    return replace(model, hot=(*model.hot[:-1], np.stack([hot_keys, spreads, look_up(keys, backoffs, hot_keys, 0)])))
+
+
 def _context_totals(grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each context of a trie: its key, the tokens that follow it, and the distinct words among them."""
     words = np.bincount(contexts)
@@ -206,4 +216,4 @@ def _next_hot_contexts(model: NgramModel, reports: DataFrame, hot_tokens: int) -
     spreads = dict(zip(keys.tolist(), np.minimum(2 * tokens // hot_tokens, model.shards).tolist()))
     padding = model.word_codes(word_hashes(pa.array([""] * model.order)))
     spreads[context_keys(padding[:, None]).item()] = model.shards
-    return np.array(sorted(spreads.items())).T
+    return np.array([(key, spreads[key], 0) for key in sorted(spreads)]).T
