@@ -56,7 +56,7 @@ def test_cached_chunks_give_the_ids_of_whole_texts(ranks, standard, monkeypatch)
     encode = text_encoder(ranks)
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-    @given(st.lists(st.text("aAts' \n\r\t.,1é😀 　\x1c\x85́"), max_size=4))
+    @given(st.lists(st.text("aAts' \n\r\t.,!#(-1é😀 　\x1c\x85́"), max_size=4))
     def check(texts):
         ids, offsets = encode(pa.array(texts, pa.string()))
         assert pa.ListArray.from_arrays(offsets, ids).to_pylist() == list(map(standard.encode_ordinary, texts))

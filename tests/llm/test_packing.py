@@ -41,7 +41,7 @@ def test_any_tokenizer_gives_the_ids_of_whole_texts(name):
     across_words = models.BPE({"e": 0, " ": 1, ",": 2, "e,": 3, "e, ": 4}, [("e", ","), ("e,", " ")])
     tokenizer = Tokenizer.from_file(vocabulary_file(name)) if name else Tokenizer(across_words)
     encode = text_encoder(tokenizer)
-    fragments = [*"eAts' \n\t.,1éΣ😀 \x1ć", "<|endoftext|>", " the", "</w>"]
+    fragments = [*"eAts' \n\t.,!#(-1éΣ😀 \x1ć", "<|endoftext|>", " the", "</w>"]
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(fragments)).map("".join), max_size=4))

@@ -16,7 +16,8 @@ from wardlight.llm.batches import binary_array, offsets_of, raw_bytes
 from wardlight.llm.words import ChunkedEncoder
 
 TEXTS_PER_CALL = 64
-PLAIN_WORD = r"^[ \n]?[A-Za-z]+$"
+# Letters only, apart from the one whose lower case is a letter and a mark.
+PLAIN_WORD = r"^[ \n]?[^\PLİ]+$"
 
 # Has every kind of place at which texts are cut into chunks, to see whether a tokenizer minds.
 CHUNKING_PROBE = "It's one, two.  Three...\n\nFour: 56 é\n x.y,z\t(of the) 。 end. "
