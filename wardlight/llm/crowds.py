@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wardlight.llm.batches import map_batches, tiles
 from wardlight.llm.vectors import angles, unit_vectors, with_codes
 from wardlight.operators.joins import lookup
+from wardlight.operators.ordering import numbered
 from wardlight.session import materialize
 
 LEAF_NODES = 512
@@ -51,33 +52,35 @@ class Crowds:
 
         Close vectors get close numbers, so that they later tend to meet in one task.
         """
-        widest, leaf_size = math.acos(threshold) / 2 - 2 * ANGLE_MARGIN, LEAF_NODES
+        widest = math.acos(threshold) / 2 - 2 * ANGLE_MARGIN
 
-        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_gathered(leaf, widest) for leaf in tiles(batches, "space", leaf_size))
+        def gather(leaf: pa.Table) -> pa.Table:
+            batches = leaf.sort_by("position").select(_NODE_COLUMNS).to_batches()
+            return pa.Table.from_batches(_gathered(rows, widest) for rows in tiles(batches, "space", len(leaf)))
 
-        def in_leaves(rows: DataFrame, seed: int) -> DataFrame:
-            return with_codes(rows, trees=1, seed=seed).orderBy("space", "codes", F.xxhash64("vector")).drop("codes")
+        def in_tree_order(rows: DataFrame, seed: int) -> DataFrame:
+            return numbered(with_codes(rows, trees=1, seed=seed), ["space", "codes", "xxhash64(vector)"])
 
-        single = ("monotonically_increasing_id() AS node", "0D AS radius", "1L AS size")
-        nodes = leaves = numbered = materialize(in_leaves(vectors, 0).selectExpr("*", *single).select(*_NODE_COLUMNS))
+        ordered = in_tree_order(vectors, 0).selectExpr("*", "position AS node", "0D AS radius", "1L AS size")
+        nodes = singles = materialize(ordered.select(*_NODE_COLUMNS))
         steps = []
         while True:
-            gathered = materialize(map_batches(leaves, gather, f"{numbered.schema.toDDL()}, parts array<long>"))
+            leaves = ordered.selectExpr("*", f"position DIV {LEAF_NODES} AS leaf").groupBy("leaf")
+            gathered = materialize(leaves.applyInArrow(gather, f"{singles.schema.toDDL()}, parts array<long>"))
             if not (most_parts := gathered.selectExpr("max(size(parts))").first()[0]):
                 break
             nodes = gathered.drop("parts")
             steps.append(gathered.selectExpr("explode(parts) AS node", "node AS crowd"))
             if most_parts < MIN_CROWD:
                 break
-            leaves = in_leaves(nodes, seed=len(steps))
+            ordered = in_tree_order(nodes, seed=len(steps))
 
         def moved(members: DataFrame, step: DataFrame) -> DataFrame:
             joined = lookup(members, step, "node", "left", spread_by="member")
             return materialize(joined.selectExpr("member", "coalesce(crowd, node) AS node"))
 
-        members = reduce(moved, steps, numbered.selectExpr("node AS member", "node"))
-        described = numbered.withColumnRenamed("node", "member").drop("radius", "size")
+        members = reduce(moved, steps, singles.selectExpr("node AS member", "node"))
+        described = singles.withColumnRenamed("node", "member").drop("radius", "size")
         return cls(nodes, described.join(members, "member"), threshold)
 
     def confirmed(self, links: DataFrame) -> tuple[DataFrame, DataFrame]:
