@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.quoting import identifier
 from wardlight.operators.joins import estimated_bytes
-from wardlight.session import unique_name
+from wardlight.session import materialize, unique_name
 from wardlight.sources.tables import table_path
 
 # Tells rows apart even if their ids are null or repeated, and orders them by id, null last.
 ROW_KEY = "struct(doc_id IS NULL AS anonymous, doc_id, xxhash64(text) AS text_hash)"
+MAX_BROADCAST_KEYS = 1 << 20
 
 # Below this size an input tends to be a single row group, which one task would have to work through alone.
 UNSPLIT_BYTES = 24 << 20
@@ -54,11 +55,15 @@ def in_fold(folds: int, fold: int) -> Column:
 def keep_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``row_key`` is ``kept`` in ``verdicts``.
 
-    Of rows that repeat both id and text, one stays. They are combined before the only shuffle of the texts.
+    Of rows that repeat both id and text, one stays. If there are none such and few enough rows go, their keys are
+    broadcast. Otherwise the texts are shuffled, once.
     """
-    key = unique_name("row_key")
-    doc_id = F.col(identifier(id_column)).cast("long")
-    parts = doc_id.isNull().alias("anonymous"), doc_id.alias("doc_id"), F.xxhash64(text_of(text_column))
-    keyed = docs.withColumn(key, F.struct(*parts[:2], parts[2].alias("text_hash"))).dropDuplicates([key])
-    kept = verdicts.where("kept").select(F.col("row_key").alias(key)).distinct()
-    return keyed.join(kept, key, "left_semi").drop(key)
+    key, doc_id = unique_name("row_key"), F.col(identifier(id_column)).cast("long")
+    judged = materialize(verdicts.groupBy(F.col("row_key").alias(key), "kept").count())
+    # With the very same type on both sides, the join can reuse the partitioning of the deduplication.
+    row_key = F.struct(doc_id.isNull(), doc_id, F.xxhash64(text_of(text_column))).cast(judged.schema[key].dataType)
+    keyed = docs.withColumn(key, row_key)
+    dropped, repeated = judged.selectExpr("count_if(NOT kept)", "count_if(kept AND count > 1)").first()
+    if not repeated and dropped <= MAX_BROADCAST_KEYS:
+        return keyed.join(F.broadcast(judged.where("NOT kept").select(key)), key, "left_anti").drop(key)
+    return keyed.dropDuplicates([key]).join(judged.where("kept").select(key), key, "left_semi").drop(key)
