@@ -214,11 +214,18 @@ def context_keys(grams: np.ndarray) -> np.ndarray:
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: np.ndarray | int) -> np.ndarray:
-    """The value of each of ``wanted`` among the sorted ``keys``."""
-    if not len(keys):
-        return np.broadcast_to(otherwise, wanted.shape)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], otherwise)
+    """The value of each of ``wanted`` among the sorted ``keys``. Few keys are hashed, and many searched in order."""
+    if len(keys) <= len(wanted):
+        places = pc.index_in(wanted, pa.array(keys))
+        hits, places = np.flatnonzero(places.is_valid()), places.drop_null().to_numpy()
+    else:
+        rising = np.argsort(wanted)
+        places = np.searchsorted(keys[:-1], wanted[rising])
+        is_hit = keys[places] == wanted[rising]
+        hits, places = rising[is_hit], places[is_hit]
+    found = np.full(len(wanted), otherwise)
+    found[hits] = values[places]
+    return found
 
 
 def parcels(order: int, records: np.ndarray, shards: np.ndarray, lanes: np.ndarray | int = 0) -> Iterator[dict]:
