@@ -51,10 +51,17 @@ def map_slices(
         for batch in batches:
             for run in bounded_runs(pc.binary_length(batch[sized_by]).to_numpy(), SLICE_BYTES):
                 yield function(batch[run])
+                release_memory()
 
     return map_batches(rows, each_slice, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and numpy each hoard their own, and workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_runs(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut a sequence into runs whose sizes, apart from that of their first item, add up to at most ``limit``."""
     return equal_runs(np.cumsum(sizes, dtype=np.int64) // limit)

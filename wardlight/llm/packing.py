@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlight.llm.batches import binary_array, expand, map_slices, offsets_of
+from wardlight.llm.batches import binary_array, expand, map_slices, offsets_of, release_memory
 from wardlight.llm.corpus import ids_and_texts, spread
 from wardlight.llm.tokenizing import TextEncoder, text_encoder
 
@@ -70,6 +70,8 @@ def pack_documents(
         return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _worker_encoder.cache_clear()
+        release_memory()
         next_id = key[0].as_py() * SEQUENCES_PER_POOL
         for pieces in _rounds(batches, window, 2 * pool_documents):
             sequences, offsets = minimum_slack(pieces["length"].to_pylist(), window)
@@ -168,5 +170,5 @@ def _rounds(batches: Iterator[pa.RecordBatch], window: int, size: int) -> Iterat
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: Broadcast) -> TextEncoder:
-    """A worker keeps its encoder, so that the cache stays warm from task to task."""
+    """A worker keeps its encoder, so that the cache stays warm from task to task until packing begins."""
     return text_encoder(Tokenizer.from_str(definition.value))

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.quoting import identifier
-from wardlight.llm.batches import SLICE_BYTES, binary_array, bounded_runs, map_slices, raw_bytes, ship_library
+from wardlight.llm.batches import (
+    SLICE_BYTES,
+    binary_array,
+    bounded_runs,
+    map_slices,
+    raw_bytes,
+    release_memory,
+    ship_library,
+)
 from wardlight.llm.corpus import ids_and_texts, spread, text_of
 from wardlight.llm.words import hash_words, split_words
 
@@ -73,7 +81,9 @@ class QualityModel:
         shared = spark.sparkContext.broadcast(self)
 
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(shared.value.scores(texts))
+            scores = shared.value.scores(texts)
+            release_memory()
+            return pa.array(scores)
 
         return F.arrow_udf(quality_score, "double")(text_of(text_column))
 
