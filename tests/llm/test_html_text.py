@@ -1,4 +1,4 @@
-"""Main text from pages that the tree has not seen. All pages are made up for the tests, some broken on purpose."""
+"""Main text from pages in several layouts. All pages are made up for the tests, some broken on purpose."""
 
 from __future__ import annotations
 
