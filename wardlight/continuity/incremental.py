@@ -93,14 +93,21 @@ class MonthlyContinuity:
         return self._store(table, self._visits(self.baseline.selectExpr("*", "1 AS weight")))
 
     def apply(self, step: int, changes: DataFrame) -> DataFrame:
-        """Apply changes from the feed as ``step``, and return the counts after it.
+        """Apply a batch of changes from the feed as ``step``, and return the counts after it."""
+        if step > self.last_step:
+            self.journal.append(step, self._entries(self._news(keyed(changes))))
+        return self.settle()
 
-        If none of them is news and the dimensions are as they were, nothing is written and no encounter is read.
+    def refresh(self, feed: DataFrame) -> DataFrame:
+        """Apply a feed that may have been seen before as the next step, and return the counts after it.
+
+        If it has no news and the dimensions are as they were, no table is written and no encounter is read.
         """
-        if step > self.last_step:
-            news = materialize(self._news(keyed(changes)))
-            if not news.isEmpty() or not rests_on(self.store.latest(self.name), self.basis):
-                self.journal.append(step, self._entries(news))
+        if self.last_step:
+            self.settle()
+        news = materialize(self._news(keyed(feed)))
+        if not news.isEmpty() or not rests_on(self.store.latest(self.name), self.basis):
+            self.journal.append(self.last_step + 1, self._entries(news))
         return self.settle()
 
     def settle(self) -> DataFrame:
@@ -169,7 +176,5 @@ def continuity_incremental_refresh(spark: SparkSession, source: Source, *, schem
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     counts = MonthlyContinuity(store, tables, "continuity_by_facility_month", "facility_id", baseline=tables.fact)
     initial = counts.initial().selectExpr(*counts.grain, "standard_visits AS previous_visits")
-    if counts.last_step:
-        counts.settle()
-    refreshed = counts.apply(counts.last_step + 1, tables["encounter_feed"])
+    refreshed = counts.refresh(tables["encounter_feed"])
     return lookup_null_safe(refreshed, initial, counts.grain, "left").fillna({"previous_visits": 0})
