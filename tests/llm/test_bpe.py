@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCUMENTS, vocabulary_file
 from tests.support import assert_rows
-from wardlight.llm import words
+from wardlight.llm import bpe, words
 from wardlight.llm.bpe import SPLIT_PATTERN, TreeEncoder, decode_tokens, encode_texts, read_ranks, text_encoder
 from wardlight.llm.queries import BYTE_VOCABULARY
 
@@ -26,7 +26,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def standard(ranks):
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -51,6 +51,19 @@ def test_a_long_repetition_is_no_harder_than_its_length(ranks, standard, unit):
     assert TreeEncoder(ranks).encode(unit * 50_001) == standard.encode_ordinary(unit * 50_001)
 
 
+def test_characters_of_all_planes_are_split_as_tiktoken_splits_them(ranks, standard):
+    # The apostrophe starts a contraction after a letter or digit, and otherwise ends a run of marks.
+    text = "".join(f"{chr(point)}'s" for point in range(0, 0x110000, 13) if not 0xD800 <= point < 0xE000)
+    assert TreeEncoder(ranks).encode(text) == standard.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("size", [1, 5, 16])
+def test_splitting_by_stretches_gives_the_ids_of_the_whole(ranks, standard, monkeypatch, size):
+    monkeypatch.setattr(bpe, "SPLIT_CHARACTERS", size)
+    text = "".join(Random(size).choices(["'re", "'ll", "'", "the", " ", "  ", "\n", "12", "...", "é"], k=20_000))
+    assert TreeEncoder(ranks).encode(text) == standard.encode_ordinary(text)
+
+
 def test_cached_chunks_give_the_ids_of_whole_texts(ranks, standard, monkeypatch):
     monkeypatch.setattr(words, "CACHED_CHUNK_BYTES", 200)
     encode = text_encoder(ranks)

@@ -20,23 +20,24 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from wardlight.functions.quoting import identifier
 from wardlight.llm.batches import SLICE_BYTES, bounded_runs, map_batches, map_slices, offsets_of, raw_bytes
 from wardlight.llm.corpus import ids_and_texts, spread
 from wardlight.llm.words import ChunkedEncoder
 
-# The usual split of byte-level vocabularies. No token spans two matches. What counts as a letter or digit follows
-# the Unicode version of the regex package.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The usual split of byte-level vocabularies. No token spans two matches.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ENCODED = "doc_id long, token_ids array<int>"
 DECODED = f"{ENCODED}, decoded binary"
 
+SPLIT_CHARACTERS = 1 << 16
 LEAF_BYTES = 4
 SHORT_BYTES = 64
 LEAF_TOKENS = 4096
@@ -116,11 +117,14 @@ class TreeEncoder:
         self._ranks = ranks
         self._tokens = _tokens_by_id(ranks)
         self._nodes: dict[bytes, Tokens] = {}
+        # This matcher knows the same letters and digits as tiktoken. The regex package follows a later Unicode.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``. A match of the split pattern that is itself a token is not merged at all."""
         ids = []
-        for piece in map(str.encode, SPLIT_PATTERN.findall(text)):
+        for match, _ in self._matches(text):
+            piece = match.encode()
             ids += (self._ranks[piece],) if piece in self._ranks else self.reduce(piece)
         return ids
 
@@ -172,6 +176,16 @@ class TreeEncoder:
                 pairs[at] = rank(merged + parts[at + 1], MAX_VOCABULARY)
         return self._remember(data, tuple(map(rank, parts)))
 
+    def _matches(self, text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+        """Split a stretch at a time, to bound the memory. What follows one can change only its last two matches."""
+        start, size = 0, SPLIT_CHARACTERS
+        while start + size < len(text):
+            settled = self._split(text[start : start + size])[:-2]
+            yield from settled
+            start += sum(len(match) for match, _ in settled)
+            size = SPLIT_CHARACTERS if settled else 2 * size
+        yield from self._split(text[start:])
+
     def _merge_long(self, data: bytes) -> Tokens:
         """The same with a heap of candidate merges, for the rare window that has grown long."""
         stop_of = dict(pairwise(range(len(data) + 1)))
