@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ def windows(text: str | None, order: int) -> list[tuple]:
     return [tuple(tokens[at : at + order]) for at in range(len(tokens) - order + 1)]
 
 
-def plain_scores(training: list[tuple], rows: list[tuple], order: int) -> dict:
+def plain_scores(training: list[tuple], rows: list[tuple], order: int) -> list[tuple]:
     counts = Counter(gram[at:] for _, text in training for gram in windows(text, order) for at in range(order))
     followers, distinct = Counter(), Counter(gram[:-1] for gram in counts)
     for gram, count in counts.items():
@@ -33,12 +33,15 @@ def plain_scores(training: list[tuple], rows: list[tuple], order: int) -> dict:
         smoothed = max(counts[gram] - 0.75, 0) + 0.75 * distinct[context] * lower
         return smoothed / followers[context] if followers[context] else lower
 
-    totals = defaultdict(int)
-    for doc_id, text in rows:
-        for gram in windows(text, order):
-            base = (counts[gram[-1:]] + 0.1) / (followers[()] + 0.1 * (distinct[()] + 1))
-            totals[doc_id] += np.array([1, counts[gram[-1:]] > 0, math.log10(base), math.log10(probability(gram))])
-    return totals
+    def measures(gram: tuple) -> np.ndarray:
+        base = (counts[gram[-1:]] + 0.1) / (followers[()] + 0.1 * (distinct[()] + 1))
+        return np.array([1, counts[gram[-1:]] > 0, math.log10(base), math.log10(probability(gram))])
+
+    return [(doc_id, *sum(map(measures, windows(text, order)))) for doc_id, text in rows]
+
+
+def by_id_and_length(rows: list[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: (str(row[0]), row[1], row[3]))
 
 
 @pytest.mark.parametrize(("count", "largest"), [(0, 9), (1, 1), (64, 1), (500, 40), (500, 10**5), (3000, 2**62)])
@@ -77,12 +80,18 @@ def test_scores_equal_those_of_a_plain_model(documents, order, frequent_words, t
     rows = [(10, "ta ne " * 3000), *ODD_DOCUMENTS]
     training = documents(rows[:trained])
     model = train_ngram_model(training, order=order, frequent_words=frequent_words, shard_tokens=15_000)
-    scored = {row.doc_id: row for row in score_texts(documents(rows), model).collect()}
-    expected = plain_scores(rows[:trained], rows, order)
-    assert scored.keys() == expected.keys()
-    for doc_id, (*exact, score) in expected.items():
-        assert list(scored[doc_id][1:4]) == pytest.approx(exact, rel=1e-9)
-        assert scored[doc_id].score == pytest.approx(score, abs=1e-6 + 0.015 * (order - 1) * exact[0])
+    scored = by_id_and_length(score_texts(documents(rows), model).collect())
+    expected = by_id_and_length(plain_scores(rows[:trained], rows, order))
+    for row, (doc_id, *exact, score) in zip(scored, expected, strict=True):
+        assert row.doc_id == doc_id and list(row[1:4]) == pytest.approx(exact, rel=1e-9)
+        assert row.score == pytest.approx(score, abs=1e-6 + 0.015 * (order - 1) * exact[0])
+
+
+def test_rows_of_a_hot_or_null_id_keep_their_own_scores(documents, either_route):
+    rows = [([None, 1, number][number % 3], "ta " * (number % 7)) for number in range(3000)]
+    model = train_ngram_model(documents(rows), order=1)
+    expected = [(doc_id, len(text.split()) + 1) for doc_id, text in rows]
+    assert_rows(score_texts(documents(rows), model).select("doc_id", "n_tokens"), expected)
 
 
 def test_a_stored_model_can_be_loaded_and_splits_its_hot_context(spark, documents, tmp_path):

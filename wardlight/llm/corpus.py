@@ -40,9 +40,12 @@ def ids_and_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return docs.select(F.col(identifier(id_column)).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a very small input out to the cores. Larger ones are already split, and are left as they are."""
-    size = estimated_bytes(rows)
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a very small input out to the cores. Larger ones are already split, and are left as they are.
+
+    Spark overrates the size of a join, so after one ``sized_like`` names the table that the rows come from.
+    """
+    size = estimated_bytes(rows if sized_like is None else sized_like)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
     return rows.repartition(tasks) if size <= UNSPLIT_BYTES and tasks > 1 else rows
 

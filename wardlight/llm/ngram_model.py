@@ -26,6 +26,8 @@ from wardlight.llm.corpus import ids_and_texts, spread
 from wardlight.llm.elias_fano import EliasFano
 from wardlight.llm.ngram_trie import RARE, VALUE_GRID, Trie, map_arrays, write_arrays
 from wardlight.llm.words import hash_words, split_words
+from wardlight.operators.joins import lookup
+from wardlight.session import materialize
 from wardlight.sources.files import absolute
 
 # A parcel holds ``size`` records for one shard of one order. ``lane`` spreads a busy shard over several tasks.
@@ -132,18 +134,18 @@ class NgramModel:
 def score_texts(
     docs: DataFrame, model: NgramModel, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row of ``doc_id, n_tokens, n_known, base_score, score`` for each id of ``docs``.
+    """One row of ``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs``.
 
     ``score`` is the base-10 logarithm of the whole text's probability. ``base_score`` is the same under a unigram
     model with additive smoothing, and ``n_known`` counts the tokens that were seen in training.
 
-    A null or empty text is just the end token. Rows that share an id, null included, are scored one by one and
-    added up, like the paragraphs of one document. No rows give no rows.
+    A null or empty text is just the end token, and a long one is scored whole. Rows with null or repeated ids each
+    get the scores of their own text. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-        model, ids, found = shared.value, batch["doc_id"].to_numpy(), []
+        model, ids, found = shared.value, batch["owner"].to_numpy(), []
         hashes, windows = token_windows(batch["text"], model.order)
         codes = model.word_codes(hashes)
         known = np.zeros((len(TOTALS), len(codes)))
@@ -155,14 +157,26 @@ def score_texts(
             found += parcels(0, np.vstack([totals.view(np.int64), ids]), context_keys(ids[None]) % model.shards)
         return pa.RecordBatch.from_pylist(found, PARCEL)
 
-    no_id = f"{np.iinfo(np.int64).min}L"
-    texts = spread(ids_and_texts(docs, id_column, text_column)).selectExpr(f"nvl(doc_id, {no_id}) AS doc_id", "text")
-    totals = answers(map_slices(texts, ask, PARCEL_COLUMNS), shared).groupBy("owner")
-    return totals.agg(*(F.sum(name).alias(name) for name in TOTALS)).selectExpr(
-        f"nullif(owner, {no_id}) AS doc_id", "bigint(n_tokens)", "bigint(n_known)", "base_score", "score"
+    texts = _with_owners(ids_and_texts(docs, id_column, text_column))
+    rows = materialize(texts.drop("text"))
+    answered = answers(map_slices(spread(texts.drop("doc_id"), sized_like=docs), ask, PARCEL_COLUMNS), shared)
+    by_owner = answered.unionByName(rows.selectExpr("owner", "1 AS copies"), allowMissingColumns=True).groupBy("owner")
+    totals = by_owner.agg(*(F.expr(f"sum({name}) / sum(copies) AS {name}") for name in TOTALS))
+    return lookup(rows, totals, "owner").selectExpr(
+        "doc_id", "bigint(n_tokens)", "bigint(n_known)", "base_score", "score"
     )
 
 
+def _with_owners(texts: DataFrame) -> DataFrame:
+    """Add the ``owner`` to which a row's answers return. Only rows that repeat both id and text share one.
+
+    It is the id where that is unique, since neighboring ids compress well in a parcel, and otherwise a hash.
+    """
+    repeated = materialize(texts.groupBy("doc_id").count().where("count > 1"))
+    owner = "IF(doc_id IS NULL OR count > 1, xxhash64(doc_id, text), doc_id) AS owner"
+    return lookup(texts, repeated, "doc_id", "left").selectExpr("doc_id", owner, "text")
+
+
 def answers(questions: DataFrame, model: Broadcast) -> DataFrame:
     """Take parcels of questions to their shards, and return partial ``TOTALS`` for each ``owner``."""
 
