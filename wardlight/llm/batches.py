@@ -19,10 +19,20 @@ from wardlight.session import scratch_folder
 from wardlight.sources.files import write_bytes
 
 SLICE_BYTES = 4 << 20
+# Just under two slices. The JVM and the worker each hold several copies of a batch, which by default has 64 MB.
+BATCH_BYTES = 8_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send Python workers the library, and limit the size of their batches unless the session does so itself."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable by Python workers, through an archive in the shared folder."""
     package = Path(wardlight.__file__).parent
     if not package.is_dir():
@@ -38,7 +48,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

@@ -22,9 +22,9 @@ from wardlight.llm.batches import (
     binary_array,
     bounded_runs,
     map_slices,
+    prepare_workers,
     raw_bytes,
     release_memory,
-    ship_library,
 )
 from wardlight.llm.corpus import ids_and_texts, spread, text_of
 from wardlight.llm.words import hash_words, split_words
@@ -77,7 +77,7 @@ class QualityModel:
 
     def score_of(self, spark: SparkSession, text_column: str) -> Column:
         """The score of a text column. The model is broadcast, so scoring takes no shuffle."""
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         def quality_score(texts: pa.Array) -> pa.Array:
