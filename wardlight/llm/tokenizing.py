@@ -20,7 +20,7 @@ TEXTS_PER_CALL = 64
 PLAIN_WORD = r"^[ \n]?[^\PLİ]+$"
 
 # Has every kind of place at which texts are cut into chunks, to see whether a tokenizer minds.
-CHUNKING_PROBE = "It's one, two.  Three...\n\nFour: 56 é\n x.y,z\t(of the) 。 end. "
+CHUNKING_PROBE = "It's one, two.  Three...\n\nFour: 56 é\n x.y,z\t(of the) 。 да нет\n診 end. "
 
 # From texts to all their ids, end to end, and the offsets of the texts in them.
 TextEncoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]

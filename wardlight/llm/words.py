@@ -30,17 +30,19 @@ def hash_words(words: pa.Array) -> np.ndarray:
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts, losing nothing, at places that no token of a word-splitting tokenizer spans.
 
-    Those are before white space that follows a visible ASCII character, before a space that precedes one, and
+    Those are before a space or line break that follows a visible ASCII character or is the last of its run, and
     between an ASCII letter and a mark that may trail it. Returns the chunks and the offsets of the texts in them.
     """
     data, bounds = raw_bytes(texts)
-    visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
+    visible, space = (data > 0x20) & (data < 0x7F), (data == ord(" ")) | (data == ord("\n"))
+    # All white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+    starts_word = visible | (data > 0xC2) & (data - np.uint8(0xE1) > 2)
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     # The marks up to the full stop, but for the two that contractions and special tokens use.
     trailing_mark = visible & (data <= ord(".")) & (data != ord("'")) & (data != ord("-"))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:]
-    cuts[:-2] |= space[:-1] & visible[1:]
+    cuts[1:-1] = visible[:-1] & space[1:]
+    cuts[:-2] |= space[:-1] & starts_word[1:]
     cuts[1:-1] |= letter[:-1] & trailing_mark[1:]
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
