@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import Mock
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, forget_catalog
 from wardlight.schema import Field, Table
-from wardlight.session import materialize, releasing_intermediates, shared_folder
+from wardlight.session import materialize, releasing_intermediates, run_together, shared_folder
 from wardlight.sources import files
 from wardlight.sources.batches import AppendTable, UpsertTable
 from wardlight.sources.store import Store
@@ -105,3 +106,11 @@ def test_only_the_intermediates_of_a_block_are_released(spark):
         assert files.exists(spark, file)
     assert not files.exists(spark, file)
     assert earlier.count() == 3
+
+
+def test_a_block_releases_its_own_steps_but_not_the_job_of_another_thread(spark):
+    with releasing_intermediates(spark), ThreadPoolExecutor() as elsewhere:
+        (own,) = run_together(spark, [lambda: materialize(spark.range(3))])
+        other = elsewhere.submit(materialize, spark.range(3)).result()
+    assert not files.exists(spark, own.inputFiles()[0])
+    assert other.count() == 3

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,8 +31,8 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 10
 
-# The folders that materialize() has made in this process and that are still there.
-_intermediate_folders: list[str] = []
+# The folders that materialize() has made within the innermost block of releasing_intermediates().
+_intermediate_folders: ContextVar[list[str]] = ContextVar("intermediate_folders")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -90,19 +91,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     system, located = locate(spark, folder)
     system.deleteOnExit(located)
-    _intermediate_folders.append(folder)
+    _intermediate_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove on leaving what any thread has materialized meanwhile. Results must be stored within the block."""
-    earlier = len(_intermediate_folders)
+    """Remove on leaving what the block has materialized, so its results must be stored within it.
+
+    That includes the steps of :func:`run_together`, but not the jobs that other threads run meanwhile.
+    """
+    folders = []
+    outer = _intermediate_folders.set(folders)
     try:
         yield
     finally:
-        while len(_intermediate_folders) > earlier:
-            system, located = locate(spark, _intermediate_folders.pop())
+        _intermediate_folders.reset(outer)
+        for folder in folders:
+            system, located = locate(spark, folder)
             system.delete(located, True)
             system.cancelDeleteOnExit(located)
 
@@ -119,5 +125,5 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
