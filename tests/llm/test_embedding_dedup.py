@@ -56,6 +56,34 @@ def test_descent_finds_what_the_trees_missed_and_the_audit_sees_the_rest(frame,
         embedding_duplicates(rows, trees=1, max_attempts=1)
 
 
+def rare_pairs(size: int, pairs: int, cosine: float = 0.935) -> list[tuple]:
+    """Scattered vectors of one label. Each of the first ``pairs`` has this ``cosine`` with one of the next."""
+    vectors = np.random.default_rng(4).standard_normal((size, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    own, aside = vectors[:pairs], vectors[pairs : 2 * pairs]
+    aside -= np.vecdot(aside, own)[:, None] * own
+    aside[:] = cosine * own + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    return [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+
+
+def test_the_audit_goes_on_until_it_sees_rare_links_and_none_of_them_is_lost(frame, monkeypatch):
+    monkeypatch.setattr(neighbor_graph, "LEAF_NODES", 4)
+    rows, weak = frame(rare_pairs(600, 10), EMBEDDING), {"trees": 1, "max_attempts": 1, "audited_vectors": 10}
+    with pytest.raises(RuntimeError, match="recall"):
+        embedding_duplicates(rows, **weak)
+
+    linked = embedding_duplicates(rows, min_recall=0, **weak).where("n_links > 0").collect()
+    assert sorted(row[:3] for row in linked) == [(number, 1, number % 10) for number in range(20)]
+    assert linked[0].audited_recall < 0.98
+
+
+def test_deeper_trees_come_in_greater_number(frame, monkeypatch):
+    # In so small a table the descent would make up for missing trees, so a round only repeats the first tree.
+    monkeypatch.setattr(neighbor_graph.NeighborGraph, "refined", lambda graph: graph.seeded(trees=1, seed=1000))
+    found = embedding_duplicates(frame(rare_pairs(4000, 400, 0.805), EMBEDDING), threshold=0.8, max_attempts=1)
+    assert found.first().audited_recall >= 0.98
+
+
 def test_crowds_become_few_nodes_and_their_partial_links_are_counted_exactly(frame, monkeypatch):
     monkeypatch.setattr(crowds, "LEAF_NODES", 100)
     monkeypatch.setattr(crowds, "TILE_VECTORS", 200)

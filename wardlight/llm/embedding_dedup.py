@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.quoting import identifier
-from wardlight.llm.batches import map_batches
+from wardlight.llm.batches import equal_runs, map_batches
 from wardlight.llm.clusters import LINK, thinned, with_leader
 from wardlight.llm.crowds import Crowds
-from wardlight.llm.neighbor_graph import NeighborGraph
+from wardlight.llm.neighbor_graph import OFFER, NeighborGraph
 from wardlight.llm.vectors import closest_cosines, unit_vectors
 from wardlight.operators.joins import lookup
+from wardlight.session import materialize
 
+MIN_TREES = 8
 AUDIT_ROWS_AT_ONCE = 512
+# About so many vector components are broadcast for one block of the audit.
+AUDIT_BLOCK_VALUES = 1 << 21
 
 
 def embedding_duplicates(
@@ -34,7 +40,7 @@ def embedding_duplicates(
 
     Vectors of the same label and length are linked if they are found to have a cosine of at least ``threshold``, in
     double precision. Of all that links lead to, the smallest id is the ``component_id`` and is ``kept``. ``search``
-    holds options of :func:`find_links`.
+    holds options of :func:`find_links`, which also says what ``audited_recall`` measures.
 
     Identical vectors, and crowds of nearly identical ones, are searched as one node however many they are. Their
     links are still counted exactly.
@@ -71,58 +77,95 @@ def find_links(
     threshold: float,
     *,
     list_size: int = 8,
-    trees: int = 8,
+    trees: int | None = None,
     min_recall: float = 0.98,
     audited_vectors: int = 2000,
+    linked_vectors: int = 500,
     max_attempts: int = 5,
 ) -> tuple[NeighborGraph, float]:
-    """A graph over the stored ``nodes``, and the recall of its links.
+    """A graph over the stored ``nodes``, and the recall of the search for its links.
 
-    The graph is seeded from ``trees`` random projection trees and refined until a round finds no new link. If the
-    audit then finds less than ``min_recall``, twice as many trees are added and the descent goes on. Raises
-    ``RuntimeError`` rather than return a graph that fails its last audit.
+    The graph is seeded from ``trees`` random projection trees, by default as many as the largest space needs, and
+    refined until a round finds no new link. If the audit then finds less than ``min_recall``, twice as many trees are
+    added and the descent goes on. Raises ``RuntimeError`` rather than return a graph that fails its last audit.
+
+    The audit compares about ``audited_vectors`` nodes with all of their space, and then more, until ``linked_vectors``
+    of them have a link or none is left. The rarer the links, the closer its cost comes to that of comparing all pairs.
+    Links that only the audit found are added after the recall is taken. If it finds none, it has compared all pairs
+    and so proved that nothing is missing; only then is the recall 1 without a link.
     """
     graph = NeighborGraph(nodes, threshold, list_size)
-    truth = _true_link_counts(graph, audited_vectors)
+    if trees is None:
+        trees = max(MIN_TREES, graph.trees_needed())
+    truth, true_links = _audit(graph, audited_vectors, linked_vectors)
     for attempt in range(max_attempts):
         graph = graph.seeded(trees << attempt, seed=1000 + attempt).refined()
         while graph.links.where("fresh").count():
             graph = graph.refined()
+        if not truth:
+            return graph, 1.0
         if (recall := _recall(graph, truth)) >= min_recall:
-            return graph, recall
+            return graph.with_links(reduce(DataFrame.union, true_links)) if recall < 1 else graph, recall
     raise RuntimeError(f"The recall is still below {min_recall} after {max_attempts} attempts.")
 
 
-def _true_link_counts(graph: NeighborGraph, size: int) -> dict[int, int]:
-    """Compare a sample of ``size`` nodes with all nodes, and count the links of those that have any."""
-    sample = graph.nodes.orderBy(F.xxhash64("space", "vector")).limit(size).toArrow()
-    if not len(sample):
-        return {}
-    columns = (sample[name].combine_chunks() for name in ("node", "space", "vector", "radius"))
-    shared, threshold = graph.nodes.sparkSession.sparkContext.broadcast(tuple(columns)), graph.threshold
+def _audit(graph: NeighborGraph, least: int, least_linked: int) -> tuple[dict[int, int], list[DataFrame]]:
+    """Count the true links of growing random blocks of nodes. The counts are empty only if no node has a link.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, spaces, vectors, radii = shared.value
-        queries, spaces, links = unit_vectors(vectors), spaces.dictionary_encode(), np.zeros(len(nodes), np.int64)
+    Also returns the links themselves, block by block.
+    """
+    if min(least, least_linked) < 1:
+        raise ValueError("The audit needs a positive number of vectors, and of linked ones.")
+    total, width = graph.nodes.selectExpr("count(*)", "avg(size(vector))").first()
+    draw = F.pmod(F.xxhash64("space", "vector"), F.lit(total))
+    counts, links, start = {}, [], 0
+    while start < total and (start < least or len(counts) < least_linked):
+        stop = start + min(max(least, 3 * start), math.ceil(AUDIT_BLOCK_VALUES / width))
+        block = _true_links(graph, graph.nodes.where((draw >= start) & (draw < stop)))
+        if counted := block.groupBy("node").count().collect():
+            counts.update(counted)
+            links.append(block)
+        start = stop
+    return counts, links
+
+
+def _true_links(graph: NeighborGraph, sample: DataFrame) -> DataFrame:
+    """Compare the nodes of a small ``sample`` with all nodes of their space, and store their links."""
+    columns, threshold, step = ("node", "space", "vector", "radius"), graph.threshold, AUDIT_ROWS_AT_ONCE
+    shared = sample.sparkSession.sparkContext.broadcast(sample.select(*columns).toArrow())
+
+    def by_space(rows: pa.Table) -> dict[str, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """For each space, tiles of node numbers, unit vectors and radii."""
+        tiled = {}
+        for batch in rows.sort_by("space").to_batches():
+            spaces = batch["space"].to_numpy(zero_copy_only=False)
+            for run in equal_runs(spaces):
+                part = batch[run]
+                arrays = part["node"].to_numpy(), unit_vectors(part["vector"]), part["radius"].to_numpy()
+                for start in range(0, len(part), step):
+                    tiled.setdefault(spaces[run.start], []).append(tuple(one[start : start + step] for one in arrays))
+        return tiled
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = by_space(shared.value)
         for batch in batches:
-            for start in range(0, len(batch), AUDIT_ROWS_AT_ONCE):
-                block = batch[start : start + AUDIT_ROWS_AT_ONCE]
-                units = unit_vectors(block["vector"])[:, : queries.shape[1]]
-                space = pc.index_in(block["space"], spaces.dictionary).fill_null(-1).to_numpy()[:, None]
-                comparable = (space == spaces.indices.to_numpy()) & (block["node"].to_numpy()[:, None] != nodes)
-                reach = block["radius"].to_numpy()[:, None] + radii
-                cosines = closest_cosines(units @ queries[:, : units.shape[1]].T, reach)
-                links += (comparable & (cosines >= threshold)).sum(axis=0)
-        yield pa.record_batch({"node": nodes, "links": links}).filter(links > 0)
+            for space, asked in by_space(pa.table(batch)).items():
+                for (nodes, units, radii), (others, other_units, other_radii) in product(asking.get(space, ()), asked):
+                    cosines = units @ other_units.T
+                    if radii.any() or other_radii.any():
+                        cosines = closest_cosines(cosines, radii[:, None] + other_radii)
+                    if cosines.max() >= threshold:
+                        own, other = np.nonzero((cosines >= threshold) & (nodes[:, None] != others))
+                        found = {"node": nodes[own], "neighbor": others[other], "cosine": cosines[own, other]}
+                        yield pa.record_batch(found)
 
-    counts = map_batches(graph.nodes.select("node", "space", "vector", "radius"), count, "node long, links long")
-    return dict(counts.groupBy("node").sum("links").collect())
+    links = materialize(map_batches(graph.nodes.select(*columns), compare, OFFER))
+    shared.destroy()
+    return links
 
 
 def _recall(graph: NeighborGraph, truth: dict[int, int]) -> float:
     """The share of the sample's links that the graph has: over all links or per node, whichever is lower."""
-    if not truth:
-        return 1.0
     found = dict(graph.links.where(f"node IN ({', '.join(map(str, truth))})").groupBy("node").count().collect())
     wanted = np.array(list(truth.values()))
     reached = np.minimum([found.get(node, 0) for node in truth], wanted)

@@ -10,6 +10,7 @@ pushed out and there is always room to explore beyond them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -56,6 +57,23 @@ class NeighborGraph:
         """The edges that reach the threshold, each in both directions."""
         return self.edges.where(self.is_link)
 
+    def trees_needed(self, missed: float = 0.005) -> int:
+        """How many trees leave only the share ``missed`` of the pairs at the threshold without a common leaf.
+
+        A plane parts two vectors with a chance of their angle over pi, and the largest space has the deepest trees.
+        Cutting the leaves at equal sizes parts about as many pairs as one more plane.
+        """
+        largest = self.nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+        if largest <= LEAF_NODES:
+            return 1
+        depth = math.log2((largest - 1) / (LEAF_NODES - 1))
+        together = (1 - math.acos(self.threshold) / math.pi) ** (depth + 1)
+        return math.ceil(math.log(missed) / math.log1p(-together))
+
+    def with_links(self, links: DataFrame) -> NeighborGraph:
+        """Add rows of ``node, neighbor, cosine`` that were found in another way, each in both directions."""
+        return self._accept(links.union(links.select("neighbor", "node", "cosine")))
+
     def seeded(self, trees: int, seed: int) -> NeighborGraph:
         """Offer each node its best companions in the leaves of random projection trees.
 
