@@ -9,11 +9,12 @@ from unittest.mock import patch
 import pytest
 
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_rows, expected_rows, final_plan, forget_catalog, run_with_stops
+from tests.support import Stopped, assert_rows, expected_rows, final_plan, forget_catalog, run_with_stops
 from wardlight import Tables
 from wardlight.continuity import calls, expected_sql, reports, sql_assets
-from wardlight.continuity.incremental import continuity_incremental_refresh
+from wardlight.continuity.incremental import MonthlyContinuity, continuity_incremental_refresh
 from wardlight.continuity.reassignments import continuity_after_reassignment, patient_pcp_history
+from wardlight.operators.joins import estimated_bytes
 from wardlight.sources.store import Store
 from wardlight.warehouse.publish import register_star
 
@@ -123,6 +124,36 @@ def test_stored_counts_notice_changed_pcps_and_otherwise_write_nothing(spark, aw
     assert_rows(job(spark, changed, schema=schema), expected_rows(changed, getattr(expected_sql, job.__name__.upper())))
 
 
+@pytest.fixture
+def one_visit(folder_of):
+    """Make tables with one visit of a patient whose PCP is ``a``, and changes that give it other providers."""
+    keys = {"encounter_id": "E", "patient_id": "p", "facility_id": "F", "visit_type_id": "office"}
+    visit = {**keys, "admit_date": date(2024, 1, 1)}
+    return lambda provider, *fed: folder_of(
+        fact_encounters=[{**visit, "provider_id": provider}],
+        encounter_feed=[{**visit, "provider_id": name, "change_id": number} for number, name in enumerate(fed)],
+        dim_patient=[{"patient_id": "p", "assigned_pcp_id": "a"}],
+        dim_provider=[{"provider_id": name} for name in "ab"],
+        dim_facility=[{"facility_id": "F"}],
+        dim_visit_type=[{"visit_type_id": "office", "is_standard": True}],
+    )
+
+
+@pytest.mark.parametrize("job", [continuity_incremental_refresh, continuity_after_reassignment])
+def test_stored_counts_notice_a_corrected_fact_table_of_the_same_size(spark, one_visit, schema, job):
+    wrong, corrected = (Tables.in_folder(spark, one_visit(provider)) for provider in "ba")
+    assert estimated_bytes(wrong.fact) == estimated_bytes(corrected.fact)
+    assert_rows(job(spark, wrong, schema=schema).select("standard_visits", "matched_visits"), [(1, 0)])
+    assert_rows(job(spark, corrected, schema=schema).select("standard_visits", "matched_visits"), [(1, 1)])
+
+
+def test_a_stopped_first_step_withdraws_the_corrected_fact_row(spark, one_visit, schema):
+    with patch.object(MonthlyContinuity, "settle", side_effect=Stopped), pytest.raises(Stopped):
+        continuity_incremental_refresh(spark, one_visit("b", "a"), schema=schema)
+    resumed = continuity_incremental_refresh(spark, one_visit("a", "a"), schema=schema)
+    assert_rows(resumed.select("standard_visits", "matched_visits"), [(1, 1)])
+
+
 @pytest.mark.parametrize("job", [patient_pcp_history, continuity_after_reassignment])
 def test_late_reassignments_give_the_result_of_one_run_despite_stops(spark, awkward, schema, job):
     tables = Tables.in_folder(spark, awkward)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlight.continuity.definitions import PATIENT_VISITS, PCP_CONTINUITY
 from wardlight.functions.quoting import literal
 from wardlight.operators.groups import latest_per_key
-from wardlight.operators.joins import estimated_bytes, is_small, lookup, lookup_null_safe
+from wardlight.operators.joins import is_small, lookup, lookup_null_safe
 from wardlight.plans.measures import Totals, total
 from wardlight.schema import FACT_ENCOUNTERS, Field, Table
 from wardlight.session import materialize
@@ -46,10 +46,15 @@ _WEIGHTED = replace(
 
 
 def basis_of(tables: Tables, encounters: DataFrame | None) -> str:
-    """A fingerprint of what stored counts rest on: the dimension columns used, and the size of the encounters."""
+    """A fingerprint of what stored counts rest on: the columns used of the dimensions and of the encounters."""
     hashed = (tables[name].selectExpr(f"xxhash64('{name}', {used})") for name, used in _DIMENSION_COLUMNS.items())
     (digest,) = reduce(DataFrame.union, hashed).toDF("hash").selectExpr("sum(CAST(hash AS decimal(20)))").first()
-    return f"{digest}:{0 if encounters is None else estimated_bytes(encounters)}"
+    if encounters is None:
+        return f"{digest}:0"
+    # The hash passes over nulls, so without their flags a value could move to the next column unnoticed.
+    visit = ", ".join(f"{name}, {name} IS NULL" for name in ("encounter_id", *_VISIT_COLUMNS))
+    (visits,) = encounters.selectExpr(f"sum(CAST(xxhash64({visit}) AS decimal(20)))").first()
+    return f"{digest}:{visits}"
 
 
 def rests_on(counts: DataFrame | None, basis: str) -> bool:
@@ -65,8 +70,8 @@ class MonthlyContinuity:
     of the newest versions, and adds the journal's visits to the previous counts. Each write depends only on earlier
     ones, so a step can be replayed, and no journal is read again once its step is done.
 
-    The counts start from the encounters in ``baseline``, if any. They carry a fingerprint of the dimensions, and
-    a step that finds those changed counts everything afresh.
+    The counts start from the encounters in ``baseline``, if any. They carry a fingerprint of those and of the
+    dimensions, and a step that finds either changed counts everything afresh.
     """
 
     def __init__(self, store: Store, tables: Tables, name: str, place: str, baseline: DataFrame | None = None):
@@ -80,6 +85,8 @@ class MonthlyContinuity:
         self.journal = AppendTable(
             store, f"{name}_journal", f"{columns}, weight bigint", f"Visits added to and withdrawn from {name}."
         )
+        # A journal of an earlier run may withdraw rows that the baseline no longer has.
+        self._journal_may_be_stale = baseline is not None and bool(self.journal.batches)
 
     @property
     def last_step(self) -> int:
@@ -101,7 +108,7 @@ class MonthlyContinuity:
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Apply a feed that may have been seen before as the next step, and return the counts after it.
 
-        If it has no news and the dimensions are as they were, no table is written and no encounter is read.
+        If it has no news and the baseline and the dimensions are as they were, no table is written.
         """
         if self.last_step:
             self.settle()
@@ -122,7 +129,7 @@ class MonthlyContinuity:
         previous = self.store.latest(self.name, before=step)
         if not rests_on(previous, self.basis):
             previous = None if self.baseline is None else self.initial()
-            if len(self.journal.batches) > 1:
+            if len(self.journal.batches) > 1 or self._journal_may_be_stale:
                 entries = self._with_withdrawals(self.newest.read().selectExpr("*", "1L AS weight"), self.newest.read())
         visits = self._visits(entries)
         if previous is not None:
@@ -170,8 +177,8 @@ def continuity_incremental_refresh(spark: SparkSession, source: Source, *, schem
     """Apply the feed to the stored counts by facility and month. The result equals a full rebuild.
 
     The first run stores the counts of the fact table, which are shown as ``previous_visits``. After that
-    only the changed encounters are joined and counted, unless the dimensions have changed too. Changes that were
-    applied before have no effect.
+    only the changed encounters are joined and counted, unless the fact table or the dimensions have changed too.
+    Changes that were applied before have no effect.
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     counts = MonthlyContinuity(store, tables, "continuity_by_facility_month", "facility_id", baseline=tables.fact)

@@ -65,8 +65,8 @@ def patient_pcp_history(spark: SparkSession, source: Source, *, schema: str | No
 def continuity_after_reassignment(spark: SparkSession, source: Source, *, schema: str | None = None) -> DataFrame:
     """Apply the reassignments to the stored counts by facility and month. The result equals a full rebuild.
 
-    The first run stores the counts under the assignments in ``dim_patient``, as does a run that finds the
-    dimensions changed. After that, only the visits to a provider who has become or ceased to be the patient's
+    The first run stores the counts under the assignments in ``dim_patient``, as does a run that finds the fact table
+    or the dimensions changed. After that, only the visits to a provider who has become or ceased to be the patient's
     PCP on that day are counted. Reassignments that were applied before have no effect, and write nothing.
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
