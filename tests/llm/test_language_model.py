@@ -11,6 +11,8 @@ import pytest
 
 from tests.llm.support import ODD_DOCUMENTS
 from tests.support import assert_rows
+from wardlight.llm import ngram_model
+from wardlight.llm.batches import map_batches
 from wardlight.llm.elias_fano import EliasFano
 from wardlight.llm.ngram_model import NgramModel, score_texts
 from wardlight.llm.ngram_training import train_ngram_model
@@ -94,6 +96,32 @@ def test_rows_of_a_hot_or_null_id_keep_their_own_scores(documents, either_route)
     assert_rows(score_texts(documents(rows), model).select("doc_id", "n_tokens"), expected)
 
 
+def test_answers_take_no_row_for_each_text_and_shard(documents, monkeypatch):
+    random, steps = np.random.default_rng(0), []
+    rows = [(number, " ".join(f"w{word}" for word in random.integers(0, 300, 60))) for number in range(400)]
+    model = train_ngram_model(documents(rows), shard_tokens=800)
+
+    def recorded(*arguments):
+        steps.append(map_batches(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(ngram_model, "map_batches", recorded)
+    assert_rows(score_texts(documents(rows), model).select("doc_id", "n_tokens"), [(doc_id, 61) for doc_id, _ in rows])
+    assert model.shards > 30 and max(step.count() for step in steps) <= len(rows)
+
+
+@pytest.mark.parametrize("owners", [5, 1000])
+def test_sums_stay_whole_however_few_are_held_at_once(monkeypatch, owners):
+    monkeypatch.setattr(ngram_model, "SUMS_AT_ONCE", 64)
+    random, balance = np.random.default_rng(owners), np.zeros((owners, 4))
+    lots = [(random.integers(0, owners, 30), random.integers(1, 9, (4, 30)).astype(float)) for _ in range(50)]
+    sums = list(ngram_model._sums_by_owner(lots))
+    for sign, parts in ((1, lots), (-1, sums)):
+        for ids, totals in parts:
+            np.add.at(balance, ids, sign * totals.T)
+    assert not balance.any() and max(len(ids) for ids, _ in sums) < 64 + 30
+
+
 def test_a_stored_model_can_be_loaded_and_splits_its_hot_context(spark, documents, tmp_path):
     followers = [f"w{number}" for number in range(400)]
     training = documents([(number, f"the {word} the w1") for number, word in enumerate(followers)])

@@ -11,7 +11,7 @@ tables of bounded size are broadcast, the most frequent words and the contexts t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,10 @@ PARCEL = pa.schema([*((name, pa.int64()) for name in ("order", "shard", "lane",
 PARCEL_COLUMNS = "order long, shard long, lane long, size long, records binary"
 TOTALS = ("n_tokens", "n_known", "base_score", "score")
 TOKENS_AT_ONCE = 1 << 20
+SUMS_AT_ONCE = 1 << 19
+
+# Owners, and the rows of ``TOTALS`` for them.
+Sums = tuple[np.ndarray, np.ndarray]
 
 # What the base model adds to every word's count.
 BASE_PSEUDOCOUNT = 0.1
@@ -90,6 +94,10 @@ class NgramModel:
         keys = context_keys(grams[:-1])
         return (keys + context_keys(grams[-1:]) % look_up(*self.hot[len(grams) - 1][:2], keys, 1)) % self.shards
 
+    def home_of(self, owners: np.ndarray) -> np.ndarray:
+        """Where the answers for each text are added up."""
+        return context_keys(owners[None]) % self.shards
+
     def unigram_totals(self, counts: np.ndarray) -> np.ndarray:
         """The rows of ``TOTALS`` for tokens with these training counts, as far as the first order goes."""
         tokens, choices = self.train_tokens, self.vocabulary_size + 1
@@ -154,12 +162,13 @@ def score_texts(
             found += model.questions(ids[rows], codes[grams])
             # What the frequent words contribute is known here, and travels as a parcel of order 0.
             totals = np.stack([np.bincount(rows, measure[grams[-1]], len(ids)) for measure in known])
-            found += parcels(0, np.vstack([totals.view(np.int64), ids]), context_keys(ids[None]) % model.shards)
+            found += parcels(0, np.vstack([totals.view(np.int64), ids]), model.home_of(ids))
         return pa.RecordBatch.from_pylist(found, PARCEL)
 
     texts = _with_owners(ids_and_texts(docs, id_column, text_column))
     rows = materialize(texts.drop("text"))
-    answered = answers(map_slices(spread(texts.drop("doc_id"), sized_like=docs), ask, PARCEL_COLUMNS), shared)
+    questions = map_slices(spread(texts.drop("doc_id"), sized_like=docs), ask, PARCEL_COLUMNS)
+    answered = _gathered(answers(questions, shared, lambda owners: shared.value.home_of(owners)))
     by_owner = answered.unionByName(rows.selectExpr("owner", "1 AS copies"), allowMissingColumns=True).groupBy("owner")
     totals = by_owner.agg(*(F.expr(f"sum({name}) / sum(copies) AS {name}") for name in TOTALS))
     return lookup(rows, totals, "owner").selectExpr(
@@ -177,10 +186,15 @@ def _with_owners(texts: DataFrame) -> DataFrame:
     return lookup(texts, repeated, "doc_id", "left").selectExpr("doc_id", owner, "text")
 
 
-def answers(questions: DataFrame, model: Broadcast) -> DataFrame:
-    """Take parcels of questions to their shards, and return partial ``TOTALS`` for each ``owner``."""
+def answers(questions: DataFrame, model: Broadcast, home_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Take parcels of questions to their shards, and return parcels of partial ``TOTALS`` with their owners.
 
-    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A text asks most shards, and their number grows with the corpus, so a row for each text and shard would outgrow
+    the corpus. A task adds up over all its shards and orders instead, and wraps the sums for the ``shard`` that
+    ``home_of`` gives for each owner. There are never more sums than questions.
+    """
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[Sums]:
         for batch in batches:
             for same in equal_runs(batch["shard"].to_numpy() << 8 | batch["order"].to_numpy()):
                 order, shard = (batch[name][same.start].as_py() for name in ("order", "shard"))
@@ -188,11 +202,56 @@ def answers(questions: DataFrame, model: Broadcast) -> DataFrame:
                     records = unpack(batch[same][part], 1 + (order or len(TOTALS)))
                     totals = model.value.answer(shard, records[:-1]) if order else records[:-1].view(np.float64)
                     firsts = np.flatnonzero(np.append(True, records[-1, 1:] != records[-1, :-1]))
-                    sums = np.add.reduceat(totals, firsts, axis=1)
-                    yield pa.record_batch([records[-1, firsts], *sums], ["owner", *TOTALS])
+                    yield records[-1, firsts], np.add.reduceat(totals, firsts, axis=1)
+
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owners, totals in _sums_by_owner(answered(batches)):
+            wrapped = parcels(0, np.vstack([totals.view(np.int64), owners]), home_of(owners))
+            yield pa.RecordBatch.from_pylist(list(wrapped), PARCEL)
 
     routed = questions.repartition("shard", "lane").sortWithinPartitions("shard", "order")
-    return map_batches(routed, reply, ", ".join(["owner long", *(f"{name} double" for name in TOTALS)]))
+    return map_batches(routed, reply, PARCEL_COLUMNS)
+
+
+def unpack_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:
+    """What the parcels of :func:`answers` hold, in lots of bounded size."""
+    for batch in batches:
+        for part in bounded_runs(batch["size"].to_numpy(), SUMS_AT_ONCE):
+            records = unpack(batch[part], 1 + len(TOTALS))
+            yield records[-1], records[:-1].view(np.float64)
+
+
+def _gathered(answered: DataFrame) -> DataFrame:
+    """Take answers home, and return rows of ``TOTALS``. An ``owner`` has several only if a task's memory filled up."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owners, totals in _sums_by_owner(unpack_answers(batches)):
+            yield pa.record_batch([owners, *totals], ["owner", *TOTALS])
+
+    routed = answered.repartition("shard").sortWithinPartitions("shard")
+    return map_batches(routed, gather, ", ".join(["owner long", *(f"{name} double" for name in TOTALS)]))
+
+
+def _sums_by_owner(lots: Iterable[Sums]) -> Iterator[Sums]:
+    """Add up lots by owner, and start anew whenever the distinct owners fill half of ``SUMS_AT_ONCE``."""
+
+    def added(held: list[Sums]) -> Sums:
+        owners, totals = (np.concatenate(parts, axis=-1) for parts in zip(*held))
+        owners, places = np.unique(owners, return_inverse=True)
+        return owners, np.stack([np.bincount(places, measure) for measure in totals])
+
+    held, size = [], 0
+    for lot in lots:
+        held.append(lot)
+        size += len(lot[0])
+        if size >= SUMS_AT_ONCE:
+            held = [added(held)]
+            size = len(held[0][0])
+            if size >= SUMS_AT_ONCE // 2:
+                yield held.pop()
+                size = 0
+    if size:
+        yield added(held)
 
 
 def token_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:

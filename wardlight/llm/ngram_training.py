@@ -25,6 +25,7 @@ from wardlight.llm.ngram_model import (
     parcels,
     token_windows,
     unpack,
+    unpack_answers,
     word_hashes,
 )
 from wardlight.llm.ngram_trie import RARE, VALUE_GRID, Trie, quantize, write_arrays
@@ -176,18 +177,19 @@ def _store_values(reports: DataFrame, shared: Broadcast, split_totals: Broadcast
         keys, *sums = _context_totals(grams, contexts, counts)
         tokens, words = (look_up(split_keys, whole, keys, own) for whole, own in zip(split_sums, sums))
 
-        answered, lower, is_frequent = answered.drop_null(), np.zeros(len(counts)), grams[-1] < RARE
+        lower, is_frequent = np.zeros(len(counts)), grams[-1] < RARE
         lower[is_frequent] = model.unigram_totals(model.frequent_counts(grams[-1, is_frequent]))[-1]
-        np.add.at(lower, answered["leaf"].to_numpy(), answered["score"].to_numpy())
+        for owners, totals in unpack_answers(answered.to_batches()):
+            np.add.at(lower, owners & 0xFFFFFFFF, totals[-1])
         backoffs = model.discount * words / tokens
         gains = (counts - model.discount) / tokens[contexts] / 10**lower + backoffs[contexts]
         values = [*quantize(np.log10(gains)), *quantize(np.log10(backoffs))]
         write_arrays(model.path(model.order, shard, "values"), values)
         return pa.table({"shard": [shard]})
 
-    answered = answers(reports.where("records IS NOT NULL").select(*PARCEL.names), shared)
-    by_leaf = answered.selectExpr("shiftright(owner, 32) AS shard", "owner & 4294967295 AS leaf", "score")
-    by_shard = by_leaf.unionByName(reports.where("records IS NULL").select("shard"), allowMissingColumns=True)
+    answered = answers(reports.where("records IS NOT NULL").select(*PARCEL.names), shared, lambda owners: owners >> 32)
+    every_shard = reports.where("records IS NULL").selectExpr("shard", "0L AS size")
+    by_shard = answered.unionByName(every_shard, allowMissingColumns=True)
     by_shard.groupBy("shard").applyInArrow(smooth, "shard long").count()
 
 
