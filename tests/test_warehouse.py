@@ -15,6 +15,7 @@ from tests.support import (
     assert_rows,
     executed_plans,
     expected_rows,
+    final_plan,
     forget_catalog,
     run_with_stops,
     settings,
@@ -25,8 +26,9 @@ from wardlight.reports.expected_sql import ENCOUNTERS_BASE
 from wardlight.schema import FACT_ENCOUNTERS, STAR
 from wardlight.sources.feed import keyed, keyless
 from wardlight.sources.store import Store
-from wardlight.warehouse import expected_sql
+from wardlight.warehouse import expected_sql, merge_load
 from wardlight.warehouse.append_load import encounter_append_load
+from wardlight.warehouse.feed_load import warehouse_feed_load
 from wardlight.warehouse.merge_load import encounter_merge_load
 from wardlight.warehouse.mixed_star import mixed_star_assets_deploy
 from wardlight.warehouse.publish import publish_star, star_schema_publish, warehouse_setup
@@ -129,6 +131,39 @@ def test_a_later_merge_does_not_shuffle_the_table_and_a_repeat_writes_nothing(sp
     assert ["total_paid" in scan for scan in scans] == [False, True]
 
 
+def test_a_feed_load_neither_shuffles_nor_sorts_the_rows_of_a_large_table(spark, awkward, schema):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), executed_plans(spark) as plans:
+        stages = warehouse_feed_load(spark, awkward, schema=schema)
+    assert_rows(stages, expected_rows(awkward, expected_sql.WAREHOUSE_FEED_LOAD))
+    rewrites = [plan for plan in plans if "LeftAnti" in plan and "merge_action" in plan]
+    assert rewrites and not any(re.search(r"\) (Exchange|Sort)\b", plan) for plan in rewrites)
+    assert all(name.endswith(".zstd.parquet") for name in spark.table(f"{schema}.fact_encounters").inputFiles())
+
+
+def test_a_table_is_bucketed_once_a_merge_replaces_too_many_keys_to_broadcast(spark, awkward, tables, schema):
+    older = tables.replacing(encounter_feed=tables["encounter_feed"].where("change_id < 5e11"))
+
+    def is_bucketed() -> bool:
+        return spark.catalog.listColumns(f"{schema}.encounters_merged")[0].isBucket
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        encounter_merge_load(spark, older, schema=schema)
+        assert not is_bucketed()
+        with patch.object(merge_load, "BROADCAST_BYTES", 0):
+            merged = encounter_merge_load(spark, tables, schema=schema)
+    assert is_bucketed()
+    assert_rows(merged, expected_rows(awkward, expected_sql.ENCOUNTER_MERGE_LOAD))
+
+
+def test_the_stored_total_shuffles_no_dimensions_of_the_other_grains(spark, awkward, schema):
+    warehouse_setup(spark, awkward, schema=schema)
+    metrics = spark.table(f"{schema}.pcp_continuity_metrics")
+    total, by_region = (metrics.where(f"grain = '{grain}'").select("standard_visits") for grain in ("total", "region"))
+    assert "admit_date" not in final_plan(total) and "region" not in final_plan(total)
+    assert [final_plan(rows).count(".fact_encounters[") for rows in (total, by_region)] == [1, 1]
+    assert_rows(total, by_region.groupBy().sum())
+
+
 def test_a_colleague_sees_a_merge_through_the_stored_assets(spark, awkward, schema):
     inputs = {path: path.read_bytes() for path in Path(awkward).iterdir()}
     warehouse_setup(spark, awkward, schema=schema)

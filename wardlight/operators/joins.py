@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.session import shuffle_partitions
@@ -39,8 +39,12 @@ def is_small(rows: DataFrame, times: float = 1) -> bool:
 
     That is the library's measure of what any one task can hold in memory.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= times * settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= times * broadcast_threshold(rows.sparkSession)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The setting ``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.groups import latest_per_key
-from wardlight.operators.joins import is_small
+from wardlight.operators.joins import estimated_bytes, is_small
+from wardlight.session import shuffle_partitions
+
+REPLACES = "_replaces"
+# A task can hash the keys of changes whose files have this size.
+HASHED_FILE_BYTES = 64 << 20
 
 
 def winning_changes(target: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
@@ -14,19 +19,30 @@ def winning_changes(target: DataFrame, changes: DataFrame, key: str, version: st
 
     ``target`` has the columns of ``changes`` and ``merge_action``, of which only that, the key and the version are
     read; the version is null in rows that no change has touched. A winner is ``updated`` if the table had its key
-    before any merge, and else ``inserted``, so it does not matter how the changes are batched.
+    before any merge, and else ``inserted``, so it does not matter how the changes are batched. The column
+    ``REPLACES`` tells whether the target has its key now.
     """
     held = target.select(key, version, "merge_action")
-    if is_small(changes):
-        held = held.join(F.broadcast(changes.select(key)), key, "left_semi")
+    named = changes.select(key)
+    held = held.join(F.broadcast(named) if is_small(changes) else _hashed(named.distinct()), key, "left_semi")
     newest = held.groupBy(key).agg(F.max(version).alias("_held"), F.expr("any(merge_action != 'inserted') AS _old"))
     winners = latest_per_key(changes, key, version).join(newest, key, "left").where(f"({version} <= _held) IS NOT TRUE")
-    return winners.selectExpr(*changes.columns, "IF(_old, 'updated', 'inserted') AS merge_action")
+    action = "IF(_old, 'updated', 'inserted') AS merge_action"
+    return winners.selectExpr(*changes.columns, action, f"_old IS NOT NULL AS {REPLACES}")
 
 
-def apply_changes(target: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+def apply_changes(target: DataFrame, winners: DataFrame, key: str, *, broadcast: bool = False) -> DataFrame:
     """The target with each of the ``winners`` in place of all rows of its key. Other rows stay, repeats included.
 
-    This is a plain join, so a target that is bucketed by ``key`` is not shuffled however many the winners are.
+    Only the keys of winners that replace a row are joined. The target is not shuffled if those are ``broadcast``,
+    nor, however many they are, if it is bucketed by ``key``.
     """
-    return target.join(winners.select(key), key, "left_anti").unionByName(winners)
+    replaced = winners.where(REPLACES).select(key)
+    kept = target.join(F.broadcast(replaced) if broadcast else _hashed(replaced), key, "left_anti")
+    return kept.unionByName(winners.drop(REPLACES))
+
+
+def _hashed(keys: DataFrame) -> DataFrame:
+    """Have each task hash its share of ``keys`` if it can, so that a join need not sort the target."""
+    fits = estimated_bytes(keys) <= HASHED_FILE_BYTES * shuffle_partitions(keys.sparkSession)
+    return keys.hint("shuffle_hash") if fits else keys

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from wardlight.functions.quoting import identifier, literal
-from wardlight.operators.joins import has_row_index, is_small
+from wardlight.operators.joins import estimated_bytes, has_row_index, is_small
 from wardlight.plans.roles import join_roles, resolve
 from wardlight.schema import FACT_ENCOUNTERS
 from wardlight.sources.tables import Tables
@@ -48,22 +48,28 @@ class Dataset:
         query = f"SELECT * FROM {self.relation(tables, self.name)}"
         return create(tables, "VIEW", self.name, f"COMMENT {literal(self.comment)} AS {query}")
 
-    def relation(self, tables: Tables, owner: str) -> str:
-        """The dataset as it goes after ``FROM`` in the view or function called ``owner``."""
+    def relation(self, tables: Tables, owner: str, *, smallest_first: bool = False) -> str:
+        """The dataset as it goes after ``FROM`` in the view or function called ``owner``.
+
+        ``smallest_first`` orders stored joins by size, for a reader that shows no attributes: the keys of small
+        dimensions are then used up before the shuffle for a large one.
+        """
         if tables.schema:
-            return f"({self._stored_query(tables)})"
+            return f"({self._stored_query(tables, smallest_first)})"
         self.rows(tables).createOrReplaceTempView(f"_{owner}_rows")
         return f"_{owner}_rows"
 
-    def _stored_query(self, tables: Tables) -> str:
+    def _stored_query(self, tables: Tables, smallest_first: bool) -> str:
         """The dataset as SQL over a catalog schema.
 
         It has no join hints, as the tables will grow. Joins to large dimensions are salted for the keys that
         are hot now; should others become hot, the rows stay right and adaptive execution splits the join.
         """
         spread_by = "_metadata.row_index" if has_row_index(tables.fact) else FACT_ENCOUNTERS.key
-        slices, joins = ["*"], []
-        for name, role in resolve(self.roles).items():
+        slices, joins, roles = ["*"], [], list(resolve(self.roles).items())
+        if smallest_first:
+            roles.sort(key=lambda named: (named[1].via is not None, estimated_bytes(named[1].rows(tables))))
+        for name, role in roles:
             table, keys = tables.sql_name(role.table.name), [role.column]
             rows = f"SELECT {', '.join(role.select_list)} FROM {table} WHERE {role.where or 'true'}"
             shuffled = role.via is None and not is_small(role.rows(tables))

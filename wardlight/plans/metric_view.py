@@ -102,25 +102,27 @@ class MetricView:
 
         The column ``grain`` lists a row's dimensions in declared order, joined by commas, or is ``total``.
         Choosing a grain takes the place of ``GROUP BY``, so that nobody has to average a ratio.
+
+        The total is a branch of its own, whose joins need not carry the dimensions. Choosing a grain runs one branch.
         """
         attributes = [name for name in self.dimensions if name in ROLE_OF_ATTRIBUTE]
         roles = [*self.source.roles, *self.known, *(ROLE_OF_ATTRIBUTE[name] for name in attributes)]
         columns = self.source.columns if "*" in self.source.columns else [*self.source.columns, *attributes]
-        rows = replace(self.source, roles=roles, columns=columns).relation(tables, self.name)
+        rows = partial(replace(self.source, roles=roles, columns=columns).relation, tables, self.name)
         names = ", ".join(self.dimensions)
         fields = ", ".join(f"{expression} AS {name}" for name, expression in self.dimensions.items())
         grouped = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in self.dimensions)
-        # One empty row of padding gives the total its row even if there are no others.
-        padding = ", NULL" * (len(self.dimensions) + sum(len(one.parts("")) for one in self.measures.values()))
+        totals, measures = partial_sql(self.measures), finished_sql(self.measures)
         query = f"""
-            SELECT coalesce(nullif(concat_ws(',', {grouped}), ''), 'total') AS grain,
-                   {names}, {finished_sql(self.measures)}
-            FROM (
-                SELECT true AS _real, {fields}, {partial_sql(self.measures)} FROM {rows} GROUP BY ALL
-                UNION ALL SELECT false{padding}
+            SELECT * FROM (
+                SELECT coalesce(nullif(concat_ws(',', {grouped}), ''), 'total') AS grain, {names}, {measures}
+                FROM (SELECT {fields}, {totals} FROM {rows()} GROUP BY ALL)
+                GROUP BY CUBE ({names})
             )
-            GROUP BY CUBE ({names})
-            HAVING max(_real) OR grain = 'total'
+            WHERE grain != 'total'
+            UNION ALL
+            SELECT 'total'{", NULL" * len(self.dimensions)}, {measures}
+            FROM (SELECT {totals} FROM {rows(smallest_first=True)})
         """
         return create(tables, "VIEW", self.name, f"COMMENT {literal(self.comment)} AS {query}")
 

@@ -34,6 +34,7 @@ class Table:
     comment: str
     fields: tuple[Field, ...]
     buckets: int = 0
+    compression: str | None = None
 
     @property
     def key(self) -> str:
@@ -81,6 +82,8 @@ FACT_ENCOUNTERS = Table(
         Field("complication_flag", "int", "Flag (0 or 1): had a complication."),
         Field("complication_type", "string", "Which complication; null when there was none."),
     ),
+    # Every merge stores the table anew, so the denser codec pays.
+    compression="zstd",
 )
 
 DIM_PATIENT = Table(

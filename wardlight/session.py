@@ -50,6 +50,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def smallest_heap(spark: SparkSession) -> int:
+    """The bytes of memory that the driver or an executor has, whichever is less."""
+    driver = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return driver if is_local(spark) else min(driver, spark._jsc.sc().executorMemory() << 20)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

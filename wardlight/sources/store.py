@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 PRIMARY_KEY = "primary_key"
 FOREIGN_KEY = "foreign_key."
 _LAYOUT = "wardlight.layout"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 @dataclass(frozen=True)
@@ -101,15 +102,18 @@ class Store:
         *,
         partition_by: str | None = None,
         buckets: int = 0,
+        compression: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> str:
         """Write a numbered folder, and mark it complete once ``check`` has accepted its rows.
 
         Every attempt gets a folder of its own, so a failed one is never in the way. ``buckets`` divides the
-        files by the first column.
+        files by the first column. ``compression`` is the codec to use unless the session names its own.
         """
         folder = f"{self.folder(name)}/{unique_name(f'{number:08d}')}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        if compression:
+            writer = writer.option("compression", self.spark.conf.get(_CODEC_SETTING, compression))
         if buckets:
             # Spark writes buckets only for a table. An external one leaves its files behind.
             passing = self.qualified(unique_name("bucketing"))
@@ -152,7 +156,9 @@ class Store:
         """The first half of :meth:`publish`: write the rows, and return the folder to :meth:`register`."""
         versions = self.versions(table.name)
         number = max(versions, default=-1) + 1 if version is None else version
-        return versions.get(number) or self.write(table.name, number, rows, buckets=table.buckets, check=check)
+        return versions.get(number) or self.write(
+            table.name, number, rows, buckets=table.buckets, compression=table.compression, check=check
+        )
 
     def reopen(self, table: Table) -> DataFrame | None:
         """Point the catalog at a table's newest version and return its rows. None if there is none."""

@@ -8,15 +8,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.operators.joins import estimated_bytes, is_small, lookup
-from wardlight.operators.merge import apply_changes, winning_changes
+from wardlight.operators.joins import broadcast_threshold, estimated_bytes, is_small, lookup
+from wardlight.operators.merge import REPLACES, apply_changes, winning_changes
 from wardlight.schema import ENCOUNTER_FEED, FACT_ENCOUNTERS, Field, Table
-from wardlight.session import materialize, run_together, shuffle_partitions
+from wardlight.session import materialize, run_together, shuffle_partitions, smallest_heap
 from wardlight.sources.feed import keyed, keyless
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Source, Tables, open_tables
 
-BUCKET_BYTES = 256 << 20
+# The writer sorts a bucket's rows, which in memory take about ten times the room of their file.
+BUCKET_BYTES = 32 << 20
+# Broadcast keys may take this share of the driver's or an executor's memory, up to this size.
+BROADCAST_SHARE = 1 / 8
+BROADCAST_BYTES = 512 << 20
+# What a hash table needs for a key besides its characters.
+KEY_OVERHEAD_BYTES = 64
 
 # A second catalog entry over the files of the fact table, which shows the merge's bookkeeping as well.
 MERGED = Table(
@@ -39,7 +45,8 @@ def encounter_merge_load(spark: SparkSession, source: Source, *, schema: str | N
     without news writes nothing. Changes without a key go to quarantine. Raises ``ValueError``, before anything is
     written, if the feed's columns or types are not the table's.
 
-    The first merge into a large table buckets it by encounter, so that later ones shuffle only the feed.
+    The keys of the rows to replace are broadcast, so the other rows go from file to file without a shuffle. A merge
+    that replaces too many for that buckets a large table by encounter, so that later ones shuffle only the feed.
     """
     tables, store = open_tables(spark, source), Store.open(spark, schema)
     feed = tables.verified(ENCOUNTER_FEED)
@@ -51,12 +58,13 @@ def _merge(store: Store, tables: Tables, changes: DataFrame) -> DataFrame:
     key, (target, buckets) = FACT_ENCOUNTERS.key, _open_target(store, tables)
     offered = changes.select(*FACT_ENCOUNTERS.columns, "change_id")
     winners = materialize(winning_changes(target, offered, key, "change_id"))
-    if buckets is None:
-        buckets = 0 if is_small(target) else _bucket_count(target)
-        target = target.repartition(buckets, key) if buckets else target
-    elif winners.isEmpty():
+    if buckets is not None and winners.isEmpty():
         return target
-    rows = apply_changes(target, winners.repartition(buckets, key) if buckets else winners, key)
+    broadcast = not buckets and _can_broadcast(winners.where(REPLACES), key)
+    if not buckets:
+        buckets = 0 if broadcast or is_small(target) else _bucket_count(target)
+        target = target.repartition(buckets, key) if buckets else target
+    rows = apply_changes(target, winners.repartition(buckets, key) if buckets else winners, key, broadcast=broadcast)
     # The files themselves say how they are bucketed, as the catalog may not outlive the session.
     described = rows.withMetadata(key, {"buckets": buckets})
     return _serve(store, store.stage(replace(FACT_ENCOUNTERS, buckets=buckets), described), described)
@@ -75,6 +83,13 @@ def _open_target(store: Store, tables: Tables) -> tuple[DataFrame, int | None]:
     return fact.selectExpr("*", "bigint(NULL) AS change_id", "'kept' AS merge_action"), None
 
 
+def _can_broadcast(rows: DataFrame, key: str) -> bool:
+    """Whether the session allows broadcasts, and the keys of ``rows`` fit into one."""
+    needed = rows.selectExpr(f"coalesce(sum(octet_length({key}) + {KEY_OVERHEAD_BYTES}), 0)")
+    room = min(BROADCAST_SHARE * smallest_heap(rows.sparkSession), BROADCAST_BYTES)
+    return broadcast_threshold(rows.sparkSession) >= 0 and needed.first()[0] <= room
+
+
 def _bucket_count(target: DataFrame) -> int:
     """Enough buckets for all tasks, and for files of a good size where the size is known from files."""
     spark = target.sparkSession
